@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.incremental.loads import Load, LoadedTable, replay_loads
-from tallyhouse.storage.layouts import by_id_range
+from tallyhouse.incremental.loads import Load, LoadedTable, id_ranges, replay_loads
+from tallyhouse.operators.joins import balanced_join
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -22,13 +22,13 @@ class LabelHistory:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self._table = LoadedTable(warehouse, HISTORY_TABLE, by_id_range(_ID))
+        self._table = LoadedTable(warehouse, HISTORY_TABLE)
 
     def start(self, raw: DataFrame) -> None:
         """Open a first version per landed id; if its rows disagree, the greatest code counts."""
-        identified = raw.where(F.col(_ID).isNotNull())
-        labels = identified.groupBy(_ID).agg(F.max("isFraud").alias("label"))
-        self._table.start(lambda: _opened(labels, F.lit(1), None))
+        if not self._table.is_started():
+            labels = raw.where(F.isnotnull(_ID)).groupBy(_ID).agg(F.max("isFraud").alias("label"))
+            self._table.start(_opened(labels, F.lit(1), None), id_ranges(raw, _ID))
 
     def apply(self, load: Load) -> None:
         """Close the version of each id whose label the load changes, and open the next."""
@@ -36,15 +36,15 @@ class LabelHistory:
             return
         loaded = load.winners.select(_ID, F.col("isFraud").alias("label"))
         partitions = self._table.layout.partitions_of(loaded)
-        current = self._table.read(partitions).where("is_current").join(loaded, _ID, "semi")
+        current = self._table.read(partitions).where("is_current")
         known = F.col("version_no").isNotNull()
-        changed = materialize(
-            loaded.join(current, _ID, "left").where(~(known & F.equal_null("label", "isFraud")))
-        )
+        compared = balanced_join(loaded, current, [_ID], "left")
+        changed = materialize(compared.where(~(known & F.equal_null("label", "isFraud"))))
         closing = {"valid_to": F.lit(load.load_date), "is_current": F.lit(False)}
         closed = changed.where(known).withColumns(closing).drop("label")
         opened = _opened(changed, F.zeroifnull("version_no") + 1, load.load_date)
-        self._table.merge(load, closed.select(_ID, "version_no"), opened.unionByName(closed), partitions)
+        versions = opened.unionByName(closed)
+        self._table.merge(load, closed.select(_ID, "version_no"), versions, partitions)
 
     def read(self) -> DataFrame:
         """All versions."""

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.numbering import greatest_per_group
 from tallyhouse.schema import RAW_FIELDS
+from tallyhouse.session import shuffle_width
 from tallyhouse.sources import datasets
-from tallyhouse.storage.layouts import Layout
+from tallyhouse.storage.layouts import Layout, fitted_id_ranges
 from tallyhouse.storage.scratch import materialize, scratch_scope
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -49,21 +50,36 @@ def split_loads(changes: DataFrame) -> list[Load]:
     return [Load.of(changes, day) for day in dates]
 
 
+def id_ranges(landed: DataFrame, key: str) -> Layout:
+    """The layout of a table keyed by transaction id, with about one partition per shuffle task.
+
+    Loads mostly name recent ids, so the partitions of older ones are neither read nor rewritten.
+    """
+    return fitted_id_ranges(landed, key, shuffle_width(landed.sparkSession))
+
+
 class LoadedTable:
     """A stored table that remembers, in the same commit as its rows, which loads it holds."""
 
-    def __init__(self, warehouse: Warehouse, name: str, layout: Layout):
-        self.layout = layout
-        self._table = warehouse.table(name, layout)
+    def __init__(self, warehouse: Warehouse, name: str):
+        self._table = warehouse.table(name)
+
+    @cached_property
+    def layout(self) -> Layout:
+        """The layout that the table was started with."""
+        return self._table.current().layout
+
+    def is_started(self) -> bool:
+        """Whether the rows from before any load have been stored."""
+        return self._table.exists()
 
-    def start(self, first_rows: Callable[[], DataFrame]) -> None:
-        """Store the rows from before any load, unless the table is there already."""
-        if not self._table.exists():
-            self._table.replace(first_rows(), progress=[])
+    def start(self, rows: DataFrame, layout: Layout) -> None:
+        """Store the rows from before any load."""
+        self._table.replace(rows, layout, progress=[])
 
     def lacks(self, load: Load) -> bool:
         """Whether the load is still to be applied. One that was skipped over is refused."""
-        applied, day = self._table.progress(), load.load_date.isoformat()
+        applied, day = self._table.current().progress, load.load_date.isoformat()
         if day not in applied and applied and day < max(applied):
             raise ValueError(f"the load of {day} comes after the newer load of {max(applied)}")
         return day not in applied
@@ -74,11 +90,15 @@ class LoadedTable:
 
     def replace(self, load: Load, rows: DataFrame, partitions: Collection[str]) -> None:
         """Apply the load by giving these partitions these rows."""
-        progress = self._table.progress() + [day.isoformat() for day in load.dates]
+        progress = self._table.current().progress + [day.isoformat() for day in load.dates]
         self._table.replace_partitions(rows, partitions, progress)
 
     def merge(
-        self, load: Load, keys: DataFrame, rows: DataFrame, partitions: Collection[str] | None = None
+        self,
+        load: Load,
+        keys: DataFrame,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
     ) -> None:
         """Apply the load by removing all rows with one of ``keys`` and adding ``rows``.
 
@@ -117,5 +137,6 @@ def replay_loads(
     spark: SparkSession, data_dir: str, follower: Callable[[Warehouse], Follower]
 ) -> DataFrame:
     """Run a new follower over a data folder's landed table and all its loads."""
-    raw, changes = datasets.raw_transactions(spark, data_dir), datasets.transaction_loads(spark, data_dir)
+    raw = datasets.raw_transactions(spark, data_dir)
+    changes = datasets.transaction_loads(spark, data_dir)
     return catch_up(follower(Warehouse.temporary(spark)), raw, changes)

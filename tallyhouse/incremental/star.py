@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.incremental.loads import Load, LoadedTable, replay_loads
+from tallyhouse.incremental.loads import Load, LoadedTable, id_ranges, replay_loads
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.plans.nested import BY_RECIPIENT, NestedMart, fraud_cases, nest_cases
@@ -18,8 +18,8 @@ from tallyhouse.plans.star import (
     build_dimension,
     build_fact,
 )
-from tallyhouse.session import side_by_side
-from tallyhouse.storage.layouts import by_day, by_hash, by_id_range
+from tallyhouse.session import shuffle_width, side_by_side
+from tallyhouse.storage.layouts import by_day, by_hash
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -33,14 +33,14 @@ class GrowingDimension:
 
     def __init__(self, warehouse: Warehouse, dimension: Dimension):
         self.dimension = dimension
-        self._table = LoadedTable(warehouse, f"{dimension.table}_current", by_day("added_on"))
+        self._table = LoadedTable(warehouse, f"{dimension.table}_current")
 
     def start(self, raw: DataFrame) -> None:
         """Number the landed table's values; their ``added_on`` is null."""
-        no_date = F.lit(None).cast("date")
-        self._table.start(
-            lambda: build_dimension(stage(raw), self.dimension).withColumn("added_on", no_date)
-        )
+        if not self._table.is_started():
+            values = build_dimension(stage(raw), self.dimension)
+            undated = values.withColumn("added_on", F.lit(None).cast("date"))
+            self._table.start(undated, by_day("added_on"))
 
     def apply(self, load: Load) -> None:
         """Add the values, of any of the load's rows, that the dimension lacks."""
@@ -62,12 +62,13 @@ class CurrentFact:
 
     def __init__(self, warehouse: Warehouse):
         self._dimensions = _GrowingDimensions(warehouse, DIMENSIONS)
-        self._table = LoadedTable(warehouse, FACT_TABLE, by_id_range(_ID))
+        self._table = LoadedTable(warehouse, FACT_TABLE)
 
     def start(self, raw: DataFrame) -> None:
         """Build the dimensions and the fact from the landed table."""
-        dimensions = self._dimensions.start(raw)
-        self._table.start(lambda: build_fact(stage(raw), dimensions))
+        if not self._table.is_started():
+            dimensions, staging = self._dimensions.start(raw), stage(raw)
+            self._table.start(build_fact(staging, dimensions), id_ranges(staging, _ID))
 
     def apply(self, load: Load) -> None:
         """Grow the dimensions first, so that no fact row ever holds an unknown key."""
@@ -89,15 +90,15 @@ class CurrentNestedMart:
     def __init__(self, warehouse: Warehouse, mart: NestedMart):
         self._mart, self._owner = mart, mart.owner.text
         self._dimensions = _GrowingDimensions(warehouse, mart.dimensions)
-        layout = by_hash(self._owner, warehouse.hash_partitions)
-        self._cases = LoadedTable(warehouse, f"{mart.table}_cases", layout)
-        self._table = LoadedTable(warehouse, f"{mart.table}_current", layout)
+        self._cases = LoadedTable(warehouse, f"{mart.table}_cases")
+        self._table = LoadedTable(warehouse, f"{mart.table}_current")
 
     def start(self, raw: DataFrame) -> None:
         """Build the mart from the landed table."""
-        dimensions = self._dimensions.start(raw)
-        self._cases.start(lambda: self._cases_among(raw, dimensions))
-        self._table.start(lambda: nest_cases(self._cases.read(), self._mart))
+        if not self._table.is_started():
+            layout = by_hash(self._owner, shuffle_width(raw.sparkSession))
+            self._cases.start(self._cases_among(raw, self._dimensions.start(raw)), layout)
+            self._table.start(nest_cases(self._cases.read(), self._mart), layout)
 
     def apply(self, load: Load) -> None:
         """Update, insert and delete the accounts that gain or lose a case."""

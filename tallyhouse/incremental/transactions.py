@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import day_of
 from tallyhouse.functions.values import finite_total
-from tallyhouse.incremental.loads import Load, LoadedTable, replay_loads, split_loads
+from tallyhouse.incremental.loads import Load, LoadedTable, id_ranges, replay_loads, split_loads
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.numbering import greatest_per_group
 from tallyhouse.sources import datasets
-from tallyhouse.storage.layouts import by_day, by_id_range
+from tallyhouse.storage.layouts import by_day
 from tallyhouse.storage.warehouse import Warehouse
 
 DEDUPED_TABLE = "transactions_deduped"
@@ -36,12 +36,13 @@ class CurrentTransactions:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self._table = LoadedTable(warehouse, CURRENT_TABLE, by_id_range(_ID))
+        self._table = LoadedTable(warehouse, CURRENT_TABLE)
         self._quarantine = warehouse.append_table(UNIDENTIFIED_CHANGES_TABLE, datasets.LOAD_SCHEMA)
 
     def start(self, raw: DataFrame) -> None:
         """Store the landed rows as they are."""
-        self._table.start(lambda: raw.withColumn("load_date", F.lit(None).cast("date")))
+        if not self._table.is_started():
+            self._table.start(_before_any_load(raw), id_ranges(raw, _ID))
 
     def apply(self, load: Load) -> None:
         """Merge the load's last versions and quarantine its rows without an id."""
@@ -60,8 +61,9 @@ def backfill_days(raw: DataFrame, changes: DataFrame, warehouse: Warehouse) -> D
     The table is started from ``raw`` if absent. A day is ``rewritten`` if it held a replaced row or
     receives one; the files of all other days are left alone.
     """
-    table = LoadedTable(warehouse, DAILY_TABLE, by_day("timestamp", _ID))
-    table.start(lambda: raw.withColumn("load_date", F.lit(None).cast("date")))
+    table = LoadedTable(warehouse, DAILY_TABLE)
+    if not table.is_started():
+        table.start(_before_any_load(raw), by_day("timestamp", _ID))
     before, days = table.read(), set()
     if dates := [load.load_date for load in split_loads(changes) if table.lacks(load)]:
         load = Load.of(changes, *dates)
@@ -93,5 +95,10 @@ def transactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_partition_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's rows before and after late and corrected transactions were brought in."""
-    raw, changes = datasets.raw_transactions(spark, data_dir), datasets.transaction_loads(spark, data_dir)
+    raw = datasets.raw_transactions(spark, data_dir)
+    changes = datasets.transaction_loads(spark, data_dir)
     return backfill_days(raw, changes, Warehouse.temporary(spark))
+
+
+def _before_any_load(raw: DataFrame) -> DataFrame:
+    return raw.withColumn("load_date", F.lit(None).cast("date"))

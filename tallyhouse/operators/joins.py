@@ -63,7 +63,7 @@ def balanced_join(
     how: str = "inner",
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to ``other``: by broadcast if ``other`` is small, else with hot keys salted.
+    """Join ``rows`` to ``other``: by broadcast if a side is small, else with hot keys salted.
 
     ``how`` is one of inner, left, semi and anti. Finding the hot keys takes a pass over the key
     columns of ``rows``; ``keys_like`` names a cheaper frame whose keys are distributed alike.
@@ -72,4 +72,8 @@ def balanced_join(
         raise ValueError(f"a balanced join cannot be a {how} join")
     if fits_broadcast(other):
         return rows.join(F.broadcast(other), list(keys), how)
+    if fits_broadcast(rows):
+        # Spark cannot broadcast the side that a join preserves, but its keys can thin the other.
+        matches = other.join(F.broadcast(rows.select(*keys)), list(keys), "semi")
+        return rows.join(matches, list(keys), how)
     return HotKeys.of(rows if keys_like is None else keys_like, keys).join(rows, other, how)

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import DAY, EPOCH, day_of, interval, periods_since
+from tallyhouse.functions.clock import DAY, day_of, interval
 from tallyhouse.functions.values import is_cash_out, is_positive, is_transfer
 from tallyhouse.operators.components import follow_to_roots
 from tallyhouse.operators.joins import balanced_join
@@ -13,50 +13,50 @@ from tallyhouse.operators.running import with_earlier
 from tallyhouse.sources import datasets
 from tallyhouse.storage.scratch import materialize
 
+# The day is part of the join key, so a busy account's transfer is only compared with the cash-outs
+# of the same amount on its own day and the next.
+LEG_KEYS = ["mule", "amount", "cashout_day"]
 
-def mule_legs(transactions: DataFrame, id_column: str) -> DataFrame:
-    """The transfers into, and cash-outs out of, each possible ``mule`` account."""
-    return (
-        transactions.where((is_transfer() | is_cash_out()) & is_positive("amount"))
-        .select(
-            is_transfer().alias("inbound"),
-            F.col(id_column).alias("id"),
-            F.when(is_transfer(), F.col("nameOrig")).alias("payer"),
-            F.when(is_transfer(), F.col("nameDest")).otherwise(F.col("nameOrig")).alias("mule"),
-            "amount",
-            F.col("timestamp").alias("time"),
-        )
-        .dropna(subset=["mule", "time"])
-    )
 
+def transfer_legs(transactions: DataFrame, id_column: str) -> DataFrame:
+    """The transfers into each possible ``mule``, once for each day on which it could cash out."""
+    transfers = transactions.where(is_transfer() & is_positive("amount"))
+    day = day_of("timestamp")
+    return transfers.dropna(subset=["nameDest", "timestamp"]).select(
+        F.col(id_column).alias("transfer_id"),
+        F.col("nameOrig").alias("payer"),
+        F.col("nameDest").alias("mule"),
+        "amount",
+        F.col("timestamp").alias("transfer_time"),
+        F.explode(F.array(day, F.date_add(day, 1))).alias("cashout_day"),
+    )
 
-def pair_legs(inbound: DataFrame, outbound: DataFrame, within: timedelta = DAY) -> DataFrame:
-    """Pair the transfers among ``inbound`` with the cash-outs among ``outbound`` that follow them.
 
-    Time is part of the join key, in periods of ``within``, so a busy account's transfer is only
-    compared with the cash-outs of the same amount in its own period and the next.
-    """
-    period = periods_since(EPOCH, "time", within)
-    transfers = inbound.where("inbound").distinct().select(
-        F.col("id").alias("transfer_id"),
-        "payer",
-        "mule",
+def cash_out_legs(transactions: DataFrame, id_column: str) -> DataFrame:
+    """The cash-outs of each possible ``mule``."""
+    cash_outs = transactions.where(is_cash_out() & is_positive("amount"))
+    return cash_outs.dropna(subset=["nameOrig", "timestamp"]).select(
+        F.col(id_column).alias("cashout_id"),
+        F.col("nameOrig").alias("mule"),
         "amount",
-        F.col("time").alias("transfer_time"),
-        F.explode(F.array(period, period + 1)).alias("period"),
+        F.col("timestamp").alias("cashout_time"),
+        day_of("timestamp").alias("cashout_day"),
     )
-    cash_outs = outbound.where("NOT inbound").select(
-        F.col("id").alias("cashout_id"),
-        "mule",
-        "amount",
-        F.col("time").alias("cashout_time"),
-        period.alias("period"),
+
+
+def timely_pairs(joined_legs: DataFrame) -> DataFrame:
+    """Of the legs joined on ``LEG_KEYS``, those whose cash-out follows within 24 hours."""
+    start = F.col("transfer_time")
+    return joined_legs.where(F.col("cashout_time").between(start, start + interval(DAY))).select(
+        "transfer_id", "cashout_id", "payer", "mule", "amount", "transfer_time", "cashout_time"
     )
-    delay = F.col("cashout_time") - F.col("transfer_time")
-    return (
-        balanced_join(cash_outs.distinct(), transfers, ["mule", "amount", "period"], keys_like=cash_outs)
-        .where(delay.between(interval(timedelta(0)), interval(within)))
-        .select("transfer_id", "cashout_id", "payer", "mule", "amount", "transfer_time", "cashout_time")
+
+
+def find_pairs(raw: DataFrame) -> DataFrame:
+    """Each distinct transfer with each distinct cash-out of its amount by its recipient."""
+    transfers, cash_outs = transfer_legs(raw, "transactionID"), cash_out_legs(raw, "transactionID")
+    return timely_pairs(
+        balanced_join(cash_outs.distinct(), transfers.distinct(), LEG_KEYS, keys_like=cash_outs)
     )
 
 
@@ -110,8 +110,7 @@ def trace_origins(raw: DataFrame, within: timedelta = DAY) -> DataFrame:
 
 def transfer_cashout_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transfers whose recipient cashes out the same amount within 24 hours."""
-    legs = mule_legs(datasets.raw_transactions(spark, data_dir), "transactionID")
-    return pair_legs(legs, legs)
+    return find_pairs(datasets.raw_transactions(spark, data_dir))
 
 
 def cashout_origin_trace(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,14 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # An hourly mart has hundreds of folders; a task for each costs more than listing it does.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # These let the steps of a loop and the batches of all streams share their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -37,9 +45,9 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """A few rows as a DataFrame. Sent as Arrow, they need no Python worker and have a known size."""
-    fields = StructType.fromDDL(schema)
+def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    """A few rows as a DataFrame. As Arrow, they need no Python worker and have a known size."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 

@@ -12,7 +12,7 @@ from tallyhouse.functions.text import read_as, split_fields, unquote
 from tallyhouse.functions.values import evaluated_once
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.schema import RAW_SCHEMA
-from tallyhouse.storage.files import Location, file_limit
+from tallyhouse.storage.files import Location, stream_options
 from tallyhouse.storage.scratch import materialize
 
 SUFFIX = ".csv"
@@ -45,7 +45,7 @@ class Exports:
 
     def stream(self, files_per_batch: int | None) -> DataFrame:
         """The lines of files as they arrive. Pass each micro-batch through ``numbered``."""
-        reader = self.spark.readStream.options(**file_limit(files_per_batch))
+        reader = self.spark.readStream.options(**stream_options(files_per_batch))
         return self._scan(reader, self.location.as_stream_source())
 
     def numbered(self, scanned: DataFrame) -> DataFrame:

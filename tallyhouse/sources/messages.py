@@ -1,21 +1,42 @@
 """The message format: one transaction as one UTF-8 JSON object.
 
-Payloads are parsed into Spark's variant type. Unlike ``from_json`` it keeps each value's JSON
-type, so a quoted number or a numeric name is found instead of being coerced.
+``from_json`` coerces what the format forbids, such as a number given for a name. It therefore reads
+only the payloads that one pattern proves to be well formed, which are nearly all. The others are
+parsed into Spark's variant type, which is slower but keeps each value's JSON type.
 """
 
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, TimestampNTZType
+from pyspark.sql.types import (
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from tallyhouse.functions.text import read_as
-from tallyhouse.functions.values import evaluated_once, is_finite
 from tallyhouse.schema import MESSAGE_SCHEMA, RAW_FIELDS
 
 VERDICT_FIELDS = (StructField("reason", StringType()), StructField("bad_field", StringType()))
-DECODED_FIELDS = (*MESSAGE_SCHEMA, *VERDICT_FIELDS)
 
-_MEMBERS = "struct<" + ", ".join(f"{name}: variant" for name in RAW_FIELDS) + ">"
+# Values that are certain to be of their type: numbers that cannot overflow, unescaped ASCII text.
+_WHOLE_NUMBER = r"-?+(?:0|[1-9][0-9]{0,17}+)"
+_PLAIN_VALUES = {
+    LongType(): _WHOLE_NUMBER,
+    DoubleType(): _WHOLE_NUMBER + r"(?:\.[0-9]{1,30}+)?+(?:[eE][+-]?+[0-9]{1,2}+)?+",
+    StringType(): r'"[ !#-\[\]-~]*+"',
+}
+_PLAIN_MEMBERS = ", ?+".join(
+    f'"{field.name}": ?+(?:{_PLAIN_VALUES[field.dataType]}|null)' for field in MESSAGE_SCHEMA
+)
+_PLAIN_MESSAGE = rf"\A\{{{_PLAIN_MEMBERS}\}}\z"
+
+_UNTYPED_MEMBERS = "struct<" + ", ".join(f"{name}: variant" for name in RAW_FIELDS) + ">"
 
 
 def encode_payload() -> Column:
@@ -30,25 +51,8 @@ def decode_payloads(deliveries: DataFrame) -> DataFrame:
     ``not_object`` or ``wrong_type``, the last with the first such field in ``bad_field``. Absent
     keys give null and unknown keys are ignored.
     """
-    text = F.col("payload").cast("string")
-    parsed = deliveries.withColumn("_json", evaluated_once(_parse_sealed(text)))
-    members = F.try_variant_get("_json", "$[0]", _MEMBERS)
-    opened = parsed.withColumn("_whole", _seal_is_intact(F.col("_json"), text)).withColumn(
-        "_members", evaluated_once(F.when(F.col("_whole") & F.is_valid_utf8(text), members))
-    )
-    bad_field = F.coalesce(*[F.when(_is_mistyped(field), field.name) for field in MESSAGE_SCHEMA])
-    reason = (
-        F.when(~F.is_valid_utf8(text), "bad_encoding")
-        .when(~F.col("_whole"), "not_json")
-        .when(F.col("_members").isNull(), "not_object")
-        .when(F.col("bad_field").isNotNull(), "wrong_type")
-    )
-    return opened.withColumn("bad_field", evaluated_once(bad_field)).select(
-        *deliveries.columns,
-        *[_value(field).alias(field.name) for field in MESSAGE_SCHEMA],
-        reason.alias("reason"),
-        "bad_field",
-    )
+    # Behind a generator a payload is parsed once, however many fields and filters use it.
+    return deliveries.select("*", F.inline(F.array(_decoded_payload())))
 
 
 def valid_messages(decoded: DataFrame) -> DataFrame:
@@ -66,27 +70,55 @@ def message_transactions(decoded: DataFrame) -> DataFrame:
     return valid_messages(decoded).withColumn("timestamp", event_time())
 
 
-def _parse_sealed(text: Column) -> Column:
-    """Parse ``[<text>,<hash of text>]``.
+@cache
+def _decoded_payload() -> Column:
+    text = F.col("payload").cast("string")
+    plain = F.from_json(text, StructType([*MESSAGE_SCHEMA, *VERDICT_FIELDS]))
+    return F.when(text.rlike(_PLAIN_MESSAGE), plain).otherwise(_given(_opened(text), _typed))
+
+
+def _opened(text: Column) -> Column:
+    """The untyped ``members`` of a JSON object, or the ``reason`` why the text is not one.
 
-    Spark's parser stops after the first JSON value and ignores what follows. The hash comes back
-    as the second element only if the text was exactly one value.
+    Spark's parser stops after the first JSON value and ignores what follows. The text is therefore
+    parsed as ``[<text>,<its hash>]``: the hash comes back only if the text was exactly one value.
     """
-    seal = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+
+    def open_sealed(pair: Column) -> Column:
+        unreadable = F.when(~F.is_valid_utf8(text), "bad_encoding").when(
+            ~F.try_variant_get(pair, "$[1]", "bigint").eqNullSafe(seal), "not_json"
+        )
+        members = F.when(unreadable.isNull(), F.try_variant_get(pair, "$[0]", _UNTYPED_MEMBERS))
+        return F.struct(members.alias("members"), unreadable.alias("reason"))
+
+    return _given(F.try_parse_json(sealed), open_sealed)
 
 
-def _seal_is_intact(sealed: Column, text: Column) -> Column:
-    return F.try_variant_get(sealed, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
+def _typed(opened: Column) -> Column:
+    members, values, faults = opened["members"], [], []
+    for field in MESSAGE_SCHEMA:
+        member = members[field.name]
+        values.append(member.try_cast(field.dataType).alias(field.name))
+        faults.append(F.when(_is_mistyped(member, field), field.name))
 
+    def with_verdict(bad_field: Column) -> Column:
+        reason = F.when(members.isNull(), F.coalesce(opened["reason"], F.lit("not_object")))
+        reason = reason.when(bad_field.isNotNull(), "wrong_type")
+        return F.struct(*values, reason.alias("reason"), bad_field.alias("bad_field"))
 
-def _value(field: StructField) -> Column:
-    return F.col(f"_members.{field.name}").try_cast(field.dataType)
+    return _given(F.coalesce(*faults), with_verdict)
 
 
-def _is_mistyped(field: StructField) -> Column:
-    found = F.schema_of_variant(F.col(f"_members.{field.name}"))
+def _is_mistyped(member: Column, field: StructField) -> Column:
+    found = F.schema_of_variant(member)
     if field.dataType != DoubleType():
         return ~found.isin("VOID", field.dataType.simpleString().upper())
-    overflows = _value(field).isNotNull() & ~is_finite(_value(field))
-    return ~F.substring_index(found, "(", 1).isin("VOID", "BIGINT", "DECIMAL", "DOUBLE") | overflows
+    is_number = F.substring_index(found, "(", 1).isin("VOID", "BIGINT", "DECIMAL", "DOUBLE")
+    return ~is_number | (F.abs(member.try_cast("double")) == float("inf"))
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once although it stands in a conditional branch."""
+    return F.transform(F.array(value), use)[0]

@@ -1,7 +1,10 @@
 """Message topics. Consumers see every kind as deliveries with ``DELIVERY_SCHEMA``."""
 
+from datetime import timedelta
 from typing import Protocol
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -38,6 +41,9 @@ class Topic(Protocol):
     def subscribe(self, batch_size: int | None) -> DataFrame:
         """The stream of deliveries, at most ``batch_size`` of the topic's units at a time."""
 
+    def without_redeliveries(self, deliveries: DataFrame) -> DataFrame:
+        """The subscribed stream with each message once."""
+
     def n_published(self, batch: str) -> int:
         """How many messages of a producer's batch are known to be on the topic already."""
 
@@ -46,10 +52,15 @@ class Topic(Protocol):
 
 
 class FolderTopic:
-    """A topic kept as Parquet files, for one producer. A resumed producer repeats no message."""
+    """A topic kept as Parquet files, by one producer or by a broker's export of a subscription.
+
+    A resumed producer repeats no message, but a broker may deliver one again at any time. If it is
+    known to do so only ``redelivers_within`` some time, consumers forget older message ids.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, redelivers_within: timedelta | None = None):
         self._table = AppendTable(Location(spark, path), _STORED_SCHEMA)
+        self._redelivers_within = redelivers_within
 
     @classmethod
     def create(cls, spark: SparkSession, path: str) -> "FolderTopic":
@@ -65,6 +76,19 @@ class FolderTopic:
         """The stream of deliveries, at most ``batch_size`` files at a time."""
         return self._table.stream(batch_size).select(*DELIVERY_SCHEMA.names)
 
+    def without_redeliveries(self, deliveries: DataFrame) -> DataFrame:
+        """The subscribed stream with each message once, however late it comes."""
+        thinned = _without_nearby_copies(deliveries)
+        if self._redelivers_within is None:
+            return thinned.dropDuplicates(["message_id"])
+        # The watermark follows the time of arrival, so it expires ids but never drops a message.
+        return (
+            thinned.withColumn("arrival", F.current_timestamp())
+            .withWatermark("arrival", f"{self._redelivers_within.total_seconds()} seconds")
+            .dropDuplicatesWithinWatermark(["message_id"])
+            .drop("arrival")
+        )
+
     def n_published(self, batch: str) -> int:
         """How many messages of a producer's batch are stored."""
         labels = self._table.location.names(f"{batch}-from-*")
@@ -82,8 +106,7 @@ class FolderTopic:
         newest = self._table.location.last_name("[!_]*")
         if newest is None:
             return 0
-        last_id = F.max("message_id")
-        return self._table.read([newest]).agg(last_id).first()[0] or self.read().agg(last_id).first()[0] or 0
+        return _greatest_id(self._table.read([newest])) or _greatest_id(self.read())
 
 
 class KafkaTopic:
@@ -107,6 +130,10 @@ class KafkaTopic:
         )
         return kafka_deliveries(records)
 
+    def without_redeliveries(self, deliveries: DataFrame) -> DataFrame:
+        """The stream as it is: Spark's checkpoint hands over each offset once."""
+        return deliveries
+
     def n_published(self, batch: str) -> int:
         """Always 0."""
         return 0
@@ -125,3 +152,21 @@ def kafka_deliveries(records: DataFrame) -> DataFrame:
         (time_literal(EPOCH) + interval(TICK) * F.unix_micros("timestamp")).alias("publish_time"),
         F.coalesce("value", F.lit(b"")).alias("payload"),
     )
+
+
+def _greatest_id(deliveries: DataFrame) -> int:
+    return deliveries.agg(F.max("message_id")).first()[0] or 0
+
+
+def _without_nearby_copies(deliveries: DataFrame) -> DataFrame:
+    """Drop the copies of a message within each Arrow batch. Only the ids pass through Python.
+
+    Spark deduplicates a stream after the shuffle only, so a storm of redeliveries of one message
+    would otherwise all go to one task.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_first(ids: pa.Array) -> pa.Array:
+        return pc.equal(pc.rank(ids, tiebreaker="first"), pc.rank(ids, tiebreaker="min"))
+
+    return deliveries.where(is_first("message_id"))

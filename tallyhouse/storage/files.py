@@ -4,6 +4,8 @@ from pyspark.sql import SparkSession
 
 # A backlog is worked off in micro-batches of this size, so that a stop loses little work.
 _BYTES_PER_BATCH = 256 << 30
+# By default a file stream skips files that are a week older than the newest one it has seen.
+_ANY_AGE = "36500d"
 
 
 class Location:
@@ -75,8 +77,8 @@ class Location:
         return self._system.globStatus((self / pattern)._path) or []
 
 
-def file_limit(files_per_batch: int | None) -> dict[str, int]:
-    """The reader option that bounds a file stream's micro-batches, by count or else by size."""
+def stream_options(files_per_batch: int | None) -> dict[str, int | str]:
+    """Options for a file stream that misses no file and bounds its batches by count or size."""
     if files_per_batch:
-        return {"maxFilesPerTrigger": files_per_batch}
-    return {"maxBytesPerTrigger": _BYTES_PER_BATCH}
+        return {"maxFileAge": _ANY_AGE, "maxFilesPerTrigger": files_per_batch}
+    return {"maxFileAge": _ANY_AGE, "maxBytesPerTrigger": _BYTES_PER_BATCH}

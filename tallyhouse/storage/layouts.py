@@ -1,23 +1,24 @@
 """How a table's rows are divided into partition folders and ordered inside the files."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import HOUR, day_of, floor_time
-
 # What Spark writes in a folder name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Ids can grow to this many times their first spread before two runs share a partition.
+_ROOM_TO_GROW = 4
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Layout:
-    """A partition column, the expression that fills it, and the sort order within a partition."""
+    """A partition column, the SQL expression that fills it, and the order within a partition."""
 
     column: str
-    value: Column
-    cluster_by: tuple[str, ...] = ()
+    expression: str
+    cluster_by: Sequence[str] = ()
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Add the partition column and group the rows for writing.
@@ -25,39 +26,45 @@ class Layout:
         Rebalancing gives a quiet partition one file and splits a busy one over many tasks.
         """
         return (
-            rows.withColumn(self.column, self.value)
+            rows.withColumn(self.column, F.expr(self.expression))
             .hint("rebalance", self.column)
             .sortWithinPartitions(self.column, *self.cluster_by)
         )
 
     def partition_name(self) -> Column:
         """The name of the partition that a row belongs to."""
-        return F.coalesce(self.value.cast("string"), F.lit(_NULL_PARTITION))
+        return F.coalesce(F.expr(self.expression).cast("string"), F.lit(_NULL_PARTITION))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions that the rows belong to."""
         return {name for (name,) in rows.select(self.partition_name()).distinct().collect()}
 
 
-def by_day(time: Column | str, *cluster_by: str) -> Layout:
+def by_day(time: str, *cluster_by: str) -> Layout:
     """One partition, ``p_day``, per calendar date."""
-    return Layout("p_day", day_of(time), cluster_by)
+    return Layout("p_day", f"CAST(`{time}` AS DATE)", cluster_by)
+
 
+def by_hour(time: str, *cluster_by: str) -> Layout:
+    """One partition, ``p_hour``, per hour of the clock as written, in any session time zone."""
+    midnight = f"CAST(CAST(`{time}` AS DATE) AS TIMESTAMP_NTZ)"
+    return Layout("p_hour", f"{midnight} + make_dt_interval(0, hour(`{time}`))", cluster_by)
 
-def by_hour(time: Column | str, *cluster_by: str) -> Layout:
-    """One partition, ``p_hour``, per hour of the clock."""
-    return Layout("p_hour", floor_time(time, HOUR), cluster_by)
 
+def by_hash(key: str, partitions: int) -> Layout:
+    """Keys are spread evenly over a fixed number of partitions."""
+    return Layout("p_hash", f"pmod(xxhash64(`{key}`), {partitions})", (key,))
 
-def by_id_range(key: str, range_bits: int = 26, partitions: int = 1024) -> Layout:
+
+def by_id_range(key: str, ids_per_run: int, partitions: int) -> Layout:
     """Runs of consecutive ids share a partition, so changes to recent ids touch few of them.
 
     The runs wrap around, which bounds the number of partitions whatever the ids are.
     """
-    run = F.pmod(F.shiftright(key, range_bits), F.lit(partitions))
-    return Layout(f"p_range_{range_bits}_of_{partitions}", run, (key,))
+    return Layout("p_range", f"pmod(`{key}` div {ids_per_run}, {partitions})", (key,))
 
 
-def by_hash(key: str, partitions: int) -> Layout:
-    """Keys are spread evenly over a fixed number of partitions."""
-    return Layout(f"p_hash_of_{partitions}", F.pmod(F.xxhash64(key), F.lit(partitions)), (key,))
+def fitted_id_ranges(rows: DataFrame, key: str, partitions: int) -> Layout:
+    """``by_id_range`` with runs so long that the rows fill about that many partitions."""
+    low, high = rows.agg(F.percentile_approx(key, [0.01, 0.99], 200)).first()[0] or (0, 0)
+    return by_id_range(key, (high - low) // partitions + 1, partitions * _ROOM_TO_GROW)

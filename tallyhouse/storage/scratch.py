@@ -4,6 +4,7 @@ A result written there outlives any executor, cuts the lineage of iterative jobs
 optimizer its true size.
 """
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -25,7 +26,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+    own = tempfile.TemporaryDirectory(prefix="tallyhouse-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 
@@ -64,6 +67,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return ScratchFolder(frame.sparkSession).hold(frame)
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch on the executors while several writes use it. Lost parts are recomputed."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 class LoopState:
     """The state of an iterative job. Only its latest version takes up space."""
 

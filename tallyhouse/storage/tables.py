@@ -1,122 +1,127 @@
 """Parquet tables that a stopped or repeated job cannot damage.
 
-Overwriting a Parquet folder removes the old rows before the new ones are safe. Here every write
-goes to a new folder instead, and one rename makes it visible. Nothing is ever deleted. Each table
-has one writer at a time.
+Overwriting a Parquet folder removes the old rows before the new ones are safe. Here Spark writes
+every change to a new folder instead, and one rename makes it visible. Nothing is ever deleted.
+Each table has one writer at a time.
 """
 
 import json
 import uuid
 from collections.abc import Collection
+from dataclasses import asdict, dataclass
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tallyhouse.storage.files import Location, file_limit
+from tallyhouse.storage.files import Location, stream_options
 from tallyhouse.storage.layouts import Layout
 
-_UNPARTITIONED = ""
+UNPARTITIONED = ""
 
 
-class Table:
-    """A table that is replaced whole or partition by partition.
+@dataclass(frozen=True)
+class Commit:
+    """One completed write: the folder that holds each partition, and the writer's ``progress``.
 
-    A small commit file names the folder that holds each partition. It also carries the writer's
-    ``progress`` (the loads or micro-batches applied), so rows and progress change together.
+    Progress is the loads or micro-batches applied. Kept here, it changes together with the rows.
     """
 
-    def __init__(self, location: Location, layout: Layout | None = None):
+    number: int
+    schema: StructType
+    layout: Layout | None
+    folders: dict[str, str]
+    progress: Any
+
+    def to_json(self) -> str:
+        """The text of the commit file."""
+        return json.dumps(asdict(self) | {"schema": self.schema.jsonValue()})
+
+    @classmethod
+    def from_json(cls, text: str) -> "Commit":
+        """The commit that ``to_json`` wrote."""
+        fields = json.loads(text)
+        fields["schema"] = StructType.fromJson(fields["schema"])
+        fields["layout"] = fields["layout"] and Layout(**fields["layout"])
+        return cls(**fields)
+
+
+class Table:
+    """A table that is replaced whole or partition by partition."""
+
+    def __init__(self, location: Location):
         self.location = location
-        self.layout = layout
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return self._latest() is not None
+        return self.location.last_name("_commit-*.json") is not None
 
-    def progress(self) -> Any:
-        """What the last write recorded as its progress; None before the first."""
-        return (self._latest() or {}).get("progress")
+    def current(self) -> Commit:
+        """The last completed write."""
+        name = self.location.last_name("_commit-*.json")
+        if name is None:
+            raise FileNotFoundError(f"no table has been stored at {self.location.path}")
+        return Commit.from_json((self.location / name).read_text())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of the named partitions. Later writes do not affect them."""
-        commit = self._current()
-        schema = StructType.fromJson(commit["schema"])
+        commit = self.current()
         folders = [
             f"{self.location.path}/{folder}"
-            for partition, folder in commit["folders"].items()
+            for partition, folder in commit.folders.items()
             if partitions is None or partition in partitions
         ]
-        reader = self.location.spark.read.schema(schema).option("basePath", self.location.path)
-        return reader.parquet(*folders).drop("version")
+        reader = self.location.spark.read.schema(commit.schema)
+        return reader.option("basePath", self.location.path).parquet(*folders).drop("version")
 
-    def replace(self, rows: DataFrame, progress: Any = None) -> Location:
-        """Make these rows the whole table, and return the Parquet folder that holds them."""
-        return self._commit(rows, self._latest(), {}, progress)
+    def replace(self, rows: DataFrame, layout: Layout | None = None, progress: Any = None) -> None:
+        """Make these rows the whole table."""
+        self._write(rows, layout, {}, progress)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[str], progress: Any = None
     ) -> None:
         """Make these rows the content of the named partitions; other files stay as they are."""
-        commit = self._current()
-        if self.layout.column not in StructType.fromJson(commit["schema"]).names:
-            raise ValueError(f"{self.location.path} is not partitioned by {self.layout.column}")
-        kept = {name: path for name, path in commit["folders"].items() if name not in partitions}
-        self._commit(rows, commit, kept, progress)
+        commit = self.current()
+        if commit.layout is None:
+            raise ValueError(f"{self.location.path} is not partitioned")
+        kept = {name: path for name, path in commit.folders.items() if name not in partitions}
+        self._write(rows, commit.layout, kept, progress)
 
     def superseded_folders(self) -> list[str]:
         """The folders that no longer hold current rows, for a retention job to clear."""
-        commit = self._current()
-        live = set(commit["folders"].values())
+        commit = self.current()
+        live = set(commit.folders.values())
         live_versions = {folder.partition("/")[0] for folder in live}
         superseded = []
         for version in self.location.names("version=*"):
-            if version >= f"version={commit['number'] + 1:010d}":
-                continue
             if version in live_versions:
                 inner = (f"{version}/{name}" for name in (self.location / version).names("*=*"))
                 superseded += [folder for folder in inner if folder not in live]
-            else:
+            elif version < f"version={commit.number + 1:010d}":
                 superseded.append(version)
         return [f"{self.location.path}/{folder}" for folder in superseded]
 
-    def _latest(self) -> dict | None:
-        name = self.location.last_name("_commit-*.json")
-        return json.loads((self.location / name).read_text()) if name else None
-
-    def _current(self) -> dict:
-        commit = self._latest()
-        if commit is None:
-            raise FileNotFoundError(f"no table has been stored at {self.location.path}")
-        return commit
-
-    def _commit(
-        self, rows: DataFrame, previous: dict | None, kept: dict[str, str], progress: Any
-    ) -> Location:
-        number = previous["number"] + 1 if previous else 1
+    def _write(
+        self, rows: DataFrame, layout: Layout | None, kept: dict[str, str], progress: Any
+    ) -> None:
+        number = self.current().number + 1 if self.exists() else 1
         version = f"version={number:010d}-{uuid.uuid4().hex[:8]}"
         folder = self.location / version
-        if self.layout:
-            rows = self.layout.arrange(rows)
-            rows.write.partitionBy(self.layout.column).parquet(folder.path)
+        if layout:
+            rows = layout.arrange(rows)
+            rows.write.partitionBy(layout.column).parquet(folder.path)
             names = folder.names("*=*")
             written = {unquote(name.partition("=")[2]): f"{version}/{name}" for name in names}
         else:
             rows.write.parquet(folder.path)
-            written = {_UNPARTITIONED: version}
+            written = {UNPARTITIONED: version}
         if strays := sorted(written.keys() & kept.keys()):
             raise ValueError(f"rows belong to partitions that are not being replaced: {strays}")
-        commit = {
-            "number": number,
-            "schema": rows.schema.jsonValue(),
-            "folders": kept | written,
-            "progress": progress,
-        }
         draft = folder / "_commit.json"
-        draft.write_text(json.dumps(commit))
+        draft.write_text(Commit(number, rows.schema, layout, kept | written, progress).to_json())
         draft.rename(self.location / f"_commit-{number:010d}.json")
-        return folder
 
 
 class AppendTable:
@@ -152,5 +157,5 @@ class AppendTable:
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows as a stream that follows the appends."""
         reader = self.location.spark.readStream.schema(self.schema)
-        limited = reader.options(**file_limit(files_per_batch))
+        limited = reader.options(**stream_options(files_per_batch))
         return limited.parquet(self.location.as_stream_source(), recursiveFileLookup=True)

@@ -11,41 +11,33 @@ from tallyhouse.session import side_by_side
 from tallyhouse.storage.files import Location
 from tallyhouse.storage.layouts import Layout
 from tallyhouse.storage.scratch import ScratchFolder
-from tallyhouse.storage.tables import AppendTable, Table
+from tallyhouse.storage.tables import UNPARTITIONED, AppendTable, Table
 
 DEFAULT_NAMESPACE = "payments"
-DEFAULT_HASH_PARTITIONS = 16
 
 
 class Warehouse:
-    """The place where jobs store their tables.
-
-    ``hash_partitions`` is the number of partitions of tables that are keyed by account. More
-    partitions make small changes cheaper; the number is fixed once such a table exists.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        namespace: str = DEFAULT_NAMESPACE,
-        hash_partitions: int = DEFAULT_HASH_PARTITIONS,
-    ):
+    """The place where jobs store their tables and streams keep their checkpoints."""
+
+    def __init__(self, spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE):
         if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", namespace):
             raise ValueError(f"not a valid namespace: {namespace!r}")
         self.spark = spark
         self.root = Location(spark, root).absolute()
         self.namespace = namespace
-        self.hash_partitions = hash_partitions
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the shared checkpoint folder, for a one-off run."""
         return cls(spark, ScratchFolder(spark).path, f"scratch_{uuid.uuid4().hex[:12]}")
 
-    def table(self, name: str, layout: Layout | None = None) -> Table:
+    def table(self, name: str) -> Table:
         """The replaceable table of that name, stored yet or not."""
-        return Table(self.root / name, layout)
+        return Table(self.root / name)
+
+    def table_names(self) -> list[str]:
+        """The replaceable tables that have been stored."""
+        return [name for name in self.root.names("*") if self.table(name).exists()]
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a replaceable table."""
@@ -53,12 +45,8 @@ class Warehouse:
 
     def store(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Replace a table whole, register it in the catalog and return it, read by name."""
-        folder = self.table(name, layout).replace(rows)
-        if layout is None:
-            return self._register(name, folder, rows.schema)
-        schema = rows.withColumn(layout.column, layout.value).schema
-        self._register(name, folder, schema, f"PARTITIONED BY ({layout.column})")
-        self.spark.catalog.recoverPartitions(self.qualified(name))
+        self.table(name).replace(rows, layout)
+        self.register(name)
         return self.spark.table(self.qualified(name))
 
     def store_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -66,20 +54,34 @@ class Warehouse:
         stored = side_by_side(self.spark, lambda name: self.store(name, tables[name]), tables)
         return dict(zip(tables, stored))
 
+    def register(self, name: str) -> None:
+        """Point the catalog's external table of that name at the table's current folders."""
+        table = self.table(name)
+        commit, root = table.current(), table.location.path
+        if commit.layout is None:
+            self._create_external(name, commit.schema, f"{root}/{commit.folders[UNPARTITIONED]}")
+            return
+        column = commit.layout.column
+        self._create_external(name, commit.schema, root, f"PARTITIONED BY ({column})")
+        partitions = " ".join(
+            f"PARTITION ({column} = {_quoted(value)}) LOCATION {_quoted(f'{root}/{folder}')}"
+            for value, folder in commit.folders.items()
+        )
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD {partitions}")
+
     def append_table(self, name: str, schema: StructType) -> AppendTable:
         """The append-only table of that name, created and registered if absent."""
-        table = AppendTable(self.root / name, schema)
-        table.location.make_folder()
-        self._register(name, table.location, schema, "OPTIONS (recursiveFileLookup true)")
-        return table
+        folder = self.root / name
+        folder.make_folder()
+        self._create_external(name, schema, folder.path, "OPTIONS (recursiveFileLookup true)")
+        return AppendTable(folder, schema)
 
     def qualified(self, name: str) -> str:
         """The catalog name of a table."""
         return f"{self.namespace}.{name}"
 
-    def _register(
-        self, name: str, folder: Location, schema: StructType, clause: str = ""
-    ) -> DataFrame:
+    def _create_external(self, name: str, schema: StructType, path: str, clause: str = "") -> None:
         table = self.qualified(name)
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION {_quoted(self.root.path)}"
@@ -91,9 +93,8 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE {table}")
         self.spark.sql(
             f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING PARQUET {clause} "
-            f"LOCATION {_quoted(folder.path)}"
+            f"LOCATION {_quoted(path)}"
         )
-        return self.spark.table(table)
 
 
 def _quoted(text: str) -> str:

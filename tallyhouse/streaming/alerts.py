@@ -1,22 +1,19 @@
 """Live alerts: rules on single messages, and the transfer that is followed by a cash-out."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import DAY
 from tallyhouse.functions.values import is_over_limit
 from tallyhouse.operators.joins import balanced_join
-from tallyhouse.patterns.cash_outs import mule_legs, pair_legs
+from tallyhouse.patterns.cash_outs import LEG_KEYS, cash_out_legs, timely_pairs, transfer_legs
 from tallyhouse.sketches.watchlist import watchlist
 from tallyhouse.sources import datasets
 from tallyhouse.sources.topics import Topic
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.consumer import DayLog, MicroBatch, consume_once
+from tallyhouse.streaming.consumer import live_transactions
 from tallyhouse.streaming.runner import DRAIN, Pace
-from tallyhouse.streaming.sinks import AppendSink
+from tallyhouse.streaming.sinks import keep_appending
 
 ALERTS_TABLE = "stream_fraud_alerts"
 PAIRS_TABLE = "stream_transfer_cashout"
@@ -40,36 +37,29 @@ def raise_alerts(transactions: DataFrame, listed: DataFrame) -> DataFrame:
     ).where(F.col("alert").isNotNull())
 
 
-def keep_alerts(topic: Topic, warehouse: Warehouse, listed: DataFrame, pace: Pace = DRAIN) -> DataFrame:
+def keep_alerts(
+    topic: Topic, warehouse: Warehouse, listed: DataFrame, pace: Pace = DRAIN
+) -> DataFrame:
     """Keep a table of alerts against a watchlist of distinct accounts, and return it."""
-    sink = AppendSink(warehouse, ALERTS_TABLE, lambda batch: raise_alerts(batch.transactions, listed))
-    consume_once(topic, warehouse, ALERTS_TABLE, [sink.write], pace)
-    return sink.read()
+
+    def alerts(batch: DataFrame) -> DataFrame:
+        return raise_alerts(batch, listed)
+
+    return keep_appending(live_transactions(topic, pace), warehouse, ALERTS_TABLE, pace, alerts)
 
 
 def keep_cash_out_pairs(topic: Topic, warehouse: Warehouse, pace: Pace = DRAIN) -> DataFrame:
     """Keep a table of transfers whose amount is cashed out within a day, and return it.
 
-    A pair is appended by the batch that brings its second half, in whichever order the two arrive.
-    Earlier halves are looked up in a log, on the days next to those of the batch.
+    The stream is joined with itself, so a pair is appended by the micro-batch that brings its second
+    half, in whichever order and however far apart the two arrive.
     """
-    log = DayLog(warehouse.root / f"logs/{PAIRS_TABLE}/legs", "time")
-
-    def completed_pairs(batch: MicroBatch) -> DataFrame:
-        new = mule_legs(batch.transactions, "message_id")
-        days = _with_neighbours(log.days_of(new)) if batch.id > 0 else set()
-        old = log.before(batch.id, days, new.schema)
-        pairs = pair_legs(new, old.union(new)).union(pair_legs(old, new))
-        return pairs.withColumnsRenamed(
-            {"transfer_id": "transfer_message", "cashout_id": "cashout_message"}
-        )
-
-    def remember_legs(batch: MicroBatch) -> None:
-        log.record(mule_legs(batch.transactions, "message_id"), batch.id)
-
-    sink = AppendSink(warehouse, PAIRS_TABLE, completed_pairs)
-    consume_once(topic, warehouse, PAIRS_TABLE, [sink.write, remember_legs], pace)
-    return sink.read()
+    live = live_transactions(topic, pace)
+    joined = cash_out_legs(live, "message_id").join(transfer_legs(live, "message_id"), LEG_KEYS)
+    pairs = timely_pairs(joined).withColumnsRenamed(
+        {"transfer_id": "transfer_message", "cashout_id": "cashout_message"}
+    )
+    return keep_appending(pairs, warehouse, PAIRS_TABLE, pace)
 
 
 def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +71,3 @@ def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_transfer_cashout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live transfers whose recipient cashes out the same amount within 24 hours."""
     return keep_cash_out_pairs(datasets.topic_messages(spark, data_dir), Warehouse.temporary(spark))
-
-
-def _with_neighbours(days: set[date]) -> set[date]:
-    before = {day - DAY for day in days if day > date.min}
-    after = {day + DAY for day in days if day < date.max}
-    return before | days | after

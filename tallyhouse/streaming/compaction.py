@@ -9,26 +9,26 @@ from tallyhouse.sources.messages import event_time
 from tallyhouse.storage.layouts import by_day
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.ingest import STREAM_TABLE
-from tallyhouse.streaming.runner import DRAIN, Pace, run
-from tallyhouse.streaming.sinks import merge_once
+from tallyhouse.streaming.runner import DRAIN, Pace
+from tallyhouse.streaming.sinks import MergedTable, unchanged
 
-COMPACTED_TABLE = "stream_transactions_by_day"
+COMPACTED = MergedTable(
+    "stream_transactions_by_day", unchanged, by_day("event_time", "transactionID")
+)
 
 
 def compact(warehouse: Warehouse, pace: Pace = DRAIN) -> DataFrame:
     """Bring the appends since the last run into the day-partitioned table, and return it.
 
-    Each day that gains rows is rewritten into few large files; other days are left alone. The
-    stream table is itself read as a stream, so its checkpoint knows which appends are in.
+    Rows gain their ``event_time`` and its ``p_day``. Each day that gains rows is rewritten into few
+    large files; other days are left alone. The stream table is itself read as a stream, so its
+    checkpoint knows which appends are in.
     """
-    appends = warehouse.append_table(STREAM_TABLE, MESSAGE_SCHEMA)
-    days = warehouse.table(COMPACTED_TABLE, by_day(event_time(), "transactionID"))
-
-    def fold(rows: DataFrame, batch_id: int) -> None:
-        merge_once(days, rows, batch_id, combine=lambda both: both)
-
-    run(appends.stream(pace.batch_size), fold, warehouse, COMPACTED_TABLE, pace)
-    return days.read() if days.exists() else days.layout.arrange(appends.read([]))
+    appends = warehouse.append_table(STREAM_TABLE, MESSAGE_SCHEMA).stream(pace.batch_size)
+    rows = COMPACTED.keep(appends.withColumn("event_time", event_time()), warehouse, pace)
+    if COMPACTED.exists(warehouse):
+        return warehouse.read(COMPACTED.name)
+    return COMPACTED.layout.arrange(rows)
 
 
 def daily_totals(compacted: DataFrame) -> DataFrame:

@@ -1,117 +1,22 @@
-"""Consuming each message exactly once, however late it or its redelivery comes.
+"""The streams that live tables are built from: each valid message of a topic, exactly once."""
 
-A watermark would drop late messages, and a state store without one would hold every message id on
-the executors for ever. The ids are kept in a Parquet log instead. A redelivery repeats its publish
-time, so a micro-batch only looks up the days on which its own messages were published.
-"""
+from pyspark.sql import DataFrame
 
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
-from datetime import date
+from tallyhouse.functions.values import evaluated_once
+from tallyhouse.sources.messages import decode_payloads, event_time, valid_messages
+from tallyhouse.sources.topics import Topic
+from tallyhouse.streaming.runner import Pace
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from tallyhouse.functions.clock import day_of
-from tallyhouse.session import side_by_side
-from tallyhouse.sources.messages import (
-    DECODED_FIELDS,
-    decode_payloads,
-    message_transactions,
-    valid_messages,
-)
-from tallyhouse.sources.topics import DELIVERY_SCHEMA, Topic
-from tallyhouse.storage.files import Location
-from tallyhouse.storage.scratch import materialize
-from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.runner import Pace, batch_label, run
+def live_messages(topic: Topic, pace: Pace) -> DataFrame:
+    """The stream of valid messages: ``message_id``, ``publish_time`` and the 13 fields.
 
-_SEEN_SCHEMA = StructType([DELIVERY_SCHEMA["message_id"], DELIVERY_SCHEMA["publish_time"]])
-
-
-@dataclass(frozen=True, eq=False)
-class MicroBatch:
-    """One step of a consumer: all ``deliveries``, and the ``fresh`` messages among them, decoded."""
-
-    job: str
-    id: int
-    deliveries: DataFrame
-    fresh: DataFrame
-
-    @classmethod
-    def empty(cls, spark: SparkSession) -> "MicroBatch":
-        """A batch without rows, from which a sink can learn its columns."""
-        nothing = spark.read.schema(StructType([*DELIVERY_SCHEMA, *DECODED_FIELDS])).parquet()
-        return cls("", 0, nothing.select(*DELIVERY_SCHEMA.names), nothing)
-
-    @property
-    def label(self) -> str:
-        """The batch's name in append-only tables."""
-        return batch_label(self.job, self.id)
-
-    @property
-    def messages(self) -> DataFrame:
-        """The valid fresh messages: ``message_id``, ``publish_time`` and the 13 fields."""
-        return valid_messages(self.fresh)
-
-    @property
-    def transactions(self) -> DataFrame:
-        """The same, with the event time as their ``timestamp``."""
-        return message_transactions(self.fresh)
-
-
-class DayLog:
-    """Rows that later micro-batches look back on, in one folder per day.
-
-    Rows carry their batch id, and a batch sees only those of earlier ones. What a stopped attempt
-    left behind is therefore ignored by its replay, and is merely a repeat for later batches.
+    Decoding comes after the shuffle by message id, so it is spread evenly whatever the topic is.
     """
+    deliveries = topic.subscribe(pace.batch_size)
+    return valid_messages(decode_payloads(topic.without_redeliveries(deliveries)))
 
-    def __init__(self, location: Location, time: str):
-        self._location, self._time = location, time
-
-    def record(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the batch's rows."""
-        stamped = rows.withColumns({"batch_id": F.lit(batch_id).cast("long"), "day": day_of(self._time)})
-        stamped.hint("rebalance", "day").write.parquet(self._location.path, "append", "day")
-
-    def days_of(self, rows: DataFrame) -> set[date]:
-        """The days on which the rows lie."""
-        return {day for (day,) in rows.select(day_of(self._time)).distinct().collect()}
-
-    def before(self, batch_id: int, days: Collection[date], schema: StructType) -> DataFrame:
-        """What earlier batches recorded for these days, possibly with repeats."""
-        folders = [self._location / f"day={day}" for day in days]
-        stored = StructType([*schema, StructField("batch_id", LongType())])
-        rows = self._location.spark.read.schema(stored).parquet(
-            *[folder.path for folder in folders if folder.exists()]
-        )
-        return rows.where(F.col("batch_id") < batch_id).select(*schema.names)
-
-
-def consume_once(
-    topic: Topic,
-    warehouse: Warehouse,
-    job: str,
-    writers: Sequence[Callable[[MicroBatch], None]],
-    pace: Pace,
-) -> None:
-    """Hand the writers every message that this job has not seen, in this run or an earlier one.
-
-    After a stop, a writer may get its last batch again and must then change nothing.
-    """
-    seen = DayLog(warehouse.root / f"logs/{job}/message_ids", "publish_time")
-
-    def remember(batch: MicroBatch) -> None:
-        seen.record(batch.fresh.select(*_SEEN_SCHEMA.names), batch.id)
-
-    def handle(deliveries: DataFrame, batch_id: int) -> None:
-        fresh = deliveries.distinct()
-        if batch_id > 0:
-            known = seen.before(batch_id, seen.days_of(deliveries), _SEEN_SCHEMA)
-            fresh = fresh.join(known, "message_id", "anti")
-        batch = MicroBatch(job, batch_id, deliveries, materialize(decode_payloads(fresh).drop("payload")))
-        side_by_side(warehouse.spark, lambda write: write(batch), [*writers, remember])
 
-    run(topic.subscribe(pace.batch_size), handle, warehouse, job, pace)
+def live_transactions(topic: Topic, pace: Pace) -> DataFrame:
+    """The same stream, with each message's event time as its ``timestamp``."""
+    return live_messages(topic, pace).withColumn("timestamp", evaluated_once(event_time()))

@@ -2,32 +2,35 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import HOUR, floor_time, interval
-from tallyhouse.functions.values import one_if
+from tallyhouse.functions.values import evaluated_once
 from tallyhouse.plans.staging import stage
 from tallyhouse.quality.column_tests import STAGING_TESTS
 from tallyhouse.sources import datasets
-from tallyhouse.sources.messages import event_time
+from tallyhouse.sources.messages import decode_payloads, event_time
 from tallyhouse.sources.topics import Topic
 from tallyhouse.storage.layouts import by_day
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.consumer import MicroBatch, consume_once
 from tallyhouse.streaming.runner import DRAIN, Pace
-from tallyhouse.streaming.sinks import MergeSink, summed_by
+from tallyhouse.streaming.sinks import AggregateTable
 
-HEALTH_TABLE = "stream_health"
+HEALTH = AggregateTable("stream_health", ["publish_hour"], by_day("publish_hour"))
 TOLERATED_DELAY = timedelta(seconds=60)
 
 
 def keep_health(topic: Topic, warehouse: Warehouse, pace: Pace = DRAIN) -> DataFrame:
-    """Keep hourly counts of deliveries, messages and their faults, and return them."""
-    layout, combine = by_day("publish_hour"), summed_by("publish_hour")
-    sink = MergeSink(warehouse, HEALTH_TABLE, layout, _contributions, combine)
-    consume_once(topic, warehouse, HEALTH_TABLE, [sink.write], pace)
-    return sink.read()
+    """Keep hourly counts of deliveries, of distinct messages and of their faults; return them."""
+    deliveries = topic.subscribe(pace.batch_size)
+    marks = deliveries.select("publish_time", F.lit(True).alias("n_deliveries")).unionByName(
+        _message_marks(topic.without_redeliveries(deliveries)), allowMissingColumns=True
+    )
+    counts = marks.groupBy(floor_time("publish_time", HOUR).alias("publish_hour")).agg(
+        *[F.count_if(name).alias(name) for name in marks.columns if name != "publish_time"]
+    )
+    return HEALTH.keep(counts, warehouse, pace)
 
 
 def stream_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,22 +38,20 @@ def stream_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_health(datasets.topic_messages(spark, data_dir), Warehouse.temporary(spark))
 
 
-def _contributions(batch: MicroBatch) -> DataFrame:
-    hour = floor_time("publish_time", HOUR).alias("publish_hour")
+def _message_marks(messages: DataFrame) -> DataFrame:
+    """For each message, which of the counts it belongs in."""
+
+    def fails_any(kind: str) -> Column:
+        return F.greatest(*[test.fails() for test in STAGING_TESTS if test.kind == kind])
+
     valid = F.col("reason").isNull()
-    has_null, has_bad_value = (
-        F.greatest(*[test.fails() for test in STAGING_TESTS if test.kind == kind])
-        for kind in ("not_null", "accepted_values")
-    )
     delayed = F.col("publish_time") > F.col("date_transaction") + interval(TOLERATED_DELAY)
-    staged = stage(batch.fresh.withColumn("timestamp", event_time()), "publish_time", "reason")
-    messages = staged.select(
-        hour,
-        F.lit(1).alias("n_messages"),
-        one_if(~valid).alias("n_invalid"),
-        one_if(valid & has_null).alias("n_with_nulls"),
-        one_if(valid & has_bad_value).alias("n_bad_type"),
-        one_if(valid & delayed).alias("n_delayed"),
+    timed = decode_payloads(messages).withColumn("timestamp", evaluated_once(event_time()))
+    return stage(timed, "publish_time", "reason").select(
+        "publish_time",
+        F.lit(True).alias("n_messages"),
+        (~valid).alias("n_invalid"),
+        (valid & fails_any("not_null")).alias("n_with_nulls"),
+        (valid & fails_any("accepted_values")).alias("n_bad_type"),
+        (valid & delayed).alias("n_delayed"),
     )
-    deliveries = batch.deliveries.select(hour, F.lit(1).alias("n_deliveries"))
-    return deliveries.unionByName(messages, allowMissingColumns=True).fillna(0)

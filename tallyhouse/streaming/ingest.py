@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.schema import MESSAGE_SCHEMA
-from tallyhouse.session import side_by_side
 from tallyhouse.sources import datasets
 from tallyhouse.sources.messages import VERDICT_FIELDS, decode_payloads
 from tallyhouse.sources.topics import DELIVERY_SCHEMA, Topic
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import cached
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming import producer
-from tallyhouse.streaming.runner import DRAIN, Pace, batch_label, run, running
+from tallyhouse.streaming.runner import DRAIN, Pace, run, running
+from tallyhouse.streaming.sinks import batch_label
 
 JOB = "ingest"
 STREAM_TABLE = "stream_transactions"
@@ -43,10 +43,9 @@ class Ingest:
         """Decode one micro-batch, once, and store both halves."""
         is_valid = F.col("reason").isNull()
         kept_bytes = F.when(~is_valid, F.col("payload"))
-        decoded = materialize(decode_payloads(deliveries).withColumn("payload", kept_bytes))
-        halves = {self.table: decoded.where(is_valid), self.dead_letters: decoded.where(~is_valid)}
-        label = batch_label(JOB, batch_id)
-        side_by_side(self._warehouse.spark, lambda table: table.append(halves[table], label), halves)
+        with cached(decode_payloads(deliveries).withColumn("payload", kept_bytes)) as decoded:
+            self.table.append(decoded.where(is_valid), batch_label(batch_id))
+            self.dead_letters.append(decoded.where(~is_valid), batch_label(batch_id))
 
 
 def relay(source: producer.Producer, pace: Pace = DRAIN) -> DataFrame:

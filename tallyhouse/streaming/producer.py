@@ -10,6 +10,7 @@ from tallyhouse.operators.numbering import first_per_group, number_rows
 from tallyhouse.schema import MESSAGE_SCHEMA
 from tallyhouse.sources import datasets
 from tallyhouse.sources.exports import (
+    REJECT_COLUMNS,
     Exports,
     data_lines,
     fail_on_rejects,
@@ -19,9 +20,10 @@ from tallyhouse.sources.exports import (
 )
 from tallyhouse.sources.messages import encode_payload
 from tallyhouse.sources.topics import FolderTopic, Topic
-from tallyhouse.storage.scratch import materialize, scratch_scope
+from tallyhouse.storage.scratch import cached, materialize, scratch_scope
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.runner import DRAIN, Pace, batch_label, run
+from tallyhouse.streaming.runner import DRAIN, Pace, run
+from tallyhouse.streaming.sinks import batch_label
 
 JOB = "publish"
 UNPUBLISHABLE_TABLE = "unpublishable_lines"
@@ -34,8 +36,8 @@ _PLACE = ["file_name", "line_no"]
 class Producer:
     """Publishes the lines of ``.csv`` files that have 13 fields and nine readable numbers.
 
-    Other lines are recorded in ``unpublishable_lines``; if ``strict``, they also fail the run before
-    anything of their micro-batch is sent. ``rows_per_second`` limits the rate of publishing.
+    Other lines are recorded in ``unpublishable_lines``; if ``strict``, they also fail the run
+    before anything of their micro-batch is sent. ``rows_per_second`` limits the rate of publishing.
     """
 
     exports: Exports
@@ -50,7 +52,7 @@ class Producer:
 
     def handle(self, scanned: DataFrame, batch_id: int) -> None:
         """Publish one micro-batch of the export stream."""
-        self._publish(data_lines(self.exports.numbered(scanned)), batch_label(JOB, batch_id))
+        self._publish(data_lines(self.exports.numbered(scanned)), batch_label(batch_id))
 
     def trial(self, rows_per_file: int = TRIAL_ROWS) -> None:
         """Publish, once, only the first data lines of each file. Bad ones are not made up for."""
@@ -61,19 +63,22 @@ class Producer:
 
     def _publish(self, lines: DataFrame, batch: str) -> None:
         parsed = parse_lines(lines, MESSAGE_SCHEMA, allow_empty=False)
-        rejects = rejected_lines(parsed)
-        set_aside = self.warehouse.append_table(UNPUBLISHABLE_TABLE, rejects.schema)
-        set_aside.append(rejects, batch)
+        with cached(parsed.select(*REJECT_COLUMNS, encode_payload().alias("payload"))) as encoded:
+            self._set_aside(rejected_lines(encoded), batch)
+            self._send(good_lines(encoded).select(*_PLACE, "payload"), batch)
+
+    def _set_aside(self, rejects: DataFrame, batch: str) -> None:
+        table = self.warehouse.append_table(UNPUBLISHABLE_TABLE, rejects.schema)
+        table.append(rejects, batch)
         if self.strict:
-            fail_on_rejects(set_aside.read([batch]))
-        messages = good_lines(parsed).select(*_PLACE, encode_payload().alias("payload"))
+            fail_on_rejects(table.read([batch]))
+
+    def _send(self, messages: DataFrame, batch: str) -> None:
+        """Send all at once or, if throttled or resumed midway, in order and second by second."""
         n_sent = self.topic.n_published(batch)
-        if n_sent or self.rows_per_second:
-            self._publish_in_order(messages, batch, n_sent)
-        else:
+        if not n_sent and not self.rows_per_second:
             self.topic.publish(messages, batch, 0)
-
-    def _publish_in_order(self, messages: DataFrame, batch: str, n_sent: int) -> None:
+            return
         numbered = materialize(number_rows(messages, _PLACE, "position", first=0))
         n_messages = numbered.count()
         portion = self.rows_per_second or n_messages

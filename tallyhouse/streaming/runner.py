@@ -3,9 +3,9 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from threading import Timer
+from threading import Lock, Timer
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.storage.scratch import scratch_scope
@@ -13,6 +13,16 @@ from tallyhouse.storage.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# No message is ever too late, so state is long-lived and belongs on disk rather than on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -30,14 +40,14 @@ class Pace:
 DRAIN = Pace()
 
 
-def batch_label(job: str, batch_id: int) -> str:
-    """The name of one micro-batch of a job; names sort in the order of the batches."""
-    return f"{job}-{batch_id:010d}"
-
-
 @contextmanager
 def running(
-    stream: DataFrame, handle: BatchHandler, warehouse: Warehouse, job: str, pace: Pace
+    stream: DataFrame,
+    handle: BatchHandler,
+    warehouse: Warehouse,
+    job: str,
+    pace: Pace,
+    mode: str = "append",
 ) -> Iterator[StreamingQuery]:
     """Feed the stream to ``handle`` until the block is left or the time limit is reached.
 
@@ -49,12 +59,13 @@ def running(
         with scratch_scope():
             handle(batch, batch_id)
 
-    writer = stream.writeStream.foreachBatch(handle_and_tidy)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy)
     if pace.poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(pace.poll_seconds * 1000)} milliseconds")
-    query = writer.start(checkpointLocation=f"{warehouse.root.path}/checkpoints/{job}")
+    with _state_on_disk(stream.sparkSession):
+        query = writer.start(checkpointLocation=f"{warehouse.root.path}/checkpoints/{job}")
     deadline = Timer(pace.time_limit or 0, query.stop)
     if pace.time_limit is not None:
         deadline.start()
@@ -65,7 +76,28 @@ def running(
         query.stop()
 
 
-def run(stream: DataFrame, handle: BatchHandler, warehouse: Warehouse, job: str, pace: Pace) -> None:
+def run(
+    stream: DataFrame,
+    handle: BatchHandler,
+    warehouse: Warehouse,
+    job: str,
+    pace: Pace,
+    mode: str = "append",
+) -> None:
     """Feed the stream to ``handle`` until it is drained or the time limit is reached."""
-    with running(stream, handle, warehouse, job, pace) as query:
+    with running(stream, handle, warehouse, job, pace, mode) as query:
         query.awaitTermination()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session lacks, just while a query takes its copy."""
+    with _starting:
+        missing = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        for key in missing:
+            spark.conf.set(key, _STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in missing:
+                spark.conf.unset(key)

@@ -21,43 +21,49 @@ from tallyhouse.operators.joins import balanced_join
 from tallyhouse.session import small_frame
 from tallyhouse.sources import datasets
 from tallyhouse.sources.topics import Topic
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.consumer import MicroBatch, consume_once
-from tallyhouse.streaming.runner import DRAIN, Pace
-from tallyhouse.streaming.sinks import AppendSink
+from tallyhouse.streaming.consumer import live_transactions
+from tallyhouse.streaming.runner import DRAIN, Pace, run
+from tallyhouse.streaming.sinks import batch_label, keep_appending
 
 SCORES_TABLE = "stream_fraud_scores"
 LEARNING_SCORES_TABLE = "stream_learning_scores"
 LIVE_MODEL_TABLE = "fraud_model_live"
-LEARNING_SCORES_SCHEMA = (
+
+_LEARNING_SCORES_SCHEMA = (
     "message_id bigint, publish_time timestamp_ntz, transactionID bigint, isFraud bigint, "
     "score double, n_learnt bigint"
 )
+_HOURLY_MODEL_SCHEMA = "hour bigint, weights array<double>, n_learnt bigint"
 
 
 def keep_scores(topic: Topic, warehouse: Warehouse, pace: Pace = DRAIN) -> DataFrame:
     """Keep a table of scores by the warehouse's fraud model as it is at the start; return it."""
     model = model_from_rows(warehouse.read(MODEL_TABLE))
-
-    def scores(batch: MicroBatch) -> DataFrame:
-        return with_scores(batch.transactions, model).select("message_id", "transactionID", "score")
-
-    sink = AppendSink(warehouse, SCORES_TABLE, scores)
-    consume_once(topic, warehouse, SCORES_TABLE, [sink.write], pace)
-    return sink.read()
+    scored = with_scores(live_transactions(topic, pace), model)
+    scores = scored.select("message_id", "transactionID", "score")
+    return keep_appending(scores, warehouse, SCORES_TABLE, pace)
 
 
-def score_then_learn(transactions: DataFrame, model: LogisticModel) -> tuple[DataFrame, LogisticModel]:
+def score_then_learn(
+    transactions: DataFrame, model: LogisticModel
+) -> tuple[DataFrame, LogisticModel]:
     """Score each publishing hour's messages, then learn from them; return scores and new model.
 
-    A message is scored by a model that has seen the labels of earlier hours only; ``n_learnt`` is
-    how many it has seen in all. The model's curvature stands in for all rows behind it, so each
-    update is one Newton step on old and new rows together, and one aggregation serves all hours.
+    A message is scored by a model that has seen, of these messages, only the labels of earlier
+    hours; ``n_learnt`` is how many labels it has seen in all. The model's curvature stands in for
+    all rows behind it, so each update is one Newton step on old and new rows together, and one
+    aggregation serves all hours.
     """
     timed = transactions.withColumn("hour", periods_since(EPOCH, "publish_time", HOUR))
     start = model.weights
-    examples = labelled_examples(timed, "hour").withColumn("margin", margin(FEATURES, F.lit(start.tolist())))
-    evidence = examples.groupBy("hour").agg(*Loss.aggregates(FEATURES))
+    evidence = (
+        labelled_examples(timed, "hour")
+        .withColumn("margin", margin(FEATURES, F.lit(start.tolist())))
+        .groupBy("hour")
+        .agg(*Loss.aggregates(FEATURES))
+    )
     hours = timed.select("hour").distinct().join(evidence, "hour", "left")
     gradient, models = np.zeros_like(start), []
     for row in sorted(hours.collect(), key=lambda row: row.hour):
@@ -67,7 +73,7 @@ def score_then_learn(transactions: DataFrame, model: LogisticModel) -> tuple[Dat
             gradient, curvature = gradient + loss.gradient, model.curvature + loss.curvature
             weights = start - np.linalg.solve(curvature, gradient)
             model = LogisticModel(weights, curvature, model.n_rows + loss.n_rows)
-    by_hour = small_frame(timed.sparkSession, models, "hour bigint, weights array<double>, n_learnt bigint")
+    by_hour = small_frame(timed.sparkSession, models, _HOURLY_MODEL_SCHEMA)
     weighted = with_features(balanced_join(timed, by_hour, ["hour"]))
     score = probability(margin(FEATURES, F.col("weights"))).alias("score")
     return weighted.select(*transactions.columns, score, "n_learnt"), model
@@ -76,18 +82,20 @@ def score_then_learn(transactions: DataFrame, model: LogisticModel) -> tuple[Dat
 def keep_learning(topic: Topic, warehouse: Warehouse, pace: Pace = DRAIN) -> DataFrame:
     """Keep a model that starts as the warehouse's and learns from the stream; return its scores."""
     live = warehouse.table(LIVE_MODEL_TABLE)
-    scores = warehouse.append_table(LEARNING_SCORES_TABLE, StructType.fromDDL(LEARNING_SCORES_SCHEMA))
+    schema = StructType.fromDDL(_LEARNING_SCORES_SCHEMA)
+    scores = warehouse.append_table(LEARNING_SCORES_TABLE, schema)
 
-    def write(batch: MicroBatch) -> None:
-        if live.progress() == batch.id:
+    def learn(batch: DataFrame, batch_id: int) -> None:
+        transactions = materialize(batch)
+        if live.exists() and live.current().progress == batch_id:
             return
         model = model_from_rows(live.read() if live.exists() else warehouse.read(MODEL_TABLE))
-        scored, model = score_then_learn(batch.transactions, model or _blank_model())
+        scored, model = score_then_learn(transactions, model or _blank_model())
         # Scores are stored first, so that a replay never scores with what the batch has taught.
-        scores.append(scored, batch.label)
-        live.replace(model_rows(warehouse.spark, model), progress=batch.id)
+        scores.append(scored, batch_label(batch_id))
+        live.replace(model_rows(warehouse.spark, model), progress=batch_id)
 
-    consume_once(topic, warehouse, LIVE_MODEL_TABLE, [write], pace)
+    run(live_transactions(topic, pace), learn, warehouse, LIVE_MODEL_TABLE, pace)
     return scores.read()
 
 

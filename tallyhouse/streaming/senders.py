@@ -2,23 +2,24 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import floor_time, interval
+from tallyhouse.functions.values import one_if
 from tallyhouse.sources import datasets
 from tallyhouse.sources.topics import Topic
-from tallyhouse.storage.layouts import by_hash
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.consumer import MicroBatch, consume_once
+from tallyhouse.streaming.consumer import live_transactions
 from tallyhouse.streaming.runner import DRAIN, Pace
-from tallyhouse.streaming.sinks import MergeSink
+from tallyhouse.streaming.sinks import AggregateTable, MergedTable
 from tallyhouse.streaming.windows import message_totals
 
-SESSIONS_TABLE = "stream_sender_sessions"
-STATE_TABLE = "stream_sender_state"
 SESSION_GAP = timedelta(minutes=30)
 
+# The senders of any micro-batch are scattered over the whole of these tables.
+_BATCHES_PER_MERGE = 60
+
 
 def join_sessions(spells: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Merge each sender's spells of activity that overlap or lie at most ``gap`` apart.
@@ -26,12 +27,17 @@ def join_sessions(spells: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     Spells that start within the same gap-long period always merge, so that is done first, as an
     aggregation. The window then sees at most one row per period of even the busiest sender.
     """
-    merged = [F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"), *_sums()]
-    periods = spells.groupBy("name_sender", floor_time("first_time", gap).alias("period")).agg(*merged)
+    merged = [
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        *[F.sum(name).alias(name) for name in ("n_messages", "n_fraud", "total_amount")],
+    ]
     in_order = Window.partitionBy("name_sender").orderBy("period")
     busy_until = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        periods.withColumn("after_gap", F.col("first_time") > busy_until + interval(gap))
+        spells.groupBy("name_sender", floor_time("first_time", gap).alias("period"))
+        .agg(*merged)
+        .withColumn("after_gap", F.col("first_time") > busy_until + interval(gap))
         .withColumn("session", F.count_if("after_gap").over(in_order))
         .groupBy("name_sender", "session")
         .agg(*merged)
@@ -39,42 +45,43 @@ def join_sessions(spells: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     )
 
 
-def keep_sessions(topic: Topic, warehouse: Warehouse, pace: Pace = DRAIN) -> DataFrame:
-    """Keep a table of each sender's sessions, which a late message can join, and return it."""
+SESSIONS = MergedTable("stream_sender_sessions", join_sessions, merge_every=_BATCHES_PER_MERGE)
+SENDER_STATE = AggregateTable("stream_sender_state", ["name_sender"], merge_every=_BATCHES_PER_MERGE)
 
-    def spells(batch: MicroBatch) -> DataFrame:
-        return batch.transactions.dropna(subset=["nameOrig", "timestamp"]).select(
-            F.col("nameOrig").alias("name_sender"),
-            F.col("timestamp").alias("first_time"),
-            F.col("timestamp").alias("last_time"),
-            *message_totals(),
-        )
 
-    layout = by_hash("name_sender", warehouse.hash_partitions)
-    sink = MergeSink(warehouse, SESSIONS_TABLE, layout, spells, join_sessions)
-    consume_once(topic, warehouse, SESSIONS_TABLE, [sink.write], pace)
-    return sink.read()
+def keep_sessions(topic: Topic, warehouse: Warehouse, pace: Pace = DRAIN) -> DataFrame:
+    """Keep a table of each sender's sessions, and return it.
+
+    Spark's ``session_window`` gives out a session only once a watermark has closed it. Here open
+    sessions are in the table too, and a message of any age can still join two of them.
+    """
+    timed = live_transactions(topic, pace).dropna(subset=["nameOrig", "timestamp"])
+    spells = timed.select(
+        F.col("nameOrig").alias("name_sender"),
+        F.col("timestamp").alias("first_time"),
+        F.col("timestamp").alias("last_time"),
+        F.lit(1).cast("long").alias("n_messages"),
+        one_if(F.col("isFraud") == 1).alias("n_fraud"),
+        F.zeroifnull("amount").alias("total_amount"),
+    )
+    return SESSIONS.keep(spells, warehouse, pace, join_sessions)
 
 
 def keep_sender_state(topic: Topic, warehouse: Warehouse, pace: Pace = DRAIN) -> DataFrame:
     """Keep a table of each sender's totals and its balance at the latest event time; return it."""
-
-    def contributions(batch: MicroBatch) -> DataFrame:
-        has_balance = F.isnotnull("timestamp") & F.isnotnull("newbalanceOrig")
-        return batch.transactions.where(F.col("nameOrig").isNotNull()).select(
-            F.col("nameOrig").alias("name_sender"),
+    has_balance = F.isnotnull("timestamp") & F.isnotnull("newbalanceOrig")
+    latest = F.max(F.when(has_balance, F.struct("timestamp", "message_id", "newbalanceOrig")))
+    states = (
+        live_transactions(topic, pace)
+        .where(F.isnotnull("nameOrig"))
+        .groupBy(F.col("nameOrig").alias("name_sender"))
+        .agg(
             *message_totals(),
-            F.when(has_balance, F.struct("timestamp", "message_id", "newbalanceOrig")).alias("latest"),
+            latest["newbalanceOrig"].alias("balance"),
+            latest["timestamp"].alias("balance_time"),
         )
-
-    def combine(states: DataFrame) -> DataFrame:
-        return states.groupBy("name_sender").agg(*_sums(), F.max("latest").alias("latest"))
-
-    layout = by_hash("name_sender", warehouse.hash_partitions)
-    sink = MergeSink(warehouse, STATE_TABLE, layout, contributions, combine)
-    consume_once(topic, warehouse, STATE_TABLE, [sink.write], pace)
-    latest = {"balance": F.col("latest.newbalanceOrig"), "balance_time": F.col("latest.timestamp")}
-    return sink.read().withColumns(latest).drop("latest")
+    )
+    return SENDER_STATE.keep(states, warehouse, pace)
 
 
 def stream_sender_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +92,3 @@ def stream_sender_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sender_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sender's latest balance and running totals, from the stream."""
     return keep_sender_state(datasets.topic_messages(spark, data_dir), Warehouse.temporary(spark))
-
-
-def _sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("n_messages", "n_fraud", "total_amount")]

@@ -12,9 +12,10 @@ from tallyhouse.streaming.tables import latest_versions, published_versions
 
 def current_view(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
     """All staging rows of the batch table, plus the latest message of each id that it lacks."""
-    latest = latest_versions(published_versions(message_transactions(decode_payloads(deliveries))))
+    latest = latest_versions(published_versions(deliveries))
     landed = stage(raw, F.lit("batch").alias("origin"))
-    only_streamed = latest.join(landed.select("id_transaction").distinct(), "id_transaction", "anti")
+    landed_ids = landed.select("id_transaction").distinct()
+    only_streamed = latest.join(landed_ids, "id_transaction", "anti")
     return landed.union(only_streamed.select(*STAGING_COLUMNS, F.lit("stream")))
 
 
@@ -23,9 +24,10 @@ def reconcile(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
 
     For the last, ``differing_fields`` names the fields in which the id's rows do not all agree.
     """
-    messages = message_transactions(decode_payloads(deliveries.select("message_id", "payload").distinct()))
+    payloads = deliveries.select("message_id", "payload").distinct()
+    messages = message_transactions(decode_payloads(payloads))
     fields = [name for name in RAW_FIELDS if name != "transactionID"]
-    n_rows = F.count("*")
+    n_rows, n_stream = F.count("*"), F.count("message_id")
     varies = [
         ((F.min(name) != F.max(name)) | ~F.count(name).isin(F.lit(0), n_rows)).alias(name)
         for name in fields
@@ -34,7 +36,7 @@ def reconcile(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
         raw.unionByName(messages, allowMissingColumns=True)
         .where(F.col("transactionID").isNotNull())
         .groupBy("transactionID")
-        .agg((n_rows - F.count("message_id")).alias("n_batch"), F.count("message_id").alias("n_stream"), *varies)
+        .agg((n_rows - n_stream).alias("n_batch"), n_stream.alias("n_stream"), *varies)
     )
     in_both = (F.col("n_batch") > 0) & (F.col("n_stream") > 0)
     differing = F.array_compact(F.array(*[F.when(in_both & F.col(name), name) for name in fields]))
@@ -44,9 +46,8 @@ def reconcile(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
         .when(F.greatest(*fields), "differs")
         .otherwise("match")
     )
-    return ids.select(
-        "transactionID", "n_batch", "n_stream", status.alias("status"), differing.alias("differing_fields")
-    )
+    verdict = [status.alias("status"), differing.alias("differing_fields")]
+    return ids.select("transactionID", "n_batch", "n_stream", *verdict)
 
 
 def batch_stream_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,102 +1,159 @@
 """Tables that take each micro-batch exactly once, by appending it or by merging it in."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyhouse.operators.numbering import greatest_per_group
+from tallyhouse.session import small_frame
 from tallyhouse.storage.layouts import Layout
 from tallyhouse.storage.scratch import materialize
-from tallyhouse.storage.tables import Table
+from tallyhouse.storage.tables import AppendTable
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.consumer import MicroBatch
+from tallyhouse.streaming.runner import Pace, run
 
-BatchRows = Callable[[MicroBatch], DataFrame]
 Transform = Callable[[DataFrame], DataFrame]
 
+_UPDATED_IN = "batch_id"
 
-class AppendSink:
-    """A table to which every batch adds ``rows_of(batch)``."""
 
-    def __init__(self, warehouse: Warehouse, name: str, rows_of: BatchRows):
-        self._rows_of = rows_of
-        self._table = warehouse.append_table(name, rows_of(MicroBatch.empty(warehouse.spark)).schema)
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The transform that does nothing."""
+    return rows
 
-    def write(self, batch: MicroBatch) -> None:
-        """Append the batch's rows, unless they are there."""
-        if not self._table.holds(batch.label):
-            self._table.append(self._rows_of(batch), batch.label)
 
-    def read(self) -> DataFrame:
-        """All rows so far."""
-        return self._table.read()
+def empty_batch(stream: DataFrame) -> DataFrame:
+    """A micro-batch of the stream without rows, from which a table can learn its columns."""
+    return small_frame(stream.sparkSession, [], stream.schema)
 
 
-class MergeSink:
-    """A table that holds ``combine`` of the ``rows_of`` all batches so far.
+def batch_label(batch_id: int) -> str:
+    """The name of a micro-batch in an append-only table; names sort in the order of the batches."""
+    return f"batch-{batch_id:010d}"
 
-    ``combine`` must give the same result when some of its input is its own earlier output, and
-    must never combine rows across partitions. A batch rewrites only the partitions it has rows in.
+
+def append_batch(table: AppendTable, rows: DataFrame, batch_id: int) -> None:
+    """Append a micro-batch's rows, unless they are there."""
+    if table.holds(batch_label(batch_id)):
+        # A stream commits its state only as a batch is read, so even a replay has to be read.
+        rows.write.save(format="noop", mode="append")
+    else:
+        table.append(rows, batch_label(batch_id))
+
+
+def keep_appending(
+    stream: DataFrame, warehouse: Warehouse, name: str, pace: Pace, enrich: Transform | None = None
+) -> DataFrame:
+    """Append each micro-batch to the table of that name, and return the table.
+
+    ``enrich`` joins a batch with other tables first. It gets the batch as stored rows, so it can go
+    by the batch's true size and busiest keys, which a join inside the stream cannot.
     """
+    table = warehouse.append_table(name, (enrich(empty_batch(stream)) if enrich else stream).schema)
 
-    def __init__(
-        self, warehouse: Warehouse, name: str, layout: Layout, rows_of: BatchRows, combine: Transform
-    ):
-        self.table = warehouse.table(name, layout)
-        self._spark, self._rows_of, self._combine = warehouse.spark, rows_of, combine
-
-    def write(self, batch: MicroBatch) -> None:
-        """Merge the batch's rows in, unless that has been done."""
-        merge_once(self.table, self._combine(self._rows_of(batch)), batch.id, self._combine)
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        if not self.table.exists():
-            return self._combine(self._rows_of(MicroBatch.empty(self._spark)))
-        return self.table.read().drop(self.table.layout.column)
-
-
-class ExtractSink:
-    """A merged table together with a second one that holds an ``extract`` of its rows."""
-
-    def __init__(self, warehouse: Warehouse, name: str, source: MergeSink, extract: Transform):
-        self._table = warehouse.table(name, source.table.layout)
-        self._source, self._extract = source, extract
-
-    def write(self, batch: MicroBatch) -> None:
-        """Merge the batch, then renew the extract of the partitions that it touched."""
-        self._source.write(batch)
-        touched = self._source.table.progress()["touched"]
-        rows = self._extract(self._source.table.read(touched))
-        if touched is None:
-            self._table.replace(rows)
-        else:
-            self._table.replace_partitions(rows, touched)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_batch(table, enrich(materialize(batch)) if enrich else batch, batch_id)
+
+    run(stream, append, warehouse, name, pace)
+    return table.read()
+
+
+@dataclass(frozen=True)
+class MergedTable:
+    """A table that holds ``combine`` of the changes of all micro-batches so far.
 
-    def read(self) -> DataFrame:
-        """The current extract."""
-        if not self._table.exists():
-            return self._extract(self._source.read())
-        return self._table.read().drop(self._table.layout.column)
+    ``combine`` must give the same result when some of its input is its own earlier output, and must
+    never combine rows across partitions. A merge rewrites the partitions that have changes.
 
+    Where even a few changes touch much of the table, ``merge_every`` spreads that cost: a batch is
+    then only appended to ``<name>_changes``, and ``read`` combines what is waiting there with the
+    rest. The catalog shows the table as of its last merge.
+    """
+
+    name: str
+    combine: Transform
+    layout: Layout | None = None
+    merge_every: int = 1
+
+    def keep(
+        self, stream: DataFrame, warehouse: Warehouse, pace: Pace, changes_of: Transform = unchanged
+    ) -> DataFrame:
+        """Take in ``changes_of`` each micro-batch, which must be combined; return the table."""
+
+        def merge(batch: DataFrame, batch_id: int) -> None:
+            self.write(warehouse, changes_of(batch), batch_id)
+
+        run(stream, merge, warehouse, self.name, pace)
+        return self.read(warehouse) if self.exists(warehouse) else changes_of(empty_batch(stream))
 
-def merge_once(table: Table, changes: DataFrame, batch_id: int, combine: Transform) -> None:
-    """Combine a batch's changes with the partitions that they fall into, unless already done."""
-    progress = table.progress()
-    if progress is None:
-        table.replace(changes, {"batch": batch_id, "touched": None})
-    elif progress["batch"] < batch_id:
-        changes = materialize(changes)
-        touched = sorted(table.layout.partitions_of(changes))
-        merged = combine(table.read(touched).select(*changes.columns).union(changes))
-        table.replace_partitions(merged, touched, {"batch": batch_id, "touched": touched})
+    def exists(self, warehouse: Warehouse) -> bool:
+        """Whether any micro-batch has been taken in."""
+        return warehouse.table(self.name).exists()
+
+    def write(self, warehouse: Warehouse, changes: DataFrame, batch_id: int) -> None:
+        """Take in one micro-batch's combined changes, unless that has been done."""
+        table = warehouse.table(self.name)
+        if table.exists():
+            append_batch(self._changes(warehouse), changes, batch_id)
+        else:
+            table.replace(changes, self.layout, progress=batch_id)
+        if batch_id >= table.current().progress + self.merge_every:
+            self._merge_waiting(warehouse, batch_id)
+        if batch_id == table.current().progress:
+            warehouse.register(self.name)
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The rows as of the last micro-batch, without the partition column."""
+        changes, labels = self._changes(warehouse), self._waiting_labels(warehouse)
+        merged = warehouse.read(self.name).select(*changes.schema.names)
+        return self.combine(merged.union(changes.read(labels))) if labels else merged
+
+    def _merge_waiting(self, warehouse: Warehouse, batch_id: int) -> None:
+        table = warehouse.table(self.name)
+        layout = table.current().layout
+        if layout is None:
+            table.replace(self.read(warehouse), progress=batch_id)
+            return
+        waiting = self._changes(warehouse).read(self._waiting_labels(warehouse))
+        touched = layout.partitions_of(waiting)
+        both = table.read(touched).select(*waiting.columns).union(waiting)
+        table.replace_partitions(self.combine(both), touched, progress=batch_id)
+
+    def _changes(self, warehouse: Warehouse) -> AppendTable:
+        commit = warehouse.table(self.name).current()
+        partition_column = commit.layout and commit.layout.column
+        schema = StructType([field for field in commit.schema if field.name != partition_column])
+        return AppendTable(warehouse.root / f"{self.name}_changes", schema)
+
+    def _waiting_labels(self, warehouse: Warehouse) -> list[str]:
+        later = map(batch_label, count(warehouse.table(self.name).current().progress + 1))
+        return list(takewhile(self._changes(warehouse).holds, later))
+
+
+class AggregateTable:
+    """The stored result of a streaming aggregation, which sends only the groups that changed."""
+
+    def __init__(
+        self, name: str, keys: Sequence[str], layout: Layout | None = None, merge_every: int = 1
+    ):
+        self._table = MergedTable(
+            name, lambda rows: greatest_per_group(rows, keys, [_UPDATED_IN]), layout, merge_every
+        )
 
+    def keep(self, aggregation: DataFrame, warehouse: Warehouse, pace: Pace) -> DataFrame:
+        """Run the aggregation, with each update replacing its group's row; return the table."""
 
-def summed_by(*keys: str) -> Transform:
-    """The ``combine`` that adds up all other columns per key."""
+        def update(groups: DataFrame, batch_id: int) -> None:
+            stamped = groups.withColumn(_UPDATED_IN, F.lit(batch_id).cast("long"))
+            self._table.write(warehouse, stamped, batch_id)
 
-    def combine(rows: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
-        return rows.groupBy(*keys).agg(*sums)
+        run(aggregation, update, warehouse, self._table.name, pace, mode="update")
+        return self.read(warehouse) if self._table.exists(warehouse) else empty_batch(aggregation)
 
-    return combine
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """Each group's values as of the last micro-batch."""
+        return self._table.read(warehouse).drop(_UPDATED_IN)

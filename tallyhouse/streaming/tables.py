@@ -8,29 +8,22 @@ from tallyhouse.plans.staging import stage
 from tallyhouse.plans.star import DimensionRows, build_dimensions, joinable, with_dimension_keys
 from tallyhouse.schema import STAGING_COLUMNS
 from tallyhouse.sources import datasets
+from tallyhouse.sources.messages import decode_payloads, message_transactions
 from tallyhouse.sources.topics import Topic
 from tallyhouse.storage.layouts import by_id_range
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.consumer import MicroBatch, consume_once
+from tallyhouse.streaming.consumer import live_messages, live_transactions
 from tallyhouse.streaming.runner import DRAIN, Pace
-from tallyhouse.streaming.sinks import AppendSink, MergeSink
+from tallyhouse.streaming.sinks import MergedTable, keep_appending
 
 MESSAGES_TABLE = "stream_messages"
-LATEST_TABLE = "stream_latest"
 FACT_TABLE = "stream_fact"
 
 
-def keep_messages(topic: Topic, warehouse: Warehouse, pace: Pace = DRAIN) -> DataFrame:
-    """Keep a table that holds each valid message exactly once, and return it."""
-    sink = AppendSink(warehouse, MESSAGES_TABLE, lambda batch: batch.messages)
-    consume_once(topic, warehouse, MESSAGES_TABLE, [sink.write], pace)
-    return sink.read()
-
-
-def published_versions(transactions: DataFrame) -> DataFrame:
-    """The messages that have a transaction id, as staging rows with message id and publish time."""
-    identified = transactions.where(F.col("transactionID").isNotNull())
-    return stage(identified, "message_id", "publish_time")
+def published_versions(deliveries: DataFrame) -> DataFrame:
+    """The deliveries that hold a transaction id, as staging rows with message id and publish time."""
+    transactions = message_transactions(decode_payloads(deliveries))
+    return stage(transactions.where(F.isnotnull("transactionID")), "message_id", "publish_time")
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
@@ -38,17 +31,26 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return greatest_per_group(versions, ["id_transaction"], ["publish_time", "message_id"])
 
 
+LATEST = MergedTable(
+    "stream_latest",
+    latest_versions,
+    by_id_range("id_transaction", ids_per_run=50_000_000, partitions=1024),
+    merge_every=10,
+)
+
+
+def keep_messages(topic: Topic, warehouse: Warehouse, pace: Pace = DRAIN) -> DataFrame:
+    """Keep a table that holds each valid message exactly once, and return it."""
+    return keep_appending(live_messages(topic, pace), warehouse, MESSAGES_TABLE, pace)
+
+
 def keep_latest(topic: Topic, warehouse: Warehouse, pace: Pace = DRAIN) -> DataFrame:
-    """Keep a table with the latest version of each transaction, and return it."""
-    sink = MergeSink(
-        warehouse,
-        LATEST_TABLE,
-        by_id_range("id_transaction"),
-        lambda batch: published_versions(batch.transactions),
-        latest_versions,
-    )
-    consume_once(topic, warehouse, LATEST_TABLE, [sink.write], pace)
-    return sink.read()
+    """Keep a table with the latest version of each transaction, and return it.
+
+    A redelivery cannot change which version is the latest, so the stream needs no state.
+    """
+    versions = published_versions(topic.subscribe(pace.batch_size))
+    return LATEST.keep(versions, warehouse, pace, latest_versions)
 
 
 def keep_facts(
@@ -61,13 +63,12 @@ def keep_facts(
     keys = [dimension.key for dimension in dimensions]
     resolved = F.least(F.lit(True), *[F.isnotnull(key) for key in keys]).alias("resolved")
 
-    def facts(batch: MicroBatch) -> DataFrame:
-        keyed = with_dimension_keys(joinable(stage(batch.transactions, "message_id")), dimensions)
+    def facts(batch: DataFrame) -> DataFrame:
+        keyed = with_dimension_keys(batch, dimensions)
         return keyed.select("message_id", *STAGING_COLUMNS, *keys, resolved)
 
-    sink = AppendSink(warehouse, FACT_TABLE, facts)
-    consume_once(topic, warehouse, FACT_TABLE, [sink.write], pace)
-    return sink.read()
+    staged = joinable(stage(live_transactions(topic, pace), "message_id"))
+    return keep_appending(staged, warehouse, FACT_TABLE, pace, facts)
 
 
 def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:

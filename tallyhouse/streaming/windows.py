@@ -1,4 +1,8 @@
-"""Live totals over windows of event time. A late message corrects the window it belongs to."""
+"""Live totals over windows of event time.
+
+A late message corrects the window that it belongs to. There is no watermark, since one would drop
+messages according to how the stream happened to be batched.
+"""
 
 from datetime import timedelta
 
@@ -6,49 +10,53 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import HOUR, floor_time, interval
-from tallyhouse.functions.values import one_if
+from tallyhouse.functions.values import fraud_count, one_if, total
 from tallyhouse.sources import datasets
 from tallyhouse.sources.topics import Topic
 from tallyhouse.storage.layouts import by_day
+from tallyhouse.storage.scratch import cached
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.consumer import MicroBatch, consume_once
-from tallyhouse.streaming.runner import DRAIN, Pace
-from tallyhouse.streaming.sinks import AppendSink, ExtractSink, MergeSink, summed_by
+from tallyhouse.streaming.consumer import live_transactions
+from tallyhouse.streaming.runner import DRAIN, Pace, run
+from tallyhouse.streaming.sinks import AggregateTable, MergedTable, append_batch, empty_batch
+
+
+def _summed_per_window(rows: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in rows.columns if name != "window_start"]
+    return rows.groupBy("window_start").agg(*sums)
+
 
-HOURLY_TABLE = "stream_hourly_totals"
-CLOSED_WINDOWS_TABLE = "stream_closed_windows"
+HOURLY_TOTALS = AggregateTable(
+    "stream_hourly_totals", ["hour_start", "payment_type"], by_day("hour_start")
+)
+BURSTS = AggregateTable(
+    "stream_recipient_bursts", ["name_recipient", "window_start"], by_day("window_start")
+)
+CLOSED_WINDOWS = MergedTable("stream_closed_windows", _summed_per_window, by_day("window_start"))
 LATE_TABLE = "stream_late_messages"
-RECIPIENT_WINDOWS_TABLE = "stream_recipient_windows"
-BURSTS_TABLE = "stream_recipient_bursts"
 
 
 def message_totals() -> list[Column]:
-    """What one message adds to ``n_messages``, ``n_fraud`` and ``total_amount``."""
+    """Aggregates over messages: ``n_messages``, ``n_fraud`` and ``total_amount``."""
     return [
-        F.lit(1).cast("long").alias("n_messages"),
-        one_if(F.col("isFraud") == 1).alias("n_fraud"),
-        F.zeroifnull("amount").alias("total_amount"),
+        F.count("*").alias("n_messages"),
+        fraud_count().alias("n_fraud"),
+        total("amount").alias("total_amount"),
     ]
 
 
 def keep_hourly_totals(topic: Topic, warehouse: Warehouse, pace: Pace = DRAIN) -> DataFrame:
     """Keep a table of totals per hour and payment type, and return it."""
-
-    def contributions(batch: MicroBatch) -> DataFrame:
-        n_messages, n_fraud, total_amount = message_totals()
-        return batch.transactions.where(F.col("timestamp").isNotNull()).select(
-            floor_time("timestamp", HOUR).alias("hour_start"),
-            F.col("type").alias("payment_type"),
-            n_messages,
-            n_fraud,
-            one_if(F.col("isFlaggedFraud") == 1).alias("n_flagged"),
-            total_amount,
-        )
-
-    combine = summed_by("hour_start", "payment_type")
-    sink = MergeSink(warehouse, HOURLY_TABLE, by_day("hour_start"), contributions, combine)
-    consume_once(topic, warehouse, HOURLY_TABLE, [sink.write], pace)
-    return sink.read()
+    hour = floor_time("timestamp", HOUR).alias("hour_start")
+    n_messages, n_fraud, total_amount = message_totals()
+    n_flagged = F.count_if(F.col("isFlaggedFraud") == 1).alias("n_flagged")
+    totals = (
+        live_transactions(topic, pace)
+        .where(F.isnotnull("timestamp"))
+        .groupBy(hour, F.col("type").alias("payment_type"))
+        .agg(n_messages, n_fraud, n_flagged, total_amount)
+    )
+    return HOURLY_TOTALS.keep(totals, warehouse, pace)
 
 
 def keep_closed_windows(
@@ -60,49 +68,48 @@ def keep_closed_windows(
 ) -> DataFrame:
     """Keep totals of the messages published within ``grace`` of their window's end; return them.
 
-    Later messages are only counted, and go to a side table. Lateness is judged by publish time and
-    not by a watermark, so it does not depend on how the stream happened to be batched.
+    Messages that were published later are only counted, and go to a side table.
     """
     window_start = floor_time("timestamp", length)
     late = F.col("publish_time") > window_start + interval(length + grace)
+    contribution = [
+        window_start.alias("window_start"),
+        one_if(~late).alias("n_on_time"),
+        one_if(late).alias("n_late"),
+        one_if(~late & (F.col("isFraud") == 1)).alias("n_fraud"),
+        F.zeroifnull(F.when(~late, F.col("amount"))).alias("total_amount"),
+    ]
+    timed = live_transactions(topic, pace).where(F.isnotnull("timestamp"))
+    diverted = warehouse.append_table(LATE_TABLE, timed.schema)
 
-    def contributions(batch: MicroBatch) -> DataFrame:
-        return batch.transactions.where(F.col("timestamp").isNotNull()).select(
-            window_start.alias("window_start"),
-            one_if(~late).alias("n_on_time"),
-            one_if(late).alias("n_late"),
-            one_if(~late & (F.col("isFraud") == 1)).alias("n_fraud"),
-            F.zeroifnull(F.when(~late, F.col("amount"))).alias("total_amount"),
-        )
+    def write_both(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            append_batch(diverted, batch.where(late), batch_id)
+            CLOSED_WINDOWS.write(warehouse, _summed_per_window(batch.select(contribution)), batch_id)
 
-    layout, combine = by_day("window_start"), summed_by("window_start")
-    totals = MergeSink(warehouse, CLOSED_WINDOWS_TABLE, layout, contributions, combine)
-    diverted = AppendSink(warehouse, LATE_TABLE, lambda batch: batch.transactions.where(late))
-    consume_once(topic, warehouse, CLOSED_WINDOWS_TABLE, [totals.write, diverted.write], pace)
-    return totals.read()
+    run(timed, write_both, warehouse, CLOSED_WINDOWS.name, pace)
+    if CLOSED_WINDOWS.exists(warehouse):
+        return CLOSED_WINDOWS.read(warehouse)
+    return empty_batch(timed).select(contribution)
 
 
 def keep_recipient_bursts(
     topic: Topic, warehouse: Warehouse, pace: Pace = DRAIN, least_messages: int = 3
 ) -> DataFrame:
-    """Keep alerts on recipients with many messages in an hour that slides by quarters; return them.
+    """Keep and return alerts on recipients with many messages in an hour that slides by quarters.
 
-    All windows are counted, since a late message can lift any of them over the limit.
+    Quieter windows stay in the stream's state, since a late message can lift them over the limit.
     """
-
-    def contributions(batch: MicroBatch) -> DataFrame:
-        return batch.transactions.where(F.col("nameDest").isNotNull()).select(
-            F.col("nameDest").alias("name_recipient"),
-            F.window("timestamp", "1 hour", "15 minutes")["start"].alias("window_start"),
-            *message_totals(),
-        )
-
-    layout, combine = by_day("window_start"), summed_by("name_recipient", "window_start")
-    windows = MergeSink(warehouse, RECIPIENT_WINDOWS_TABLE, layout, contributions, combine)
-    is_burst = F.col("n_messages") >= least_messages
-    alerts = ExtractSink(warehouse, BURSTS_TABLE, windows, lambda rows: rows.where(is_burst))
-    consume_once(topic, warehouse, BURSTS_TABLE, [alerts.write], pace)
-    return alerts.read()
+    window = F.window("timestamp", "1 hour", "15 minutes")
+    bursts = (
+        live_transactions(topic, pace)
+        .where(F.isnotnull("nameDest"))
+        .withColumns({"name_recipient": F.col("nameDest"), "window_start": window["start"]})
+        .groupBy("name_recipient", "window_start")
+        .agg(*message_totals())
+        .where(F.col("n_messages") >= least_messages)
+    )
+    return BURSTS.keep(bursts, warehouse, pace)
 
 
 def stream_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
