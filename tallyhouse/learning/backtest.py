@@ -48,7 +48,7 @@ def backtest(raw: DataFrame, penalties: Mapping[str, float] = PENALTIES) -> Data
     """For each week from the second and each penalty: fit on all earlier weeks, test on this one."""
     week = F.ceil(F.col("step") / STEPS_PER_WEEK)
     in_month = raw.where(F.col("step").between(1, LAST_STEP)).withColumn("week", week)
-    examples = materialize(labelled_examples(in_month, "week"))
+    examples = labelled_examples(in_month, "week")
     trials = list(product(range(2, ceil(LAST_STEP / STEPS_PER_WEEK) + 1), penalties))
     problems = [(F.col("week") < test_week, penalties[name]) for test_week, name in trials]
     fitted = small_frame(

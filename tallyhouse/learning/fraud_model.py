@@ -8,7 +8,6 @@ from tallyhouse.functions.values import is_cash_out, is_finite, is_transfer
 from tallyhouse.learning.logistic import LogisticModel, fit_models, margin, probability
 from tallyhouse.session import small_frame
 from tallyhouse.sources import datasets
-from tallyhouse.storage.scratch import materialize, scratch_scope
 from tallyhouse.storage.warehouse import Warehouse
 
 MODEL_TABLE = "fraud_model"
@@ -48,9 +47,7 @@ def labelled_examples(transactions: DataFrame, *extra: str) -> DataFrame:
 
 def fit_fraud_model(raw: DataFrame, penalty: float = PENALTY) -> LogisticModel | None:
     """The model for all usable, labelled rows; None unless both labels occur."""
-    with scratch_scope():
-        examples = materialize(labelled_examples(raw))
-        return fit_models(examples, FEATURES, [(F.lit(True), penalty)])[0]
+    return fit_models(labelled_examples(raw), FEATURES, [(F.lit(True), penalty)])[0]
 
 
 def model_rows(spark: SparkSession, model: LogisticModel | None) -> DataFrame:
@@ -86,5 +83,5 @@ def with_scores(transactions: DataFrame, model: LogisticModel | None) -> DataFra
 
 def fraud_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store the readable fraud model, and return its weights."""
-    stored = train_fraud_model(datasets.raw_transactions(spark, data_dir), Warehouse.temporary(spark))
-    return stored.drop("curvature")
+    raw = datasets.raw_transactions(spark, data_dir)
+    return train_fraud_model(raw, Warehouse.temporary(spark)).drop("curvature")

@@ -1,12 +1,14 @@
 """Ridge logistic regression on a few features, by Newton's method.
 
 Each pass is one Spark aggregation, for any number of models at once; only a gradient and a small
-square matrix per model come back. That reaches the exact optimum in about ten passes where MLlib's
-L-BFGS takes many more, and it yields the curvature with which a model can go on learning.
+square matrix per model come back. Started from a fit to a coarse histogram of the rows, that
+reaches the exact optimum in about three passes where MLlib's L-BFGS takes dozens. It also yields
+the curvature with which a model can go on learning.
 """
 
 import json
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +18,11 @@ from pyspark.sql import functions as F
 _MAX_PASSES = 100
 # The fit has converged when Newton's step promises to lower the mean loss by less than this.
 _TOLERANCE = 1e-11
+# The starting point comes from this many of the fullest histogram cells. The optimum is the same.
+_MAX_CELLS = 20_000
+
+# Gives each problem's loss at its trial weights; a problem without rows has none.
+_Losses = Callable[[Mapping[int, np.ndarray]], dict[int, "Loss"]]
 
 
 @dataclass(frozen=True, eq=False)
@@ -65,10 +72,22 @@ class Loss:
         curvature = upper + np.triu(upper, 1).T
         return cls(row.n_rows, row.n_positive, row.value, np.array(row.gradient), curvature)
 
+    @classmethod
+    def of_points(cls, points: np.ndarray, weights: np.ndarray) -> "Loss":
+        """The loss of weighted points, each given as its count, its label and its terms."""
+        counts, labels, terms = points[:, 0], points[:, 1], points[:, 2:]
+        margins = terms @ weights
+        chances = np.exp(-np.logaddexp(0, -margins))
+        value = counts @ (np.logaddexp(0, margins) - labels * margins)
+        gradient = terms.T @ (counts * (chances - labels))
+        curvature = (terms.T * (counts * chances * (1 - chances))) @ terms
+        return cls(int(counts.sum()), int(counts @ labels), value, gradient, curvature)
+
 
 def margin(features: Sequence[str], weights: Column) -> Column:
     """The log odds that an array of weights, the intercept last, gives a row."""
-    return sum((weights[n] * F.col(name) for n, name in enumerate(features)), weights[len(features)])
+    intercept = weights[len(features)]
+    return sum((weights[n] * F.col(name) for n, name in enumerate(features)), intercept)
 
 
 def probability(log_odds: Column) -> Column:
@@ -90,25 +109,15 @@ def fit_models(
     intercept aside. It is None unless both labels occur among its rows.
     """
     members = F.array(*[F.when(condition, n) for n, (condition, _) in enumerate(problems)])
-    rows = examples.withColumn("problem", F.explode(members)).where(F.col("problem").isNotNull())
-    aggregates, row_margin = Loss.aggregates(features), margin(features, F.col("weights"))
-    searches = [_Search(len(features), penalty) for _, penalty in problems]
-    for _ in range(_MAX_PASSES):
-        trials = [None if search.finished else search.weights.tolist() for search in searches]
-        losses = (
-            rows.withColumn("weights", F.get(weight_table(trials), "problem"))
-            .where(F.col("weights").isNotNull())
-            .withColumn("margin", row_margin)
-            .groupBy("problem")
-            .agg(*aggregates)
-        )
-        found = {row.problem: Loss.from_row(row) for row in losses.collect()}
-        for n, search in enumerate(searches):
-            if not search.finished:
-                search.advance(found.get(n))
-        if all(search.finished for search in searches):
-            return [search.model for search in searches]
-    raise ArithmeticError(f"logistic regression did not converge in {_MAX_PASSES} passes")
+    marked = examples.withColumn("problems", members)
+    models: list[LogisticModel | None] = [None] * len(problems)
+    for losses_at in (_pooled_losses(marked, features), _exact_losses(marked, features)):
+        searches = [
+            _Search(model.weights if model else np.zeros(len(features) + 1), penalty)
+            for model, (_, penalty) in zip(models, problems)
+        ]
+        models = _converge(searches, losses_at)
+    return models
 
 
 def weight_table(weights: Sequence[Sequence[float] | None]) -> Column:
@@ -119,11 +128,11 @@ def weight_table(weights: Sequence[Sequence[float] | None]) -> Column:
 class _Search:
     """One model's Newton iteration. A step that raises the objective is halved."""
 
-    def __init__(self, n_features: int, penalty: float):
-        self.weights = np.zeros(n_features + 1)
+    def __init__(self, start: np.ndarray, penalty: float):
+        self.weights = start
         self.finished = False
         self.model: LogisticModel | None = None
-        self._ridge = np.diag([2 * penalty] * n_features + [0.0])
+        self._ridge = np.diag([2 * penalty] * (len(start) - 1) + [0.0])
         self._best_weights, self._best_objective = self.weights, np.inf
 
     def advance(self, loss: Loss | None) -> None:
@@ -143,3 +152,53 @@ class _Search:
         if gradient @ step < _TOLERANCE:
             self.finished = True
             self.model = LogisticModel(self.weights, curvature * loss.n_rows, loss.n_rows)
+
+
+def _converge(searches: Sequence[_Search], losses_at: _Losses) -> list[LogisticModel | None]:
+    for _ in range(_MAX_PASSES):
+        trials = {n: search.weights for n, search in enumerate(searches) if not search.finished}
+        if not trials:
+            return [search.model for search in searches]
+        losses = losses_at(trials)
+        for n in trials:
+            searches[n].advance(losses.get(n))
+    raise ArithmeticError(f"logistic regression did not converge in {_MAX_PASSES} passes")
+
+
+def _exact_losses(marked: DataFrame, features: Sequence[str]) -> _Losses:
+    """Losses over all rows, at the cost of one aggregation per call."""
+    rows = marked.withColumn("problem", F.explode("problems"))
+    aggregates, row_margin = Loss.aggregates(features), margin(features, F.col("weights"))
+
+    def losses_at(trials: Mapping[int, np.ndarray]) -> dict[int, Loss]:
+        table = [trials[n].tolist() if n in trials else None for n in range(max(trials) + 1)]
+        losses = (
+            rows.withColumn("weights", F.get(weight_table(table), "problem"))
+            .where(F.col("weights").isNotNull())
+            .withColumn("margin", row_margin)
+            .groupBy("problem")
+            .agg(*aggregates)
+        )
+        return {row.problem: Loss.from_row(row) for row in losses.collect()}
+
+    return losses_at
+
+
+def _pooled_losses(marked: DataFrame, features: Sequence[str]) -> _Losses:
+    """Rough losses, with the rows in each cell of a unit grid taken to lie at the cell's mean."""
+    cells = (
+        marked.groupBy("problems", "label", *[F.floor(name) for name in features])
+        .agg(F.count("*").alias("n_rows"), F.array(*map(F.avg, features), F.lit(1.0)).alias("terms"))
+        .orderBy(F.desc("n_rows"))
+        .take(_MAX_CELLS)
+    )
+    points = defaultdict(list)
+    for cell in cells:
+        for problem in cell.problems:
+            points[problem].append([cell.n_rows, cell.label, *cell.terms])
+    arrays = {problem: np.array(rows) for problem, rows in points.items()}
+
+    def losses_at(trials: Mapping[int, np.ndarray]) -> dict[int, Loss]:
+        return {n: Loss.of_points(arrays[n], trials[n]) for n in trials if n in arrays}
+
+    return losses_at

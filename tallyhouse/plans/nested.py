@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import balanced_join
+from tallyhouse.operators.running import with_earlier
 from tallyhouse.plans.staging import stage
 from tallyhouse.plans.star import (
     PAYMENT_TYPE,
@@ -19,6 +20,7 @@ from tallyhouse.plans.star import (
 )
 from tallyhouse.schema import FRAUD, LABEL_COLUMNS
 from tallyhouse.sources import datasets
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.warehouse import Warehouse
 
 
@@ -58,14 +60,18 @@ def fraud_cases(rows: DataFrame) -> DataFrame:
 def nest_cases(fact: DataFrame, mart: NestedMart) -> DataFrame:
     """One row per account, with its distinct cases in ascending order.
 
-    Entries are collected as structs and split afterwards: collecting each column on its own would
-    drop nulls and put the arrays out of step.
+    Cases are filtered and made distinct across the cluster, but a row is built by one task and Spark
+    limits it to 2 GB, some 30 million entries. ``nest_cases_in_pages`` has no such limit.
     """
-    owner = mart.owner.text
-    entries = fraud_cases(fact).select(owner, *mart.entry_columns).distinct()
-    collected = F.sort_array(F.collect_list(F.struct(*mart.entry_columns)))
-    nested = entries.groupBy(owner).agg(collected.alias("entries"))
-    return nested.select(owner, *[f"entries.{name}" for name in mart.entry_columns])
+    return _nested(_entries(fact, mart), mart, mart.owner.text)
+
+
+def nest_cases_in_pages(fact: DataFrame, mart: NestedMart, page_size: int = 1000) -> DataFrame:
+    """The same entries in the same order, with a row for each ``page`` of an account's cases."""
+    owner, entries = mart.owner.text, materialize(_entries(fact, mart))
+    placed = with_earlier(entries, [owner], mart.entry_columns, sums={"position": F.lit(1)})
+    paged = placed.withColumn("page", F.expr(f"position div {page_size} + 1"))
+    return _nested(paged, mart, owner, "page")
 
 
 def list_cases(nested: DataFrame, dimensions: DimensionRows, mart: NestedMart) -> DataFrame:
@@ -90,6 +96,12 @@ def nested_sender(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sorted_mart(spark, data_dir, BY_SENDER)
 
 
+def nested_recipient_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the recipient mart in rows of bounded size, for accounts with any number of cases."""
+    pages = nest_cases_in_pages(_keyed_cases(spark, data_dir, BY_RECIPIENT), BY_RECIPIENT)
+    return Warehouse.temporary(spark).store(f"{BY_RECIPIENT.table}_pages", pages)
+
+
 def nested_case_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored recipient mart as a case list that an investigator can read."""
     staging = stage(datasets.raw_transactions(spark, data_dir))
@@ -99,7 +111,22 @@ def nested_case_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_cases(nested, dimensions, BY_RECIPIENT)
 
 
-def _sorted_mart(spark: SparkSession, data_dir: str, mart: NestedMart) -> DataFrame:
+def _entries(fact: DataFrame, mart: NestedMart) -> DataFrame:
+    return fraud_cases(fact).select(mart.owner.text, *mart.entry_columns).distinct()
+
+
+def _nested(entries: DataFrame, mart: NestedMart, *keys: str) -> DataFrame:
+    # Collecting each column on its own would drop nulls and put the arrays out of step.
+    collected = F.sort_array(F.collect_list(F.struct(*mart.entry_columns)))
+    nested = entries.groupBy(*keys).agg(collected.alias("entries"))
+    return nested.select(*keys, *[f"entries.{name}" for name in mart.entry_columns])
+
+
+def _keyed_cases(spark: SparkSession, data_dir: str, mart: NestedMart) -> DataFrame:
     staging = stage(datasets.raw_transactions(spark, data_dir))
-    cases = build_fact(fraud_cases(staging), build_dimensions(staging, mart.dimensions))
+    return build_fact(fraud_cases(staging), build_dimensions(staging, mart.dimensions))
+
+
+def _sorted_mart(spark: SparkSession, data_dir: str, mart: NestedMart) -> DataFrame:
+    cases = _keyed_cases(spark, data_dir, mart)
     return mart.store(cases, Warehouse.temporary(spark)).orderBy(mart.owner.text)
