@@ -62,6 +62,7 @@ class LoadedTable:
     """A stored table that remembers, in the same commit as its rows, which loads it holds."""
 
     def __init__(self, warehouse: Warehouse, name: str):
+        self._warehouse, self._name = warehouse, name
         self._table = warehouse.table(name)
 
     @cached_property
@@ -76,6 +77,7 @@ class LoadedTable:
     def start(self, rows: DataFrame, layout: Layout) -> None:
         """Store the rows from before any load."""
         self._table.replace(rows, layout, progress=[])
+        self._warehouse.register(self._name)
 
     def lacks(self, load: Load) -> bool:
         """Whether the load is still to be applied. One that was skipped over is refused."""
@@ -92,6 +94,7 @@ class LoadedTable:
         """Apply the load by giving these partitions these rows."""
         progress = self._table.current().progress + [day.isoformat() for day in load.dates]
         self._table.replace_partitions(rows, partitions, progress)
+        self._warehouse.register(self._name)
 
     def merge(
         self,

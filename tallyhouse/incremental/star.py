@@ -95,10 +95,11 @@ class CurrentNestedMart:
 
     def start(self, raw: DataFrame) -> None:
         """Build the mart from the landed table."""
-        if not self._table.is_started():
+        if not self._cases.is_started():
             layout = by_hash(self._owner, shuffle_width(raw.sparkSession))
             self._cases.start(self._cases_among(raw, self._dimensions.start(raw)), layout)
-            self._table.start(nest_cases(self._cases.read(), self._mart), layout)
+        if not self._table.is_started():
+            self._table.start(nest_cases(self._cases.read(), self._mart), self._cases.layout)
 
     def apply(self, load: Load) -> None:
         """Update, insert and delete the accounts that gain or lose a case."""

@@ -40,20 +40,27 @@ def segment_senders(raw: DataFrame, n_segments: int = 6) -> DataFrame:
         senders.groupBy(F.array(*[F.floor(x * _CELLS_PER_DEVIATION) for x in point]).alias("cell"))
         .agg(F.array(*[F.avg(x) for x in point]).alias("centre"), F.count("*").alias("n_senders"))
         .orderBy("cell")
-    ).select(array_to_vector(F.col("centre")).alias("features"), "n_senders")
-
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=n_segments, weightCol="n_senders", seed=seed, maxIter=200, tol=2e-3).fit(cells)
-
-    best = min(side_by_side(raw.sparkSession, fit, _SEEDS), key=lambda fit: fit.summary.trainingCost)
-    centres = sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)
-    distances = [
-        F.struct(sum((x - c) * (x - c) for x, c in zip(point, centre)).alias("distance"), F.lit(n).alias("n"))
-        for n, centre in enumerate(centres, start=1)
-    ]
-    return senders.withColumn("segment", F.array_min(F.array(*distances))["n"].cast("long"))
+    )
+    centres = sorted(_cluster_centres(cells, n_segments), key=sum)
+    distances = F.array(*[sum((x - c) ** 2 for x, c in zip(point, centre)) for centre in centres])
+    return senders.withColumn("segment", F.array_position(distances, F.array_min(distances)))
 
 
 def sender_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every paying sender in one of six peer groups."""
     return segment_senders(datasets.raw_transactions(spark, data_dir))
+
+
+def _cluster_centres(cells: DataFrame, n_clusters: int) -> list[list[float]]:
+    """The best centres of several k-means runs on the weighted cells."""
+    if len(first_cells := cells.take(n_clusters + 1)) <= n_clusters:
+        return [cell.centre for cell in first_cells]
+    points = cells.select(array_to_vector(F.col("centre")).alias("features"), "n_senders")
+
+    def fit(seed: int) -> KMeansModel:
+        means = KMeans(k=n_clusters, weightCol="n_senders", seed=seed, maxIter=200, tol=2e-3)
+        return means.fit(points)
+
+    fits = side_by_side(cells.sparkSession, fit, _SEEDS)
+    best = min(fits, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]

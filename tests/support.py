@@ -2,13 +2,16 @@
 
 import json
 import math
-from collections.abc import Iterable, Sequence
-from datetime import datetime, timedelta
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -16,13 +19,17 @@ from tallyhouse.definitions import definition
 from tallyhouse.schema import RAW_FIELDS, RAW_SCHEMA
 from tallyhouse.sources.datasets import LOAD_SCHEMA
 from tallyhouse.sources.topics import DELIVERY_SCHEMA
+from tallyhouse.storage.warehouse import Warehouse
 
 START = datetime(2023, 7, 1)
+NAN, INF = float("nan"), float("inf")
 HEADER = ",".join(RAW_FIELDS)
 TABLES = {
     "raw_transactions": to_arrow_schema(RAW_SCHEMA),
     "transaction_loads": to_arrow_schema(LOAD_SCHEMA),
-    "csv_lines": pa.schema({"file_name": pa.string(), "line_no": pa.int64(), "line_text": pa.string()}),
+    "csv_lines": pa.schema(
+        {"file_name": pa.string(), "line_no": pa.int64(), "line_text": pa.string()}
+    ),
     "topic_messages": to_arrow_schema(DELIVERY_SCHEMA),
 }
 
@@ -45,7 +52,8 @@ def transfer(sender: str | None, recipient: str | None, **changes) -> dict:
 
 def csv_line(**changes) -> str:
     """A transaction as an export line; the values are written as they are given."""
-    return ",".join("" if value is None else str(value) for value in transaction(**changes).values())
+    values = transaction(**changes).values()
+    return ",".join("" if value is None else str(value) for value in values)
 
 
 def payload(**changes) -> bytes:
@@ -58,6 +66,11 @@ def delivery(message_id: int, published: datetime = START, **changes) -> dict:
     return {"message_id": message_id, "publish_time": published, "payload": payload(**changes)}
 
 
+def change(change_id: int, day: int, **changes) -> dict:
+    """A transaction in the load of that day of August."""
+    return {"change_id": change_id, "load_date": date(2023, 8, day), **transaction(**changes)}
+
+
 def frame(spark: SparkSession, rows: Sequence[dict], table: str = "raw_transactions") -> DataFrame:
     """The rows with the schema of a source table."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), TABLES[table]))
@@ -76,6 +89,41 @@ def write_data_dir(folder: Path, **tables: Sequence[dict]) -> str:
     return str(folder)
 
 
+def read_table(data_dir: str, table: str) -> list[dict]:
+    """The rows of a source table, read without Spark."""
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
+def write_export(path: Path, *lines: str) -> None:
+    """Write a CSV export file: the header, then the lines."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in (HEADER, *lines)), encoding="utf-8")
+
+
+def new_warehouse(spark: SparkSession, folder: Path) -> Warehouse:
+    """An empty warehouse below the folder, with a namespace of its own."""
+    return Warehouse(spark, str(folder / "warehouse"), f"test_{uuid.uuid4().hex}")
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The text of the plan that Spark would run."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def started_ahead(request: pytest.FixtureRequest, compute: Callable) -> Iterator[dict[str, Future]]:
+    """For a module's fixture: start ``compute`` for the parameters of each test that uses it.
+
+    A job on a few rows mostly waits for itself, so several at once finish much sooner.
+    """
+    pool = ThreadPoolExecutor(6)
+    yield {
+        item.name: pool.submit(compute, **item.callspec.params)
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows that DuckDB gives for a statement over a data folder."""
     with duckdb.connect() as connection:
