@@ -1,5 +1,7 @@
 """Expressions for amounts, flags and account names."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -75,3 +77,8 @@ def evaluated_once(value: Column) -> Column:
     which would parse a line or message once per field. It never looks through a generator.
     """
     return F.explode(F.array(value))
+
+
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once although it stands in a conditional branch."""
+    return F.transform(F.array(value), use)[0]

@@ -3,16 +3,14 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.schema import RAW_FIELDS
 from tallyhouse.sources import datasets
-from tallyhouse.sources.exports import (
-    SUFFIX,
-    data_lines,
+from tallyhouse.sources.exports import SUFFIX, Exports, data_lines, in_accepted_file
+from tallyhouse.sources.lines import (
     fail_on_rejects,
     good_lines,
-    in_accepted_file,
+    is_plain_line,
     parse_lines,
     rejected_lines,
 )
@@ -25,19 +23,23 @@ REFUSED_FILES_TABLE = "raw_refused_files"
 log = logging.getLogger(__name__)
 
 
-def land_exports(lines: DataFrame, warehouse: Warehouse, strict: bool = False) -> DataFrame:
+def find_rejects(exports: Exports) -> DataFrame:
+    """The data lines that cannot be landed. Only lines that look doubtful are numbered and parsed."""
+    doubtful = exports.lines(in_accepted_file() & ~is_plain_line())
+    return rejected_lines(parse_lines(data_lines(doubtful)))
+
+
+def land_exports(exports: Exports, warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Replace the raw table with the valid lines of the ``.csv`` files, and return it.
 
     Invalid lines go to ``raw_rejects`` and files with another suffix are listed in
     ``raw_refused_files``. If ``strict``, an invalid line fails the run and the raw table stays as
     it was. Values are typed but not judged; that is the work of the staging tests.
     """
-    parsed = parse_lines(data_lines(lines))
-    refused = lines.where(~in_accepted_file()).groupBy("file_name").agg(F.count("*").alias("n_lines"))
     outputs = {
-        RAW_TABLE: good_lines(parsed).select(*RAW_FIELDS),
-        REJECTS_TABLE: rejected_lines(parsed),
-        REFUSED_FILES_TABLE: refused,
+        RAW_TABLE: good_lines(parse_lines(exports.data_texts())).select(*RAW_FIELDS),
+        REJECTS_TABLE: find_rejects(exports),
+        REFUSED_FILES_TABLE: exports.refused_files(),
     }
     if strict:
         fail_on_rejects(warehouse.store(REJECTS_TABLE, outputs.pop(REJECTS_TABLE)))
@@ -50,10 +52,10 @@ def land_exports(lines: DataFrame, warehouse: Warehouse, strict: bool = False) -
 
 def csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the export files and return the raw table: one row per valid line."""
-    return land_exports(datasets.csv_lines(spark, data_dir).lines(), Warehouse.temporary(spark))
+    return land_exports(datasets.csv_lines(spark, data_dir), Warehouse.temporary(spark))
 
 
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the lines that cannot be landed, with place and reason, for the supplier."""
-    parsed = parse_lines(data_lines(datasets.csv_lines(spark, data_dir).lines()))
-    return Warehouse.temporary(spark).store(REJECTS_TABLE, rejected_lines(parsed))
+    rejects = find_rejects(datasets.csv_lines(spark, data_dir))
+    return Warehouse.temporary(spark).store(REJECTS_TABLE, rejects)

@@ -60,7 +60,7 @@ def refresh(
     if "source" in layers:
         if exports is None:
             raise ValueError("the source layer needs export files")
-        land_exports(exports.lines(), warehouse, strict)
+        land_exports(exports, warehouse, strict)
     if "staging" in layers:
         check_staging(staging_view(warehouse.read(RAW_TABLE)), warehouse)
     if "warehouse" in layers:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.schema import RAW_FIELDS
 from tallyhouse.sources import datasets
-from tallyhouse.sources.exports import in_accepted_file, is_data_line, parse_lines
+from tallyhouse.sources.exports import in_accepted_file, is_data_line
+from tallyhouse.sources.lines import parse_lines
 
 
 def audit_files(lines: DataFrame) -> DataFrame:

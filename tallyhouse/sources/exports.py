@@ -1,27 +1,21 @@
-"""CSV export files, read as numbered lines and parsed with a declared schema.
+"""CSV export files, read as lines that know their file and their place in it."""
 
-Lines are parsed here rather than by Spark's CSV reader because a rejected line must be reported
-with its file, line number and first bad field, and because empty text must stay empty text.
-"""
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.streaming import DataStreamReader
 
-from tallyhouse.functions.text import read_as, split_fields, unquote
-from tallyhouse.functions.values import evaluated_once
-from tallyhouse.operators.joins import balanced_join
-from tallyhouse.schema import RAW_SCHEMA
 from tallyhouse.storage.files import Location, stream_options
 from tallyhouse.storage.scratch import materialize
 
 SUFFIX = ".csv"
 LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
-REJECT_COLUMNS = ("file_name", "line_no", "reason", "bad_field", "n_fields", "line_text")
 
-
-class InvalidLineError(ValueError):
-    """A strict run met a line that it cannot read."""
+# Spark reads a large file as many blocks at once, each from its first line to its last.
+_BLOCK = ["file_name", "block_start"]
 
 
 class Exports:
@@ -39,41 +33,58 @@ class Exports:
         if self.location.is_file() and not self.location.path.endswith((SUFFIX, ".parquet")):
             raise ValueError(f"only {SUFFIX} files are accepted, not {path}")
 
-    def lines(self) -> DataFrame:
-        """Every line of every file, with ``LINE_SCHEMA``."""
-        return self.numbered(self._scan(self.spark.read, self.location.path))
+    def data_texts(self) -> DataFrame:
+        """The ``line_text`` of the data lines. Without line numbers this takes only a scan."""
+        if self._archived:
+            return data_lines(self._read()).select("line_text")
+        is_header = (F.col("block_start") == 0) & _starts_a_run(F.xxhash64(*_BLOCK))
+        marked = self._read().where(in_accepted_file()).withColumn("is_header", is_header)
+        return marked.where(~F.col("is_header") & (F.col("line_text") != "")).select("line_text")
+
+    def refused_files(self) -> DataFrame:
+        """Each file with another suffix, and its ``n_lines``. Accepted files are not opened."""
+        refused = self._read().where(~in_accepted_file())
+        return refused.groupBy("file_name").agg(F.count("*").alias("n_lines"))
+
+    def lines(self, wanted: Column | None = None) -> DataFrame:
+        """All lines, or those whose file and text are ``wanted``, with ``LINE_SCHEMA``."""
+        return self.numbered(self._read(), wanted)
 
     def stream(self, files_per_batch: int | None) -> DataFrame:
         """The lines of files as they arrive. Pass each micro-batch through ``numbered``."""
         reader = self.spark.readStream.options(**stream_options(files_per_batch))
         return self._scan(reader, self.location.as_stream_source())
 
-    def numbered(self, scanned: DataFrame) -> DataFrame:
-        """Give scanned lines their position in their file.
+    def numbered(self, scanned: DataFrame, wanted: Column | None = None) -> DataFrame:
+        """Give the wanted ones of the scanned lines their position in their file.
 
-        A large file is read as many blocks at once. Lines are counted per block, and only those
-        counts are added up per file.
+        Lines are counted per block, and only those counts are added up per file. Unwanted lines
+        are counted too, but their text is not stored and they take no part in the join.
         """
+        wanted = F.lit(True) if wanted is None else wanted
         if self._archived:
-            return scanned
-        lines = materialize(scanned.withColumn("serial", F.monotonically_increasing_id()))
-        block = ["file_name", "block_start"]
+            return scanned.where(wanted)
+        text, serial = F.when(wanted, F.col("line_text")), F.monotonically_increasing_id()
+        lines = materialize(scanned.withColumns({"line_text": text, "serial": serial}))
         lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block_start"))
         shifts = materialize(
-            lines.groupBy(*block)
+            lines.groupBy(*_BLOCK)
             .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
-            .select(*block, (lines_so_far - F.col("last_serial")).alias("shift"))
+            .select(*_BLOCK, (lines_so_far - F.col("last_serial")).alias("shift"))
         )
         line_no = (F.col("serial") + F.col("shift")).alias("line_no")
-        return balanced_join(lines, shifts, block).select("file_name", line_no, "line_text")
+        shifted = lines.where(F.isnotnull("line_text")).join(shifts, _BLOCK)
+        return shifted.select("file_name", line_no, "line_text")
 
-    def _scan(self, reader, path: str) -> DataFrame:
+    def _read(self) -> DataFrame:
+        return self._scan(self.spark.read, self.location.path)
+
+    def _scan(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
         if self._archived:
             return reader.schema(LINE_SCHEMA).parquet(path)
+        file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
         return reader.text(path).select(
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias(
-                "file_name"
-            ),
+            file_name.alias("file_name"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.col("value").alias("line_text"),
         )
@@ -94,50 +105,15 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(in_accepted_file() & is_data_line())
 
 
-def parse_lines(
-    lines: DataFrame, schema: StructType = RAW_SCHEMA, allow_empty: bool = True
-) -> DataFrame:
-    """Add the schema's fields, taken by position, and the verdict on each line.
+def _starts_a_run(key: Column) -> Column:
+    """True where the key differs from that of the task's previous row. A window would shuffle."""
 
-    ``reason`` is null for a good line, ``field_count`` if ``n_fields`` is wrong, and otherwise
-    ``bad_value``, with the first unreadable field in ``bad_field``. An empty number or time is
-    null if ``allow_empty``, else unreadable.
-    """
-    fields = F.col("_fields")
-    split = lines.withColumn("_fields", evaluated_once(split_fields(F.col("line_text"))))
-    texts = split.withColumns(
-        {name: unquote(F.get(fields, position)) for position, name in enumerate(schema.names)}
-    )
-    typed = [field for field in schema if field.dataType != StringType()]
-    values = F.struct(*[read_as(field.name, field.dataType).alias(field.name) for field in typed])
-
-    def if_unreadable(name: str) -> Column:
-        missing = F.col(f"_values.{name}").isNull()
-        return F.when(missing & (F.col(name) != "") if allow_empty else missing, name)
-
-    complete = F.size(fields) == len(schema)
-    bad_field = F.when(complete, F.coalesce(*[if_unreadable(field.name) for field in typed]))
-    return texts.withColumn("_values", evaluated_once(values)).select(
-        *lines.columns,
-        *[f"_values.{field.name}" if field in typed else field.name for field in schema],
-        F.size(fields).cast("long").alias("n_fields"),
-        bad_field.alias("bad_field"),
-        F.when(~complete, "field_count").when(bad_field.isNotNull(), "bad_value").alias("reason"),
-    )
-
-
-def good_lines(parsed: DataFrame) -> DataFrame:
-    """The parsed lines that hold a transaction."""
-    return parsed.where(F.col("reason").isNull())
-
-
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The other parsed lines, with ``REJECT_COLUMNS``."""
-    return parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
-
-
-def fail_on_rejects(rejects: DataFrame) -> None:
-    """Raise ``InvalidLineError`` for the first rejected line, if there is one."""
-    if first := rejects.orderBy("file_name", "line_no").first():
-        fault = f"unreadable {first.bad_field}" if first.bad_field else f"{first.n_fields} fields"
-        raise InvalidLineError(f"{first.file_name}, line {first.line_no}: {fault}")
+    @F.arrow_udf("boolean")
+    def starts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = None
+        for batch in batches:
+            keys = batch.to_numpy()
+            yield pa.array(np.concatenate([[keys[0] != last], keys[1:] != keys[:-1]]))
+            last = keys[-1]
+
+    return starts.asNondeterministic()(key)

@@ -5,7 +5,6 @@ only the payloads that one pattern proves to be well formed, which are nearly al
 parsed into Spark's variant type, which is slower but keeps each value's JSON type.
 """
 
-from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +19,7 @@ from pyspark.sql.types import (
 )
 
 from tallyhouse.functions.text import read_as
+from tallyhouse.functions.values import given
 from tallyhouse.schema import MESSAGE_SCHEMA, RAW_FIELDS
 
 VERDICT_FIELDS = (StructField("reason", StringType()), StructField("bad_field", StringType()))
@@ -74,7 +74,7 @@ def message_transactions(decoded: DataFrame) -> DataFrame:
 def _decoded_payload() -> Column:
     text = F.col("payload").cast("string")
     plain = F.from_json(text, StructType([*MESSAGE_SCHEMA, *VERDICT_FIELDS]))
-    return F.when(text.rlike(_PLAIN_MESSAGE), plain).otherwise(_given(_opened(text), _typed))
+    return F.when(text.rlike(_PLAIN_MESSAGE), plain).otherwise(given(_opened(text), _typed))
 
 
 def _opened(text: Column) -> Column:
@@ -93,7 +93,7 @@ def _opened(text: Column) -> Column:
         members = F.when(unreadable.isNull(), F.try_variant_get(pair, "$[0]", _UNTYPED_MEMBERS))
         return F.struct(members.alias("members"), unreadable.alias("reason"))
 
-    return _given(F.try_parse_json(sealed), open_sealed)
+    return given(F.try_parse_json(sealed), open_sealed)
 
 
 def _typed(opened: Column) -> Column:
@@ -108,7 +108,7 @@ def _typed(opened: Column) -> Column:
         reason = reason.when(bad_field.isNotNull(), "wrong_type")
         return F.struct(*values, reason.alias("reason"), bad_field.alias("bad_field"))
 
-    return _given(F.coalesce(*faults), with_verdict)
+    return given(F.coalesce(*faults), with_verdict)
 
 
 def _is_mistyped(member: Column, field: StructField) -> Column:
@@ -117,8 +117,3 @@ def _is_mistyped(member: Column, field: StructField) -> Column:
         return ~found.isin("VOID", field.dataType.simpleString().upper())
     is_number = F.substring_index(found, "(", 1).isin("VOID", "BIGINT", "DECIMAL", "DOUBLE")
     return ~is_number | (F.abs(member.try_cast("double")) == float("inf"))
-
-
-def _given(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once although it stands in a conditional branch."""
-    return F.transform(F.array(value), use)[0]

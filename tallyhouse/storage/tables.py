@@ -131,9 +131,10 @@ class AppendTable:
     micro-batch harmless.
     """
 
-    def __init__(self, location: Location, schema: StructType):
+    def __init__(self, location: Location, schema: StructType, catalog_name: str | None = None):
         self.location = location
         self.schema = schema
+        self._catalog_name = catalog_name
 
     def holds(self, label: str) -> bool:
         """Whether the append with this label has been completed."""
@@ -141,11 +142,17 @@ class AppendTable:
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add all of the rows or, if stopped, none."""
-        if not self.holds(label):
-            # Readers skip folders whose name starts with an underscore.
-            draft = self.location / f"_draft-{uuid.uuid4().hex}"
-            rows.select(*self.schema.names).write.parquet(draft.path)
-            draft.rename(self.location / label)
+        if self.holds(label):
+            return
+        # Readers skip folders whose name starts with an underscore.
+        draft = self.location / f"_draft-{uuid.uuid4().hex}"
+        rows.select(*self.schema.names).write.parquet(draft.path)
+        draft.rename(self.location / label)
+        if self._catalog_name:
+            # This drops the session's cached file list; REFRESH TABLE would list all files anew.
+            self.location.spark.sql(
+                f"ALTER TABLE {self._catalog_name} SET TBLPROPERTIES (last_append = '{label}')"
+            )
 
     def read(self, labels: Collection[str] | None = None) -> DataFrame:
         """The rows of all completed appends, or of those with the given labels."""

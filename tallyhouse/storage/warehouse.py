@@ -75,7 +75,7 @@ class Warehouse:
         folder = self.root / name
         folder.make_folder()
         self._create_external(name, schema, folder.path, "OPTIONS (recursiveFileLookup true)")
-        return AppendTable(folder, schema)
+        return AppendTable(folder, schema, self.qualified(name))
 
     def qualified(self, name: str) -> str:
         """The catalog name of a table."""

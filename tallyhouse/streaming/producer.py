@@ -2,6 +2,7 @@
 
 import time
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +10,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.numbering import first_per_group, number_rows
 from tallyhouse.schema import MESSAGE_SCHEMA
 from tallyhouse.sources import datasets
-from tallyhouse.sources.exports import (
-    REJECT_COLUMNS,
-    Exports,
-    data_lines,
+from tallyhouse.sources.exports import Exports, data_lines
+from tallyhouse.sources.lines import (
+    REJECT_SCHEMA,
     fail_on_rejects,
     good_lines,
     parse_lines,
@@ -21,6 +21,7 @@ from tallyhouse.sources.exports import (
 from tallyhouse.sources.messages import encode_payload
 from tallyhouse.sources.topics import FolderTopic, Topic
 from tallyhouse.storage.scratch import cached, materialize, scratch_scope
+from tallyhouse.storage.tables import AppendTable
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.runner import DRAIN, Pace, run
 from tallyhouse.streaming.sinks import batch_label
@@ -61,18 +62,22 @@ class Producer:
             first = first_per_group(lines, ["file_name"], ["line_no"], rows_per_file)
             self._publish(materialize(first.drop("place")), "first-rows")
 
+    @cached_property
+    def _unpublishable(self) -> AppendTable:
+        return self.warehouse.append_table(UNPUBLISHABLE_TABLE, REJECT_SCHEMA)
+
     def _publish(self, lines: DataFrame, batch: str) -> None:
-        parsed = parse_lines(lines, MESSAGE_SCHEMA, allow_empty=False)
-        with cached(parsed.select(*REJECT_COLUMNS, encode_payload().alias("payload"))) as encoded:
-            self._set_aside(rejected_lines(encoded), batch)
+        encoded = (
+            parse_lines(lines, MESSAGE_SCHEMA, allow_empty=False)
+            .withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
+            .select(*REJECT_SCHEMA.names, encode_payload().alias("payload"))
+        )
+        with cached(encoded):
+            self._unpublishable.append(rejected_lines(encoded), batch)
+            if self.strict:
+                fail_on_rejects(self._unpublishable.read([batch]))
             self._send(good_lines(encoded).select(*_PLACE, "payload"), batch)
 
-    def _set_aside(self, rejects: DataFrame, batch: str) -> None:
-        table = self.warehouse.append_table(UNPUBLISHABLE_TABLE, rejects.schema)
-        table.append(rejects, batch)
-        if self.strict:
-            fail_on_rejects(table.read([batch]))
-
     def _send(self, messages: DataFrame, batch: str) -> None:
         """Send all at once or, if throttled or resumed midway, in order and second by second."""
         n_sent = self.topic.n_published(batch)

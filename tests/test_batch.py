@@ -18,13 +18,15 @@ from tallyhouse.quality.column_tests import (
 )
 from tallyhouse.quality.integrity import check_star
 from tallyhouse.sources import datasets
-from tallyhouse.sources.exports import Exports, InvalidLineError
+from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.lines import InvalidLineError
 from tallyhouse.storage.files import Location
 from tests.support import (
     HEADER,
     assert_same_rows,
     csv_line,
     frame,
+    physical_plan,
     rows_of,
     transaction,
     transfer,
@@ -46,7 +48,7 @@ def sizes(measures):
 
 
 def test_landing_sorts_lines_into_rows_rejects_and_refused_files(exports, warehouse):
-    land_exports(exports.lines(), warehouse)
+    land_exports(exports, warehouse)
     landed = [{}, {"isFraud": 1}, {"transactionID": 2, "nameOrig": "", "step": None}]
     assert_same_rows(
         warehouse.spark.table(warehouse.qualified(RAW_TABLE)),
@@ -64,7 +66,7 @@ def test_landing_sorts_lines_into_rows_rejects_and_refused_files(exports, wareho
 
 def test_strict_landing_names_the_line_and_lands_nothing(exports, warehouse):
     with pytest.raises(InvalidLineError, match="line 4: unreadable amount"):
-        land_exports(exports.lines(), warehouse, strict=True)
+        land_exports(exports, warehouse, strict=True)
     assert not warehouse.table(RAW_TABLE).exists()
 
 
@@ -87,6 +89,20 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path)
     assert_same_rows(Exports(session, str(tmp_path)).lines(), wanted)
 
 
+def test_only_line_one_is_skipped_and_without_a_shuffle(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    files = {f"{size}.csv": [csv_line(step=n) for n in range(size)] for size in (1, 2, 7, 8, 200)}
+    files["blank start.csv"] = ["", csv_line()]
+    for name, lines in files.items():
+        (tmp_path / name).write_bytes("\r\n".join(lines).encode())
+    texts = Exports(session, str(tmp_path)).data_texts()
+    assert "Exchange" not in physical_plan(texts)
+    assert_same_rows(texts, [(line,) for lines in files.values() for line in lines[1:]])
+
+
 def test_staging_comes_in_order_of_time_and_is_exposed_by_name(spark, awkward_dir):
     times = [row.date_transaction for row in staging_transactions(spark, awkward_dir).collect()]
     assert times == [None] * times.count(None) + sorted(filter(None, times))

@@ -11,7 +11,8 @@ from tallyhouse.plans.star import build_dimensions
 from tallyhouse.schema import RAW_FIELDS
 from tallyhouse.sketches.watchlist import watchlist
 from tallyhouse.sources import datasets
-from tallyhouse.sources.exports import Exports, InvalidLineError
+from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.lines import InvalidLineError
 from tallyhouse.sources.topics import FolderTopic
 from tallyhouse.storage.layouts import by_id_range
 from tallyhouse.streaming import alerts, health, senders, tables, windows
