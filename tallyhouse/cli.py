@@ -15,8 +15,9 @@ from tallyhouse.incremental.star import CurrentFact, CurrentNestedMart
 from tallyhouse.incremental.transactions import CurrentTransactions
 from tallyhouse.learning.fraud_model import train_fraud_model
 from tallyhouse.plans.landing import RAW_TABLE
+from tallyhouse.plans.models import LAYERS
 from tallyhouse.plans.nested import BY_RECIPIENT, BY_SENDER
-from tallyhouse.plans.refresh import LAYERS, refresh
+from tallyhouse.plans.refresh import refresh
 from tallyhouse.plans.star import read_dimensions
 from tallyhouse.session import build_session
 from tallyhouse.sketches.watchlist import watchlist
@@ -29,6 +30,7 @@ from tallyhouse.streaming import alerts, health, scoring, senders, tables, windo
 from tallyhouse.streaming.compaction import compact
 from tallyhouse.streaming.ingest import Ingest, relay
 from tallyhouse.streaming.producer import Producer, warehouse_topic
+from tallyhouse.streaming.recovery import replay_dead_letters
 from tallyhouse.streaming.runner import Pace
 
 Options = argparse.Namespace
@@ -130,6 +132,11 @@ def _compact(spark: SparkSession, options: Options) -> None:
     compact(_warehouse(spark, options), _pace(options))
 
 
+def _recover(spark: SparkSession, options: Options) -> None:
+    """Mend the dead letters that can be mended and store their transactions."""
+    replay_dead_letters(_warehouse(spark, options), _pace(options))
+
+
 def _superseded(spark: SparkSession, options: Options) -> None:
     """List the folders of replaced table versions, for a retention job."""
     warehouse = _warehouse(spark, options)
@@ -213,6 +220,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_relay, stored, producing, topic, paced)
     add(_consume, stored, topic, paced).add_argument("table", choices=CONSUMERS)
     add(_compact, stored, paced)
+    add(_recover, stored, paced)
     add(_superseded, stored)
     querying = add(_query)
     querying.add_argument("name", choices=catalog.queries(), metavar="NAME", help="see 'list'")

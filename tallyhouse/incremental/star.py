@@ -1,6 +1,7 @@
 """The star schema and the nested marts, kept current with keys that never change."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,7 +129,7 @@ class CurrentNestedMart:
 
 def dim_sender_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sender dimension after each load has added its new senders behind the known ones."""
-    return replay_loads(spark, data_dir, lambda warehouse: GrowingDimension(warehouse, SENDER))
+    return replay_loads(spark, data_dir, partial(GrowingDimension, dimension=SENDER))
 
 
 def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +139,7 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nested_recipient_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested recipient mart after the loads have added, moved and cleared fraud cases."""
-    return replay_loads(spark, data_dir, lambda warehouse: CurrentNestedMart(warehouse, BY_RECIPIENT))
+    return replay_loads(spark, data_dir, partial(CurrentNestedMart, mart=BY_RECIPIENT)).drop("page")
 
 
 class _GrowingDimensions:

@@ -1,6 +1,6 @@
 """Nested marts: each account's fraudulent or flagged transactions, inline as parallel arrays."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +26,16 @@ from tallyhouse.storage.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class NestedMart:
-    """A mart with one row per ``owner``, whose entries refer to the ``counterparty`` by key."""
+    """A mart with one row per ``owner``, whose entries refer to the ``counterparty`` by key.
+
+    Spark limits a row to 2 GB, so an account with more than ``page_size`` entries continues in
+    further rows, numbered by ``page``. No entry is left out.
+    """
 
     table: str
     owner: Dimension
     counterparty: Dimension
+    page_size: int = 10_000_000
 
     @property
     def entry_columns(self) -> tuple[str, ...]:
@@ -58,27 +63,29 @@ def fraud_cases(rows: DataFrame) -> DataFrame:
 
 
 def nest_cases(fact: DataFrame, mart: NestedMart) -> DataFrame:
-    """One row per account, with its distinct cases in ascending order.
+    """Each account's distinct cases in ascending order, with one row per ``page`` of them.
 
-    Cases are filtered and made distinct across the cluster, but a row is built by one task and Spark
-    limits it to 2 GB, some 30 million entries. ``nest_cases_in_pages`` has no such limit.
+    Cases are filtered, made distinct and given their page across the cluster, so no task gathers
+    more than one page into a row.
     """
-    return _nested(_entries(fact, mart), mart, mart.owner.text)
-
-
-def nest_cases_in_pages(fact: DataFrame, mart: NestedMart, page_size: int = 1000) -> DataFrame:
-    """The same entries in the same order, with a row for each ``page`` of an account's cases."""
-    owner, entries = mart.owner.text, materialize(_entries(fact, mart))
-    placed = with_earlier(entries, [owner], mart.entry_columns, sums={"position": F.lit(1)})
-    paged = placed.withColumn("page", F.expr(f"position div {page_size} + 1"))
-    return _nested(paged, mart, owner, "page")
+    owner, columns = mart.owner.text, mart.entry_columns
+    entries = materialize(fraud_cases(fact).select(owner, *columns).distinct())
+    if entries.count() > mart.page_size:
+        placed = with_earlier(entries, [owner], columns, sums={"n_earlier": F.lit(1)})
+        paged = placed.withColumn("page", F.expr(f"n_earlier div {mart.page_size} + 1"))
+    else:
+        paged = entries.withColumn("page", F.lit(1).cast("long"))
+    # Collecting each column on its own would drop nulls and put the arrays out of step.
+    collected = F.sort_array(F.collect_list(F.struct(*columns)))
+    nested = paged.groupBy(owner, "page").agg(collected.alias("entries"))
+    return nested.select(owner, "page", *[f"entries.{name}" for name in columns])
 
 
 def list_cases(nested: DataFrame, dimensions: DimensionRows, mart: NestedMart) -> DataFrame:
     """Unfold a nested mart into one row per entry, with texts in place of keys."""
-    entries = nested.select(
-        mart.owner.text, F.posexplode(F.arrays_zip(*mart.entry_columns)).alias("position", "entry")
-    ).select(mart.owner.text, (F.col("position").cast("long") + 1).alias("entry_no"), "entry.*")
+    unfolded = F.posexplode(F.arrays_zip(*mart.entry_columns)).alias("position", "entry")
+    entry_no = ((F.col("page") - 1) * mart.page_size + F.col("position") + 1).alias("entry_no")
+    entries = nested.select("*", unfolded).select(mart.owner.text, entry_no, "entry.*")
     named = entries
     for dimension in mart.dimensions:
         named = balanced_join(named, dimensions[dimension], [dimension.key], keys_like=entries)
@@ -88,18 +95,17 @@ def list_cases(nested: DataFrame, dimensions: DimensionRows, mart: NestedMart) -
 
 def nested_recipient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mart of each recipient's fraud cases and return it in order of name."""
-    return _sorted_mart(spark, data_dir, BY_RECIPIENT)
+    return _sorted_mart(spark, data_dir, BY_RECIPIENT).drop("page")
 
 
 def nested_sender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mart of each sender's fraud cases and return it in order of name."""
-    return _sorted_mart(spark, data_dir, BY_SENDER)
+    return _sorted_mart(spark, data_dir, BY_SENDER).drop("page")
 
 
-def nested_recipient_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the recipient mart in rows of bounded size, for accounts with any number of cases."""
-    pages = nest_cases_in_pages(_keyed_cases(spark, data_dir, BY_RECIPIENT), BY_RECIPIENT)
-    return Warehouse.temporary(spark).store(f"{BY_RECIPIENT.table}_pages", pages)
+def nested_recipient_pages(spark: SparkSession, data_dir: str, page_size: int = 1000) -> DataFrame:
+    """Store the recipient mart in small rows, for readers that cannot take in a whole account."""
+    return _sorted_mart(spark, data_dir, replace(BY_RECIPIENT, page_size=page_size))
 
 
 def nested_case_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,22 +117,7 @@ def nested_case_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_cases(nested, dimensions, BY_RECIPIENT)
 
 
-def _entries(fact: DataFrame, mart: NestedMart) -> DataFrame:
-    return fraud_cases(fact).select(mart.owner.text, *mart.entry_columns).distinct()
-
-
-def _nested(entries: DataFrame, mart: NestedMart, *keys: str) -> DataFrame:
-    # Collecting each column on its own would drop nulls and put the arrays out of step.
-    collected = F.sort_array(F.collect_list(F.struct(*mart.entry_columns)))
-    nested = entries.groupBy(*keys).agg(collected.alias("entries"))
-    return nested.select(*keys, *[f"entries.{name}" for name in mart.entry_columns])
-
-
-def _keyed_cases(spark: SparkSession, data_dir: str, mart: NestedMart) -> DataFrame:
-    staging = stage(datasets.raw_transactions(spark, data_dir))
-    return build_fact(fraud_cases(staging), build_dimensions(staging, mart.dimensions))
-
-
 def _sorted_mart(spark: SparkSession, data_dir: str, mart: NestedMart) -> DataFrame:
-    cases = _keyed_cases(spark, data_dir, mart)
-    return mart.store(cases, Warehouse.temporary(spark)).orderBy(mart.owner.text)
+    staging = stage(datasets.raw_transactions(spark, data_dir))
+    cases = build_fact(fraud_cases(staging), build_dimensions(staging, mart.dimensions))
+    return mart.store(cases, Warehouse.temporary(spark)).orderBy(mart.owner.text, "page")

@@ -1,7 +1,6 @@
 """The whole batch job: export files in; staging, tests, star schema and marts out."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,41 +8,20 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import total
 from tallyhouse.plans.landing import RAW_TABLE, land_exports
+from tallyhouse.plans.models import LAYERS, MODELS, Model, describe
 from tallyhouse.plans.nested import NESTED_MARTS
 from tallyhouse.plans.partitioned import PARTITIONED_MARTS
 from tallyhouse.plans.staging import STAGING_VIEW, stage, staging_view
-from tallyhouse.plans.star import DIMENSIONS, FACT_TABLE, store_star
-from tallyhouse.quality.column_tests import RESULTS_TABLE, check_staging
-from tallyhouse.session import side_by_side, small_frame
+from tallyhouse.plans.star import FACT_TABLE, store_star
+from tallyhouse.quality.column_tests import check_staging
+from tallyhouse.session import side_by_side
 from tallyhouse.sources import datasets
 from tallyhouse.sources.exports import Exports
 from tallyhouse.storage.warehouse import Warehouse
 
-LAYERS = ("source", "staging", "warehouse", "datamart")
 CATALOGUE_TABLE = "catalogue"
 
 
-@dataclass(frozen=True)
-class Model:
-    """A table or view that the job produces. ``details`` is SQL for what one row stands for."""
-
-    name: str
-    layer: str
-    upstream: tuple[str, ...]
-    details: str | None = None
-
-
-MODELS = (
-    Model(RAW_TABLE, "source", ()),
-    Model(STAGING_VIEW, "staging", (RAW_TABLE,)),
-    Model(RESULTS_TABLE, "staging", (STAGING_VIEW,), "failures"),
-    *[Model(dimension.table, "warehouse", (STAGING_VIEW,)) for dimension in DIMENSIONS],
-    Model(FACT_TABLE, "warehouse", (STAGING_VIEW, *[dimension.table for dimension in DIMENSIONS])),
-    *[Model(mart.table, "datamart", (FACT_TABLE,), "size(is_fraud)") for mart in NESTED_MARTS],
-    *[Model(mart.table, "datamart", (FACT_TABLE,)) for mart in PARTITIONED_MARTS],
-)
-
-
 def refresh(
     exports: Exports | None,
     warehouse: Warehouse,
@@ -68,7 +46,7 @@ def refresh(
     if "datamart" in layers:
         store_marts(warehouse.read(FACT_TABLE), warehouse)
     stored = _stored_models(warehouse)
-    warehouse.store(CATALOGUE_TABLE, _catalogue(warehouse.spark, stored))
+    warehouse.store(CATALOGUE_TABLE, describe(warehouse.spark, stored))
     return reduce(DataFrame.union, [_measure(model, rows) for model, rows in stored.items()])
 
 
@@ -93,15 +71,6 @@ def _stored_models(warehouse: Warehouse) -> dict[Model, DataFrame]:
     return stored
 
 
-def _catalogue(spark: SparkSession, stored: dict[Model, DataFrame]) -> DataFrame:
-    return small_frame(
-        spark,
-        [(model.name, model.layer, rows.dtypes, model.upstream) for model, rows in stored.items()],
-        "model string, layer string, columns array<struct<name: string, type: string>>, "
-        "upstream array<string>",
-    )
-
-
 def _measure(model: Model, rows: DataFrame) -> DataFrame:
     n_details = total(F.expr(model.details)) if model.details else F.lit(None)
     total_amount = total("amount") if "amount" in rows.columns else F.lit(None)

@@ -26,6 +26,11 @@ def staging_view(raw: DataFrame) -> DataFrame:
     return staging
 
 
+def in_order_of_time(staging: DataFrame) -> DataFrame:
+    """The rows by time, nulls first. Rows of one very common time are split over many tasks."""
+    return staging.orderBy("date_transaction", F.spark_partition_id())
+
+
 def staging_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging rows in order of time, nulls first."""
-    return staging_view(datasets.raw_transactions(spark, data_dir)).orderBy("date_transaction")
+    return in_order_of_time(staging_view(datasets.raw_transactions(spark, data_dir)))

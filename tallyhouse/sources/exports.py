@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tallyhouse.operators.numbering import first_per_group
 from tallyhouse.storage.files import Location, stream_options
 from tallyhouse.storage.scratch import materialize
 
@@ -37,7 +38,7 @@ class Exports:
         """The ``line_text`` of the data lines. Without line numbers this takes only a scan."""
         if self._archived:
             return data_lines(self._read()).select("line_text")
-        is_header = (F.col("block_start") == 0) & _starts_a_run(F.xxhash64(*_BLOCK))
+        is_header = (F.col("block_start") == 0) & (_place_in_run(*_BLOCK) == 1)
         marked = self._read().where(in_accepted_file()).withColumn("is_header", is_header)
         return marked.where(~F.col("is_header") & (F.col("line_text") != "")).select("line_text")
 
@@ -50,6 +51,12 @@ class Exports:
         """All lines, or those whose file and text are ``wanted``, with ``LINE_SCHEMA``."""
         return self.numbered(self._read(), wanted)
 
+    def first_data_lines(self, per_file: int) -> DataFrame:
+        """The first data lines of each accepted file, with ``LINE_SCHEMA``."""
+        early = _place_in_run(*_BLOCK, F.col("line_text") == "") <= per_file + 1
+        candidates = data_lines(self.lines(None if self._archived else early))
+        return first_per_group(candidates, ["file_name"], ["line_no"], per_file).drop("place")
+
     def stream(self, files_per_batch: int | None) -> DataFrame:
         """The lines of files as they arrive. Pass each micro-batch through ``numbered``."""
         reader = self.spark.readStream.options(**stream_options(files_per_batch))
@@ -105,15 +112,18 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(in_accepted_file() & is_data_line())
 
 
-def _starts_a_run(key: Column) -> Column:
-    """True where the key differs from that of the task's previous row. A window would shuffle."""
+def _place_in_run(*keys: Column | str) -> Column:
+    """Counts from 1 through each run of rows with equal keys, as scanned. A window would shuffle."""
 
-    @F.arrow_udf("boolean")
-    def starts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        last = None
+    @F.arrow_udf("long")
+    def places(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_key, last_place = None, 0
         for batch in batches:
-            keys = batch.to_numpy()
-            yield pa.array(np.concatenate([[keys[0] != last], keys[1:] != keys[:-1]]))
-            last = keys[-1]
-
-    return starts.asNondeterministic()(key)
+            key, row = batch.to_numpy(), np.arange(len(batch))
+            first_start = -last_place if key[0] == last_key else 0
+            starts = np.where(np.diff(key, prepend=key[0]) != 0, row, first_start)
+            place = row - np.maximum.accumulate(starts) + 1
+            last_key, last_place = key[-1], place[-1]
+            yield pa.array(place)
+
+    return places.asNondeterministic()(F.xxhash64(*keys))

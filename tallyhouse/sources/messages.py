@@ -55,6 +55,12 @@ def decode_payloads(deliveries: DataFrame) -> DataFrame:
     return deliveries.select("*", F.inline(F.array(_decoded_payload())))
 
 
+def may_hold(word: str) -> Column:
+    """A cheap test that every ``payload`` passes in which a text value is that plain ASCII word."""
+    text = F.col("payload").cast("string")
+    return text.contains(word) | text.contains("\\u00")
+
+
 def valid_messages(decoded: DataFrame) -> DataFrame:
     """The decoded messages that hold a transaction, without payload and verdict."""
     return decoded.where(F.col("reason").isNull()).drop("payload", "reason", "bad_field")

@@ -51,12 +51,12 @@ def keep_alerts(
 def keep_cash_out_pairs(topic: Topic, warehouse: Warehouse, pace: Pace = DRAIN) -> DataFrame:
     """Keep a table of transfers whose amount is cashed out within a day, and return it.
 
-    The stream is joined with itself, so a pair is appended by the micro-batch that brings its second
-    half, in whichever order and however far apart the two arrive.
+    The stream is joined with itself, so a pair is appended by the micro-batch that brings its
+    second half, in whichever order and however far apart the two arrive.
     """
-    live = live_transactions(topic, pace)
-    joined = cash_out_legs(live, "message_id").join(transfer_legs(live, "message_id"), LEG_KEYS)
-    pairs = timely_pairs(joined).withColumnsRenamed(
+    transfers = transfer_legs(live_transactions(topic, pace, "TRANSFER"), "message_id")
+    cash_outs = cash_out_legs(live_transactions(topic, pace, "CASH_OUT"), "message_id")
+    pairs = timely_pairs(cash_outs.join(transfers, LEG_KEYS)).withColumnsRenamed(
         {"transfer_id": "transfer_message", "cashout_id": "cashout_message"}
     )
     return keep_appending(pairs, warehouse, PAIRS_TABLE, pace)

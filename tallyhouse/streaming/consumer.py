@@ -1,22 +1,27 @@
 """The streams that live tables are built from: each valid message of a topic, exactly once."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import evaluated_once
-from tallyhouse.sources.messages import decode_payloads, event_time, valid_messages
+from tallyhouse.sources.messages import decode_payloads, event_time, may_hold, valid_messages
 from tallyhouse.sources.topics import Topic
 from tallyhouse.streaming.runner import Pace
 
 
-def live_messages(topic: Topic, pace: Pace) -> DataFrame:
+def live_messages(topic: Topic, pace: Pace, of_type: str | None = None) -> DataFrame:
     """The stream of valid messages: ``message_id``, ``publish_time`` and the 13 fields.
 
     Decoding comes after the shuffle by message id, so it is spread evenly whatever the topic is.
+    If only one payment type is wanted, most others are dropped before they are shuffled or decoded.
     """
     deliveries = topic.subscribe(pace.batch_size)
-    return valid_messages(decode_payloads(topic.without_redeliveries(deliveries)))
+    if of_type:
+        deliveries = deliveries.where(may_hold(of_type))
+    messages = valid_messages(decode_payloads(topic.without_redeliveries(deliveries)))
+    return messages.where(F.col("type") == of_type) if of_type else messages
 
 
-def live_transactions(topic: Topic, pace: Pace) -> DataFrame:
+def live_transactions(topic: Topic, pace: Pace, of_type: str | None = None) -> DataFrame:
     """The same stream, with each message's event time as its ``timestamp``."""
-    return live_messages(topic, pace).withColumn("timestamp", evaluated_once(event_time()))
+    return live_messages(topic, pace, of_type).withColumn("timestamp", evaluated_once(event_time()))

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.numbering import first_per_group, number_rows
+from tallyhouse.operators.numbering import number_rows
 from tallyhouse.schema import MESSAGE_SCHEMA
 from tallyhouse.sources import datasets
 from tallyhouse.sources.exports import Exports, data_lines
@@ -58,9 +58,7 @@ class Producer:
     def trial(self, rows_per_file: int = TRIAL_ROWS) -> None:
         """Publish, once, only the first data lines of each file. Bad ones are not made up for."""
         with scratch_scope():
-            lines = data_lines(self.exports.lines())
-            first = first_per_group(lines, ["file_name"], ["line_no"], rows_per_file)
-            self._publish(materialize(first.drop("place")), "first-rows")
+            self._publish(materialize(self.exports.first_data_lines(rows_per_file)), "first-rows")
 
     @cached_property
     def _unpublishable(self) -> AppendTable:

@@ -146,6 +146,8 @@ def test_layers_run_one_by_one_give_what_a_whole_run_gives(exports, warehouse):
     assert ("nested_sender", "datamart", 1, 1, None) in measures
     assert ("clustered_fraud", "datamart", 3, None, 30.0) in measures
     assert_same_rows(refresh(exports, warehouse), measures)
+    catalogue = warehouse.read(CATALOGUE_TABLE).collect()
+    assert all(column.description for entry in catalogue for column in entry.columns)
 
 
 def test_rerun_after_a_stop_leaves_no_partial_or_doubled_model(exports, warehouse, monkeypatch):

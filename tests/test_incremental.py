@@ -55,7 +55,7 @@ def interrupted(request, spark, sources, tmp_path_factory, despite_stops):
         despite_stops(warehouse, lambda: catch_up(FOLLOWERS[name](warehouse), *sources))
         follower = FOLLOWERS[name](warehouse)
         follower.apply(split_loads(sources[1])[0])
-        return follower.read()
+        return follower.read().drop("page")
 
     yield from started_ahead(request, compute)
 

@@ -1,5 +1,6 @@
 """How the marts lie on disk, what a query on them reads, and how nested rows are ordered."""
 
+from dataclasses import replace
 from datetime import date
 from itertools import groupby
 from pathlib import Path
@@ -8,7 +9,7 @@ from urllib.parse import unquote
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.plans.nested import BY_RECIPIENT, nest_cases, nest_cases_in_pages, nested_sender
+from tallyhouse.plans.nested import BY_RECIPIENT, list_cases, nest_cases, nested_sender
 from tallyhouse.plans.partitioned import (
     BY_DAY,
     BY_HOUR_AND_LABEL,
@@ -17,11 +18,13 @@ from tallyhouse.plans.partitioned import (
     totals_for_days,
 )
 from tallyhouse.plans.staging import stage
-from tallyhouse.plans.star import PAYMENT_TYPE, build_dimension, build_fact
+from tallyhouse.plans.star import PAYMENT_TYPE, build_dimension, build_dimensions, build_fact
 from tallyhouse.sources import datasets
 from tallyhouse.storage.layouts import by_day
 from tallyhouse.storage.scratch import materialize
-from tests.support import at, new_warehouse
+from tests.support import assert_matches_definition, at, new_warehouse
+
+IN_PAGES = replace(BY_RECIPIENT, page_size=4)
 
 
 @pytest.fixture(scope="module")
@@ -88,10 +91,15 @@ def test_nested_rows_come_in_byte_order_of_the_name(spark, awkward_dir):
 
 
 def test_pages_joined_up_are_the_nested_mart(fact):
-    pages = nest_cases_in_pages(fact, BY_RECIPIENT, page_size=4).orderBy("page").collect()
+    pages = nest_cases(fact, IN_PAGES).orderBy("page").collect()
     assert max(len(page.id_sender) for page in pages) == 4
     for account in nest_cases(fact, BY_RECIPIENT).collect():
         own = [page for page in pages if page.name_recipient == account.name_recipient]
         assert [page.page for page in own] == list(range(1, len(own) + 1))
         for column in BY_RECIPIENT.entry_columns:
             assert [entry for page in own for entry in page[column]] == account[column]
+
+
+def test_case_numbers_run_on_across_pages(staging, fact, awkward_dir):
+    cases = list_cases(nest_cases(fact, IN_PAGES), build_dimensions(staging), IN_PAGES)
+    assert_matches_definition(cases, "nested_case_list", awkward_dir)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.numbering import first_per_group, greatest_per_group, number_rows
 from tallyhouse.operators.running import with_earlier, with_trailing
+from tallyhouse.plans.staging import in_order_of_time
 from tallyhouse.session import small_frame
 from tests.awkward import ODD_NAMES
 from tests.support import NAN, assert_same_rows, at, physical_plan
@@ -68,6 +69,11 @@ def test_numbers_follow_byte_order_across_ranges(wide):
     assert_same_rows(numbered, enumerate(names, start=5))
 
 
+def test_sorting_by_time_splits_a_very_common_time(skewed):
+    ordered = in_order_of_time(skewed.select(F.col("key").alias("date_transaction")))
+    assert fullest_task_share(ordered) < 0.25
+
+
 def test_first_rows_are_limited_before_the_shuffle(skewed):
     first = first_per_group(skewed, ["key"], [F.desc("id")], 2)
     assert "WindowGroupLimit" in physical_plan(first).split("Exchange")[-1]

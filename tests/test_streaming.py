@@ -209,3 +209,11 @@ def test_waiting_changes_are_read_and_later_merged(spark, warehouse, layout):
         assert_same_rows(table.read(warehouse), spark.range(batch_id + 2))
         n_merged.append(spark.table(warehouse.qualified("t")).count())
     assert n_merged == [2, 2, 2, 4, 4, 4]
+
+
+def test_type_written_with_escapes_is_still_paired(topic, warehouse, tmp_path):
+    cash_out = delivery(2, type="CASH_OUT", nameOrig="C2")
+    cash_out["payload"] = cash_out["payload"].replace(b"CASH_OUT", rb"CASH_OUT")
+    deliver(tmp_path / "topic", delivery(1), cash_out)
+    pairs = alerts.keep_cash_out_pairs(topic, warehouse)
+    assert rows_of(pairs.select("transfer_message", "cashout_message")) == [(1, 2)]
