@@ -24,6 +24,11 @@ def is_positive(value: Column | str) -> Column:
     return (as_column(value) > 0) & (as_column(value) < float("inf"))
 
 
+def if_positive(value: Column | str) -> Column:
+    """The value if it is finite and above zero, else null."""
+    return F.when(is_positive(value), as_column(value))
+
+
 def one_if(condition: Column) -> Column:
     """1 where the condition is true, 0 where it is false or null."""
     return F.when(condition, 1).otherwise(0).cast("long")

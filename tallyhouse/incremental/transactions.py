@@ -23,8 +23,8 @@ _ID = "transactionID"
 
 def deduplicate(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store each id's latest row, with the id's ``n_rows``, and quarantine rows without an id."""
-    has_id = F.col(_ID).isNotNull()
-    latest = greatest_per_group(raw.where(has_id), [_ID], ["timestamp"], F.count("*").alias("n_rows"))
+    has_id, n_rows = F.col(_ID).isNotNull(), F.count("*").alias("n_rows")
+    latest = greatest_per_group(raw.where(has_id), [_ID], ["timestamp"], n_rows)
     tables = {DEDUPED_TABLE: latest, UNIDENTIFIED_TABLE: raw.where(~has_id)}
     return warehouse.store_all(tables)[DEDUPED_TABLE]
 

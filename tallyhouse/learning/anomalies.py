@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.values import is_finite, is_merchant, is_positive
+from tallyhouse.functions.values import if_positive, is_finite, is_merchant
 from tallyhouse.learning.logistic import weight_table
 from tallyhouse.schema import HALF_CENT, PAYMENT_TYPES
 from tallyhouse.sources import datasets
@@ -38,7 +38,7 @@ def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trait_bins() -> list[Column]:
-    amount, balance = (F.when(is_positive(name), F.col(name)) for name in ("amount", "oldbalanceOrg"))
+    amount, balance = if_positive("amount"), if_positive("oldbalanceOrg")
 
     def adds_up(old: str, new: str) -> Column:
         return F.abs(F.abs(F.col(new) - F.col(old)) - amount) <= HALF_CENT
@@ -50,8 +50,9 @@ def _trait_bins() -> list[Column]:
         adds_up("oldbalanceOrg", "newbalanceOrig"),
         is_merchant("nameDest") | adds_up("oldbalanceDest", "newbalanceDest"),
     ]
-    numbers = [trait.cast("double") for trait in traits]
-    return [
-        F.when(is_finite(number), F.floor(F.least(number, F.lit(_N_BINS - 2)))).otherwise(_N_BINS - 1)
-        for number in numbers
-    ]
+    return [_bin_of(trait.cast("double")) for trait in traits]
+
+
+def _bin_of(number: Column) -> Column:
+    measured = F.floor(F.least(number, F.lit(_N_BINS - 2)))
+    return F.when(is_finite(number), measured).otherwise(_N_BINS - 1)

@@ -45,7 +45,7 @@ def evaluate(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def backtest(raw: DataFrame, penalties: Mapping[str, float] = PENALTIES) -> DataFrame:
-    """For each week from the second and each penalty: fit on all earlier weeks, test on this one."""
+    """For each later week and each penalty: fit on all weeks before it, and test on it."""
     week = F.ceil(F.col("step") / STEPS_PER_WEEK)
     in_month = raw.where(F.col("step").between(1, LAST_STEP)).withColumn("week", week)
     examples = labelled_examples(in_month, "week")

@@ -9,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.values import is_cash_out, is_positive, is_transfer
+from tallyhouse.functions.values import if_positive, is_cash_out, is_transfer
 from tallyhouse.learning.logistic import probability
 from tallyhouse.schema import STEPS_PER_WEEK
 from tallyhouse.session import small_frame
@@ -26,10 +26,7 @@ _RIDGE = 1e-4
 
 def signs() -> dict[str, Column]:
     """The features, by name. Each is finite, and 0 where the row does not tell."""
-    amount, balance, recipient_balance = (
-        F.when(is_positive(name), F.col(name)) for name in ("amount", "oldbalanceOrg", "oldbalanceDest")
-    )
-    hour = F.hour("timestamp")
+    amount, balance, hour = if_positive("amount"), if_positive("oldbalanceOrg"), F.hour("timestamp")
     values = {
         "is_transfer": is_transfer(),
         "is_cash_out": is_cash_out(),
@@ -39,7 +36,7 @@ def signs() -> dict[str, Column]:
         "empties_account": amount == balance,
         "empties_account_by_transfer": is_transfer() & (amount == balance),
         "exceeds_balance": amount > balance,
-        "recipient_balance": F.log1p(recipient_balance),
+        "recipient_balance": F.log1p(if_positive("oldbalanceDest")),
         "at_night": hour < 6,
         "early_or_late": hour.between(6, 7) | (hour >= 22),
         "flagged_by_source": F.col("isFlaggedFraud") == 1,
@@ -62,8 +59,9 @@ def train_classifier(transactions: DataFrame, warehouse: Warehouse) -> DataFrame
     if fraud_share in (None, 0, 1):
         terms = [(_INTERCEPT, float("inf" if fraud_share else "-inf"), 1.0)]
     else:
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-        model = LogisticRegression(regParam=_RIDGE, tol=1e-5, family="binomial").fit(vectors)
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        regression = LogisticRegression(regParam=_RIDGE, tol=1e-5, family="binomial")
+        model = regression.fit(assembler.transform(examples))
         terms = [*zip(features, model.coefficients.toArray().tolist(), usual)]
         terms.append((_INTERCEPT, model.intercept, 1.0))
     return warehouse.store(CLASSIFIER_TABLE, small_frame(warehouse.spark, terms, _SCHEMA))
@@ -119,8 +117,8 @@ def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three main reasons behind each score of one half or more after the third week."""
     explained = explain_scores(*_later_rows_and_classifier(spark, data_dir))
-    shown = ("transactionID", "step", "type", "amount", "nameOrig", "nameDest")
-    return explained.select(*shown, "score", "place", "reason", "value", "usual_value", "log_odds_added")
+    shown = ("transactionID", "step", "type", "amount", "nameOrig", "nameDest", "score")
+    return explained.select(*shown, "place", "reason", "value", "usual_value", "log_odds_added")
 
 
 def _later_rows_and_classifier(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

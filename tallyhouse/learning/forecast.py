@@ -36,7 +36,8 @@ def forecast_week(raw: DataFrame, weeks_known: int = 3) -> DataFrame:
     hour, weekday = F.col("slot") % STEPS_PER_DAY, F.floor(F.col("slot") / STEPS_PER_DAY)
     shape, departure = F.col("shape"), F.col("mean") - F.col("rhythm")
     relative = F.zeroifnull(F.try_divide(shape, average(shape, "payment_type")))
-    by_chance = F.try_divide(average("noise", "payment_type"), average(departure**2, "payment_type"))
+    spread = average(departure**2, "payment_type")
+    by_chance = F.try_divide(average("noise", "payment_type"), spread)
     forecast = F.col("rhythm") + F.greatest(1 - by_chance, F.lit(0.0)) * departure
     return (
         slots.withColumn("shape", average("mean", hour) * average("mean", weekday))

@@ -186,9 +186,10 @@ def _exact_losses(marked: DataFrame, features: Sequence[str]) -> _Losses:
 
 def _pooled_losses(marked: DataFrame, features: Sequence[str]) -> _Losses:
     """Rough losses, with the rows in each cell of a unit grid taken to lie at the cell's mean."""
+    mean_terms = F.array(*map(F.avg, features), F.lit(1.0))
     cells = (
         marked.groupBy("problems", "label", *[F.floor(name) for name in features])
-        .agg(F.count("*").alias("n_rows"), F.array(*map(F.avg, features), F.lit(1.0)).alias("terms"))
+        .agg(F.count("*").alias("n_rows"), mean_terms.alias("terms"))
         .orderBy(F.desc("n_rows"))
         .take(_MAX_CELLS)
     )

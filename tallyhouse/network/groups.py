@@ -38,7 +38,8 @@ def find_loops(raw: DataFrame) -> DataFrame:
 def find_round_trips(raw: DataFrame) -> DataFrame:
     """Each circle of three accounts, from its least name on, with the transfers on its legs."""
     legs = transfer_edges(raw).groupBy("src", "dst").agg(F.count("*").alias("weight"))
-    return three_cycles(materialize(legs)).toDF("account_a", "account_b", "account_c", "n_transfers")
+    cycles = three_cycles(materialize(legs))
+    return cycles.toDF("account_a", "account_b", "account_c", "n_transfers")
 
 
 def find_communities(raw: DataFrame) -> DataFrame:

@@ -46,7 +46,8 @@ def nearest_mules(raw: DataFrame) -> DataFrame:
         mules.withColumn("value", route(F.lit(0), F.col("node"))),
         route(F.col("value.hops") + 1, F.col("value.nearest_mule")),
     )
-    return graph.nodes().join(routes, "node", "left").select(F.col("node").alias("account"), "value.*")
+    accounts = graph.nodes().join(routes, "node", "left")
+    return accounts.select(F.col("node").alias("account"), "value.*")
 
 
 def rank_accounts(raw: DataFrame, damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:

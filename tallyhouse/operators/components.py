@@ -83,7 +83,7 @@ def modular_communities(edges: DataFrame, least_gain: float = 0.02) -> DataFrame
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` on a directed cycle, with its ``group`` (the least node) and the group's ``size``.
+    """Each ``node`` on a directed cycle, with its ``group`` (the least node) and ``size``.
 
     Every node learns the first-ranked node that reaches it and the first-ranked that it reaches.
     Where the two are the same, it is in that node's component. An edge whose ends learnt different
@@ -156,6 +156,7 @@ def _reach_labels(edges: DataFrame, ranks: DataFrame) -> DataFrame:
     def first_ranked(directed: DataFrame) -> DataFrame:
         return Graph(directed).spread_minimum(ranks, F.col("value")).select("node", "value.node")
 
-    forward, backward = side_by_side(edges.sparkSession, first_ranked, [edges, reversed_edges(edges)])
+    directions = [edges, reversed_edges(edges)]
+    forward, backward = side_by_side(edges.sparkSession, first_ranked, directions)
     both = forward.toDF("node", "forward").join(backward.toDF("node", "backward"), "node")
     return materialize(both.select("node", F.struct("forward", "backward").alias("label")))

@@ -72,12 +72,13 @@ class Graph:
         sends = own | F.col("active")
         gathered = [F.max(F.when(own, F.col(name))).alias(name) for name in update]
         gathered.append(combine(F.when(~own, message)).alias("inbox"))
-        updated = [F.col("dst").alias("src"), *[value.alias(name) for name, value in update.items()]]
+        updated = [value.alias(name) for name, value in {"src": F.col("dst"), **update}.items()]
         stored = LoopState()
         state = state.withColumnRenamed("node", "src")
         while True:
             for _ in range(_STEPS_PER_CHECKPOINT):
-                state = self._routed(state).where(sends).groupBy("dst").agg(*gathered).select(updated)
+                sent = self._routed(state).where(sends)
+                state = sent.groupBy("dst").agg(*gathered).select(updated)
             state = stored.advance(state)
             if state.where("active").isEmpty():
                 return state.withColumnRenamed("src", "node").drop("active")
@@ -112,11 +113,13 @@ def pagerank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     graph = Graph(balanced_join(edges, sent, ["src"]).select("src", "dst", share))
     received = F.zeroifnull("inbox")
     pending = F.when(F.col("active"), received).otherwise(F.col("pending") + received)
+    total = F.col("total") + received
+    start = {"total": F.lit(1.0), "pending": F.lit(1.0), "active": F.lit(True)}
     settled = graph.settle(
-        graph.nodes().withColumns({"total": F.lit(1.0), "pending": F.lit(1.0), "active": F.lit(True)}),
+        graph.nodes().withColumns(start),
         message=F.col("pending") * F.col("share"),
         combine=F.sum,
-        update={"total": F.col("total") + received, "pending": pending, "active": pending > tolerance},
+        update={"total": total, "pending": pending, "active": pending > tolerance},
     )
     score = F.col("total") / settled.agg(F.sum("total")).scalar()
     return settled.select("node", score.alias("score"))
@@ -131,14 +134,14 @@ def three_cycles(edges: DataFrame) -> DataFrame:
     """
     degrees = edges.select(F.explode(F.array("src", "dst")).alias("node")).groupBy("node").count()
     rising = F.struct("src_count", "src") < F.struct("dst_count", "dst")
-    ranked = materialize(
-        with_end_values(edges, degrees, "count").select("src", "dst", "weight", rising.alias("rising"))
-    )
+    with_degrees = with_end_values(edges, degrees, "count")
+    ranked = materialize(with_degrees.select("src", "dst", "weight", rising.alias("rising")))
 
     def leg(rows: DataFrame, start: str, end: str) -> DataFrame:
         return rows.select("src", "dst", "weight").toDF(start, end, f"weight_{start}")
 
-    wedges = leg(ranked.where("rising"), "a", "b").join(leg(ranked.where("NOT rising"), "c", "a"), "a")
+    upward, downward = ranked.where("rising"), ranked.where("NOT rising")
+    wedges = leg(upward, "a", "b").join(leg(downward, "c", "a"), "a")
     cycles = balanced_join(wedges, leg(ranked, "b", "c"), ["b", "c"])
     members = F.least(F.array("a", "b", "c"), F.array("b", "c", "a"), F.array("c", "a", "b"))
     return cycles.select(

@@ -70,10 +70,11 @@ def similar_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ordered_members(raw: DataFrame, least_size: int) -> DataFrame:
     """Each sender's recipients; ``n_left`` counts this one and all that are more popular."""
-    paid = materialize(raw.select("nameOrig", "nameDest").toDF("sender", "recipient").dropna().distinct())
-    sizes = paid.groupBy("sender").agg(F.count("*").alias("size")).where(F.col("size") >= least_size)
+    payments = raw.select("nameOrig", "nameDest").toDF("sender", "recipient")
+    paid = materialize(payments.dropna().distinct())
+    sizes = paid.groupBy("sender").agg(F.count("*").alias("size"))
     popularity = paid.groupBy("recipient").agg(F.count("*").alias("popularity"))
-    sized = balanced_join(paid, sizes, ["sender"])
+    sized = balanced_join(paid, sizes.where(F.col("size") >= least_size), ["sender"])
     members = materialize(balanced_join(sized, popularity, ["recipient"], keys_like=paid))
     placed = with_earlier(members, ["sender"], ["popularity", "recipient"], {"n_rarer": F.lit(1)})
     n_left = (F.col("size") - F.col("n_rarer")).alias("n_left")

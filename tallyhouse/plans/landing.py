@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 
 def find_rejects(exports: Exports) -> DataFrame:
-    """The data lines that cannot be landed. Only lines that look doubtful are numbered and parsed."""
+    """The data lines that cannot be landed. Only doubtful lines are numbered and parsed."""
     doubtful = exports.lines(in_accepted_file() & ~is_plain_line())
     return rejected_lines(parse_lines(data_lines(doubtful)))
 

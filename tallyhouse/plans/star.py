@@ -84,7 +84,8 @@ def build_fact(staging: DataFrame, dimensions: DimensionRows | None = None) -> D
     ``dimensions`` must list every value of ``staging``; by default they are built from it.
     """
     rows = joinable(staging).select(*STAGING_COLUMNS)
-    return with_dimension_keys(rows, dimensions or build_dimensions(staging)).drop(PAYMENT_TYPE.text)
+    keyed = with_dimension_keys(rows, dimensions or build_dimensions(staging))
+    return keyed.drop(PAYMENT_TYPE.text)
 
 
 def store_star(staging: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -10,7 +10,11 @@ from tallyhouse.functions.values import finite_total, fraud_count
 from tallyhouse.schema import LAST_STEP, PAYMENT_TYPES, RAW_FIELDS, STAGING_SOURCES
 from tallyhouse.sources import datasets
 
-_ACCEPTED_RAW_VALUES = {"payment_type": PAYMENT_TYPES, "is_fraud": (0, 1), "is_flagged_fraud": (0, 1)}
+_ACCEPTED_RAW_VALUES = {
+    "payment_type": PAYMENT_TYPES,
+    "is_fraud": (0, 1),
+    "is_flagged_fraud": (0, 1),
+}
 
 
 def repeated_ids(raw: DataFrame) -> DataFrame:
@@ -62,9 +66,8 @@ def step_problems(raw: DataFrame, first_step_start: datetime) -> DataFrame:
         .when(~step.between(1, LAST_STEP), "out_of_range")
         .when(step != expected, "mismatch")
     )
-    return raw.select(
-        "transactionID", step, "timestamp", expected.alias("expected_step"), problem.alias("problem")
-    ).where(F.col("problem").isNotNull())
+    findings = [expected.alias("expected_step"), problem.alias("problem")]
+    return raw.select("transactionID", step, "timestamp", *findings).where(F.isnotnull("problem"))
 
 
 def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:

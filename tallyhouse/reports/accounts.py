@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import DAY, HOUR, day_of
-from tallyhouse.functions.values import finite_total, fraud_count, is_merchant, is_positive
+from tallyhouse.functions.values import finite_total, fraud_count, if_positive, is_merchant
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.running import with_earlier, with_trailing
 from tallyhouse.sources import datasets
@@ -50,7 +50,7 @@ def recipient_history(raw: DataFrame) -> DataFrame:
     rows = raw.dropna(subset=moment)
     moments = rows.groupBy(*moment).agg(
         F.count("*").alias("n_rows"),
-        F.sum(_paid_amount()).alias("paid"),
+        F.sum(if_positive("amount")).alias("paid"),
         fraud_count().alias("n_fraud"),
     )
     history = with_trailing(
@@ -81,8 +81,8 @@ def sender_history(raw: DataFrame) -> DataFrame:
     rows = raw.dropna(subset=moment)
     moments = rows.groupBy(*moment).agg(
         F.count("*").alias("n_rows"),
-        F.count(_paid_amount()).alias("n_paid"),
-        F.sum(_paid_amount()).alias("paid"),
+        F.count(if_positive("amount")).alias("n_paid"),
+        F.sum(if_positive("amount")).alias("paid"),
     )
     history = with_earlier(
         moments,
@@ -120,7 +120,3 @@ def recipient_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 def sender_habit_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction beside its sender's past: pause, usual amount, and known recipients."""
     return sender_history(datasets.raw_transactions(spark, data_dir))
-
-
-def _paid_amount() -> Column:
-    return F.when(is_positive("amount"), F.col("amount"))

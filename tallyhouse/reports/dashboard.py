@@ -27,7 +27,8 @@ def volume_cube(raw: DataFrame) -> DataFrame:
     }
     per_sender = (
         raw.dropna(subset=["type", "nameOrig", "nameDest"])
-        .groupBy(day_of("timestamp").alias("p_day"), F.col("type").alias("payment_type"), "nameOrig")
+        .withColumns({"p_day": day_of("timestamp"), "payment_type": F.col("type")})
+        .groupBy("p_day", "payment_type", "nameOrig")
         .agg(*[measure.alias(name) for name, measure in measures.items()])
     )
     cube = per_sender.cube("p_day", "payment_type").agg(

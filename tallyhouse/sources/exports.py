@@ -113,7 +113,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 
 def _place_in_run(*keys: Column | str) -> Column:
-    """Counts from 1 through each run of rows with equal keys, as scanned. A window would shuffle."""
+    """Counts from 1 through each run of equal keys, as scanned. A window would shuffle."""
 
     @F.arrow_udf("long")
     def places(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

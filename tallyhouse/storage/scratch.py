@@ -69,7 +69,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch on the executors while several writes use it. Lost parts are recomputed."""
+    """Keep a micro-batch on the executors for several writes. Lost parts are recomputed."""
     try:
         yield frame.persist()
     finally:

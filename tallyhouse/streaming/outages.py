@@ -10,6 +10,7 @@ from tallyhouse.functions.values import total
 from tallyhouse.operators.running import with_earlier
 from tallyhouse.sources import datasets
 from tallyhouse.sources.messages import decode_payloads, event_time
+from tallyhouse.sources.topics import DELIVERY_SCHEMA
 from tallyhouse.storage.scratch import materialize
 
 
@@ -19,14 +20,17 @@ def find_silences(deliveries: DataFrame, least: timedelta = timedelta(minutes=30
     ``n_held_up`` counts the valid messages whose payment happened strictly inside the pause. It is
     near 0 for a quiet spell, and is the backlog after an outage.
     """
-    messages = decode_payloads(deliveries.select("message_id", "publish_time", "payload").distinct())
+    messages = decode_payloads(deliveries.select(*DELIVERY_SCHEMA.names).distinct())
     paid = F.when(F.isnull("reason"), event_time()).alias("payment_time")
     is_publication = F.col("kind") == "publish_time"
     moments = materialize(
         messages.select("publish_time", paid)
         .unpivot([], None, "kind", "time")
         .groupBy("time")
-        .agg(F.bool_or(is_publication).alias("published"), F.count_if(~is_publication).alias("n_paid"))
+        .agg(
+            F.bool_or(is_publication).alias("published"),
+            F.count_if(~is_publication).alias("n_paid"),
+        )
     ).where(F.isnotnull("time"))
     publication = F.when(F.col("published"), F.col("time"))
     hour = floor_time("time", HOUR)

@@ -46,7 +46,9 @@ def join_sessions(spells: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 
 
 SESSIONS = MergedTable("stream_sender_sessions", join_sessions, merge_every=_BATCHES_PER_MERGE)
-SENDER_STATE = AggregateTable("stream_sender_state", ["name_sender"], merge_every=_BATCHES_PER_MERGE)
+SENDER_STATE = AggregateTable(
+    "stream_sender_state", ["name_sender"], merge_every=_BATCHES_PER_MERGE
+)
 
 
 def keep_sessions(topic: Topic, warehouse: Warehouse, pace: Pace = DRAIN) -> DataFrame:

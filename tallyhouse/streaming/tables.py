@@ -21,7 +21,7 @@ FACT_TABLE = "stream_fact"
 
 
 def published_versions(deliveries: DataFrame) -> DataFrame:
-    """The deliveries that hold a transaction id, as staging rows with message id and publish time."""
+    """The deliveries with a transaction id, as staging rows with message id and publish time."""
     transactions = message_transactions(decode_payloads(deliveries))
     return stage(transactions.where(F.isnotnull("transactionID")), "message_id", "publish_time")
 

@@ -85,7 +85,8 @@ def keep_closed_windows(
     def write_both(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             append_batch(diverted, batch.where(late), batch_id)
-            CLOSED_WINDOWS.write(warehouse, _summed_per_window(batch.select(contribution)), batch_id)
+            totals = _summed_per_window(batch.select(contribution))
+            CLOSED_WINDOWS.write(warehouse, totals, batch_id)
 
     run(timed, write_both, warehouse, CLOSED_WINDOWS.name, pace)
     if CLOSED_WINDOWS.exists(warehouse):

@@ -12,7 +12,7 @@ from tallyhouse.schema import PAYMENT_TYPES
 from tests.support import HEADER, INF, NAN, at, change, csv_line, payload
 
 # The last two sort differently by UTF-8 bytes than by UTF-16 units.
-ODD_NAMES = ["", " C1", "c1", "null", "m5", "C1,\"x\"", "Zoë", "Zoë", "Ａ", "\U0001f600"]
+ODD_NAMES = ["", " C1", "c1", "null", "m5", 'C1,"x"', "Zo\xeb", "Zoe\u0308", "\uff21", "\U0001f600"]
 NAMES = [*[f"C{n}" for n in range(1, 14)] * 3, "M1", "M2", *ODD_NAMES]
 TYPES = [*PAYMENT_TYPES, *["TRANSFER"] * 7, *["CASH_OUT"] * 3, "CASH-IN", "transfer", ""]
 MONEY = [*[100.0, 150_000.0] * 4, 0.0, -0.0, -5.25, 0.01, 200_000.0, 200_000.01, NAN, INF, -INF]
@@ -37,9 +37,10 @@ BAD_LINES = [
     csv_line() + ",",
     csv_line().replace(",", ";"),
     ",".join(f'"{field}"' for field in csv_line(type="", step="").split(",")),
-    *[csv_line(transactionID=text) for text in (2**63, 2**63 - 1, -(2**63), "+1", " 1", "1.0", "007")],
-    *[csv_line(step=text) for text in ("٣", "-", "-0", "0" * 30)],
-    *[csv_line(amount=text) for text in ("1e999", "2.75E7", "1e-3", "NaN", ".5", "5.", "1d", '"1,5"')],
+    *[csv_line(transactionID=text) for text in (2**63, 2**63 - 1, -(2**63), "+1", " 1")],
+    *[csv_line(step=text) for text in ("٣", "-", "-0", "1.0", "007", "0" * 30)],
+    *[csv_line(amount=text) for text in ("1e999", "2.75E7", "1e-3", "NaN")],
+    *[csv_line(oldbalanceOrg=text) for text in (".5", "5.", "1d", '"1,5"')],
     *[
         csv_line(timestamp=text)
         for text in (

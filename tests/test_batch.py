@@ -133,7 +133,11 @@ def test_integrity_check_finds_a_lost_key_and_a_doubled_row(spark, warehouse):
     checks = check_star(staging, dimensions, fact.union(fact.where("name_sender = 'C3'")))
     assert_same_rows(
         checks.where("failures > 0").drop("n_checked"),
-        [(SENDER.table, "dense_keys", 1), (SENDER.table, "relationship", 2), ("fact", "row_count", 1)],
+        [
+            (SENDER.table, "dense_keys", 1),
+            (SENDER.table, "relationship", 2),
+            ("fact", "row_count", 1),
+        ],
     )
 
 
@@ -162,8 +166,8 @@ def test_rerun_after_a_stop_leaves_no_partial_or_doubled_model(exports, warehous
         patch.setattr(Location, "rename", stop_at_the_fact)
         refresh(exports, warehouse)
     assert not warehouse.table("fact").exists()
-    n_rows = sizes(refresh(exports, warehouse))
-    assert [n_rows[model] for model in ("raw", "dim_sender", "fact", "partitioned_dates")] == [3, 2, 3, 3]
+    wanted = {"raw": 3, "dim_sender": 2, "fact": 3, "partitioned_dates": 3}
+    assert wanted.items() <= sizes(refresh(exports, warehouse)).items()
 
 
 def test_catalogue_lists_columns_and_upstream_models(exports, warehouse):

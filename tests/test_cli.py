@@ -35,7 +35,8 @@ def test_a_day_of_scheduled_jobs(spark, warehouse, run, tmp_path):
         "stream_transactions_by_day": 2,
         "recovered_transactions": 0,
     }
-    assert {name: len(spark.table(warehouse.qualified(name)).collect()) for name in wanted} == wanted
+    for name, n_rows in wanted.items():
+        assert len(spark.table(warehouse.qualified(name)).collect()) == n_rows
 
 
 def test_superseded_lists_the_replaced_version(spark, warehouse, run, capsys):

@@ -45,7 +45,8 @@ def loads(spark, *changes):
 
 @pytest.fixture(scope="module")
 def sources(spark, awkward_dir):
-    return [read(spark, awkward_dir) for read in (datasets.raw_transactions, datasets.transaction_loads)]
+    raw = datasets.raw_transactions(spark, awkward_dir)
+    return raw, datasets.transaction_loads(spark, awkward_dir)
 
 
 @pytest.fixture(scope="module")
@@ -95,7 +96,8 @@ def test_load_rewrites_only_the_id_range_that_it_names(spark, warehouse):
     after = set(catch_up(follower, raw, changes).inputFiles())
     assert len(before) >= 4 and len(before - after) == 1
     assert spark.table(warehouse.qualified(UNIDENTIFIED_CHANGES_TABLE)).first().change_id == 2
-    assert spark.table(warehouse.qualified(CURRENT_TABLE)).where("load_date IS NOT NULL").count() == 1
+    current = spark.table(warehouse.qualified(CURRENT_TABLE))
+    assert current.where("load_date IS NOT NULL").count() == 1
 
 
 def test_load_that_was_skipped_over_is_refused(spark, warehouse):

@@ -143,8 +143,8 @@ def test_classifier_without_both_labels_gives_the_fraud_share(spark, warehouse,
 
 
 def test_main_reason_is_the_sign_that_marks_the_fraud(spark, warehouse):
-    rows = [transaction(isFraud=1, timestamp=at(hours=3)), *[transaction(timestamp=at(hours=12))] * 9]
-    raw = frame(spark, rows)
+    by_day = [transaction(timestamp=at(hours=12))] * 9
+    raw = frame(spark, [transaction(isFraud=1, timestamp=at(hours=3)), *by_day])
     (found,) = classifier.explain_scores(raw, classifier.train_classifier(raw, warehouse)).collect()
     assert (found.place, found.reason, found.value) == (1, "at_night", 1.0)
     assert found.usual_value == pytest.approx(0.1) and found.log_odds_added > 1
@@ -165,7 +165,8 @@ def test_anomaly_scores_are_finite_and_need_no_id_or_label(spark, awkward_dir):
 def test_segments_are_tight_and_settled(spark, data_dir):
     raw = pd.read_parquet(f"{data_dir}/raw_transactions.parquet").query("0 < amount < inf")
     traits = raw.groupby("nameOrig").agg({"step": "size", "amount": "sum", "nameDest": "nunique"})
-    found = segments.sender_segments(spark, data_dir).toPandas().set_index("name_sender").sort_index()
+    found = segments.sender_segments(spark, data_dir).toPandas()
+    found = found.set_index("name_sender").sort_index()
     segment = found.pop("segment")
     assert list(found.index) == list(traits.index) and np.allclose(found, traits)
     assert set(segment) == set(range(1, 7))

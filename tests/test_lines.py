@@ -17,7 +17,10 @@ from tests.support import csv_line
 SPELLINGS = {
     "bigint": ["", "-0", "007", "9" * 18, "9" * 19, str(2**63 - 1), "+1", "1 ", "1.0", "x"],
     "double": ["", "-0.0", "0." + "3" * 40, "1e99", "1E+308", "1e309", "1e-400", "1.", "NaN", "1f"],
-    "string": ["", " ", " a ", "\t", "#", "\\", "a\\", "null", "\\N", "a,b", 'a"b', "é\U0001f600\x85"],
+    "string": [
+        *["", " ", " a ", "\t", "#", "\\", "a\\", "null", "\\N"],
+        *["a,b", 'a"b', "é\U0001f600\x85"],
+    ],
     "timestamp_ntz": [
         *[f"{year}-02-29 00:00:00" for year in ("0000", "0004", "1900", "2000", "2023")],
         *[f"2023-{month:02}-{day} 23:59:59" for month in range(14) for day in (30, 31, 32)],
@@ -31,10 +34,10 @@ def random_line(rng):
     for position in rng.sample(range(13), rng.choice([1, 1, 2])):
         texts[position] = rng.choice(SPELLINGS[RAW_SCHEMA[position].dataType.simpleString()])
     texts = (texts * 2)[: rng.choice([*[13] * 20, 12, 14])]
-    return ",".join(
-        '"' + text.replace('"', '""') + '"' if re.search('[,"]', text) or rng.random() < 0.3 else text
-        for text in texts
-    )
+    for position, text in enumerate(texts):
+        if re.search('[,"]', text) or rng.random() < 0.3:
+            texts[position] = '"' + text.replace('"', '""') + '"'
+    return ",".join(texts)
 
 
 def read_value(text, kind):

@@ -65,7 +65,8 @@ def test_day_totals_open_no_other_day(staging, fact, warehouse, tmp_path):
     mart, day = BY_DAY.store(fact, warehouse), date(2023, 7, 14)
     spoil_partitions_except(tmp_path, str(day))
     totals = totals_for_days(mart, build_dimension(staging, PAYMENT_TYPE), day, day).collect()
-    assert sum(row.n_rows for row in totals) == fact.where(f"date(date_transaction) = '{day}'").count()
+    n_on_that_day = fact.where(f"date(date_transaction) = '{day}'").count()
+    assert sum(row.n_rows for row in totals) == n_on_that_day
 
 
 def test_fraud_lookup_opens_no_other_hour(fact, warehouse, tmp_path):
@@ -74,8 +75,8 @@ def test_fraud_lookup_opens_no_other_hour(fact, warehouse, tmp_path):
     start, end = at(days=13, hours=17, minutes=30), at(days=13, hours=18)
     times = [row.date_transaction for row in fact.where("is_fraud = 'Fraud'").collect()]
     wanted = sorted(time for time in times if time and start <= time < end)
-    assert wanted
-    assert sorted(row.date_transaction for row in fraud_between(mart, start, end).collect()) == wanted
+    found = sorted(row.date_transaction for row in fraud_between(mart, start, end).collect())
+    assert wanted and found == wanted
 
 
 def test_busy_partition_is_written_by_several_tasks(spark, tmp_path):

@@ -53,8 +53,9 @@ def test_verdict(verdicts, name):
 def test_values_survive_encoding_and_decoding(spark):
     sent = [
         transaction(timestamp="2023-07-01 00:00:00"),
-        transaction(timestamp="", type=None, nameOrig='Zoë \U0001f600 "\\\n', nameDest="x" * 40_000),
-        transaction(timestamp=None, transactionID=2**63 - 1, amount=0.1 + 0.2, oldbalanceOrg=5e-324),
+        transaction(timestamp="", type=None, nameOrig='Zoë \U0001f600 "\\\n'),
+        transaction(timestamp="", nameDest="x" * 40_000, oldbalanceOrg=5e-324),
+        transaction(timestamp=None, transactionID=2**63 - 1, amount=0.1 + 0.2),
     ]
     rows = [tuple(message.values()) for message in sent]
     encoded = small_frame(spark, rows, MESSAGE_SCHEMA).select(encode_payload().alias("payload"))

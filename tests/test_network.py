@@ -1,4 +1,4 @@
-"""Network analyses against brute force, on a graph with a hub, a long chain, cycles and odd rows."""
+"""Network analyses against brute force, on a graph with a hub, a chain, cycles and odd rows."""
 
 import random
 from collections import Counter, defaultdict
@@ -104,15 +104,17 @@ def test_pagerank_is_close_to_the_solution_of_its_equations(spark, graph_dir):
     for sender, recipient, amount in paid:
         sent[accounts.index(recipient), accounts.index(sender)] += amount
     sent[:, sent.sum(axis=0) == 0] = 1
-    exact = np.linalg.solve(np.eye(size) - 0.85 * sent / sent.sum(axis=0), np.full(size, 0.15 / size))
+    shares = sent / sent.sum(axis=0)
+    exact = np.linalg.solve(np.eye(size) - 0.85 * shares, np.full(size, 0.15 / size))
     scores = dict(rows_of(reach.account_pagerank(spark, graph_dir)))
     assert scores == pytest.approx(dict(zip(accounts, exact)), rel=1e-3)
     assert sum(scores.values()) == pytest.approx(1)
 
 
 def test_communities_are_connected_well_named_and_repeatable(spark, shuffling, graph_dir):
-    rows, neighbours = rows_of(groups.account_communities(spark, graph_dir)), neighbours_in(graph_dir)
-    frauds = Counter(name for *parties, _, fraud in transfers_in(graph_dir) if fraud for name in parties)
+    rows = rows_of(groups.account_communities(spark, graph_dir))
+    neighbours, transfers = neighbours_in(graph_dir), transfers_in(graph_dir)
+    frauds = Counter(name for *parties, _, fraud in transfers if fraud for name in parties)
     assert sorted(row[0] for row in rows) == sorted(neighbours)
     for account, community, n_links, n_fraud in rows:
         assert (n_links, n_fraud) == (len(neighbours[account]), frauds[account])
@@ -122,7 +124,7 @@ def test_communities_are_connected_well_named_and_repeatable(spark, shuffling, g
 
 
 def test_communities_of_the_supplied_table_are_modular(spark, medium_dir):
-    community = dict(rows_of(groups.account_communities(spark, medium_dir).select("account", "community")))
+    community = dict(row[:2] for row in rows_of(groups.account_communities(spark, medium_dir)))
     inner, volumes = 0, Counter()
     for account, others in neighbours_in(medium_dir).items():
         inner += sum(community[other] == community[account] for other in others)

@@ -108,7 +108,8 @@ def test_trailing_sums_equal_brute_force(spark):
     ]
 
     def trailing(key, time, length, position):
-        return sum(row[position] or 0 for row in rows if row[0] == key and time - length <= row[1] < time)
+        window = [row for row in rows if row[0] == key and time - length <= row[1] < time]
+        return sum(row[position] or 0 for row in window)
 
     moments = small_frame(spark, rows, "key string, time timestamp_ntz, n bigint, amount double")
     found = with_trailing(moments, ["key"], "time", span, {"paid": "amount"}, {"m": ("n", shorter)})

@@ -34,8 +34,9 @@ def test_replacing_drops_stale_partitions_but_not_what_a_reader_holds(spark, war
 
 def test_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     warehouse.store("t", spark.range(2))
+    failing = spark.range(9).where("assert_true(id < 8, 'broken row') IS NULL")
     with pytest.raises(Exception, match="broken row"):
-        warehouse.store("t", spark.range(9).where(F.isnull(F.assert_true(F.col("id") < 8, "broken row"))))
+        warehouse.store("t", failing)
     assert_same_rows(warehouse.read("t"), [(0,), (1,)])
     assert_same_rows(spark.table(warehouse.qualified("t")), [(0,), (1,)])
 

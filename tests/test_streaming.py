@@ -6,6 +6,7 @@ from datetime import timedelta
 
 import pytest
 
+from tallyhouse.definitions import definition
 from tallyhouse.plans.staging import stage
 from tallyhouse.plans.star import build_dimensions
 from tallyhouse.schema import RAW_FIELDS
@@ -26,7 +27,6 @@ from tallyhouse.streaming.producer import (
 )
 from tallyhouse.streaming.runner import Pace
 from tallyhouse.streaming.sinks import MergedTable
-from tallyhouse.definitions import definition
 from tests.support import (
     assert_matches_definition,
     assert_same_rows,
@@ -213,7 +213,7 @@ def test_waiting_changes_are_read_and_later_merged(spark, warehouse, layout):
 
 def test_type_written_with_escapes_is_still_paired(topic, warehouse, tmp_path):
     cash_out = delivery(2, type="CASH_OUT", nameOrig="C2")
-    cash_out["payload"] = cash_out["payload"].replace(b"CASH_OUT", rb"CASH_OUT")
+    cash_out["payload"] = cash_out["payload"].replace(b"CASH_OUT", rb"CASH\u005fOUT")
     deliver(tmp_path / "topic", delivery(1), cash_out)
     pairs = alerts.keep_cash_out_pairs(topic, warehouse)
     assert rows_of(pairs.select("transfer_message", "cashout_message")) == [(1, 2)]
