@@ -32,6 +32,7 @@ from tallyhouse.streaming.ingest import Ingest, relay
 from tallyhouse.streaming.producer import Producer, warehouse_topic
 from tallyhouse.streaming.recovery import replay_dead_letters
 from tallyhouse.streaming.runner import Pace
+from tallyhouse.streaming.sinks import merged_changes
 
 Options = argparse.Namespace
 
@@ -138,11 +139,13 @@ def _recover(spark: SparkSession, options: Options) -> None:
 
 
 def _superseded(spark: SparkSession, options: Options) -> None:
-    """List the folders of replaced table versions, for a retention job."""
+    """List the files and folders that tables no longer need, for a retention job."""
     warehouse = _warehouse(spark, options)
     for name in warehouse.table_names():
-        for folder in warehouse.table(name).superseded_folders():
-            print(folder)
+        table = warehouse.table(name)
+        folders = table.superseded_folders() + merged_changes(warehouse, name)
+        for path in folders + table.superseded_commits():
+            print(path)
 
 
 def _query(spark: SparkSession, options: Options) -> None:

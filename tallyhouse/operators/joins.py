@@ -44,16 +44,20 @@ class HotKeys:
         return cls(keys, [key for key, count in busiest.items() if count >= least])
 
     def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
-        """Join with each hot key's rows spread over all tasks and its matches copied to each."""
+        """Join with the hot keys of ``rows`` salted."""
         if not self.hashes:
             return rows.join(other, list(self.keys), how)
+        spread, copied = self.salted(rows, other, "_salt")
+        return spread.join(copied, [*self.keys, "_salt"], how).drop("_salt")
+
+    def salted(self, rows: DataFrame, other: DataFrame, salt: str) -> tuple[DataFrame, DataFrame]:
+        """Add a join column that spreads a hot key's rows over all tasks and copies its matches."""
         width = shuffle_width(rows.sparkSession)
         n_salts = F.when(F.xxhash64(*self.keys).isin(*self.hashes), width).otherwise(1)
         # The input partition spreads even exact copies and, unlike a random number, is the same
         # when a lost task is run again.
-        spread = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
-        copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        return spread.join(copied, [*self.keys, "_salt"], how).drop("_salt")
+        spread = rows.withColumn(salt, F.spark_partition_id() % n_salts)
+        return spread, other.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
 
 
 def balanced_join(
@@ -77,3 +81,14 @@ def balanced_join(
         matches = other.join(F.broadcast(rows.select(*keys)), list(keys), "semi")
         return rows.join(matches, list(keys), how)
     return HotKeys.of(rows if keys_like is None else keys_like, keys).join(rows, other, how)
+
+
+def distinct_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The inner join of the distinct rows of two sides, either of which may have hot keys."""
+    if fits_broadcast(right):
+        return left.distinct().join(F.broadcast(right.distinct()), list(keys))
+    hot_left, hot_right = HotKeys.of(left, keys), HotKeys.of(right, keys)
+    salts = ["_left_salt", "_right_salt"]
+    left, right = hot_left.salted(left.distinct(), right.distinct(), salts[0])
+    right, left = hot_right.salted(right, left, salts[1])
+    return left.join(right, [*keys, *salts]).drop(*salts)

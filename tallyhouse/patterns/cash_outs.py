@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.clock import DAY, day_of, interval
 from tallyhouse.functions.values import is_cash_out, is_positive, is_transfer
 from tallyhouse.operators.components import follow_to_roots
-from tallyhouse.operators.joins import balanced_join
+from tallyhouse.operators.joins import balanced_join, distinct_pairs
 from tallyhouse.operators.running import with_earlier
 from tallyhouse.sources import datasets
 from tallyhouse.storage.scratch import materialize
@@ -55,9 +55,7 @@ def timely_pairs(joined_legs: DataFrame) -> DataFrame:
 def find_pairs(raw: DataFrame) -> DataFrame:
     """Each distinct transfer with each distinct cash-out of its amount by its recipient."""
     transfers, cash_outs = transfer_legs(raw, "transactionID"), cash_out_legs(raw, "transactionID")
-    return timely_pairs(
-        balanced_join(cash_outs.distinct(), transfers.distinct(), LEG_KEYS, keys_like=cash_outs)
-    )
+    return timely_pairs(distinct_pairs(cash_outs, transfers, LEG_KEYS))
 
 
 def trace_origins(raw: DataFrame, within: timedelta = DAY) -> DataFrame:

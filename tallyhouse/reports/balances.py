@@ -1,6 +1,8 @@
 """Whether the reported balances add up, follow on, and what they amount to."""
 
 from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,26 +13,29 @@ from tallyhouse.operators.running import with_earlier
 from tallyhouse.schema import HALF_CENT
 from tallyhouse.sources import datasets
 
+# Each column of a posting, with its field on the sender's side and on the recipient's.
+_SIDES = {
+    "account": ("nameOrig", "nameDest"),
+    "old_balance": ("oldbalanceOrg", "oldbalanceDest"),
+    "new_balance": ("newbalanceOrig", "newbalanceDest"),
+}
 
-def customer_postings(raw: DataFrame) -> DataFrame:
-    """One row per side of each timed transaction. Merchants have no known balance and no rows."""
 
-    def side(is_recipient: bool, account: str, old_balance: str, new_balance: str) -> Column:
-        return F.struct(
-            F.col(account).alias("account"),
-            F.lit(is_recipient).alias("is_recipient"),
-            F.col(old_balance).alias("old_balance"),
-            F.col(new_balance).alias("new_balance"),
-        )
+def customer_postings(raw: DataFrame, *balances: str) -> DataFrame:
+    """One row per side of each timed transaction on which the named balances are known.
 
-    sides = F.array(
-        side(False, "nameOrig", "oldbalanceOrg", "newbalanceOrig"),
-        side(True, "nameDest", "oldbalanceDest", "newbalanceDest"),
-    )
+    They are known where they are finite, and never for merchants.
+    """
+
+    def side(is_recipient: bool) -> Column:
+        values = [F.col(_SIDES[name][is_recipient]).alias(name) for name in ("account", *balances)]
+        return F.struct(F.lit(is_recipient).alias("is_recipient"), *values)
+
+    is_customer = F.isnotnull("account") & ~is_merchant("account")
     return (
         raw.where(F.col("timestamp").isNotNull())
-        .select("transactionID", "timestamp", F.inline(sides))
-        .where(F.col("account").isNotNull() & ~is_merchant("account"))
+        .select("transactionID", "timestamp", F.inline(F.array(side(False), side(True))))
+        .where(reduce(and_, map(is_finite, balances), is_customer))
     )
 
 
@@ -57,9 +62,8 @@ def balance_verdicts(raw: DataFrame) -> DataFrame:
 def broken_postings(raw: DataFrame) -> DataFrame:
     """The postings whose opening balance is not the closing balance of the one before."""
     order = ["timestamp", "transactionID", "is_recipient", "old_balance", "new_balance"]
-    postings = customer_postings(raw.where(F.col("transactionID").isNotNull())).where(
-        is_finite("old_balance") & is_finite("new_balance")
-    )
+    identified = raw.where(F.col("transactionID").isNotNull())
+    postings = customer_postings(identified, "old_balance", "new_balance")
     chained = with_earlier(
         postings.distinct(),
         ["account"],
@@ -88,8 +92,7 @@ def closing_balance_totals(raw: DataFrame, first_day: date, last_day: date) -> D
     day = day_of("timestamp")
     latest = F.max(F.struct("timestamp", "transactionID", "new_balance"))
     closings = (
-        customer_postings(raw.where(day <= last_day))
-        .where(is_finite("new_balance"))
+        customer_postings(raw.where(day <= last_day), "new_balance")
         .groupBy("account", F.greatest(day, F.lit(first_day)).alias("since"))
         .agg(latest["new_balance"].alias("balance"))
     )

@@ -19,8 +19,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # An hourly mart has hundreds of folders; a task for each costs more than listing it does.
+    # Where every task's share of a dimension is measured to be this small, the fact is not sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # An hourly mart has hundreds of folders, too many for a listing task each or one writing task.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # These let the steps of a loop and the batches of all streams share their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
+from statistics import median_low
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Ids can grow to this many times their first spread before two runs share a partition.
 _ROOM_TO_GROW = 4
+_QUANTILES = 20
+_LONGEST_RUN = 1 << 62
 
 
 @dataclass(frozen=True)
@@ -65,6 +69,12 @@ def by_id_range(key: str, ids_per_run: int, partitions: int) -> Layout:
 
 
 def fitted_id_ranges(rows: DataFrame, key: str, partitions: int) -> Layout:
-    """``by_id_range`` with runs so long that the rows fill about that many partitions."""
-    low, high = rows.agg(F.percentile_approx(key, [0.01, 0.99], 200)).first()[0] or (0, 0)
-    return by_id_range(key, (high - low) // partitions + 1, partitions * _ROOM_TO_GROW)
+    """``by_id_range`` with runs so long that the rows fill about that many partitions.
+
+    The length goes by the ids' typical density, so stray ids and gaps between blocks do no harm.
+    """
+    shares = [n / _QUANTILES for n in range(_QUANTILES + 1)]
+    quantiles = rows.agg(F.percentile_approx(key, shares, 1000)).first()[0] or []
+    spans = [high - low for low, high in pairwise(quantiles) if high > low]
+    ids_per_run = min(median_low(spans or [0]) * _QUANTILES // partitions + 1, _LONGEST_RUN)
+    return by_id_range(key, ids_per_run, partitions * _ROOM_TO_GROW)

@@ -103,6 +103,11 @@ class Table:
                 superseded.append(version)
         return [f"{self.location.path}/{folder}" for folder in superseded]
 
+    def superseded_commits(self) -> list[str]:
+        """The commit files before the current one. Clearing them keeps the table quick to open."""
+        earlier = self.location.names("_commit-*.json")[:-1]
+        return [f"{self.location.path}/{name}" for name in earlier]
+
     def _write(
         self, rows: DataFrame, layout: Layout | None, kept: dict[str, str], progress: Any
     ) -> None:

@@ -19,6 +19,7 @@ from tallyhouse.streaming.runner import Pace, run
 Transform = Callable[[DataFrame], DataFrame]
 
 _UPDATED_IN = "batch_id"
+_CHANGES = "_changes"
 
 
 def unchanged(rows: DataFrame) -> DataFrame:
@@ -62,6 +63,15 @@ def keep_appending(
     return table.read()
 
 
+def merged_changes(warehouse: Warehouse, name: str) -> list[str]:
+    """The folders of changes that the table of that name has taken in and no longer needs."""
+    folder = warehouse.root / f"{name}{_CHANGES}"
+    if not (labels := folder.names("batch-*")):
+        return []
+    last = batch_label(warehouse.table(name).current().progress)
+    return [f"{folder.path}/{label}" for label in labels if label <= last]
+
+
 @dataclass(frozen=True)
 class MergedTable:
     """A table that holds ``combine`` of the changes of all micro-batches so far.
@@ -127,7 +137,7 @@ class MergedTable:
         commit = warehouse.table(self.name).current()
         partition_column = commit.layout and commit.layout.column
         schema = StructType([field for field in commit.schema if field.name != partition_column])
-        return AppendTable(warehouse.root / f"{self.name}_changes", schema)
+        return AppendTable(warehouse.root / f"{self.name}{_CHANGES}", schema)
 
     def _waiting_labels(self, warehouse: Warehouse) -> list[str]:
         later = map(batch_label, count(warehouse.table(self.name).current().progress + 1))

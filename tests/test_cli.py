@@ -43,8 +43,9 @@ def test_superseded_lists_the_replaced_version(spark, warehouse, run, capsys):
     for size in (1, 2):
         warehouse.store("t", spark.range(size))
     run("superseded")
-    (folder,) = capsys.readouterr().out.splitlines()
+    folder, commit = capsys.readouterr().out.splitlines()
     assert spark.read.parquet(folder).count() == 1
+    assert commit.endswith("/t/_commit-0000000001.json")
 
 
 def test_query_writes_its_result(spark, small_dir, tmp_path):

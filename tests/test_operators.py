@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import balanced_join
+from tallyhouse.operators.joins import balanced_join, distinct_pairs
 from tallyhouse.operators.numbering import first_per_group, greatest_per_group, number_rows
 from tallyhouse.operators.running import with_earlier, with_trailing
 from tallyhouse.plans.staging import in_order_of_time
@@ -52,6 +52,14 @@ def test_balanced_join_spreads_a_hot_key(wide, skewed):
     assert fullest_task_share(balanced_join(skewed, other, ["key"], "left")) < 0.25
 
 
+def test_pairs_are_spread_whichever_side_is_hot(wide, skewed):
+    other = wide.range(2002).selectExpr("id % 1001 AS key", "-(id % 1001) AS match")
+    for left, right in ((skewed, other), (other, skewed)):
+        pairs = distinct_pairs(left, right, ["key"])
+        assert_same_rows(pairs, left.join(right, "key").distinct())
+        assert fullest_task_share(pairs) < 0.25
+
+
 def test_only_a_side_within_the_threshold_is_broadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.schema import RAW_SCHEMA
-from tallyhouse.storage.layouts import by_day
+from tallyhouse.storage.layouts import by_day, fitted_id_ranges
 from tallyhouse.storage.scratch import LoopState, materialize, scratch_scope, shared_folder
 from tallyhouse.storage.warehouse import Warehouse
 from tests.support import assert_same_rows, at, frame, transaction
@@ -60,6 +60,13 @@ def test_rows_outside_the_replaced_partitions_are_refused(spark, warehouse):
     assert table.read().count() == 3
 
 
+def test_id_ranges_stay_even_when_ids_come_in_far_apart_blocks(spark):
+    ids = spark.range(-3000, 0).union(spark.range(10**15, 10**15 + 5000))
+    layout = fitted_id_ranges(ids, "id", 8)
+    sizes = [row["count"] for row in layout.arrange(ids).groupBy(layout.column).count().collect()]
+    assert len(sizes) >= 5 and max(sizes) <= 2100
+
+
 def test_stopped_append_happens_once(spark, warehouse, despite_stops):
     table = warehouse.append_table("t", RAW_SCHEMA)
     table.append(on_days(spark, 1), "first")

@@ -26,7 +26,7 @@ from tallyhouse.streaming.producer import (
     warehouse_topic,
 )
 from tallyhouse.streaming.runner import Pace
-from tallyhouse.streaming.sinks import MergedTable
+from tallyhouse.streaming.sinks import MergedTable, merged_changes
 from tests.support import (
     assert_matches_definition,
     assert_same_rows,
@@ -209,6 +209,7 @@ def test_waiting_changes_are_read_and_later_merged(spark, warehouse, layout):
         assert_same_rows(table.read(warehouse), spark.range(batch_id + 2))
         n_merged.append(spark.table(warehouse.qualified("t")).count())
     assert n_merged == [2, 2, 2, 4, 4, 4]
+    assert [folder[-1] for folder in merged_changes(warehouse, "t")] == ["1", "2"]
 
 
 def test_type_written_with_escapes_is_still_paired(topic, warehouse, tmp_path):
