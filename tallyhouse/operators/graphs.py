@@ -5,7 +5,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import HotKeys, balanced_join, fits_broadcast
+from tallyhouse.operators.joins import HotKeys, balanced_join
+from tallyhouse.sizes import fits_broadcast
 from tallyhouse.storage.scratch import LoopState, materialize
 
 _STEPS_PER_CHECKPOINT = 6

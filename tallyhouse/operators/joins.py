@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.session import shuffle_width
+from tallyhouse.sizes import fits_broadcast
 
 _SAMPLE_FRACTION = 0.01
 # Fewer sampled rows than this say nothing about a key's share.
@@ -15,13 +16,6 @@ _MIN_SAMPLED_ROWS = 20
 _MAX_SALTED_KEYS = 1000
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return size <= settings.autoBroadcastJoinThreshold()
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """The join keys that would overload a task, as hashes. They affect balance, never results."""

@@ -8,8 +8,12 @@ from statistics import median_low
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import shuffle_width
+from tallyhouse.sizes import fits_one_task
+
 # What Spark writes in a folder name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_TASKS_FOR_A_SMALL_TABLE = 32
 # Ids can grow to this many times their first spread before two runs share a partition.
 _ROOM_TO_GROW = 4
 _QUANTILES = 20
@@ -27,13 +31,16 @@ class Layout:
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Add the partition column and group the rows for writing.
 
-        Rebalancing gives a quiet partition one file and splits a busy one over many tasks.
+        Rebalancing gives a quiet partition one file and splits a busy one over many tasks. But it
+        would leave one task to open all the files of a small table, so those are dealt out instead.
         """
-        return (
-            rows.withColumn(self.column, F.expr(self.expression))
-            .hint("rebalance", self.column)
-            .sortWithinPartitions(self.column, *self.cluster_by)
-        )
+        placed = rows.withColumn(self.column, F.expr(self.expression))
+        if fits_one_task(rows):
+            n_tasks = min(shuffle_width(rows.sparkSession), _TASKS_FOR_A_SMALL_TABLE)
+            grouped = placed.repartition(n_tasks, self.column)
+        else:
+            grouped = placed.hint("rebalance", self.column)
+        return grouped.sortWithinPartitions(self.column, *self.cluster_by)
 
     def partition_name(self) -> Column:
         """The name of the partition that a row belongs to."""

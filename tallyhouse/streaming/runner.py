@@ -8,6 +8,7 @@ from threading import Lock, Timer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.session import SHUFFLE_PARTITIONS, shuffle_width
 from tallyhouse.storage.scratch import scratch_scope
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -64,7 +65,7 @@ def running(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(pace.poll_seconds * 1000)} milliseconds")
-    with _state_on_disk(stream.sparkSession):
+    with _state_settings(stream.sparkSession):
         query = writer.start(checkpointLocation=f"{warehouse.root.path}/checkpoints/{job}")
     deadline = Timer(pace.time_limit or 0, query.stop)
     if pace.time_limit is not None:
@@ -90,12 +91,13 @@ def run(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session lacks, just while a query takes its copy."""
     with _starting:
-        missing = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        settings = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: shuffle_width(spark)}
+        missing = [key for key in settings if spark.conf.get(key, None) is None]
         for key in missing:
-            spark.conf.set(key, _STATE_SETTINGS[key])
+            spark.conf.set(key, settings[key])
         try:
             yield
         finally:
