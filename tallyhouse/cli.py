@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import catalog
 from tallyhouse.incremental.labels import LabelHistory
@@ -18,6 +18,7 @@ from tallyhouse.plans.landing import RAW_TABLE
 from tallyhouse.plans.models import LAYERS
 from tallyhouse.plans.nested import BY_RECIPIENT, BY_SENDER
 from tallyhouse.plans.refresh import refresh
+from tallyhouse.plans.staging import staging_view
 from tallyhouse.plans.star import read_dimensions
 from tallyhouse.session import build_session
 from tallyhouse.sketches.watchlist import watchlist
@@ -99,8 +100,7 @@ def _load(spark: SparkSession, options: Options) -> None:
     changes = spark.read.schema(LOAD_SCHEMA).parquet(options.changes)
     for name in options.table or FOLLOWERS:
         catch_up(FOLLOWERS[name](warehouse), warehouse.read(RAW_TABLE), changes)
-    for name in warehouse.table_names():
-        warehouse.register(name)
+    warehouse.register_all()
 
 
 def _train(spark: SparkSession, options: Options) -> None:
@@ -150,7 +150,19 @@ def _superseded(spark: SparkSession, options: Options) -> None:
 
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query on a data folder."""
-    result = catalog.queries()[options.name](spark, options.data)
+    _deliver(catalog.queries()[options.name](spark, options.data), options)
+
+
+def _sql(spark: SparkSession, options: Options) -> None:
+    """Run a SQL statement on the warehouse's tables."""
+    warehouse = _warehouse(spark, options)
+    warehouse.register_all()
+    if warehouse.table(RAW_TABLE).exists():
+        staging_view(warehouse)
+    _deliver(spark.sql(options.statement), options)
+
+
+def _deliver(result: DataFrame, options: Options) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -186,7 +198,9 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    stored, paced, topic, producing = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    stored, paced, topic, producing, answering = (
+        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    )
     stored.add_argument("--warehouse", required=True, help="folder of tables and checkpoints")
     stored.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="its name in the catalog")
     paced.add_argument("--batch-size", type=int, help="files or Kafka messages per micro-batch")
@@ -199,6 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     producing.add_argument("--exports", required=True, help="CSV file or folder")
     producing.add_argument("--rows-per-second", type=int, help="limit the rate of publishing")
     producing.add_argument("--strict", action="store_true", help="fail on an invalid line")
+    answering.add_argument("--output", help="new Parquet folder; by default, print the first rows")
 
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit names one")
@@ -225,9 +240,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_compact, stored, paced)
     add(_recover, stored, paced)
     add(_superseded, stored)
-    querying = add(_query)
+    querying = add(_query, answering)
     querying.add_argument("name", choices=catalog.queries(), metavar="NAME", help="see 'list'")
     querying.add_argument("--data", required=True, help="folder of the four source tables")
-    querying.add_argument("--output", help="new Parquet folder; by default, print the first rows")
+    add(_sql, stored, answering).add_argument("statement", help="tables are NAMESPACE.NAME")
     commands.add_parser("list", help="List the ready-made queries.")
     return parser

@@ -44,9 +44,14 @@ def finite_total(value: Column | str) -> Column:
     return total(F.when(is_finite(value), as_column(value)))
 
 
-def flag_label(flag: Column | str) -> Column:
+def flag_label(flag: str) -> Column:
     """The label of a 0/1 fraud flag; null for every other code."""
-    return F.when(as_column(flag) == 0, NOT_FRAUD).when(as_column(flag) == 1, FRAUD)
+    return F.expr(flag_label_sql(flag))
+
+
+def flag_label_sql(flag: str) -> str:
+    """``flag_label`` as SQL, for use in a view."""
+    return f"CASE `{flag}` WHEN 0 THEN '{NOT_FRAUD}' WHEN 1 THEN '{FRAUD}' END"
 
 
 def is_merchant(name: Column | str) -> Column:

@@ -106,7 +106,7 @@ class CurrentNestedMart:
         """Update, insert and delete the accounts that gain or lose a case."""
         if not self._cases.lacks(load):
             return
-        gained = self._cases_among(load.winners, self._dimensions.apply(load))
+        gained = materialize(self._cases_among(load.winners, self._dimensions.apply(load)))
         ids = stage(load.winners).select(_ID)
         lost = balanced_join(self._cases.read(), ids, [_ID], "semi")
         owners = materialize(lost.unionByName(gained).select(self._owner).distinct())

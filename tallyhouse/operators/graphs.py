@@ -18,7 +18,7 @@ def nodes_of(edges: DataFrame) -> DataFrame:
 
 
 def reversed_edges(edges: DataFrame) -> DataFrame:
-    """The edges with their direction turned round."""
+    """The edges, each pointing the other way."""
     return edges.withColumns({"src": F.col("dst"), "dst": F.col("src")})
 
 

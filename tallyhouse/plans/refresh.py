@@ -40,7 +40,7 @@ def refresh(
             raise ValueError("the source layer needs export files")
         land_exports(exports, warehouse, strict)
     if "staging" in layers:
-        check_staging(staging_view(warehouse.read(RAW_TABLE)), warehouse)
+        check_staging(staging_view(warehouse), warehouse)
     if "warehouse" in layers:
         store_star(stage(warehouse.read(RAW_TABLE)), warehouse)
     if "datamart" in layers:

@@ -3,27 +3,30 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.values import flag_label
+from tallyhouse.functions.values import flag_label_sql
+from tallyhouse.plans.landing import RAW_TABLE
 from tallyhouse.schema import LABEL_COLUMNS, STAGING_SOURCES
 from tallyhouse.sources import datasets
+from tallyhouse.storage.warehouse import Warehouse
 
 STAGING_VIEW = "staging_transactions"
 
+_SELECT_LIST = [
+    f"{flag_label_sql(field) if name in LABEL_COLUMNS else field} AS {name}"
+    for name, field in STAGING_SOURCES.items()
+]
+
 
 def stage(raw: DataFrame, *extra: Column | str) -> DataFrame:
     """The staging columns, followed by ``extra``. No row is dropped and only the flags change."""
-    columns = [
-        (flag_label(field) if name in LABEL_COLUMNS else F.col(field)).alias(name)
-        for name, field in STAGING_SOURCES.items()
-    ]
-    return raw.select(*columns, *extra)
+    return raw.select(*map(F.expr, _SELECT_LIST), *extra)
 
 
-def staging_view(raw: DataFrame) -> DataFrame:
-    """The staging rows, also exposed by name. The view is unsorted, since no model needs order."""
-    staging = stage(raw)
-    staging.createOrReplaceTempView(STAGING_VIEW)
-    return staging
+def staging_view(warehouse: Warehouse) -> DataFrame:
+    """Define staging as a view of the stored raw table. It is unsorted, as no model needs order."""
+    warehouse.register(RAW_TABLE)
+    select = f"SELECT {', '.join(_SELECT_LIST)} FROM {warehouse.qualified(RAW_TABLE)}"
+    return warehouse.create_view(STAGING_VIEW, select)
 
 
 def in_order_of_time(staging: DataFrame) -> DataFrame:
@@ -32,5 +35,7 @@ def in_order_of_time(staging: DataFrame) -> DataFrame:
 
 
 def staging_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging rows in order of time, nulls first."""
-    return in_order_of_time(staging_view(datasets.raw_transactions(spark, data_dir)))
+    """The staging rows in order of time, nulls first; the session also gets them as a view."""
+    staging = stage(datasets.raw_transactions(spark, data_dir))
+    staging.createOrReplaceTempView(STAGING_VIEW)
+    return in_order_of_time(staging)

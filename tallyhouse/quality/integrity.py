@@ -43,13 +43,13 @@ def _dense_keys(dimension: Dimension, entries: DataFrame) -> DataFrame:
 def _relationship(dimension: Dimension, entries: DataFrame, fact: DataFrame) -> DataFrame:
     shared = [name for name in (dimension.key, dimension.text) if name in fact.columns]
     uses = fact.select(*shared, F.lit(True).alias("in_fact"))
-    references = (
+    targets = (
         uses.union(entries.select(*shared, F.lit(False)))
         .groupBy(*shared)
         .agg(F.count_if("in_fact").alias("n_rows"), F.bool_and("in_fact").alias("dangles"))
     )
     n_dangling = total(F.when(F.col("dangles"), F.col("n_rows")))
-    return references.agg(*_result(dimension.table, "relationship", total("n_rows"), n_dangling))
+    return targets.agg(*_result(dimension.table, "relationship", total("n_rows"), n_dangling))
 
 
 def _row_count(staging: DataFrame, fact: DataFrame) -> DataFrame:

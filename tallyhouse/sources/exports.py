@@ -22,7 +22,8 @@ _BLOCK = ["file_name", "block_start"]
 class Exports:
     """Delivered export files: a folder of them, a single one, or an archive of their lines.
 
-    An archive is a Parquet table with ``LINE_SCHEMA`` whose path ends in ``.parquet``.
+    A file's name is its path below the folder. An archive is a Parquet table with ``LINE_SCHEMA``
+    whose path ends in ``.parquet``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -89,13 +90,18 @@ class Exports:
     def _scan(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
         if self._archived:
             return reader.schema(LINE_SCHEMA).parquet(path)
-        file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        return reader.text(path).select(
-            file_name.alias("file_name"),
+        return reader.text(path, recursiveFileLookup=True).select(
+            self._relative_name().alias("file_name"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.col("value").alias("line_text"),
         )
 
+    def _relative_name(self) -> Column:
+        depth = self.location.depth() - self.location.is_file()
+        folder = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/"
+        encoded = F.regexp_replace("_metadata.file_path", folder, "")
+        return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
 
 def in_accepted_file() -> Column:
     """True for lines of files that carry the exact CSV suffix."""

@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # A backlog is worked off in micro-batches of this size, so that a stop loses little work.
@@ -24,6 +26,10 @@ class Location:
         """The same place, spelt with its file system and without relative parts."""
         return Location(self.spark, self._system.makeQualified(self._path).toString())
 
+    def depth(self) -> int:
+        """How many names lead from the root of the file system to here."""
+        return self.absolute()._path.depth()
+
     def make_folder(self) -> None:
         """Create a folder here, if absent."""
         self._system.mkdirs(self._path)
@@ -54,12 +60,18 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Create a small UTF-8 file; it is an error if one is here already."""
-        stream = self._system.create(self._path, False)
+        """Create a small UTF-8 file, whole or not at all; it is an error if one is here already."""
+        draft = Location(self.spark, self.path.rpartition("/")[0]).new_draft()
+        stream = self._system.create(draft._path, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        draft.rename(self)
+
+    def new_draft(self) -> "Location":
+        """A free name in this folder for unfinished work. Spark's readers skip such names."""
+        return self / f"_draft-{uuid.uuid4().hex}"
 
     def rename(self, target: "Location") -> None:
         """Give this file or folder its final name, which must be free."""

@@ -124,9 +124,8 @@ class Table:
             written = {UNPARTITIONED: version}
         if strays := sorted(written.keys() & kept.keys()):
             raise ValueError(f"rows belong to partitions that are not being replaced: {strays}")
-        draft = folder / "_commit.json"
-        draft.write_text(Commit(number, rows.schema, layout, kept | written, progress).to_json())
-        draft.rename(self.location / f"_commit-{number:010d}.json")
+        commit = Commit(number, rows.schema, layout, kept | written, progress)
+        (self.location / f"_commit-{number:010d}.json").write_text(commit.to_json())
 
 
 class AppendTable:
@@ -149,8 +148,7 @@ class AppendTable:
         """Add all of the rows or, if stopped, none."""
         if self.holds(label):
             return
-        # Readers skip folders whose name starts with an underscore.
-        draft = self.location / f"_draft-{uuid.uuid4().hex}"
+        draft = self.location.new_draft()
         rows.select(*self.schema.names).write.parquet(draft.path)
         draft.rename(self.location / label)
         if self._catalog_name:

@@ -15,6 +15,8 @@ from tallyhouse.storage.tables import UNPARTITIONED, AppendTable, Table
 
 DEFAULT_NAMESPACE = "payments"
 
+_SCHEMA_FILE = "_schema.ddl"
+
 
 class Warehouse:
     """The place where jobs store their tables and streams keep their checkpoints."""
@@ -73,10 +75,24 @@ class Warehouse:
     def append_table(self, name: str, schema: StructType) -> AppendTable:
         """The append-only table of that name, created and registered if absent."""
         folder = self.root / name
-        folder.make_folder()
+        if not (folder / _SCHEMA_FILE).exists():
+            (folder / _SCHEMA_FILE).write_text(schema.toNullable().toDDL())
         self._create_external(name, schema, folder.path, "OPTIONS (recursiveFileLookup true)")
         return AppendTable(folder, schema, self.qualified(name))
 
+    def create_view(self, name: str, select: str) -> DataFrame:
+        """Put a view in the catalog beside the tables, and return it."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {select}")
+        return self.spark.table(self.qualified(name))
+
+    def register_all(self) -> None:
+        """Register every stored table, for a session whose catalog does not know them yet."""
+        for name in self.root.names("*"):
+            if self.table(name).exists():
+                self.register(name)
+            elif (declared := self.root / name / _SCHEMA_FILE).exists():
+                self.append_table(name, StructType.fromDDL(declared.read_text()))
+
     def qualified(self, name: str) -> str:
         """The catalog name of a table."""
         return f"{self.namespace}.{name}"

@@ -1,10 +1,12 @@
 """Starting and stopping checkpointed streaming queries."""
 
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from threading import Lock, Timer
+from threading import Event, Lock, Timer
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +24,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_CUT_OFF = "the micro-batch was cut off at the time limit; the next run takes it up again"
 _starting = Lock()
 
 
@@ -30,12 +33,14 @@ class Pace:
     """How a stream is read. By default it takes in what is there and then ends.
 
     ``batch_size`` limits a micro-batch, in files or Kafka messages. With ``poll_seconds`` the job
-    keeps looking for new input. After ``time_limit`` seconds it stops; the next run resumes there.
+    keeps looking for new input. After ``time_limit`` seconds it stops, having given a running
+    micro-batch ``grace_seconds`` to finish; the next run resumes there.
     """
 
     batch_size: int | None = None
     poll_seconds: float | None = None
     time_limit: float | None = None
+    grace_seconds: float = 30
 
 
 DRAIN = Pace()
@@ -55,10 +60,22 @@ def running(
     A micro-batch counts as consumed once ``handle`` has returned. After a stop it is handed over
     again with the same id and rows, so ``handle`` must be safe to repeat.
     """
+    cut_off = Event()
 
     def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope():
-            handle(batch, batch_id)
+        try:
+            with scratch_scope():
+                handle(batch, batch_id)
+        except Exception:
+            if cut_off.is_set():
+                # The long trace of an interrupted call would overflow the stack of Spark's thread.
+                raise InterruptedError(_CUT_OFF) from None
+            raise
+
+    def wind_down() -> None:
+        _await_batch_end(query, pace.grace_seconds)
+        cut_off.set()
+        query.stop()
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy)
     if pace.poll_seconds is None:
@@ -67,11 +84,14 @@ def running(
         writer = writer.trigger(processingTime=f"{int(pace.poll_seconds * 1000)} milliseconds")
     with _state_settings(stream.sparkSession):
         query = writer.start(checkpointLocation=f"{warehouse.root.path}/checkpoints/{job}")
-    deadline = Timer(pace.time_limit or 0, query.stop)
+    deadline = Timer(pace.time_limit or 0, wind_down)
     if pace.time_limit is not None:
         deadline.start()
     try:
         yield query
+    except StreamingQueryException as error:
+        if _CUT_OFF not in str(error):
+            raise
     finally:
         deadline.cancel()
         query.stop()
@@ -90,6 +110,18 @@ def run(
         query.awaitTermination()
 
 
+def _await_batch_end(query: StreamingQuery, seconds: float) -> None:
+    def last_report() -> str | None:
+        progress = query.lastProgress
+        return None if progress is None else progress.timestamp
+
+    deadline, before = time.monotonic() + seconds, last_report()
+    while time.monotonic() < deadline and query.status["isTriggerActive"]:
+        if last_report() != before:
+            return
+        time.sleep(0.01)
+
+
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session lacks, just while a query takes its copy."""

@@ -89,6 +89,16 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path)
     assert_same_rows(Exports(session, str(tmp_path)).lines(), wanted)
 
 
+def test_files_of_one_name_in_different_folders_stay_apart(spark, warehouse, tmp_path):
+    folder, names = tmp_path / "all exports", ["a.csv", "day=1/a.csv", "july/100%/a.csv"]
+    for name in names:
+        write_export(folder / name, csv_line(), "1,2")
+    assert land_exports(Exports(spark, str(folder)), warehouse).count() == 3
+    rejects = warehouse.read(REJECTS_TABLE).select("file_name", "line_no")
+    assert_same_rows(rejects, [(name, 3) for name in names])
+    assert Exports(spark, str(folder / "a.csv")).lines().first().file_name == "a.csv"
+
+
 def test_only_line_one_is_skipped_and_without_a_shuffle(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "3000")

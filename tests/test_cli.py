@@ -39,6 +39,17 @@ def test_a_day_of_scheduled_jobs(spark, warehouse, run, tmp_path):
         assert len(spark.table(warehouse.qualified(name)).collect()) == n_rows
 
 
+def test_sql_finds_tables_that_the_catalog_does_not_know(spark, warehouse, run, tmp_path):
+    write_export(tmp_path / "a.csv", csv_line(isFraud=1), csv_line(transactionID=2))
+    run("refresh", "--exports", tmp_path / "a.csv", "--layer", "source")
+    warehouse.append_table("ids", spark.range(2).schema).append(spark.range(2), "first")
+    elsewhere = ["--warehouse", warehouse.root.path, "--namespace", "attached"]
+    joined = "attached.staging_transactions JOIN attached.ids ON id_transaction = id"
+    output = str(tmp_path / "result")
+    main(["sql", f"SELECT id, is_fraud FROM {joined}", "--output", output, *elsewhere], spark)
+    assert spark.read.parquet(output).collect() == [(1, "Fraud")]
+
+
 def test_superseded_lists_the_replaced_version(spark, warehouse, run, capsys):
     for size in (1, 2):
         warehouse.store("t", spark.range(size))

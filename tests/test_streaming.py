@@ -162,6 +162,15 @@ def test_listening_consumer_ends_at_its_time_limit(topic, warehouse, tmp_path):
     assert ids_in(keep_deliveries(topic, warehouse, Pace())) == [1]
 
 
+def test_relay_cut_off_in_mid_batch_ends_cleanly_and_resumes(spark, warehouse, tmp_path):
+    write_export(tmp_path / "a.csv", *[csv_line(transactionID=n) for n in range(100)])
+    parts = Exports(spark, str(tmp_path / "a.csv")), warehouse_topic(warehouse), warehouse
+    hurried = Pace(time_limit=5, grace_seconds=0)
+    assert relay(Producer(*parts, rows_per_second=1), hurried).count() < 100
+    assert not spark.streams.active
+    assert ids_in(relay(Producer(*parts))) == list(range(100))
+
+
 def test_dead_letters_keep_their_bytes(topic, warehouse, tmp_path):
     # A damaged payload, made up for the test.
     deliver(tmp_path / "topic", delivery(1) | {"payload": b"\xff{"}, delivery(2))
