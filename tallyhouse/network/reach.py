@@ -1,5 +1,7 @@
 """How far fraud and money travel through the network."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from tallyhouse.operators.joins import balanced_join
 from tallyhouse.sources import datasets
 from tallyhouse.storage.scratch import materialize
 
+# Only shares matter. Scaled down, no sum can overflow and turn them into NaN, which never settles.
+_WEIGHT_SCALE = 2.0**-44
+
 
 def trace_taint(raw: DataFrame) -> DataFrame:
     """Each account that stolen money could have reached, since when, and by how many transfers.
@@ -53,7 +58,8 @@ def nearest_mules(raw: DataFrame) -> DataFrame:
 def rank_accounts(raw: DataFrame, damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:
     """PageRank over transferred money; each score is within a share ``tolerance`` of exact."""
     paid = transfer_edges(raw).where(is_positive("amount"))
-    edges = materialize(paid.groupBy("src", "dst").agg(F.sum("amount").alias("weight")))
+    weight = F.sum(F.greatest(F.col("amount") * _WEIGHT_SCALE, F.lit(math.ulp(0))))
+    edges = materialize(paid.groupBy("src", "dst").agg(weight.alias("weight")))
     return pagerank(edges, damping, tolerance).toDF("account", "score")
 
 

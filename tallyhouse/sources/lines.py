@@ -34,14 +34,14 @@ REJECT_SCHEMA = StructType(
 )
 
 # Values that are certain to be readable: numbers that cannot overflow, days that every year has,
-# and text without commas, quotes or control characters.
+# and text without commas, quotes, control characters or U+FFFF, at which Spark's parser stops.
 _MONTH_AND_DAY = (
     r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
 )
 _PLAIN_VALUES = {
     LongType(): r"-?+[0-9]{1,18}+",
     DoubleType(): r"-?+[0-9]{1,18}+(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]{1,2}+)?+",
-    StringType(): r'[^,"\x00-\x1f]++',
+    StringType(): r'[^,"\x00-\x1f\x{ffff}]++',
     TimestampNTZType(): (
         rf"[1-9][0-9]{{3}}-(?:{_MONTH_AND_DAY}) (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
     ),

@@ -49,7 +49,8 @@ def decode_payloads(deliveries: DataFrame) -> DataFrame:
 
     ``reason`` is null for a valid message. Otherwise it is ``bad_encoding``, ``not_json``,
     ``not_object`` or ``wrong_type``, the last with the first such field in ``bad_field``. Absent
-    keys give null and unknown keys are ignored.
+    keys give null and unknown keys are ignored. Text that repeats a key, or exceeds the parser's
+    limits such as 1,000 digits or levels of nesting, counts as ``not_json``.
     """
     # Behind a generator a payload is parsed once, however many fields and filters use it.
     return deliveries.select("*", F.inline(F.array(_decoded_payload())))

@@ -7,15 +7,15 @@ optimizer its true size.
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.storage.files import Location
 
-_made_in_scope: ContextVar[list["ScratchFolder"]] = ContextVar("scratch folders")
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,7 +37,7 @@ class ScratchFolder(Location):
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, f"{shared_folder(spark)}/tallyhouse-{uuid.uuid4().hex}")
-        _made_in_scope.get([]).append(self)
+        on_leaving_scope(self.discard)
 
     def hold(self, frame: DataFrame) -> DataFrame:
         """Write the rows here and return them as read from here."""
@@ -52,14 +52,15 @@ class ScratchFolder(Location):
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove, on leaving the block, the scratch folders that were made inside it."""
-    made: list[ScratchFolder] = []
-    token = _made_in_scope.set(made)
-    try:
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
-    finally:
-        _made_in_scope.reset(token)
-        for folder in made:
-            folder.discard()
+
+
+def on_leaving_scope(tidy: Callable[[], object]) -> None:
+    """Have the innermost ``scratch_scope``, if there is one, call ``tidy`` at its end."""
+    if scope := _scope.get():
+        scope.callback(tidy)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.session import side_by_side
 from tallyhouse.storage.files import Location
 from tallyhouse.storage.layouts import Layout
-from tallyhouse.storage.scratch import ScratchFolder
+from tallyhouse.storage.scratch import ScratchFolder, on_leaving_scope
 from tallyhouse.storage.tables import UNPARTITIONED, AppendTable, Table
 
 DEFAULT_NAMESPACE = "payments"
@@ -31,7 +31,9 @@ class Warehouse:
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the shared checkpoint folder, for a one-off run."""
-        return cls(spark, ScratchFolder(spark).path, f"scratch_{uuid.uuid4().hex[:12]}")
+        folder, namespace = ScratchFolder(spark), f"scratch_{uuid.uuid4().hex}"
+        on_leaving_scope(lambda: spark.sql(f"DROP DATABASE IF EXISTS {namespace} CASCADE"))
+        return cls(spark, folder.path, namespace)
 
     def table(self, name: str) -> Table:
         """The replaceable table of that name, stored yet or not."""

@@ -75,3 +75,12 @@ def test_quick_and_exact_reading_both_agree_with_python(spark, schema, allow_emp
         found = (row["reason"], row["bad_field"]) if row["reason"] else values
         assert found == read_line(row["line_text"], schema, allow_empty), row["line_text"]
     assert {row["plain"] for row in rows if not row["reason"]} == {True, False}
+
+
+def test_every_character_survives_in_a_name(spark):
+    codes = [code for code in range(0x10100) if not 0xD800 <= code <= 0xDFFF]
+    names = [f"{chr(code)}x{chr(code)}" for code in codes if chr(code) not in ',"']
+    rows = [(name, csv_line(nameOrig=name, nameDest=f'"{name}"')) for name in names]
+    parsed = parse_lines(small_frame(spark, rows, "name string, line_text string"))
+    intact = "reason IS NULL AND nameOrig <=> name AND nameDest <=> name"
+    assert parsed.where(f"NOT ({intact})").select("name").collect() == []

@@ -1,6 +1,8 @@
 """The JSON message format and the topics that carry it."""
 
 import json
+import random
+import sys
 from datetime import datetime, timezone
 
 import pytest
@@ -64,6 +66,47 @@ def test_values_survive_encoding_and_decoding(spark):
     assert rows_of(decode_payloads(encoded).select(*RAW_FIELDS)) == rows
 
 
+def damaged(rng):
+    text = bytearray(payload(nameOrig="Zo\xeb", amount=12.5e-7, extra=[{"a": None}]))
+    text = rng.choice([text, bytearray(payload())])
+    for _ in range(rng.choice([1, 1, 2])):
+        start = rng.randrange(len(text) + 1)
+        noise = rng.choices(b'0019.eE+- ",:{}[]\\/n\t\n\0\x7f\xc3\xa9', k=rng.randrange(3))
+        text[start : start + rng.randrange(3)] = noise
+    return bytes(text)
+
+
+def read_strictly(text):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        message = json.loads(text.decode(), parse_constant=refuse)
+    except ValueError as error:
+        return "bad_encoding" if isinstance(error, UnicodeDecodeError) else "not_json", None
+    if not isinstance(message, dict):
+        return "not_object", None
+    for field in MESSAGE_SCHEMA:
+        value = message.get(field.name)
+        fits = {
+            "string": type(value) is str,
+            "bigint": type(value) is int and -(2**63) <= value < 2**63,
+            "double": type(value) in (int, float) and abs(value) <= sys.float_info.max,
+        }
+        if value is not None and not fits[field.dataType.simpleString()]:
+            return "wrong_type", field.name
+    return [message.get(name) for name in RAW_FIELDS]
+
+
+def test_randomly_damaged_messages_are_judged_as_python_judges_them(spark):
+    rng = random.Random(4)
+    deliveries = small_frame(spark, [(damaged(rng),) for _ in range(30_000)], "payload binary")
+    for row in decode_payloads(deliveries).toArrow().to_pylist():
+        values = [row[name] for name in RAW_FIELDS]
+        found = (row["reason"], row["bad_field"]) if row["reason"] else values
+        assert found == read_strictly(row["payload"]), row["payload"]
+
+
 def test_kafka_records_become_deliveries_with_distinct_ids(spark):
     time = datetime(2023, 7, 1, tzinfo=timezone.utc)
     schema = "partition int, offset bigint, timestamp timestamp, value binary"

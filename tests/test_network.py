@@ -15,6 +15,7 @@ from tests.support import (
     assert_matches_definition,
     assert_same_rows,
     at,
+    frame,
     read_table,
     rows_of,
     transfer,
@@ -111,6 +112,11 @@ def test_pagerank_is_close_to_the_solution_of_its_equations(spark, graph_dir):
     assert sum(scores.values()) == pytest.approx(1)
 
 
+def test_pagerank_copes_with_the_largest_and_smallest_amounts(spark):
+    rows = [*[transfer("C1", "C2", amount=1.7e308)] * 3, transfer("C2", "C1", amount=5e-324)]
+    assert_same_rows(reach.rank_accounts(frame(spark, rows), 0.2), [("C1", 0.5), ("C2", 0.5)])
+
+
 def test_communities_are_connected_well_named_and_repeatable(spark, shuffling, graph_dir):
     rows = rows_of(groups.account_communities(spark, graph_dir))
     neighbours, transfers = neighbours_in(graph_dir), transfers_in(graph_dir)

@@ -108,6 +108,13 @@ def test_scope_removes_only_its_own_scratch_files(spark):
     assert not any(path.exists() for path in inner)
 
 
+def test_temporary_warehouse_leaves_nothing_in_the_catalog(spark):
+    with scratch_scope():
+        warehouse = Warehouse.temporary(spark)
+        warehouse.store("t", spark.range(1))
+    assert not warehouse.root.exists() and not spark.catalog.databaseExists(warehouse.namespace)
+
+
 def test_loop_keeps_only_its_latest_state(spark):
     state = LoopState()
     first = state.advance(spark.range(2))

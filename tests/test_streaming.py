@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 
 from tallyhouse.definitions import definition
+from tallyhouse.learning.fraud_model import train_fraud_model
 from tallyhouse.plans.staging import stage
 from tallyhouse.plans.star import build_dimensions
 from tallyhouse.schema import RAW_FIELDS
@@ -16,7 +17,7 @@ from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.lines import InvalidLineError
 from tallyhouse.sources.topics import FolderTopic
 from tallyhouse.storage.layouts import by_id_range
-from tallyhouse.streaming import alerts, health, senders, tables, windows
+from tallyhouse.streaming import alerts, health, scoring, senders, tables, windows
 from tallyhouse.streaming.compaction import compact
 from tallyhouse.streaming.ingest import Ingest, relay
 from tallyhouse.streaming.producer import (
@@ -33,6 +34,7 @@ from tests.support import (
     at,
     csv_line,
     delivery,
+    frame,
     new_warehouse,
     read_table,
     rows_of,
@@ -227,3 +229,15 @@ def test_type_written_with_escapes_is_still_paired(topic, warehouse, tmp_path):
     deliver(tmp_path / "topic", delivery(1), cash_out)
     pairs = alerts.keep_cash_out_pairs(topic, warehouse)
     assert rows_of(pairs.select("transfer_message", "cashout_message")) == [(1, 2)]
+
+
+def test_stopped_model_learns_from_each_message_once(spark, tmp_path, despite_stops):
+    for hour in range(3):
+        deliver(tmp_path / "topic", delivery(hour, at(hours=hour), isFraud=1), delivery(9))
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    steady, stopped = (new_warehouse(spark, tmp_path / name) for name in ("steady", "stopped"))
+    for warehouse in (steady, stopped):
+        train_fraud_model(frame(spark, []), warehouse)
+    scores = despite_stops(stopped, lambda: scoring.keep_learning(topic, stopped, FILE_BY_FILE))
+    assert_same_rows(scores.select("message_id", "n_learnt"), [(0, 0), (9, 0), (1, 2), (2, 3)])
+    assert_same_rows(scores, scoring.keep_learning(topic, steady, FILE_BY_FILE))
