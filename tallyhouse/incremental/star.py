@@ -1,6 +1,7 @@
 """The star schema and the nested marts, kept current with keys that never change."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +42,7 @@ class GrowingDimension:
         if not self._table.is_started():
             values = build_dimension(stage(raw), self.dimension)
             undated = values.withColumn("added_on", F.lit(None).cast("date"))
-            self._table.start(undated, by_day("added_on"))
+            self._table.start(undated, replace(by_day("added_on"), come_grouped=True))
 
     def apply(self, load: Load) -> None:
         """Add the values, of any of the load's rows, that the dimension lacks."""

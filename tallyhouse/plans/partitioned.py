@@ -1,7 +1,6 @@
 """Partitioned marts: the whole fact, laid out so that common questions read few bytes."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,35 +10,51 @@ from tallyhouse.functions.clock import HOUR, time_literal
 from tallyhouse.functions.values import finite_total
 from tallyhouse.plans.staging import stage
 from tallyhouse.plans.star import PAYMENT_TYPE, build_dimensions, build_fact
-from tallyhouse.schema import FRAUD
+from tallyhouse.schema import FRAUD, LAST_STEP
+from tallyhouse.session import side_by_side
+from tallyhouse.sizes import tasks_filled
 from tallyhouse.sources import datasets
 from tallyhouse.storage.layouts import Layout, by_day, by_hour
 from tallyhouse.storage.warehouse import Warehouse
 
+_TIME = "date_transaction"
+
 
 @dataclass(frozen=True)
 class PartitionedMart:
     """A copy of the fact with a folder per period.
 
-    Rows are sorted by ``cluster_by`` inside each file, which lets Parquet's statistics skip the
-    row groups and pages of other values.
+    Clustering sorts the rows inside each file, which lets Parquet's statistics skip the row groups
+    and pages of other values.
     """
 
     table: str
-    period: Callable[..., Layout]
-    cluster_by: tuple[str, ...] = ()
+    layout: Layout
 
-    def store(self, fact: DataFrame, warehouse: Warehouse) -> DataFrame:
+    def store(self, fact: DataFrame, warehouse: Warehouse, come_grouped: bool = False) -> DataFrame:
         """Replace the mart whole, stale periods included, and return it."""
-        return warehouse.store(self.table, fact, self.period("date_transaction", *self.cluster_by))
+        return warehouse.store(self.table, fact, replace(self.layout, come_grouped=come_grouped))
 
 
-BY_DAY = PartitionedMart("partitioned_dates", by_day)
-BY_HOUR_AND_LABEL = PartitionedMart("clustered_fraud", by_hour, ("is_fraud",))
-BY_HOUR_AND_TYPE = PartitionedMart("clustered_payment_type", by_hour, (PAYMENT_TYPE.key,))
+BY_DAY = PartitionedMart("partitioned_dates", by_day(_TIME))
+BY_HOUR_AND_LABEL = PartitionedMart("clustered_fraud", by_hour(_TIME, "is_fraud"))
+BY_HOUR_AND_TYPE = PartitionedMart("clustered_payment_type", by_hour(_TIME, PAYMENT_TYPE.key))
 PARTITIONED_MARTS = (BY_DAY, BY_HOUR_AND_LABEL, BY_HOUR_AND_TYPE)
 
 
+def store_partitioned_marts(fact: DataFrame, warehouse: Warehouse) -> None:
+    """Replace all three marts.
+
+    A fact that fills a file for every hour of a month is shuffled only once: the files of one
+    hourly mart are already grouped as the other two need them.
+    """
+    marts, is_large = PARTITIONED_MARTS, tasks_filled(fact) > LAST_STEP
+    if is_large:
+        fact = BY_HOUR_AND_LABEL.store(fact, warehouse).select(*fact.columns)
+        marts = (BY_DAY, BY_HOUR_AND_TYPE)
+    side_by_side(warehouse.spark, lambda mart: mart.store(fact, warehouse, is_large), marts)
+
+
 def totals_for_days(
     day_mart: DataFrame, payment_types: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:
@@ -59,7 +74,7 @@ def totals_for_days(
 
 def fraud_between(hour_mart: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The fraudulent fact rows from ``start`` up to ``end``. Only the asked hours are read."""
-    hour, time = F.col("p_hour"), F.col("date_transaction")
+    hour, time = F.col("p_hour"), F.col(_TIME)
     return (
         hour_mart.where((hour > time_literal(start - HOUR)) & (hour < time_literal(end)))
         .where((time >= time_literal(start)) & (time < time_literal(end)))

@@ -10,7 +10,7 @@ from tallyhouse.functions.values import total
 from tallyhouse.plans.landing import RAW_TABLE, land_exports
 from tallyhouse.plans.models import LAYERS, MODELS, Model, describe
 from tallyhouse.plans.nested import NESTED_MARTS
-from tallyhouse.plans.partitioned import PARTITIONED_MARTS
+from tallyhouse.plans.partitioned import store_partitioned_marts
 from tallyhouse.plans.staging import STAGING_VIEW, stage, staging_view
 from tallyhouse.plans.star import FACT_TABLE, store_star
 from tallyhouse.quality.column_tests import check_staging
@@ -52,8 +52,8 @@ def refresh(
 
 def store_marts(fact: DataFrame, warehouse: Warehouse) -> None:
     """Replace all five marts at the same time."""
-    marts = [*PARTITIONED_MARTS, *NESTED_MARTS]
-    side_by_side(warehouse.spark, lambda mart: mart.store(fact, warehouse), marts)
+    stores = [store_partitioned_marts, *[mart.store for mart in NESTED_MARTS]]
+    side_by_side(warehouse.spark, lambda store: store(fact, warehouse), stores)
 
 
 def batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,4 @@
+-- Each padded or lower-case spelling of an account number, beside the proper one.
 WITH uses AS (
     SELECT nameOrig AS spelling, false AS listed FROM raw_transactions
     UNION ALL

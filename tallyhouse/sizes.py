@@ -12,12 +12,12 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return _size_of(_plan_of(frame)) <= limit
 
 
-def fits_one_task(frame: DataFrame) -> bool:
-    """Whether all that the frame reads is no more than Spark would give one task of a shuffle."""
+def tasks_filled(frame: DataFrame) -> float:
+    """About how many tasks of a shuffle could be filled with all that the frame reads."""
     sources = _plan_of(frame).collectLeaves()
     size = sum(_size_of(sources.apply(n)) for n in range(sources.size()))
-    limit = _bytes_setting(frame, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    return size * _SHUFFLE_GROWTH <= limit
+    task_size = _bytes_setting(frame, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return size * _SHUFFLE_GROWTH / task_size
 
 
 def _plan_of(frame: DataFrame):

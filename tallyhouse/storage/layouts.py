@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.session import shuffle_width
-from tallyhouse.sizes import fits_one_task
+from tallyhouse.sizes import tasks_filled
 
 # What Spark writes in a folder name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -22,11 +22,15 @@ _LONGEST_RUN = 1 << 62
 
 @dataclass(frozen=True)
 class Layout:
-    """A partition column, the SQL expression that fills it, and the order within a partition."""
+    """A partition column, the SQL expression that fills it, and the order within a partition.
+
+    If rows ``come_grouped``, in large runs of one partition each, they are written unshuffled.
+    """
 
     column: str
     expression: str
     cluster_by: Sequence[str] = ()
+    come_grouped: bool = False
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Add the partition column and group the rows for writing.
@@ -35,7 +39,9 @@ class Layout:
         would leave one task to open all the files of a small table, so those are dealt out instead.
         """
         placed = rows.withColumn(self.column, F.expr(self.expression))
-        if fits_one_task(rows):
+        if self.come_grouped:
+            grouped = placed
+        elif tasks_filled(rows) <= 1:
             n_tasks = min(shuffle_width(rows.sparkSession), _TASKS_FOR_A_SMALL_TABLE)
             grouped = placed.repartition(n_tasks, self.column)
         else:

@@ -15,6 +15,7 @@ from tallyhouse.plans.partitioned import (
     BY_HOUR_AND_LABEL,
     BY_HOUR_AND_TYPE,
     fraud_between,
+    store_partitioned_marts,
     totals_for_days,
 )
 from tallyhouse.plans.staging import stage
@@ -22,7 +23,7 @@ from tallyhouse.plans.star import PAYMENT_TYPE, build_dimension, build_dimension
 from tallyhouse.sources import datasets
 from tallyhouse.storage.layouts import by_day
 from tallyhouse.storage.scratch import materialize
-from tests.support import assert_matches_definition, at, new_warehouse
+from tests.support import assert_matches_definition, assert_same_rows, at, new_warehouse
 
 IN_PAGES = replace(BY_RECIPIENT, page_size=4)
 
@@ -41,6 +42,16 @@ def partition_files(folder: Path) -> list[tuple[str, Path]]:
     return [(unquote(path.parent.name).split("=")[1], path) for path in folder.rglob("*.parquet")]
 
 
+def assert_clustered_by_hour(folder: Path, column: str, n_rows: int) -> None:
+    for partition, path in partition_files(folder):
+        rows = pq.ParquetFile(path).read().to_pydict()
+        hours = {time and f"{time:%Y-%m-%d %H}:00:00" for time in rows["date_transaction"]}
+        assert hours == {None if partition.startswith("__") else partition}
+        assert len(list(groupby(rows[column]))) == len(set(rows[column]))
+        n_rows -= len(rows[column])
+    assert n_rows == 0
+
+
 def spoil_partitions_except(folder: Path, prefix: str) -> None:
     for partition, path in partition_files(folder):
         if not partition.startswith(prefix):
@@ -50,15 +61,19 @@ def spoil_partitions_except(folder: Path, prefix: str) -> None:
 @pytest.mark.parametrize("mart", [BY_HOUR_AND_LABEL, BY_HOUR_AND_TYPE], ids=lambda mart: mart.table)
 def test_each_file_holds_one_hour_with_equal_values_together(fact, warehouse, tmp_path, mart):
     mart.store(fact, warehouse)
-    n_rows = 0
-    for partition, path in partition_files(tmp_path):
-        rows = pq.ParquetFile(path).read().to_pydict()
-        hours = {time and f"{time:%Y-%m-%d %H}:00:00" for time in rows["date_transaction"]}
-        assert hours == {None if partition.startswith("__") else partition}
-        values = rows[mart.cluster_by[0]]
-        assert len(list(groupby(values))) == len(set(values))
-        n_rows += len(values)
-    assert n_rows == fact.count()
+    assert_clustered_by_hour(tmp_path, *mart.layout.cluster_by, fact.count())
+
+
+def test_marts_of_a_large_fact_share_one_shuffle(spark, fact, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50b")
+    warehouse = new_warehouse(session, tmp_path)
+    store_partitioned_marts(session.read.parquet(*fact.inputFiles()), warehouse)
+    for mart in (BY_DAY, BY_HOUR_AND_TYPE):
+        assert warehouse.table(mart.table).current().layout.come_grouped
+        assert_same_rows(warehouse.read(mart.table), mart.layout.arrange(fact))
+    folder = tmp_path / "warehouse" / BY_HOUR_AND_TYPE.table
+    assert_clustered_by_hour(folder, PAYMENT_TYPE.key, fact.count())
 
 
 def test_day_totals_open_no_other_day(staging, fact, warehouse, tmp_path):
