@@ -16,10 +16,12 @@ def skipped_ids(raw: DataFrame, changes: DataFrame) -> DataFrame:
         return rows.select(F.col("transactionID").alias("id"), F.lit(landed).alias("landed"))
 
     seen = ids_of(raw, True).union(ids_of(changes, False)).dropna()
-    ids = materialize(seen.groupBy("id").agg(F.bool_or("landed").alias("landed")))
+    # All ids form one group. Its key is stored, since Spark would fold a constant out of the joins.
+    sequence = F.lit(0).alias("sequence")
+    ids = materialize(seen.groupBy("id").agg(sequence, F.bool_or("landed").alias("landed")))
     landed_id = F.when(F.col("landed"), F.col("id"))
     return (
-        with_earlier(ids, [], ["id"], maxima={"last_landed": landed_id})
+        with_earlier(ids, ["sequence"], ["id"], maxima={"last_landed": landed_id})
         .withColumn("first_missing", F.try_add("last_landed", F.lit(1)))
         .where(F.col("first_missing") <= F.try_subtract("id", one_if(F.col("landed"))))
         .groupBy("first_missing")
