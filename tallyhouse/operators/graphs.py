@@ -6,10 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import HotKeys, balanced_join
-from tallyhouse.sizes import fits_broadcast
-from tallyhouse.storage.scratch import LoopState, materialize
-
-_STEPS_PER_CHECKPOINT = 6
+from tallyhouse.session import shuffle_width
+from tallyhouse.storage.scratch import LoopState, ScratchFolder, materialize
 
 
 def nodes_of(edges: DataFrame) -> DataFrame:
@@ -38,22 +36,38 @@ def with_end_values(edges: DataFrame, nodes: DataFrame, column: str) -> DataFram
 
 
 class Graph:
-    """Directed edges from ``src`` to ``dst``, stored once for many steps of message passing."""
+    """Directed edges from ``src`` to ``dst``, stored once for many steps of message passing.
+
+    Edges and state lie in matching buckets, so a step shuffles nothing but the messages of its
+    active nodes. The edges of a hub would overfill a bucket, so they are kept apart.
+    """
 
     def __init__(self, edges: DataFrame):
-        # Each node reaches the next step over a route to itself. A step then mentions the state
-        # only once, so several steps chain into one plan of linear size.
-        own = nodes_of(edges).select(F.col("node").alias("src"), F.col("node").alias("dst"))
-        self._routes = materialize(
-            edges.withColumn("_own", F.lit(False)).unionByName(
-                own.withColumn("_own", F.lit(True)), allowMissingColumns=True
-            )
-        )
-        self._hubs = None if fits_broadcast(self._routes) else HotKeys.of(self._routes, ["src"])
+        self._all_edges = materialize(edges)
+        self._width = shuffle_width(edges.sparkSession)
+        self._hubs = HotKeys.of(self._all_edges, ["src"])
+        ordinary = self._all_edges.where(~self._hubs.held()).repartition(self._width, "src")
+        self._edges = ScratchFolder(edges.sparkSession).hold_bucketed(ordinary, "src")
+        self._hub_edges = None
+        if self._hubs.hashes:
+            from_hubs = self._all_edges.where(self._hubs.held())
+            self._hub_edges = materialize(from_hubs.repartition(self._width, *edges.columns))
 
     def nodes(self) -> DataFrame:
         """Each ``node`` of the graph."""
-        return self._routes.where("_own").select(F.col("src").alias("node"))
+        return nodes_of(self._all_edges)
+
+    def inboxes(
+        self, state: DataFrame, message: Column, combine: Callable[[Column], Column]
+    ) -> DataFrame:
+        """Each ``node`` that an active node points to, with the combined messages as ``inbox``."""
+        senders = state.where("active").withColumnRenamed("node", "src")
+        sent = self._edges.join(senders.hint("shuffle_hash"), "src")
+        if self._hub_edges is not None:
+            # HotKeys names a bounded number of hubs, and the state has one row for each.
+            hubs = F.broadcast(senders.where(self._hubs.held()))
+            sent = sent.union(self._hub_edges.join(hubs, "src"))
+        return sent.groupBy(F.col("dst").alias("node")).agg(combine(message).alias("inbox"))
 
     def settle(
         self,
@@ -64,25 +78,18 @@ class Graph:
     ) -> DataFrame:
         """Repeat until no node is active, however many steps that takes, and return the state.
 
-        ``state`` has ``node``, ``active`` and further columns. In a step, each active node sends
-        ``message``, an expression over its state and the edge, along its edges. ``combine``
-        aggregates what a node gets into ``inbox``, and ``update`` gives every state column its
-        next value. A node that was not in the state yet starts from nulls.
+        ``state`` has one row per ``node``, with ``active`` and further columns. In a step, each
+        active node sends ``message``, an expression over its state and the edge, along its edges.
+        ``combine`` aggregates what a node gets into ``inbox``, and ``update`` gives every state
+        column its next value. A node that was not in the state yet starts from nulls.
         """
-        own = F.col("_own")
-        sends = own | F.col("active")
-        gathered = [F.max(F.when(own, F.col(name))).alias(name) for name in update]
-        gathered.append(combine(F.when(~own, message)).alias("inbox"))
-        updated = [value.alias(name) for name, value in {"src": F.col("dst"), **update}.items()]
-        stored = LoopState()
-        state = state.withColumnRenamed("node", "src")
-        while True:
-            for _ in range(_STEPS_PER_CHECKPOINT):
-                sent = self._routed(state).where(sends)
-                state = sent.groupBy("dst").agg(*gathered).select(updated)
-            state = stored.advance(state)
-            if state.where("active").isEmpty():
-                return state.withColumnRenamed("src", "node").drop("active")
+        updated = [value.alias(name) for name, value in update.items()]
+        stored = LoopState(bucket_key="node")
+        state = stored.advance(state.repartition(self._width, "node"))
+        while not state.where("active").isEmpty():
+            inboxes = self.inboxes(state, message, combine).hint("shuffle_hash")
+            state = stored.advance(state.join(inboxes, "node", "full").select("node", *updated))
+        return state.drop("active")
 
     def spread_minimum(self, seeds: DataFrame, message: Column) -> DataFrame:
         """The least ``value`` that reaches each node from the seeds; unreached nodes are left out.
@@ -94,11 +101,6 @@ class Graph:
         settled = self.settle(seeds.withColumn("active", F.lit(True)), message, F.min, update)
         return settled.where(F.col("value").isNotNull())
 
-    def _routed(self, state: DataFrame) -> DataFrame:
-        if self._hubs is None:
-            return state.join(F.broadcast(self._routes), "src")
-        return self._hubs.join(self._routes, state)
-
 
 def pagerank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Each node's ``score``, within a share ``tolerance`` of its exact weighted PageRank.

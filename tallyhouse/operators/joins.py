@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, FractionalType
 
 from tallyhouse.session import shuffle_width
 from tallyhouse.sizes import fits_broadcast
@@ -37,34 +38,55 @@ class HotKeys:
         least = max(fair_share / 2, _MIN_SAMPLED_ROWS)
         return cls(keys, [key for key, count in busiest.items() if count >= least])
 
-    def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
+    def held(self) -> Column:
+        """Whether a row has one of the hot keys."""
+        return F.xxhash64(*self.keys).isin(*self.hashes)
+
+    def join(
+        self, rows: DataFrame, other: DataFrame, how: str = "inner", spread_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Join with the hot keys of ``rows`` salted."""
         if not self.hashes:
             return rows.join(other, list(self.keys), how)
-        spread, copied = self.salted(rows, other, "_salt")
-        return spread.join(copied, [*self.keys, "_salt"], how).drop("_salt")
-
-    def salted(self, rows: DataFrame, other: DataFrame, salt: str) -> tuple[DataFrame, DataFrame]:
-        """Add a join column that spreads a hot key's rows over all tasks and copies its matches."""
-        width = shuffle_width(rows.sparkSession)
-        n_salts = F.when(F.xxhash64(*self.keys).isin(*self.hashes), width).otherwise(1)
-        # The input partition spreads even exact copies and, unlike a random number, is the same
-        # when a lost task is run again.
-        spread = rows.withColumn(salt, F.spark_partition_id() % n_salts)
+        salt = free_name("_salt", rows, other)
+        spread, copied = self.salted(rows, other, salt, spread_by)
+        return spread.join(copied, [*self.keys, salt], how).drop(salt)
+
+    def salted(
+        self, rows: DataFrame, other: DataFrame, salt: str, spread_by: Sequence[str] = ()
+    ) -> tuple[DataFrame, DataFrame]:
+        """Add a join column that spreads a hot key's rows over all tasks and copies its matches.
+
+        The row's values spread a key that lies in one input partition, and the partition spreads
+        exact copies. Unlike a random number, both are the same when a lost task is run again.
+        """
+        n_salts = F.when(self.held(), shuffle_width(rows.sparkSession)).otherwise(1)
+        draw = F.hash(F.spark_partition_id(), *(spread_by or _repeatable_columns(rows)))
+        spread = rows.withColumn(salt, F.when(self.held(), F.pmod(draw, n_salts)).otherwise(0))
         return spread, other.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
 
 
+def free_name(wish: str, *frames: DataFrame) -> str:
+    """A column name like ``wish`` that none of the frames uses."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    while wish.lower() in taken:
+        wish += "_"
+    return wish
+
+
 def balanced_join(
     rows: DataFrame,
     other: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     keys_like: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows`` to ``other``: by broadcast if a side is small, else with hot keys salted.
 
     ``how`` is one of inner, left, semi and anti. Finding the hot keys takes a pass over the key
     columns of ``rows``; ``keys_like`` names a cheaper frame whose keys are distributed alike.
+    ``spread_by`` names columns that tell rows apart, so that salting need not read the others.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a balanced join cannot be a {how} join")
@@ -74,7 +96,8 @@ def balanced_join(
         # Spark cannot broadcast the side that a join preserves, but its keys can thin the other.
         matches = other.join(F.broadcast(rows.select(*keys)), list(keys), "semi")
         return rows.join(matches, list(keys), how)
-    return HotKeys.of(rows if keys_like is None else keys_like, keys).join(rows, other, how)
+    hot = HotKeys.of(rows if keys_like is None else keys_like, keys)
+    return hot.join(rows, other, how, spread_by)
 
 
 def distinct_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -86,3 +109,12 @@ def distinct_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     left, right = hot_left.salted(left.distinct(), right.distinct(), salts[0])
     right, left = hot_right.salted(right, left, salts[1])
     return left.join(right, [*keys, *salts]).drop(*salts)
+
+
+def _repeatable_columns(rows: DataFrame) -> list[str]:
+    """The plain columns but for fractions, whose last bits depend on the order of summing."""
+    return [
+        f"`{field.name}`"
+        for field in rows.schema
+        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, FractionalType)
+    ]

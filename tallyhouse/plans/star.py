@@ -30,6 +30,9 @@ DIMENSIONS = (PAYMENT_TYPE, SENDER, RECIPIENT)
 
 FACT_TABLE = "fact"
 
+# These tell the rows of one busy account apart.
+_TELLING_COLUMNS = ("id_transaction", "date_transaction")
+
 DimensionRows = Mapping[Dimension, DataFrame]
 
 
@@ -74,7 +77,7 @@ def with_dimension_keys(rows: DataFrame, dimensions: DimensionRows) -> DataFrame
     keyed = rows
     for dimension, entries in dimensions.items():
         keys = entries.select(dimension.text, dimension.key)
-        keyed = balanced_join(keyed, keys, [dimension.text], "left", keys_like=rows)
+        keyed = balanced_join(keyed, keys, [dimension.text], "left", rows, _TELLING_COLUMNS)
     return keyed.select(*rows.columns, *[dimension.key for dimension in dimensions])
 
 

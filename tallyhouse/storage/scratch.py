@@ -13,6 +13,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import shuffle_width
 from tallyhouse.storage.files import Location
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
@@ -44,6 +45,19 @@ class ScratchFolder(Location):
         frame.write.parquet(self.path)
         return self.spark.read.schema(frame.schema).parquet(self.path)
 
+    def hold_bucketed(self, frame: DataFrame, key: str) -> DataFrame:
+        """Like ``hold``, but later joins on ``key`` need not shuffle the rows.
+
+        Rows that come partitioned by the key give one file per bucket.
+        """
+        name = f"scratch_{uuid.uuid4().hex}"
+        writer = frame.write.bucketBy(shuffle_width(self.spark), key)
+        writer.saveAsTable(name, "parquet", path=self.path)
+        held = self.spark.table(name)
+        # Only the catalog can declare buckets. The frame remembers them, and the files stay.
+        self.spark.sql(f"DROP TABLE {name}")
+        return held
+
     def discard(self) -> None:
         """Remove the folder; rows read from it can no longer be used."""
         self._system.delete(self._path, True)
@@ -80,13 +94,17 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 class LoopState:
     """The state of an iterative job. Only its latest version takes up space."""
 
-    def __init__(self) -> None:
+    def __init__(self, bucket_key: str | None = None) -> None:
+        self._bucket_key = bucket_key
         self._folder: ScratchFolder | None = None
 
     def advance(self, frame: DataFrame) -> DataFrame:
         """Materialize the next version and discard the one before it."""
         previous, self._folder = self._folder, ScratchFolder(frame.sparkSession)
-        stored = self._folder.hold(frame)
+        if self._bucket_key:
+            stored = self._folder.hold_bucketed(frame, self._bucket_key)
+        else:
+            stored = self._folder.hold(frame)
         if previous:
             previous.discard()
         return stored

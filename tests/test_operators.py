@@ -1,17 +1,20 @@
 """The skew-proof operators give what the plain, single-task forms give, and spread their work."""
 
 import random
+import re
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.graphs import Graph
 from tallyhouse.operators.joins import balanced_join, distinct_pairs
 from tallyhouse.operators.numbering import first_per_group, greatest_per_group, number_rows
 from tallyhouse.operators.running import with_earlier, with_trailing
 from tallyhouse.plans.staging import in_order_of_time
 from tallyhouse.session import small_frame
+from tallyhouse.storage.scratch import LoopState
 from tests.awkward import ODD_NAMES
 from tests.support import NAN, assert_same_rows, at, physical_plan
 
@@ -52,6 +55,24 @@ def test_balanced_join_spreads_a_hot_key(wide, skewed):
     assert fullest_task_share(balanced_join(skewed, other, ["key"], "left")) < 0.25
 
 
+def test_balanced_join_spreads_a_hot_key_that_lies_in_one_partition(wide, skewed):
+    other = wide.range(1001).selectExpr("id AS key", "-id AS match")
+    gathered = skewed.repartition(16, F.col("key") + 1)
+    assert fullest_task_share(balanced_join(gathered, other, ["key"], "left")) < 0.25
+
+
+def test_graph_step_shuffles_only_the_messages_of_active_nodes(wide, skewed):
+    edges = skewed.dropna().toDF("src", "dst")
+    nodes = wide.range(1001).selectExpr("id AS node", "id % 100 = 0 AS active")
+    state = LoopState(bucket_key="node").advance(nodes.repartition(16, "node"))
+    inboxes = Graph(edges).inboxes(state, F.col("src"), F.min)
+    plan = physical_plan(inboxes)
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["dst"]
+    assert plan.count("EqualTo(active,true)") == 2
+    assert plan.count("BroadcastExchange") == 1 and "Sort" not in plan
+    assert_same_rows(inboxes, edges.where("src % 100 = 0").select("dst", "src"))
+
+
 def test_pairs_are_spread_whichever_side_is_hot(wide, skewed):
     other = wide.range(2002).selectExpr("id % 1001 AS key", "-(id % 1001) AS match")
     for left, right in ((skewed, other), (other, skewed)):
