@@ -3,29 +3,46 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-import tallyhouse
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+# The packages whose queries read the four payment tables.
+_PACKAGES = (
+    "incremental",
+    "learning",
+    "network",
+    "patterns",
+    "plans",
+    "quality",
+    "reports",
+    "sketches",
+    "streaming",
+)
+
 
 def queries() -> dict[str, Query]:
     """Every query by name, grouped by module."""
-    found = {}
-    for entry in pkgutil.walk_packages(tallyhouse.__path__, "tallyhouse."):
-        if entry.name.count(".") < 2:
-            continue
-        for name, member in vars(importlib.import_module(entry.name)).items():
-            if inspect.isfunction(member) and member.__module__ == entry.name and _is_query(member):
-                found[name] = member
-    return found
+    return {
+        name: member
+        for module in _modules()
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_query(member)
+    }
+
+
+def _modules() -> Iterator[ModuleType]:
+    for name in _PACKAGES:
+        package = importlib.import_module(f"tallyhouse.{name}")
+        for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            yield importlib.import_module(entry.name)
 
 
 def _is_query(function: Callable) -> bool:
-    if function.__name__.startswith("_") or function.__module__.startswith("tallyhouse.sources"):
+    if function.__name__.startswith("_"):
         return False
     parameters = inspect.signature(function).parameters.values()
     return [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]
