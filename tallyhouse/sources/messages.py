@@ -18,6 +18,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from tallyhouse.functions.outsized_json import within_parser_limits
 from tallyhouse.functions.text import read_as
 from tallyhouse.functions.values import given
 from tallyhouse.schema import MESSAGE_SCHEMA, RAW_FIELDS
@@ -49,8 +50,8 @@ def decode_payloads(deliveries: DataFrame) -> DataFrame:
 
     ``reason`` is null for a valid message. Otherwise it is ``bad_encoding``, ``not_json``,
     ``not_object`` or ``wrong_type``, the last with the first such field in ``bad_field``. Absent
-    keys give null and unknown keys are ignored. Text that repeats a key, or exceeds the parser's
-    limits such as 1,000 digits or levels of nesting, counts as ``not_json``.
+    keys give null and unknown keys are ignored. An object that gives one of its own keys twice
+    counts as ``not_json``.
     """
     # Behind a generator a payload is parsed once, however many fields and filters use it.
     return deliveries.select("*", F.inline(F.array(_decoded_payload())))
@@ -81,7 +82,17 @@ def message_transactions(decoded: DataFrame) -> DataFrame:
 def _decoded_payload() -> Column:
     text = F.col("payload").cast("string")
     plain = F.from_json(text, StructType([*MESSAGE_SCHEMA, *VERDICT_FIELDS]))
-    return F.when(text.rlike(_PLAIN_MESSAGE), plain).otherwise(given(_opened(text), _typed))
+    return F.when(text.rlike(_PLAIN_MESSAGE), plain).otherwise(given(_reopened(text), _typed))
+
+
+def _reopened(text: Column) -> Column:
+    """``_opened``, with a second try for text that the parser may have refused for its size."""
+
+    def checked(first: Column) -> Column:
+        refused = first["reason"] == "not_json"
+        return F.when(refused, given(within_parser_limits(text), _opened)).otherwise(first)
+
+    return given(_opened(text), checked)
 
 
 def _opened(text: Column) -> Column:

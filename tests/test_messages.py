@@ -21,6 +21,14 @@ VERDICTS = {
     "whole amount": (payload(amount=10**40), None, None),
     "least id": (payload(transactionID=-(2**63)), None, None),
     "any time text": (payload(timestamp="noon"), None, None),
+    "deep nesting": (b'{"x": ' + b'[{"a": ' * 1100 + b"1" + b"}]" * 1100 + b"}", None, None),
+    "long fraction": (b'{"amount": 1.' + b"5" * 1100 + b"}", None, None),
+    "long key": (payload(**{"k" * 60_000: 1}), None, None),
+    "inner key twice": (b'{"x": {"a": 1, "a": 2}}', None, None),
+    "deep and unbalanced": (b'{"x": ' + b"[" * 1100 + b"]" * 1099 + b"}}", "not_json", None),
+    "deep array": (b"[" * 1100 + b"]" * 1100, "not_object", None),
+    "deep as step": (b'{"step": ' + b"[" * 1100 + b"]" * 1100 + b"}", "wrong_type", "step"),
+    "long id": (b'{"transactionID": ' + b"7" * 1100 + b"}", "wrong_type", "transactionID"),
     "latin-1": (payload(nameOrig="@").replace(b"@", b"\xe9"), "bad_encoding", None),
     "empty": (b"", "not_json", None),
     "cut off": (payload()[:-1], "not_json", None),
@@ -66,6 +74,12 @@ def test_values_survive_encoding_and_decoding(spark):
     assert rows_of(decode_payloads(encoded).select(*RAW_FIELDS)) == rows
 
 
+def test_values_beside_an_outsized_one_are_read(spark):
+    text = payload(amount=0, nameOrig="a[{é").replace(b": 0,", b": 2.5" + b"0" * 1100 + b",", 1)
+    decoded = decode_payloads(small_frame(spark, [(text,)], "payload binary")).first()
+    assert (decoded.reason, decoded.amount, decoded.nameOrig) == (None, 2.5, "a[{é")
+
+
 def damaged(rng):
     text = bytearray(payload(nameOrig="Zo\xeb", amount=12.5e-7, extra=[{"a": None}]))
     text = rng.choice([text, bytearray(payload())])
