@@ -1,12 +1,16 @@
 """Senders that pay nearly the same recipients, as accounts in one hand would.
 
-The search is exact without comparing all senders of a recipient (prefix and position filtering;
-Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", WWW 2008). Each
-sender's recipients are ordered from the rarest on. Two sets can only overlap enough if their first
-shared name comes early in both, so popular recipients, which come last, propose no pairs.
+The search is exact without comparing all senders of a recipient. Each sender's recipients are
+ordered from the rarest on, and two sets can only overlap enough if their first few shared names
+come early in both. Senders therefore meet on combinations of early names (Wang, Li and Feng, "Can
+we beat the prefix filtering?", SIGMOD 2012), which stay rare even where every recipient is popular.
+Senders with identical sets take part as one.
 """
 
+import math
+from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,66 +20,118 @@ from tallyhouse.operators.running import with_earlier
 from tallyhouse.sources import datasets
 from tallyhouse.storage.scratch import materialize
 
+# Up to which size of the smaller set a signature has how many names. A sender then has at most
+# about ten signatures for each of its recipients.
+_SIGNATURE_WIDTHS = {8: 3, 40: 2, 2**40: 1}
+
 
 def find_similar(
     raw: DataFrame, least_similarity: Fraction = Fraction(1, 2), least_size: int = 5
 ) -> DataFrame:
     """All pairs of senders whose shared recipients are at least that share of their union."""
-
-    def suffices(n_shared: Column, size_a: Column, size_b: Column) -> Column:
-        union = size_a + size_b - n_shared
-        return n_shared * least_similarity.denominator >= union * least_similarity.numerator
-
-    members = _ordered_members(raw, least_size)
-    size, left = F.col("size"), F.col("n_left")
-    small_size, large_size = F.col("small_size"), F.col("large_size")
-
-    def as_side(side: str, early_enough: Column) -> DataFrame:
-        return members.where(early_enough).toDF("recipient", side, f"{side}_size", f"{side}_left")
-
-    candidates = materialize(
-        balanced_join(
-            as_side("large", suffices(left, size, left)),
-            as_side("small", suffices(left, size, size)),
-            ["recipient"],
-        )
-        .where(F.struct(small_size, "small") < F.struct(large_size, "large"))
-        .where(suffices(F.least("small_left", "large_left"), small_size, large_size))
-        .select("small", small_size, "large", large_size)
-        .distinct()
-    )
+    twins, members = recipient_sets(raw, least_size)
+    candidates = materialize(candidate_pairs(members, least_similarity, least_size).distinct())
     paid_by_small, paid_by_large = (
         members.select(F.col("sender").alias(side), "recipient") for side in ("small", "large")
     )
-    offered = balanced_join(paid_by_small, candidates, ["small"])
-    shared = F.col("n_shared")
-    return (
-        offered.join(paid_by_large, ["large", "recipient"], "semi")
+    shared, sizes = F.col("n_shared"), (F.col("small_size"), F.col("large_size"))
+    similar = (
+        balanced_join(paid_by_small, candidates, ["small"])
+        .join(paid_by_large, ["large", "recipient"], "semi")
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("n_shared"))
-        .where(suffices(shared, small_size, large_size))
-        .select(
-            F.least("small", "large").alias("sender_a"),
-            F.greatest("small", "large").alias("sender_b"),
-            shared,
-            (shared / (small_size + large_size - shared)).alias("similarity"),
-        )
+        .where(_suffices(least_similarity, shared, *sizes))
+        .select("small", "large", shared, (shared / (sum(sizes) - shared)).alias("similarity"))
+    )
+    followers = twins.where(F.col("sender") != F.col("leader"))
+    identical = followers.select("leader", F.col("leader").alias("same"), "size", F.lit(1.0))
+    pairs = similar.union(identical.distinct())
+    for side in ("small", "large"):
+        senders = twins.select("leader", "sender").toDF(side, f"{side}_sender")
+        pairs = balanced_join(senders, materialize(pairs), [side])
+    names = F.col("small_sender"), F.col("large_sender")
+    return pairs.where((F.col("small") != F.col("large")) | (names[0] < names[1])).select(
+        F.least(*names).alias("sender_a"), F.greatest(*names).alias("sender_b"), shared, "similarity"
     )
 
 
-def similar_senders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of senders, of five recipients or more, that share at least half of them."""
-    return find_similar(datasets.raw_transactions(spark, data_dir))
-
+def recipient_sets(raw: DataFrame, least_size: int) -> tuple[DataFrame, DataFrame]:
+    """Each sender with the ``leader`` of those with its very set; and the leaders' recipients.
 
-def _ordered_members(raw: DataFrame, least_size: int) -> DataFrame:
-    """Each sender's recipients; ``n_left`` counts this one and all that are more popular."""
+    For a recipient, ``n_left`` counts it and all of the set that are more popular.
+    """
     payments = raw.select("nameOrig", "nameDest").toDF("sender", "recipient")
     paid = materialize(payments.dropna().distinct())
-    sizes = paid.groupBy("sender").agg(F.count("*").alias("size"))
+    digest = F.array(*[F.bit_xor(F.xxhash64(F.lit(n), "recipient")) for n in range(2)])
+    sets = paid.groupBy("sender").agg(F.count("*").alias("size"), digest.alias("digest"))
+    sets = materialize(sets.where(F.col("size") >= least_size))
+    leaders = sets.groupBy("size", "digest").agg(F.min("sender").alias("leader"))
+    twins = materialize(balanced_join(sets, leaders, ["size", "digest"]).drop("digest"))
+    sized = balanced_join(paid, twins.where(F.col("sender") == F.col("leader")), ["sender"])
     popularity = paid.groupBy("recipient").agg(F.count("*").alias("popularity"))
-    sized = balanced_join(paid, sizes.where(F.col("size") >= least_size), ["sender"])
     members = materialize(balanced_join(sized, popularity, ["recipient"], keys_like=paid))
     placed = with_earlier(members, ["sender"], ["popularity", "recipient"], {"n_rarer": F.lit(1)})
     n_left = (F.col("size") - F.col("n_rarer")).alias("n_left")
-    return materialize(placed.select("recipient", "sender", "size", n_left))
+    sharable = placed.where(F.col("popularity") > 1)
+    return twins, materialize(sharable.select("recipient", "sender", "size", n_left))
+
+
+def candidate_pairs(members: DataFrame, similarity: Fraction, least_size: int) -> DataFrame:
+    """The ``small`` and ``large`` senders that meet on a signature, with their sizes."""
+    size, smalls, larges = F.col("size"), [], []
+    for lowest, highest, width in _size_classes(similarity, least_size):
+        most_shared = F.least(F.col("n_left") + width - 1, size)
+        as_small = size.between(lowest, highest) & _suffices(similarity, most_shared, size, size)
+        as_large = size.between(lowest, int(highest / similarity)) & _suffices(
+            similarity, most_shared, size, F.greatest(most_shared, F.lit(lowest))
+        )
+        smalls.append(_signatures(members.where(as_small), width))
+        larges.append(_signatures(members.where(as_large), width))
+    large, small = (
+        reduce(DataFrame.union, parts).toDF("signature", side, f"{side}_size", f"{side}_reach")
+        for side, parts in (("large", larges), ("small", smalls))
+    )
+    sizes = F.col("small_size"), F.col("large_size")
+    return (
+        balanced_join(materialize(large), materialize(small), ["signature"])
+        .where(F.struct(sizes[0], "small") < F.struct(sizes[1], "large"))
+        .where(_suffices(similarity, F.least("small_reach", "large_reach"), *sizes))
+        .select("small", "large", *sizes)
+    )
+
+
+def similar_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of senders, of five recipients or more, that share at least half of them."""
+    return find_similar(datasets.raw_transactions(spark, data_dir))
+
+
+def _suffices(similarity: Fraction, n_shared: Column, size_a: Column, size_b: Column) -> Column:
+    return n_shared * similarity.denominator >= (size_a + size_b - n_shared) * similarity.numerator
+
+
+def _size_classes(similarity: Fraction, lowest: int) -> Iterator[tuple[int, int, int]]:
+    """The least and greatest size of each class, and how many names its signatures have."""
+    for highest, width in _SIGNATURE_WIDTHS.items():
+        if lowest <= highest:
+            surely_shared = math.ceil(2 * lowest * similarity / (1 + similarity))
+            yield lowest, highest, max(min(width, surely_shared), 1)
+            lowest = highest + 1
+
+
+def _signatures(prefixes: DataFrame, width: int) -> DataFrame:
+    """Each choice of that many of a sender's early names, with the most that it then can share."""
+    if width == 1:
+        return prefixes.select(F.xxhash64("recipient"), "sender", "size", "n_left")
+    entries = F.collect_list(F.struct("n_left", F.xxhash64("recipient").alias("code")))
+    rows = prefixes.groupBy("sender", "size").agg(
+        F.sort_array(entries, asc=False).alias("rest"), F.lit(0).cast("long").alias("signature")
+    )
+    for _ in range(width):
+        chosen = F.posexplode("rest").alias("place", "entry")
+        rows = rows.select("sender", "size", "rest", "signature", chosen).withColumns(
+            {
+                "signature": F.xxhash64("signature", "entry.code"),
+                "rest": F.slice("rest", F.col("place") + 2, F.size("rest")),
+            }
+        )
+    return rows.select("signature", "sender", "size", F.col("entry.n_left") + width - 1)
