@@ -79,6 +79,10 @@ class LoadedTable:
         self._table.replace(rows, layout, progress=[])
         self._warehouse.register(self._name)
 
+    def n_loads(self) -> int:
+        """How many loads have been applied."""
+        return len(self._table.current().progress)
+
     def lacks(self, load: Load) -> bool:
         """Whether the load is still to be applied. One that was skipped over is refused."""
         applied, day = self._table.current().progress, load.load_date.isoformat()

@@ -1,4 +1,4 @@
-"""The star schema and the nested marts, kept current with keys that never change."""
+"""The star schema and the marts, kept current with keys that never change."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -11,6 +11,7 @@ from tallyhouse.incremental.loads import Load, LoadedTable, id_ranges, replay_lo
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.plans.nested import BY_RECIPIENT, NestedMart, fraud_cases, nest_cases
+from tallyhouse.plans.partitioned import PartitionedMart
 from tallyhouse.plans.staging import stage
 from tallyhouse.plans.star import (
     DIMENSIONS,
@@ -20,14 +21,14 @@ from tallyhouse.plans.star import (
     build_dimension,
     build_fact,
 )
-from tallyhouse.session import shuffle_width, side_by_side
-from tallyhouse.storage.layouts import by_day, by_hash
+from tallyhouse.session import side_by_side
+from tallyhouse.storage.layouts import by_day, fitted_hash
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.warehouse import Warehouse
 
 FACT_TABLE = "fact_current"
 
-_ID = "id_transaction"
+_ID, _TIME = "id_transaction", "date_transaction"
 
 
 class GrowingDimension:
@@ -98,8 +99,8 @@ class CurrentNestedMart:
     def start(self, raw: DataFrame) -> None:
         """Build the mart from the landed table."""
         if not self._cases.is_started():
-            layout = by_hash(self._owner, shuffle_width(raw.sparkSession))
-            self._cases.start(self._cases_among(raw, self._dimensions.start(raw)), layout)
+            cases = materialize(self._cases_among(raw, self._dimensions.start(raw)))
+            self._cases.start(cases, fitted_hash(cases, self._owner))
         if not self._table.is_started():
             self._table.start(nest_cases(self._cases.read(), self._mart), self._cases.layout)
 
@@ -128,6 +129,33 @@ class CurrentNestedMart:
         return cases.select(_ID, self._owner, *self._mart.entry_columns)
 
 
+class CurrentPartitionedMart:
+    """A partitioned mart in which a load rewrites only the periods that gain or lose a row."""
+
+    def __init__(self, warehouse: Warehouse, mart: PartitionedMart):
+        self._layout = mart.layout
+        self._dimensions = _GrowingDimensions(warehouse, DIMENSIONS)
+        self._table = LoadedTable(warehouse, f"{mart.table}_current")
+
+    def start(self, raw: DataFrame) -> None:
+        """Build the mart from the landed table."""
+        if not self._table.is_started():
+            self._table.start(build_fact(stage(raw), self._dimensions.start(raw)), self._layout)
+
+    def apply(self, load: Load) -> None:
+        """Replace the rows of the load's ids, in whichever period they were."""
+        if self._table.lacks(load):
+            loaded = stage(load.winners)
+            ids, gained = loaded.select(_ID), build_fact(loaded, self._dimensions.apply(load))
+            lost = balanced_join(self.read().select(_ID, _TIME), ids, [_ID], "semi")
+            periods = self._layout.partitions_of(lost.union(loaded.select(_ID, _TIME)))
+            self._table.merge(load, ids, gained, periods)
+
+    def read(self) -> DataFrame:
+        """The current mart."""
+        return self._table.read()
+
+
 def dim_sender_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sender dimension after each load has added its new senders behind the known ones."""
     return replay_loads(spark, data_dir, partial(GrowingDimension, dimension=SENDER))
@@ -140,7 +168,7 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nested_recipient_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested recipient mart after the loads have added, moved and cleared fraud cases."""
-    return replay_loads(spark, data_dir, partial(CurrentNestedMart, mart=BY_RECIPIENT)).drop("page")
+    return replay_loads(spark, data_dir, partial(CurrentNestedMart, mart=BY_RECIPIENT))
 
 
 class _GrowingDimensions:

@@ -7,13 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.schema import RAW_FIELDS
 from tallyhouse.sources import datasets
 from tallyhouse.sources.exports import SUFFIX, Exports, data_lines, in_accepted_file
-from tallyhouse.sources.lines import (
-    fail_on_rejects,
-    good_lines,
-    is_plain_line,
-    parse_lines,
-    rejected_lines,
-)
+from tallyhouse.sources.lines import fail_on_rejects, is_plain_line, parse_lines, rejected_lines
 from tallyhouse.storage.warehouse import Warehouse
 
 RAW_TABLE = "raw"
@@ -29,6 +23,12 @@ def find_rejects(exports: Exports) -> DataFrame:
     return rejected_lines(parse_lines(data_lines(doubtful)))
 
 
+def read_exports(exports: Exports) -> tuple[DataFrame, DataFrame]:
+    """The transactions of the valid lines, each with its ``file_name``; and the rejected lines."""
+    good, bad = exports.parsed()
+    return good.select("file_name", *RAW_FIELDS), rejected_lines(bad)
+
+
 def land_exports(exports: Exports, warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Replace the raw table with the valid lines of the ``.csv`` files, and return it.
 
@@ -36,9 +36,10 @@ def land_exports(exports: Exports, warehouse: Warehouse, strict: bool = False) -
     ``raw_refused_files``. If ``strict``, an invalid line fails the run and the raw table stays as
     it was. Values are typed but not judged; that is the work of the staging tests.
     """
+    rows, rejects = read_exports(exports)
     outputs = {
-        RAW_TABLE: good_lines(parse_lines(exports.data_texts())).select(*RAW_FIELDS),
-        REJECTS_TABLE: find_rejects(exports),
+        RAW_TABLE: rows.drop("file_name"),
+        REJECTS_TABLE: rejects,
         REFUSED_FILES_TABLE: exports.refused_files(),
     }
     if strict:

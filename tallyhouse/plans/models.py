@@ -74,7 +74,6 @@ _COLUMNS = {
     **{dimension.key: f"The surrogate key of {dimension.table}." for dimension in DIMENSIONS},
     "p_day": "The partition: the date of the transaction.",
     "p_hour": "The partition: the full hour of the transaction.",
-    "page": "1, unless the account has more cases than fit in one row.",
     "column_name": "The tested staging column.",
     "test_name": "The kind of test.",
     "failures": "Null rows, or distinct offending values.",

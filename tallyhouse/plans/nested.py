@@ -1,10 +1,11 @@
 """Nested marts: each account's fraudulent or flagged transactions, inline as parallel arrays."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.clock import EPOCH, HOUR, periods_since
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.running import with_earlier
 from tallyhouse.plans.staging import stage
@@ -23,19 +24,20 @@ from tallyhouse.sources import datasets
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.warehouse import Warehouse
 
+PAGES_TABLE = "nested_recipient_pages"
+
+# Spark cannot build a row of over 2 GB, and an entry takes up to 88 bytes on its way into one.
+_ENTRIES_IN_LARGEST_ROW = 2**31 // 88
+_ENTRIES_PER_PIECE = 10_000
+
 
 @dataclass(frozen=True)
 class NestedMart:
-    """A mart with one row per ``owner``, whose entries refer to the ``counterparty`` by key.
-
-    Spark limits a row to 2 GB, so an account with more than ``page_size`` entries continues in
-    further rows, numbered by ``page``. No entry is left out.
-    """
+    """A mart with one row per ``owner``, whose entries refer to the ``counterparty`` by key."""
 
     table: str
     owner: Dimension
     counterparty: Dimension
-    page_size: int = 10_000_000
 
     @property
     def entry_columns(self) -> tuple[str, ...]:
@@ -63,29 +65,48 @@ def fraud_cases(rows: DataFrame) -> DataFrame:
 
 
 def nest_cases(fact: DataFrame, mart: NestedMart) -> DataFrame:
-    """Each account's distinct cases in ascending order, with one row per ``page`` of them.
+    """One row per account, with all its distinct cases in ascending order.
 
-    Cases are filtered, made distinct and given their page across the cluster, so no task gathers
-    more than one page into a row.
+    Cases are made distinct and sorted hour by hour across the cluster. The task that builds an
+    account's row only joins these runs up. It is an error if Spark cannot hold that row.
     """
     owner, columns = mart.owner.text, mart.entry_columns
+    hour = periods_since(EPOCH, "date_transaction", HOUR).alias("hour")
+    runs = materialize(fraud_cases(fact).groupBy(owner, hour).agg(_sorted_entries(mart)))
+    sizes = runs.groupBy(owner).agg(F.sum(F.size("entries")).alias("n_entries"))
+    if huge := sizes.where(F.col("n_entries") > _ENTRIES_IN_LARGEST_ROW).first():
+        raise ValueError(f"the {huge[1]} cases of {huge[0]!r} fit no Spark row; use {PAGES_TABLE}")
+    in_order = F.sort_array(F.collect_list(F.struct("hour", "entries")))["entries"]
+    nested = runs.groupBy(owner).agg(F.flatten(in_order).alias("entries"))
+    return nested.select(owner, *[f"entries.{name}" for name in columns])
+
+
+def page_cases(fact: DataFrame, mart: NestedMart, page_size: int) -> DataFrame:
+    """The same entries in rows of at most ``page_size``, numbered by ``page``."""
+    owner, columns = mart.owner.text, mart.entry_columns
     entries = materialize(fraud_cases(fact).select(owner, *columns).distinct())
-    if entries.count() > mart.page_size:
-        placed = with_earlier(entries, [owner], columns, sums={"n_earlier": F.lit(1)})
-        paged = placed.withColumn("page", F.expr(f"n_earlier div {mart.page_size} + 1"))
-    else:
-        paged = entries.withColumn("page", F.lit(1).cast("long"))
-    # Collecting each column on its own would drop nulls and put the arrays out of step.
-    collected = F.sort_array(F.collect_list(F.struct(*columns)))
-    nested = paged.groupBy(owner, "page").agg(collected.alias("entries"))
-    return nested.select(owner, "page", *[f"entries.{name}" for name in columns])
+    placed = with_earlier(entries, [owner], columns, sums={"n_earlier": F.lit(1)})
+    page = F.expr(f"n_earlier div {page_size} + 1").alias("page")
+    pages = placed.groupBy(owner, page).agg(_sorted_entries(mart))
+    return pages.select(owner, "page", *[f"entries.{name}" for name in columns])
 
 
-def list_cases(nested: DataFrame, dimensions: DimensionRows, mart: NestedMart) -> DataFrame:
-    """Unfold a nested mart into one row per entry, with texts in place of keys."""
-    unfolded = F.posexplode(F.arrays_zip(*mart.entry_columns)).alias("position", "entry")
-    entry_no = ((F.col("page") - 1) * mart.page_size + F.col("position") + 1).alias("entry_no")
-    entries = nested.select("*", unfolded).select(mart.owner.text, entry_no, "entry.*")
+def list_cases(
+    nested: DataFrame, dimensions: DimensionRows, mart: NestedMart, piece: int = _ENTRIES_PER_PIECE
+) -> DataFrame:
+    """Unfold a nested mart into one row per entry, with texts in place of keys.
+
+    Rows are first cut into pieces, which are dealt out, so many tasks unfold a large account.
+    """
+    owner, columns = mart.owner.text, mart.entry_columns
+    firsts = F.explode(F.sequence(F.lit(1), F.size(columns[0]), F.lit(piece)))
+    pieces = nested.withColumn("first", firsts).select(
+        owner, "first", *[F.slice(name, F.col("first"), piece).alias(name) for name in columns]
+    )
+    unfolded = F.posexplode(F.arrays_zip(*columns)).alias("position", "entry")
+    entry_no = (F.col("first").cast("long") + F.col("position")).alias("entry_no")
+    dealt = pieces.repartition(owner, "first")
+    entries = dealt.select("*", unfolded).select(owner, entry_no, "entry.*")
     named = entries
     for dimension in mart.dimensions:
         named = balanced_join(named, dimensions[dimension], [dimension.key], keys_like=entries)
@@ -95,17 +116,18 @@ def list_cases(nested: DataFrame, dimensions: DimensionRows, mart: NestedMart) -
 
 def nested_recipient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mart of each recipient's fraud cases and return it in order of name."""
-    return _sorted_mart(spark, data_dir, BY_RECIPIENT).drop("page")
+    return _sorted_mart(spark, data_dir, BY_RECIPIENT)
 
 
 def nested_sender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mart of each sender's fraud cases and return it in order of name."""
-    return _sorted_mart(spark, data_dir, BY_SENDER).drop("page")
+    return _sorted_mart(spark, data_dir, BY_SENDER)
 
 
 def nested_recipient_pages(spark: SparkSession, data_dir: str, page_size: int = 1000) -> DataFrame:
     """Store the recipient mart in small rows, for readers that cannot take in a whole account."""
-    return _sorted_mart(spark, data_dir, replace(BY_RECIPIENT, page_size=page_size))
+    pages = page_cases(_cases(spark, data_dir, BY_RECIPIENT), BY_RECIPIENT, page_size)
+    return Warehouse.temporary(spark).store(PAGES_TABLE, pages).orderBy(RECIPIENT.text, "page")
 
 
 def nested_case_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +139,16 @@ def nested_case_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_cases(nested, dimensions, BY_RECIPIENT)
 
 
-def _sorted_mart(spark: SparkSession, data_dir: str, mart: NestedMart) -> DataFrame:
+def _sorted_entries(mart: NestedMart) -> Column:
+    # Collecting each column on its own would drop nulls and put the arrays out of step.
+    return F.sort_array(F.collect_set(F.struct(*mart.entry_columns))).alias("entries")
+
+
+def _cases(spark: SparkSession, data_dir: str, mart: NestedMart) -> DataFrame:
     staging = stage(datasets.raw_transactions(spark, data_dir))
-    cases = build_fact(fraud_cases(staging), build_dimensions(staging, mart.dimensions))
-    return mart.store(cases, Warehouse.temporary(spark)).orderBy(mart.owner.text, "page")
+    return build_fact(fraud_cases(staging), build_dimensions(staging, mart.dimensions))
+
+
+def _sorted_mart(spark: SparkSession, data_dir: str, mart: NestedMart) -> DataFrame:
+    stored = mart.store(_cases(spark, data_dir, mart), Warehouse.temporary(spark))
+    return stored.orderBy(mart.owner.text)

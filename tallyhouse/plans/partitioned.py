@@ -1,6 +1,6 @@
 """Partitioned marts: the whole fact, laid out so that common questions read few bytes."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,7 @@ from tallyhouse.functions.clock import HOUR, time_literal
 from tallyhouse.functions.values import finite_total
 from tallyhouse.plans.staging import stage
 from tallyhouse.plans.star import PAYMENT_TYPE, build_dimensions, build_fact
-from tallyhouse.schema import FRAUD, LAST_STEP
-from tallyhouse.session import side_by_side
-from tallyhouse.sizes import tasks_filled
+from tallyhouse.schema import FRAUD
 from tallyhouse.sources import datasets
 from tallyhouse.storage.layouts import Layout, by_day, by_hour
 from tallyhouse.storage.warehouse import Warehouse
@@ -31,9 +29,9 @@ class PartitionedMart:
     table: str
     layout: Layout
 
-    def store(self, fact: DataFrame, warehouse: Warehouse, come_grouped: bool = False) -> DataFrame:
+    def store(self, fact: DataFrame, warehouse: Warehouse) -> DataFrame:
         """Replace the mart whole, stale periods included, and return it."""
-        return warehouse.store(self.table, fact, replace(self.layout, come_grouped=come_grouped))
+        return warehouse.store(self.table, fact, self.layout)
 
 
 BY_DAY = PartitionedMart("partitioned_dates", by_day(_TIME))
@@ -42,19 +40,6 @@ BY_HOUR_AND_TYPE = PartitionedMart("clustered_payment_type", by_hour(_TIME, PAYM
 PARTITIONED_MARTS = (BY_DAY, BY_HOUR_AND_LABEL, BY_HOUR_AND_TYPE)
 
 
-def store_partitioned_marts(fact: DataFrame, warehouse: Warehouse) -> None:
-    """Replace all three marts.
-
-    A fact that fills a file for every hour of a month is shuffled only once: the files of one
-    hourly mart are already grouped as the other two need them.
-    """
-    marts, is_large = PARTITIONED_MARTS, tasks_filled(fact) > LAST_STEP
-    if is_large:
-        fact = BY_HOUR_AND_LABEL.store(fact, warehouse).select(*fact.columns)
-        marts = (BY_DAY, BY_HOUR_AND_TYPE)
-    side_by_side(warehouse.spark, lambda mart: mart.store(fact, warehouse, is_large), marts)
-
-
 def totals_for_days(
     day_mart: DataFrame, payment_types: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:

@@ -1,16 +1,16 @@
 """The whole batch job: export files in; staging, tests, star schema and marts out."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import total
 from tallyhouse.plans.landing import RAW_TABLE, land_exports
 from tallyhouse.plans.models import LAYERS, MODELS, Model, describe
 from tallyhouse.plans.nested import NESTED_MARTS
-from tallyhouse.plans.partitioned import store_partitioned_marts
+from tallyhouse.plans.partitioned import PARTITIONED_MARTS
 from tallyhouse.plans.staging import STAGING_VIEW, stage, staging_view
 from tallyhouse.plans.star import FACT_TABLE, store_star
 from tallyhouse.quality.column_tests import check_staging
@@ -32,6 +32,7 @@ def refresh(
 
     Each layer reads what the one before it stored, so any layer can be run alone; only ``source``
     needs ``exports``. Every model is replaced whole, so a stopped run is simply started again.
+    The dimensions and all tables that hold their keys are published together.
     """
     if unknown := sorted(set(layers) - set(LAYERS)):
         raise ValueError(f"unknown layers {unknown}; choose from {LAYERS}")
@@ -41,19 +42,33 @@ def refresh(
         land_exports(exports, warehouse, strict)
     if "staging" in layers:
         check_staging(staging_view(warehouse), warehouse)
-    if "warehouse" in layers:
-        store_star(stage(warehouse.read(RAW_TABLE)), warehouse)
-    if "datamart" in layers:
-        store_marts(warehouse.read(FACT_TABLE), warehouse)
+    with warehouse.release() as draft:
+        if "warehouse" in layers:
+            store_star(stage(draft.read(RAW_TABLE)), draft)
+        if "datamart" in layers:
+            store_marts(draft.read(FACT_TABLE), draft)
     stored = _stored_models(warehouse)
     warehouse.store(CATALOGUE_TABLE, describe(warehouse.spark, stored))
-    return reduce(DataFrame.union, [_measure(model, rows) for model, rows in stored.items()])
+    return reduce(DataFrame.union, [measure(model, rows) for model, rows in stored.items()])
 
 
 def store_marts(fact: DataFrame, warehouse: Warehouse) -> None:
     """Replace all five marts at the same time."""
-    stores = [store_partitioned_marts, *[mart.store for mart in NESTED_MARTS]]
-    side_by_side(warehouse.spark, lambda store: store(fact, warehouse), stores)
+    marts = (*PARTITIONED_MARTS, *NESTED_MARTS)
+    side_by_side(warehouse.spark, lambda mart: mart.store(fact, warehouse), marts)
+
+
+def measure(model: Model, rows: DataFrame, sum_of: Callable[[str], Column] = total) -> DataFrame:
+    """One row with a model's size and, where it has amounts, their sum."""
+    n_details = total(F.expr(model.details)) if model.details else F.lit(None)
+    total_amount = sum_of("amount") if "amount" in rows.columns else F.lit(None)
+    return rows.agg(
+        F.lit(model.name).alias("model"),
+        F.lit(model.layer).alias("layer"),
+        F.count("*").alias("n_rows"),
+        n_details.cast("long").alias("n_details"),
+        total_amount.cast("double").alias("total_amount"),
+    )
 
 
 def batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,15 +84,3 @@ def _stored_models(warehouse: Warehouse) -> dict[Model, DataFrame]:
         elif warehouse.table(model.name).exists():
             stored[model] = warehouse.read(model.name)
     return stored
-
-
-def _measure(model: Model, rows: DataFrame) -> DataFrame:
-    n_details = total(F.expr(model.details)) if model.details else F.lit(None)
-    total_amount = total("amount") if "amount" in rows.columns else F.lit(None)
-    return rows.agg(
-        F.lit(model.name).alias("model"),
-        F.lit(model.layer).alias("layer"),
-        F.count("*").alias("n_rows"),
-        n_details.cast("long").alias("n_details"),
-        total_amount.cast("double").alias("total_amount"),
-    )

@@ -92,11 +92,12 @@ def build_fact(staging: DataFrame, dimensions: DimensionRows | None = None) -> D
 
 
 def store_star(staging: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the dimensions, then the fact, and return the fact.
+    """Replace the dimensions and the fact together, and return the fact.
 
-    The fact takes its keys from the stored dimensions, so the two always agree.
+    New values renumber a dimension, so none is published before the fact that uses its keys.
     """
-    return warehouse.store(FACT_TABLE, build_fact(staging, store_dimensions(staging, warehouse)))
+    with warehouse.release() as draft:
+        return draft.store(FACT_TABLE, build_fact(staging, store_dimensions(staging, draft)))
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:

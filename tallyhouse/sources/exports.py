@@ -1,6 +1,7 @@
 """CSV export files, read as lines that know their file and their place in it."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,10 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.numbering import first_per_group
+from tallyhouse.session import small_frame
+from tallyhouse.sources.lines import is_plain_line, parse_lines
 from tallyhouse.storage.files import Location, stream_options
 from tallyhouse.storage.scratch import materialize
 
@@ -30,18 +34,47 @@ class Exports:
         self.spark = spark
         self.location = Location(spark, path)
         self._archived = self.location.path.endswith(".parquet")
+        self._chosen = F.lit(True)
         if not self.location.exists():
             raise FileNotFoundError(f"no exports at {path}")
         if self.location.is_file() and not self.location.path.endswith((SUFFIX, ".parquet")):
             raise ValueError(f"only {SUFFIX} files are accepted, not {path}")
 
-    def data_texts(self) -> DataFrame:
-        """The ``line_text`` of the data lines. Without line numbers this takes only a scan."""
+    def file_names(self) -> DataFrame:
+        """The ``file_name`` of every delivered file. No export file is opened."""
         if self._archived:
-            return data_lines(self._read()).select("line_text")
-        is_header = (F.col("block_start") == 0) & (_place_in_run(*_BLOCK) == 1)
-        marked = self._read().where(in_accepted_file()).withColumn("is_header", is_header)
-        return marked.where(~F.col("is_header") & (F.col("line_text") != "")).select("line_text")
+            return self._read().select("file_name").distinct()
+        paths = small_frame(self.spark, zip(self._read().inputFiles()), "path string")
+        return paths.select(self._relative_name("path").alias("file_name")).where(self._chosen)
+
+    def only(self, file_names: Collection[str]) -> "Exports":
+        """These exports, reduced to the named files. The others are not opened."""
+        some = copy(self)
+        some._chosen = F.col("file_name").isin(list(file_names))
+        return some
+
+    def parsed(self) -> tuple[DataFrame, DataFrame]:
+        """The data lines that hold a transaction; and the others, with their line numbers.
+
+        Files are scanned once, and their parsed lines stored with the order in which they came.
+        That order shows the headers, and gives the few bad lines their numbers.
+        """
+        good = F.col("reason").isNull()
+        if self._archived:
+            lines = data_lines(self._read())
+            doubtful = lines.where(~is_plain_line())
+            return parse_lines(lines).where(good), parse_lines(doubtful).where(~good)
+        scanned = self._read().where(in_accepted_file())
+        lines = parse_lines(scanned.withColumn("serial", F.monotonically_increasing_id()))
+        lines = materialize(lines.withColumn("line_text", F.when(~good, F.col("line_text"))))
+        blocks = _blocks(lines, F.min(F.when(good, F.col("serial"))).alias("serial"))
+        # Only a header that reads as a transaction is among the good lines.
+        headers = materialize(blocks.where(_line_no() == 1).select("serial"))
+        bad = lines.where(~good).join(blocks.drop("serial"), _BLOCK)
+        return (
+            balanced_join(lines.where(good), headers, ["serial"], "anti"),
+            bad.withColumn("line_no", _line_no()).where(is_data_line()),
+        )
 
     def refused_files(self) -> DataFrame:
         """Each file with another suffix, and its ``n_lines``. Accepted files are not opened."""
@@ -74,32 +107,25 @@ class Exports:
             return scanned.where(wanted)
         text, serial = F.when(wanted, F.col("line_text")), F.monotonically_increasing_id()
         lines = materialize(scanned.withColumns({"line_text": text, "serial": serial}))
-        lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block_start"))
-        shifts = materialize(
-            lines.groupBy(*_BLOCK)
-            .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
-            .select(*_BLOCK, (lines_so_far - F.col("last_serial")).alias("shift"))
-        )
-        line_no = (F.col("serial") + F.col("shift")).alias("line_no")
-        shifted = lines.where(F.isnotnull("line_text")).join(shifts, _BLOCK)
-        return shifted.select("file_name", line_no, "line_text")
+        shifted = lines.where(F.isnotnull("line_text")).join(_blocks(lines), _BLOCK)
+        return shifted.select("file_name", _line_no().alias("line_no"), "line_text")
 
     def _read(self) -> DataFrame:
-        return self._scan(self.spark.read, self.location.path)
+        return self._scan(self.spark.read, self.location.path).where(self._chosen)
 
     def _scan(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
         if self._archived:
             return reader.schema(LINE_SCHEMA).parquet(path)
         return reader.text(path, recursiveFileLookup=True).select(
-            self._relative_name().alias("file_name"),
+            self._relative_name("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.col("value").alias("line_text"),
         )
 
-    def _relative_name(self) -> Column:
+    def _relative_name(self, path: str) -> Column:
         depth = self.location.depth() - self.location.is_file()
         folder = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/"
-        encoded = F.regexp_replace("_metadata.file_path", folder, "")
+        encoded = F.regexp_replace(path, folder, "")
         return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
@@ -118,6 +144,21 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(in_accepted_file() & is_data_line())
 
 
+def _blocks(lines: DataFrame, *aggregates: Column) -> DataFrame:
+    """For each block of stored lines, the ``shift`` that turns a ``serial`` into a line number."""
+    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block_start"))
+    return materialize(
+        lines.groupBy(*_BLOCK)
+        .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"), *aggregates)
+        .withColumn("shift", lines_so_far - F.col("last_serial"))
+        .drop("n_lines", "last_serial")
+    )
+
+
+def _line_no() -> Column:
+    return F.col("serial") + F.col("shift")
+
+
 def _place_in_run(*keys: Column | str) -> Column:
     """Counts from 1 through each run of equal keys, as scanned. A window would shuffle."""
 

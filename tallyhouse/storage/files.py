@@ -69,6 +69,10 @@ class Location:
             stream.close()
         draft.rename(self)
 
+    def touch(self) -> None:
+        """Create an empty file, which any storage shows whole or not at all."""
+        self._system.create(self._path, False).close()
+
     def new_draft(self) -> "Location":
         """A free name in this folder for unfinished work. Spark's readers skip such names."""
         return self / f"_draft-{uuid.uuid4().hex}"
@@ -78,6 +82,14 @@ class Location:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise FileExistsError(f"cannot publish {target.path}: is a second writer running?")
 
+    def move_files(self, target: "Location") -> None:
+        """Move this folder to another, or the data files that a stopped move has left in it."""
+        if not target.exists():
+            self.rename(target)
+        elif not target.is_file():
+            for name in self.names("[!_.]*"):
+                (self / name).move_files(target / name)
+
     def as_stream_source(self) -> str:
         """This path in a form that file streams accept: a folder, or a glob for a single file."""
         if not self.is_file():

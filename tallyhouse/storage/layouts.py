@@ -18,6 +18,8 @@ _TASKS_FOR_A_SMALL_TABLE = 32
 _ROOM_TO_GROW = 4
 _QUANTILES = 20
 _LONGEST_RUN = 1 << 62
+_ROWS_PER_HASH_PARTITION = 100_000
+_FEWEST_HASH_PARTITIONS, _MOST_HASH_PARTITIONS = 16, 1 << 16
 
 
 @dataclass(frozen=True)
@@ -73,6 +75,12 @@ def by_hash(key: str, partitions: int) -> Layout:
     return Layout("p_hash", f"pmod(xxhash64(`{key}`), {partitions})", (key,))
 
 
+def fitted_hash(rows: DataFrame, key: str) -> Layout:
+    """``by_hash`` with partitions so small that a change to a few keys rewrites few rows."""
+    wanted = max(rows.count() // _ROWS_PER_HASH_PARTITION, shuffle_width(rows.sparkSession))
+    return by_hash(key, min(max(wanted, _FEWEST_HASH_PARTITIONS), _MOST_HASH_PARTITIONS))
+
+
 def by_id_range(key: str, ids_per_run: int, partitions: int) -> Layout:
     """Runs of consecutive ids share a partition, so changes to recent ids touch few of them.
 

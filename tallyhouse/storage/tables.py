@@ -1,7 +1,7 @@
 """Parquet tables that a stopped or repeated job cannot damage.
 
 Overwriting a Parquet folder removes the old rows before the new ones are safe. Here Spark writes
-every change to a new folder instead, and one rename makes it visible. Nothing is ever deleted.
+every change to a new folder instead, and one small file makes it count. Nothing is ever deleted.
 Each table has one writer at a time.
 """
 
@@ -12,7 +12,7 @@ from dataclasses import asdict, dataclass
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from tallyhouse.storage.files import Location, stream_options
@@ -20,12 +20,15 @@ from tallyhouse.storage.layouts import Layout
 
 UNPARTITIONED = ""
 
+_COMMIT_FILE, _COMMIT_FILES = "_commit-{:010d}.json", "_commit-*.json"
+
 
 @dataclass(frozen=True)
 class Commit:
     """One completed write: the folder that holds each partition, and the writer's ``progress``.
 
     Progress is the loads or micro-batches applied. Kept here, it changes together with the rows.
+    A commit that is part of a ``release`` of several tables counts only once that is published.
     """
 
     number: int
@@ -33,6 +36,7 @@ class Commit:
     layout: Layout | None
     folders: dict[str, str]
     progress: Any
+    release: str | None = None
 
     def to_json(self) -> str:
         """The text of the commit file."""
@@ -48,21 +52,24 @@ class Commit:
 
 
 class Table:
-    """A table that is replaced whole or partition by partition."""
+    """A table that is replaced whole or partition by partition, alone or in a ``release``.
+
+    ``published`` is the folder in which a marker file stands for each published release.
+    """
 
-    def __init__(self, location: Location):
+    def __init__(self, location: Location, published: Location, release: str | None = None):
         self.location = location
+        self._published, self._release = published, release
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return self.location.last_name("_commit-*.json") is not None
+        return self._latest() is not None
 
     def current(self) -> Commit:
         """The last completed write."""
-        name = self.location.last_name("_commit-*.json")
-        if name is None:
+        if (commit := self._latest()) is None:
             raise FileNotFoundError(f"no table has been stored at {self.location.path}")
-        return Commit.from_json((self.location / name).read_text())
+        return commit
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of the named partitions. Later writes do not affect them."""
@@ -105,13 +112,26 @@ class Table:
 
     def superseded_commits(self) -> list[str]:
         """The commit files before the current one. Clearing them keeps the table quick to open."""
-        earlier = self.location.names("_commit-*.json")[:-1]
+        current = _COMMIT_FILE.format(self.current().number)
+        earlier = [name for name in self.location.names(_COMMIT_FILES) if name < current]
         return [f"{self.location.path}/{name}" for name in earlier]
 
+    def _last_number(self) -> int:
+        name = self.location.last_name(_COMMIT_FILES)
+        return int(name.removeprefix("_commit-").removesuffix(".json")) if name else 0
+
+    def _latest(self) -> Commit | None:
+        for number in range(self._last_number(), 0, -1):
+            commit = Commit.from_json((self.location / _COMMIT_FILE.format(number)).read_text())
+            release = commit.release
+            if release in (None, self._release) or (self._published / release).exists():
+                return commit
+        return None
+
     def _write(
         self, rows: DataFrame, layout: Layout | None, kept: dict[str, str], progress: Any
     ) -> None:
-        number = self.current().number + 1 if self.exists() else 1
+        number = self._last_number() + 1
         version = f"version={number:010d}-{uuid.uuid4().hex[:8]}"
         folder = self.location / version
         if layout:
@@ -124,33 +144,47 @@ class Table:
             written = {UNPARTITIONED: version}
         if strays := sorted(written.keys() & kept.keys()):
             raise ValueError(f"rows belong to partitions that are not being replaced: {strays}")
-        commit = Commit(number, rows.schema, layout, kept | written, progress)
-        (self.location / f"_commit-{number:010d}.json").write_text(commit.to_json())
+        commit = Commit(number, rows.schema, layout, kept | written, progress, self._release)
+        (self.location / _COMMIT_FILE.format(number)).write_text(commit.to_json())
 
 
 class AppendTable:
     """A table that only grows, by one labelled folder per append.
 
-    Appending under a label that is already there does nothing, which makes the replay of a
-    micro-batch harmless.
+    Rows are written to a hidden draft, and an empty marker file that names the draft commits them.
+    Only then are they moved into view. Storage that moves file by file may show a part of them for
+    a while, but never a row that is not committed. Appending under a committed label only finishes
+    that move, which makes the replay of a micro-batch harmless.
     """
 
     def __init__(self, location: Location, schema: StructType, catalog_name: str | None = None):
         self.location = location
         self.schema = schema
         self._catalog_name = catalog_name
+        self._markers = location / "_appends"
 
     def holds(self, label: str) -> bool:
-        """Whether the append with this label has been completed."""
-        return (self.location / label).exists()
-
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add all of the rows or, if stopped, none."""
-        if self.holds(label):
-            return
-        draft = self.location.new_draft()
-        rows.select(*self.schema.names).write.parquet(draft.path)
-        draft.rename(self.location / label)
+        """Whether the append with this label has been committed."""
+        return self._draft_of(label) is not None
+
+    def labels(self, pattern: str) -> list[str]:
+        """The labels of the committed appends that match a glob pattern."""
+        return [label for label in self._markers.names(pattern) if self.holds(label)]
+
+    def append(self, rows: DataFrame, label: str, folder_by: Column | None = None) -> None:
+        """Add all of the rows or, if stopped, none. ``folder_by`` divides them into subfolders."""
+        if not self.holds(label):
+            draft, rows = self.location.new_draft(), rows.select(*self.schema.names)
+            if folder_by is None:
+                rows.write.parquet(draft.path)
+            else:
+                rows.withColumn("part", folder_by).write.parquet(draft.path, partitionBy="part")
+            (self._markers / label / draft.path.rpartition("/")[2]).touch()
+        self.bring_into_view(label)
+
+    def bring_into_view(self, label: str) -> None:
+        """Move the files of a committed append to its folder, as far as they are not there."""
+        (self.location / self._draft_of(label)).move_files(self.location / label)
         if self._catalog_name:
             # This drops the session's cached file list; REFRESH TABLE would list all files anew.
             self.location.spark.sql(
@@ -164,8 +198,15 @@ class AppendTable:
         reader = self.location.spark.read.schema(self.schema)
         return reader.parquet(*folders, recursiveFileLookup=True)
 
+    def read_subfolders(self, names: Collection[str]) -> DataFrame:
+        """The rows that ``folder_by`` gave one of these values, of which at least one must occur."""
+        return self.read([f"[!_]*/part={{{','.join(names)}}}"] if names else [])
+
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows as a stream that follows the appends."""
         reader = self.location.spark.readStream.schema(self.schema)
         limited = reader.options(**stream_options(files_per_batch))
         return limited.parquet(self.location.as_stream_source(), recursiveFileLookup=True)
+
+    def _draft_of(self, label: str) -> str | None:
+        return (self._markers / label).last_name("_draft-*")

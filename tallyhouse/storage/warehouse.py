@@ -2,7 +2,10 @@
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from copy import copy
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,7 +14,7 @@ from tallyhouse.session import side_by_side
 from tallyhouse.storage.files import Location
 from tallyhouse.storage.layouts import Layout
 from tallyhouse.storage.scratch import ScratchFolder, on_leaving_scope
-from tallyhouse.storage.tables import UNPARTITIONED, AppendTable, Table
+from tallyhouse.storage.tables import UNPARTITIONED, AppendTable, Commit, Table
 
 DEFAULT_NAMESPACE = "payments"
 
@@ -27,6 +30,8 @@ class Warehouse:
         self.spark = spark
         self.root = Location(spark, root).absolute()
         self.namespace = namespace
+        self._published = self.root / "_releases"
+        self._release: str | None = None
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -35,9 +40,28 @@ class Warehouse:
         on_leaving_scope(lambda: spark.sql(f"DROP DATABASE IF EXISTS {namespace} CASCADE"))
         return cls(spark, folder.path, namespace)
 
+    @contextmanager
+    def release(self, name: str | None = None) -> Iterator["Warehouse"]:
+        """A draft of the warehouse, whose replaced tables all take effect at the end of the block.
+
+        One marker file publishes them. If the block is stopped, nobody sees any of them, but a
+        later release of the same ``name`` goes on from what was written. Within another release,
+        this one is just a part of it.
+        """
+        if self._release:
+            yield self
+            return
+        draft = copy(self)
+        draft._release = name = name or uuid.uuid4().hex
+        yield draft
+        (self._published / name).touch()
+        for table in self.table_names():
+            if self.table(table).current().release == name:
+                self.register(table)
+
     def table(self, name: str) -> Table:
         """The replaceable table of that name, stored yet or not."""
-        return Table(self.root / name)
+        return Table(self.root / name, self._published, self._release)
 
     def table_names(self) -> list[str]:
         """The replaceable tables that have been stored."""
@@ -51,7 +75,7 @@ class Warehouse:
         """Replace a table whole, register it in the catalog and return it, read by name."""
         self.table(name).replace(rows, layout)
         self.register(name)
-        return self.spark.table(self.qualified(name))
+        return self.read(name) if self._release else self.spark.table(self.qualified(name))
 
     def store_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Store several independent tables at the same time."""
@@ -59,27 +83,25 @@ class Warehouse:
         return dict(zip(tables, stored))
 
     def register(self, name: str) -> None:
-        """Point the catalog's external table of that name at the table's current folders."""
+        """Point the catalog's external table of that name at the table's published folders."""
+        if self._release:
+            return
         table = self.table(name)
         commit, root = table.current(), table.location.path
         if commit.layout is None:
-            self._create_external(name, commit.schema, f"{root}/{commit.folders[UNPARTITIONED]}")
-            return
-        column = commit.layout.column
-        self._create_external(name, commit.schema, root, f"PARTITIONED BY ({column})")
-        partitions = " ".join(
-            f"PARTITION ({column} = {_quoted(value)}) LOCATION {_quoted(f'{root}/{folder}')}"
-            for value, folder in commit.folders.items()
-        )
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD {partitions}")
+            folder = f"{root}/{commit.folders[UNPARTITIONED]}"
+            if self._declare(name, commit.schema, folder):
+                self._alter(name, f"SET LOCATION {_quoted(folder)}")
+        else:
+            clause = f"PARTITIONED BY ({commit.layout.column})"
+            self._point_partitions(name, commit, self._declare(name, commit.schema, root, clause))
 
     def append_table(self, name: str, schema: StructType) -> AppendTable:
         """The append-only table of that name, created and registered if absent."""
         folder = self.root / name
         if not (folder / _SCHEMA_FILE).exists():
             (folder / _SCHEMA_FILE).write_text(schema.toNullable().toDDL())
-        self._create_external(name, schema, folder.path, "OPTIONS (recursiveFileLookup true)")
+        self._declare(name, schema, folder.path, "OPTIONS (recursiveFileLookup true)")
         return AppendTable(folder, schema, self.qualified(name))
 
     def create_view(self, name: str, select: str) -> DataFrame:
@@ -99,20 +121,54 @@ class Warehouse:
         """The catalog name of a table."""
         return f"{self.namespace}.{name}"
 
-    def _create_external(self, name: str, schema: StructType, path: str, clause: str = "") -> None:
-        table = self.qualified(name)
+    def _declare(self, name: str, schema: StructType, path: str, clause: str = "") -> dict[str, str]:
+        """Create the catalog table, or return its properties if it is there in this very form."""
+        table, form = self.qualified(name), f"({schema.toNullable().toDDL()}) USING PARQUET {clause}"
+        form_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{self.root.path} {form}").hex
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION {_quoted(self.root.path)}"
         )
         if self.spark.catalog.tableExists(table):
+            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
+            if properties.get("form") == form_id:
+                return properties
             # Dropping an external table leaves its files alone; dropping any other would not.
             if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
                 raise ValueError(f"{table} exists and is not an external table")
             self.spark.sql(f"DROP TABLE {table}")
         self.spark.sql(
-            f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING PARQUET {clause} "
-            f"LOCATION {_quoted(path)}"
+            f"CREATE TABLE {table} {form} LOCATION {_quoted(path)} "
+            f"TBLPROPERTIES (form = '{form_id}')"
         )
+        return {}
+
+    def _point_partitions(self, name: str, commit: Commit, properties: Mapping[str, str]) -> None:
+        """Add, move and drop only the partitions that changed since the catalog was last told."""
+        known, told = set(), properties.get("newest_version", "")
+        if properties:
+            listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()
+            known = {unquote(entry.partition("=")[2]) for (entry,) in listed}
+            told = told if (self.root / name / told).exists() else ""
+
+        def partition(value: str) -> str:
+            return f"PARTITION ({commit.layout.column} = {_quoted(value)})"
+
+        def location(value: str) -> str:
+            return f"LOCATION {_quoted(f'{self.root.path}/{name}/{commit.folders[value]}')}"
+
+        versions = {value: folder.partition("/")[0] for value, folder in commit.folders.items()}
+        if added := versions.keys() - known:
+            self._alter(name, "ADD " + " ".join(f"{partition(v)} {location(v)}" for v in added))
+        for value in versions.keys() & known:
+            if versions[value] > told:
+                self._alter(name, f"{partition(value)} SET {location(value)}")
+        if gone := known - versions.keys():
+            self._alter(name, "DROP " + ", ".join(map(partition, gone)))
+        newest = max(versions.values(), default="")
+        self._alter(name, f"SET TBLPROPERTIES (newest_version = '{newest}')")
+
+    def _alter(self, name: str, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} {change}")
 
 
 def _quoted(text: str) -> str:

@@ -1,6 +1,7 @@
 """The Spark sessions, data folders and simulated stops that the tests share."""
 
 import os
+from contextlib import contextmanager
 
 import pytest
 
@@ -102,3 +103,26 @@ def despite_stops():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Location, "rename", unreliable_rename)
         yield run
+
+
+@pytest.fixture(scope="session")
+def stop_at():
+    """A block that must be stopped, as it is when it is about to commit the named table."""
+    write_text, doomed = Location.write_text, set()
+
+    def unreliable_write(file, text):
+        if file.path.rpartition("/")[0] in doomed:
+            raise InterruptedError(_STOP)
+        write_text(file, text)
+
+    @contextmanager
+    def block(warehouse, table):
+        folder = warehouse.table(table).location.path
+        doomed.add(folder)
+        with pytest.raises(InterruptedError):
+            yield
+        doomed.remove(folder)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Location, "write_text", unreliable_write)
+        yield block

@@ -1,6 +1,5 @@
 """How the marts lie on disk, what a query on them reads, and how nested rows are ordered."""
 
-from dataclasses import replace
 from datetime import date
 from itertools import groupby
 from pathlib import Path
@@ -9,13 +8,12 @@ from urllib.parse import unquote
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.plans.nested import BY_RECIPIENT, list_cases, nest_cases, nested_sender
+from tallyhouse.plans.nested import BY_RECIPIENT, list_cases, nest_cases, nested_sender, page_cases
 from tallyhouse.plans.partitioned import (
     BY_DAY,
     BY_HOUR_AND_LABEL,
     BY_HOUR_AND_TYPE,
     fraud_between,
-    store_partitioned_marts,
     totals_for_days,
 )
 from tallyhouse.plans.staging import stage
@@ -23,9 +21,7 @@ from tallyhouse.plans.star import PAYMENT_TYPE, build_dimension, build_dimension
 from tallyhouse.sources import datasets
 from tallyhouse.storage.layouts import by_day
 from tallyhouse.storage.scratch import materialize
-from tests.support import assert_matches_definition, assert_same_rows, at, new_warehouse
-
-IN_PAGES = replace(BY_RECIPIENT, page_size=4)
+from tests.support import assert_matches_definition, at, new_warehouse
 
 
 @pytest.fixture(scope="module")
@@ -64,18 +60,6 @@ def test_each_file_holds_one_hour_with_equal_values_together(fact, warehouse, tm
     assert_clustered_by_hour(tmp_path, *mart.layout.cluster_by, fact.count())
 
 
-def test_marts_of_a_large_fact_share_one_shuffle(spark, fact, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50b")
-    warehouse = new_warehouse(session, tmp_path)
-    store_partitioned_marts(session.read.parquet(*fact.inputFiles()), warehouse)
-    for mart in (BY_DAY, BY_HOUR_AND_TYPE):
-        assert warehouse.table(mart.table).current().layout.come_grouped
-        assert_same_rows(warehouse.read(mart.table), mart.layout.arrange(fact))
-    folder = tmp_path / "warehouse" / BY_HOUR_AND_TYPE.table
-    assert_clustered_by_hour(folder, PAYMENT_TYPE.key, fact.count())
-
-
 def test_day_totals_open_no_other_day(staging, fact, warehouse, tmp_path):
     mart, day = BY_DAY.store(fact, warehouse), date(2023, 7, 14)
     spoil_partitions_except(tmp_path, str(day))
@@ -107,7 +91,7 @@ def test_nested_rows_come_in_byte_order_of_the_name(spark, awkward_dir):
 
 
 def test_pages_joined_up_are_the_nested_mart(fact):
-    pages = nest_cases(fact, IN_PAGES).orderBy("page").collect()
+    pages = page_cases(fact, BY_RECIPIENT, 4).orderBy("page").collect()
     assert max(len(page.id_sender) for page in pages) == 4
     for account in nest_cases(fact, BY_RECIPIENT).collect():
         own = [page for page in pages if page.name_recipient == account.name_recipient]
@@ -116,6 +100,21 @@ def test_pages_joined_up_are_the_nested_mart(fact):
             assert [entry for page in own for entry in page[column]] == account[column]
 
 
-def test_case_numbers_run_on_across_pages(staging, fact, awkward_dir):
-    cases = list_cases(nest_cases(fact, IN_PAGES), build_dimensions(staging), IN_PAGES)
+def test_a_very_busy_account_gets_one_whole_row_in_order(spark):
+    cases = spark.range(60_000, numPartitions=5).selectExpr(
+        "'C1' AS name_recipient",
+        "TIMESTAMP_NTZ '2023-07-01' + make_dt_interval(0, 0, nullif(id % 999, 7)) date_transaction",
+        "1L AS id_payment_type",
+        "id AS id_sender",
+        "'Fraud' AS is_fraud",
+        "CAST(NULL AS STRING) AS is_flagged_fraud",
+    )
+    [row] = nest_cases(cases.union(cases), BY_RECIPIENT).toArrow().to_pylist()
+    assert row["id_sender"] == sorted(range(60_000), key=lambda n: (n % 999 != 7, n % 999, n))
+    assert row["is_flagged_fraud"] == [None] * 60_000
+
+
+def test_case_numbers_run_on_across_the_pieces_of_a_row(staging, fact, awkward_dir):
+    nested = nest_cases(fact, BY_RECIPIENT)
+    cases = list_cases(nested, build_dimensions(staging), BY_RECIPIENT, piece=4)
     assert_matches_definition(cases, "nested_case_list", awkward_dir)

@@ -74,6 +74,29 @@ def test_stopped_append_happens_once(spark, warehouse, despite_stops):
     assert_same_rows(table.read().select("step"), [(1,), (2,)])
 
 
+def test_append_that_was_moved_only_in_part_is_completed(spark, warehouse, tmp_path):
+    rows = spark.range(6, numPartitions=3)
+    table = warehouse.append_table("t", rows.schema)
+    table.append(rows, "first")
+    # The state in which a stop leaves storage that moves a folder file by file.
+    folder = tmp_path / "warehouse" / "t"
+    draft = folder / next((folder / "_appends" / "first").glob("_draft-*")).name
+    draft.mkdir()
+    unmoved = next((folder / "first").glob("part-*"))
+    unmoved.rename(draft / unmoved.name)
+    table.append(spark.range(0), "first")
+    assert_same_rows(table.read(), rows)
+
+
+def test_commits_alter_the_catalog_table_without_dropping_it(spark, warehouse):
+    for name, layout in {"whole": None, "by_day": by_day("timestamp")}.items():
+        warehouse.store(name, on_days(spark, 1, 2, None), layout)
+        spark.sql(f"ALTER TABLE {warehouse.qualified(name)} SET TBLPROPERTIES (steward = 'ops')")
+        stored = warehouse.store(name, on_days(spark, 2, 2, 3, None, None), layout)
+        assert_same_rows(stored.select("step"), [(2,), (2,), (3,), (None,), (None,)])
+        assert "steward" in dict(spark.sql(f"SHOW TBLPROPERTIES {warehouse.qualified(name)}").collect())
+
+
 def test_appends_show_under_the_catalog_name(spark, warehouse):
     table = warehouse.append_table("t", RAW_SCHEMA)
     for n_appends in (1, 2):
