@@ -3,8 +3,6 @@
 from datetime import timedelta
 from typing import Protocol
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -60,6 +58,7 @@ class FolderTopic:
 
     def __init__(self, spark: SparkSession, path: str, redelivers_within: timedelta | None = None):
         self._table = AppendTable(Location(spark, path), _STORED_SCHEMA)
+        self._id_markers = self._table.location / "_ids"
         self._redelivers_within = redelivers_within
 
     @classmethod
@@ -78,12 +77,11 @@ class FolderTopic:
 
     def without_redeliveries(self, deliveries: DataFrame) -> DataFrame:
         """The subscribed stream with each message once, however late it comes."""
-        thinned = _without_nearby_copies(deliveries)
         if self._redelivers_within is None:
-            return thinned.dropDuplicates(["message_id"])
+            return deliveries.dropDuplicates(["message_id"])
         # The watermark follows the time of arrival, so it expires ids but never drops a message.
         return (
-            thinned.withColumn("arrival", F.current_timestamp())
+            deliveries.withColumn("arrival", F.current_timestamp())
             .withWatermark("arrival", f"{self._redelivers_within.total_seconds()} seconds")
             .dropDuplicatesWithinWatermark(["message_id"])
             .drop("arrival")
@@ -91,22 +89,36 @@ class FolderTopic:
 
     def n_published(self, batch: str) -> int:
         """How many messages of a producer's batch are stored."""
-        labels = self._table.location.names(f"{batch}-from-*")
-        return self._table.read(labels).count() if labels else 0
+        labels = self._table.labels(f"{batch}-from-*")
+        return self._committed(labels).count() if labels else 0
 
     def publish(self, messages: DataFrame, batch: str, start: int) -> None:
-        """Stamp the messages with the time and with ids above all earlier ones, and store them."""
+        """Stamp the messages with the time and with ids above all earlier ones, and store them.
+
+        A marker file first records the highest id so far and the append that goes on from it.
+        """
+        label, last_id = f"{batch}-from-{start:015d}", self._last_id()
+        if not (marker := self._id_markers / f"{last_id:019d}" / label).exists():
+            marker.touch()
         stamps = {
-            "message_id": F.monotonically_increasing_id() + self._last_id() + 1,
+            "message_id": F.monotonically_increasing_id() + last_id + 1,
             "publish_time": F.localtimestamp(),
         }
-        self._table.append(messages.withColumns(stamps), f"{batch}-from-{start:015d}")
+        self._table.append(messages.withColumns(stamps), label)
 
     def _last_id(self) -> int:
-        newest = self._table.location.last_name("[!_]*")
-        if newest is None:
-            return 0
-        return _greatest_id(self._table.read([newest])) or _greatest_id(self.read())
+        recorded = self._id_markers.last_name("[0-9]*")
+        if recorded is None:
+            return _greatest_id(self.read()) if self._table.location.names("[!_]*") else 0
+        labels = (self._id_markers / recorded).names("*")
+        return max(int(recorded), _greatest_id(self._committed(labels)))
+
+    def _committed(self, labels: list[str]) -> DataFrame:
+        """The messages of those of the appends that took place, a stopped one included."""
+        held = [label for label in labels if self._table.holds(label)]
+        for label in held:
+            self._table.bring_into_view(label)
+        return self._table.read(held)
 
 
 class KafkaTopic:
@@ -156,17 +168,3 @@ def kafka_deliveries(records: DataFrame) -> DataFrame:
 
 def _greatest_id(deliveries: DataFrame) -> int:
     return deliveries.agg(F.max("message_id")).first()[0] or 0
-
-
-def _without_nearby_copies(deliveries: DataFrame) -> DataFrame:
-    """Drop the copies of a message within each Arrow batch. Only the ids pass through Python.
-
-    Spark deduplicates a stream after the shuffle only, so a storm of redeliveries of one message
-    would otherwise all go to one task.
-    """
-
-    @F.arrow_udf("boolean")
-    def is_first(ids: pa.Array) -> pa.Array:
-        return pc.equal(pc.rank(ids, tiebreaker="first"), pc.rank(ids, tiebreaker="min"))
-
-    return deliveries.where(is_first("message_id"))

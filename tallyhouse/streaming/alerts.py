@@ -1,10 +1,14 @@
 """Live alerts: rules on single messages, and the transfer that is followed by a cash-out."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyhouse.functions.clock import day_of
 from tallyhouse.functions.values import is_over_limit
-from tallyhouse.operators.joins import balanced_join
+from tallyhouse.operators.joins import balanced_join, distinct_pairs
 from tallyhouse.patterns.cash_outs import LEG_KEYS, cash_out_legs, timely_pairs, transfer_legs
 from tallyhouse.sketches.watchlist import watchlist
 from tallyhouse.sources import datasets
@@ -12,11 +16,18 @@ from tallyhouse.sources.topics import Topic
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.consumer import live_transactions
-from tallyhouse.streaming.runner import DRAIN, Pace
-from tallyhouse.streaming.sinks import keep_appending
+from tallyhouse.streaming.runner import DRAIN, Pace, run
+from tallyhouse.streaming.sinks import batch_label, keep_appending
 
 ALERTS_TABLE = "stream_fraud_alerts"
 PAIRS_TABLE = "stream_transfer_cashout"
+LEGS_TABLE = "stream_cashout_legs"
+
+_LEG_FIELDS = ("message_id", "type", "amount", "nameOrig", "nameDest", "timestamp")
+_PAIRS_SCHEMA = (
+    "transfer_message bigint, cashout_message bigint, payer string, mule string, amount double, "
+    "transfer_time timestamp_ntz, cashout_time timestamp_ntz"
+)
 
 
 def raise_alerts(transactions: DataFrame, listed: DataFrame) -> DataFrame:
@@ -51,15 +62,26 @@ def keep_alerts(
 def keep_cash_out_pairs(topic: Topic, warehouse: Warehouse, pace: Pace = DRAIN) -> DataFrame:
     """Keep a table of transfers whose amount is cashed out within a day, and return it.
 
-    The stream is joined with itself, so a pair is appended by the micro-batch that brings its
-    second half, in whichever order and however far apart the two arrive.
+    Transfers and cash-outs are stored by day, and each micro-batch is joined with the days around
+    its own. So a pair is appended by the batch that brings its second half, in whichever order and
+    however far apart the two arrive, and the stream keeps no state for the join.
     """
-    transfers = transfer_legs(live_transactions(topic, pace, "TRANSFER"), "message_id")
-    cash_outs = cash_out_legs(live_transactions(topic, pace, "CASH_OUT"), "message_id")
-    pairs = timely_pairs(cash_outs.join(transfers, LEG_KEYS)).withColumnsRenamed(
-        {"transfer_id": "transfer_message", "cashout_id": "cashout_message"}
-    )
-    return keep_appending(pairs, warehouse, PAIRS_TABLE, pace)
+    legs = live_transactions(topic, pace, "TRANSFER", "CASH_OUT").where(F.isnotnull("timestamp"))
+    legs = legs.select(*_LEG_FIELDS, F.lit(0).cast("long").alias("batch_id"))
+    stored_legs = warehouse.append_table(LEGS_TABLE, legs.schema)
+    table = warehouse.append_table(PAIRS_TABLE, StructType.fromDDL(_PAIRS_SCHEMA))
+
+    def pair_up(batch: DataFrame, batch_id: int) -> None:
+        new = materialize(batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        day = F.unix_date(day_of("timestamp"))
+        stored_legs.append(new, batch_label(batch_id), folder_by=day)
+        days = [number for (number,) in new.select(day).distinct().collect()]
+        near = stored_legs.read_subfolders({str(n + step) for n in days for step in (-1, 0, 1)})
+        earlier = near.where(F.col("batch_id") < batch_id)
+        table.append(_new_pairs(new, earlier), batch_label(batch_id))
+
+    run(legs, pair_up, warehouse, PAIRS_TABLE, pace)
+    return table.read()
 
 
 def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +93,16 @@ def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_transfer_cashout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live transfers whose recipient cashes out the same amount within 24 hours."""
     return keep_cash_out_pairs(datasets.topic_messages(spark, data_dir), Warehouse.temporary(spark))
+
+
+def _new_pairs(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The pairs of which at least one half is new. Hot keys on either side are salted."""
+    transfers, cash_outs = (
+        partial(legs, id_column="message_id") for legs in (transfer_legs, cash_out_legs)
+    )
+    joined = distinct_pairs(transfers(earlier.union(new)), cash_outs(new), LEG_KEYS).unionByName(
+        distinct_pairs(cash_outs(earlier), transfers(new), LEG_KEYS)
+    )
+    return timely_pairs(joined).withColumnsRenamed(
+        {"transfer_id": "transfer_message", "cashout_id": "cashout_message"}
+    )

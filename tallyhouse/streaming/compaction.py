@@ -13,7 +13,7 @@ from tallyhouse.streaming.runner import DRAIN, Pace
 from tallyhouse.streaming.sinks import MergedTable, unchanged
 
 COMPACTED = MergedTable(
-    "stream_transactions_by_day", unchanged, by_day("event_time", "transactionID")
+    "stream_transactions_by_day", by_day("event_time", "transactionID"), combine=unchanged
 )
 
 

@@ -1,5 +1,8 @@
 """The streams that live tables are built from: each valid message of a topic, exactly once."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,19 +12,19 @@ from tallyhouse.sources.topics import Topic
 from tallyhouse.streaming.runner import Pace
 
 
-def live_messages(topic: Topic, pace: Pace, of_type: str | None = None) -> DataFrame:
+def live_messages(topic: Topic, pace: Pace, *types: str) -> DataFrame:
     """The stream of valid messages: ``message_id``, ``publish_time`` and the 13 fields.
 
     Decoding comes after the shuffle by message id, so it is spread evenly whatever the topic is.
-    If only one payment type is wanted, most others are dropped before they are shuffled or decoded.
+    If only some payment ``types`` are wanted, most others are dropped before that shuffle.
     """
     deliveries = topic.subscribe(pace.batch_size)
-    if of_type:
-        deliveries = deliveries.where(may_hold(of_type))
+    if types:
+        deliveries = deliveries.where(reduce(or_, map(may_hold, types)))
     messages = valid_messages(decode_payloads(topic.without_redeliveries(deliveries)))
-    return messages.where(F.col("type") == of_type) if of_type else messages
+    return messages.where(F.col("type").isin(*types)) if types else messages
 
 
-def live_transactions(topic: Topic, pace: Pace, of_type: str | None = None) -> DataFrame:
+def live_transactions(topic: Topic, pace: Pace, *types: str) -> DataFrame:
     """The same stream, with each message's event time as its ``timestamp``."""
-    return live_messages(topic, pace, of_type).withColumn("timestamp", evaluated_once(event_time()))
+    return live_messages(topic, pace, *types).withColumn("timestamp", evaluated_once(event_time()))

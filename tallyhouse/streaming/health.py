@@ -15,9 +15,9 @@ from tallyhouse.sources.topics import Topic
 from tallyhouse.storage.layouts import by_day
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.runner import DRAIN, Pace
-from tallyhouse.streaming.sinks import AggregateTable
+from tallyhouse.streaming.sinks import MergedTable
 
-HEALTH = AggregateTable("stream_health", ["publish_hour"], by_day("publish_hour"))
+HEALTH = MergedTable("stream_health", by_day("publish_hour"), ["publish_hour"])
 TOLERATED_DELAY = timedelta(seconds=60)
 
 

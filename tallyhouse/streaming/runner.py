@@ -4,6 +4,7 @@ import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import chain, count, filterfalse
 from threading import Event, Lock, Timer
 
 from pyspark.errors import StreamingQueryException
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.session import SHUFFLE_PARTITIONS, shuffle_width
+from tallyhouse.storage.files import Location
 from tallyhouse.storage.scratch import scratch_scope
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -83,7 +85,7 @@ def running(
     else:
         writer = writer.trigger(processingTime=f"{int(pace.poll_seconds * 1000)} milliseconds")
     with _state_settings(stream.sparkSession):
-        query = writer.start(checkpointLocation=f"{warehouse.root.path}/checkpoints/{job}")
+        query = writer.start(checkpointLocation=_checkpoint(warehouse, job).path)
     deadline = Timer(pace.time_limit or 0, wind_down)
     if pace.time_limit is not None:
         deadline.start()
@@ -94,7 +96,7 @@ def running(
             raise
     finally:
         deadline.cancel()
-        query.stop()
+        wind_down()
 
 
 def run(
@@ -110,13 +112,28 @@ def run(
         query.awaitTermination()
 
 
+def _checkpoint(warehouse: Warehouse, job: str) -> Location:
+    """The job's checkpoint folder.
+
+    A query that is stopped while it writes its very first offsets leaves a temporary file, and
+    Spark then refuses the folder for good. Nothing was consumed yet, so the next folder is used.
+    """
+
+    def is_stillborn(folder: Location) -> bool:
+        has_progress = folder.last_name("{offsets,commits,state}/[!.]*") is not None
+        return not has_progress and folder.last_name("offsets/*") is not None
+
+    names = chain([job], (f"{job}.{attempt}" for attempt in count(1)))
+    return next(filterfalse(is_stillborn, (warehouse.root / "checkpoints" / n for n in names)))
+
+
 def _await_batch_end(query: StreamingQuery, seconds: float) -> None:
     def last_report() -> str | None:
         progress = query.lastProgress
         return None if progress is None else progress.timestamp
 
     deadline, before = time.monotonic() + seconds, last_report()
-    while time.monotonic() < deadline and query.status["isTriggerActive"]:
+    while time.monotonic() < deadline and query.isActive and query.status["isTriggerActive"]:
         if last_report() != before:
             return
         time.sleep(0.01)

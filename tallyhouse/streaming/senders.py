@@ -1,6 +1,7 @@
 """Live state per sender: sessions of activity, latest balance and running totals."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,17 +10,15 @@ from tallyhouse.functions.clock import floor_time, interval
 from tallyhouse.functions.values import one_if
 from tallyhouse.sources import datasets
 from tallyhouse.sources.topics import Topic
+from tallyhouse.storage.layouts import fitted_hash
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.consumer import live_transactions
 from tallyhouse.streaming.runner import DRAIN, Pace
-from tallyhouse.streaming.sinks import AggregateTable, MergedTable
+from tallyhouse.streaming.sinks import MergedTable
 from tallyhouse.streaming.windows import message_totals
 
 SESSION_GAP = timedelta(minutes=30)
 
-# The senders of any micro-batch are scattered over the whole of these tables.
-_BATCHES_PER_MERGE = 60
-
 
 def join_sessions(spells: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Merge each sender's spells of activity that overlap or lie at most ``gap`` apart.
@@ -45,10 +44,9 @@ def join_sessions(spells: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     )
 
 
-SESSIONS = MergedTable("stream_sender_sessions", join_sessions, merge_every=_BATCHES_PER_MERGE)
-SENDER_STATE = AggregateTable(
-    "stream_sender_state", ["name_sender"], merge_every=_BATCHES_PER_MERGE
-)
+_BY_SENDER = partial(fitted_hash, key="name_sender")
+SESSIONS = MergedTable("stream_sender_sessions", _BY_SENDER, ["name_sender"], join_sessions)
+SENDER_STATE = MergedTable("stream_sender_state", _BY_SENDER, ["name_sender"])
 
 
 def keep_sessions(topic: Topic, warehouse: Warehouse, pace: Pace = DRAIN) -> DataFrame:

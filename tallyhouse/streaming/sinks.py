@@ -2,13 +2,10 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import count, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallyhouse.operators.numbering import greatest_per_group
 from tallyhouse.session import small_frame
 from tallyhouse.storage.layouts import Layout
 from tallyhouse.storage.scratch import materialize
@@ -18,9 +15,6 @@ from tallyhouse.streaming.runner import Pace, run
 
 Transform = Callable[[DataFrame], DataFrame]
 
-_UPDATED_IN = "batch_id"
-_CHANGES = "_changes"
-
 
 def unchanged(rows: DataFrame) -> DataFrame:
     """The transform that does nothing."""
@@ -42,8 +36,7 @@ def append_batch(table: AppendTable, rows: DataFrame, batch_id: int) -> None:
     if table.holds(batch_label(batch_id)):
         # A stream commits its state only as a batch is read, so even a replay has to be read.
         rows.write.save(format="noop", mode="append")
-    else:
-        table.append(rows, batch_label(batch_id))
+    table.append(rows, batch_label(batch_id))
 
 
 def keep_appending(
@@ -63,31 +56,22 @@ def keep_appending(
     return table.read()
 
 
-def merged_changes(warehouse: Warehouse, name: str) -> list[str]:
-    """The folders of changes that the table of that name has taken in and no longer needs."""
-    folder = warehouse.root / f"{name}{_CHANGES}"
-    if not (labels := folder.names("batch-*")):
-        return []
-    last = batch_label(warehouse.table(name).current().progress)
-    return [f"{folder.path}/{label}" for label in labels if label <= last]
-
-
 @dataclass(frozen=True)
 class MergedTable:
-    """A table that holds ``combine`` of the changes of all micro-batches so far.
+    """A stored table that is current after every micro-batch.
 
-    ``combine`` must give the same result when some of its input is its own earlier output, and must
-    never combine rows across partitions. A merge rewrites the partitions that have changes.
+    A batch rewrites only the partitions of its changes. There, ``combine`` gets the changes with
+    the stored rows of the same ``keys``, or with all rows if no keys are named. It must give the
+    same result when some of its input is its own earlier output. Without ``combine``, the changes
+    replace those rows, as the updates of a streaming aggregation do.
 
-    Where even a few changes touch much of the table, ``merge_every`` spreads that cost: a batch is
-    then only appended to ``<name>_changes``, and ``read`` combines what is waiting there with the
-    rest. The catalog shows the table as of its last merge.
+    ``layout`` may be a function that fits one to the first batch.
     """
 
     name: str
-    combine: Transform
-    layout: Layout | None = None
-    merge_every: int = 1
+    layout: Layout | Callable[[DataFrame], Layout]
+    keys: Sequence[str] = ()
+    combine: Transform | None = None
 
     def keep(
         self, stream: DataFrame, warehouse: Warehouse, pace: Pace, changes_of: Transform = unchanged
@@ -97,7 +81,7 @@ class MergedTable:
         def merge(batch: DataFrame, batch_id: int) -> None:
             self.write(warehouse, changes_of(batch), batch_id)
 
-        run(stream, merge, warehouse, self.name, pace)
+        run(stream, merge, warehouse, self.name, pace, "append" if self.combine else "update")
         return self.read(warehouse) if self.exists(warehouse) else changes_of(empty_batch(stream))
 
     def exists(self, warehouse: Warehouse) -> bool:
@@ -106,64 +90,27 @@ class MergedTable:
 
     def write(self, warehouse: Warehouse, changes: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch's combined changes, unless that has been done."""
-        table = warehouse.table(self.name)
-        if table.exists():
-            append_batch(self._changes(warehouse), changes, batch_id)
-        else:
-            table.replace(changes, self.layout, progress=batch_id)
-        if batch_id >= table.current().progress + self.merge_every:
-            self._merge_waiting(warehouse, batch_id)
-        if batch_id == table.current().progress:
-            warehouse.register(self.name)
+        # A stream commits its state only as a batch is read, so even a replay has to be read.
+        table, changes = warehouse.table(self.name), materialize(changes)
+        if not table.exists():
+            layout = self.layout(changes) if callable(self.layout) else self.layout
+            table.replace(changes, layout, progress=batch_id)
+        elif (commit := table.current()).progress < batch_id:
+            touched = commit.layout.partitions_of(changes)
+            stored = table.read(touched).select(*changes.columns)
+            table.replace_partitions(self._merged(stored, changes), touched, progress=batch_id)
+        warehouse.register(self.name)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The rows as of the last micro-batch, without the partition column."""
-        changes, labels = self._changes(warehouse), self._waiting_labels(warehouse)
-        merged = warehouse.read(self.name).select(*changes.schema.names)
-        return self.combine(merged.union(changes.read(labels))) if labels else merged
-
-    def _merge_waiting(self, warehouse: Warehouse, batch_id: int) -> None:
         table = warehouse.table(self.name)
-        layout = table.current().layout
-        if layout is None:
-            table.replace(self.read(warehouse), progress=batch_id)
-            return
-        waiting = self._changes(warehouse).read(self._waiting_labels(warehouse))
-        touched = layout.partitions_of(waiting)
-        both = table.read(touched).select(*waiting.columns).union(waiting)
-        table.replace_partitions(self.combine(both), touched, progress=batch_id)
-
-    def _changes(self, warehouse: Warehouse) -> AppendTable:
-        commit = warehouse.table(self.name).current()
-        partition_column = commit.layout and commit.layout.column
-        schema = StructType([field for field in commit.schema if field.name != partition_column])
-        return AppendTable(warehouse.root / f"{self.name}{_CHANGES}", schema)
-
-    def _waiting_labels(self, warehouse: Warehouse) -> list[str]:
-        later = map(batch_label, count(warehouse.table(self.name).current().progress + 1))
-        return list(takewhile(self._changes(warehouse).holds, later))
-
-
-class AggregateTable:
-    """The stored result of a streaming aggregation, which sends only the groups that changed."""
-
-    def __init__(
-        self, name: str, keys: Sequence[str], layout: Layout | None = None, merge_every: int = 1
-    ):
-        self._table = MergedTable(
-            name, lambda rows: greatest_per_group(rows, keys, [_UPDATED_IN]), layout, merge_every
-        )
-
-    def keep(self, aggregation: DataFrame, warehouse: Warehouse, pace: Pace) -> DataFrame:
-        """Run the aggregation, with each update replacing its group's row; return the table."""
-
-        def update(groups: DataFrame, batch_id: int) -> None:
-            stamped = groups.withColumn(_UPDATED_IN, F.lit(batch_id).cast("long"))
-            self._table.write(warehouse, stamped, batch_id)
-
-        run(aggregation, update, warehouse, self._table.name, pace, mode="update")
-        return self.read(warehouse) if self._table.exists(warehouse) else empty_batch(aggregation)
-
-    def read(self, warehouse: Warehouse) -> DataFrame:
-        """Each group's values as of the last micro-batch."""
-        return self._table.read(warehouse).drop(_UPDATED_IN)
+        return table.read().drop(table.current().layout.column)
+
+    def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        if not self.keys:
+            return self.combine(stored.union(changes))
+        changed = changes.select(F.struct(*self.keys).alias("changed_key"))
+        same_key = F.struct(*self.keys) == F.col("changed_key")
+        if self.combine:
+            changes = self.combine(stored.join(changed, same_key, "semi").union(changes))
+        return stored.join(changed, same_key, "anti").unionByName(changes)

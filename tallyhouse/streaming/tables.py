@@ -33,9 +33,9 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
 LATEST = MergedTable(
     "stream_latest",
+    by_id_range("id_transaction", ids_per_run=5_000_000, partitions=1 << 16),
+    ["id_transaction"],
     latest_versions,
-    by_id_range("id_transaction", ids_per_run=50_000_000, partitions=1024),
-    merge_every=10,
 )
 
 

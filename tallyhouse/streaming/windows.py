@@ -18,7 +18,7 @@ from tallyhouse.storage.scratch import cached
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.consumer import live_transactions
 from tallyhouse.streaming.runner import DRAIN, Pace, run
-from tallyhouse.streaming.sinks import AggregateTable, MergedTable, append_batch, empty_batch
+from tallyhouse.streaming.sinks import MergedTable, append_batch, empty_batch
 
 
 def _summed_per_window(rows: DataFrame) -> DataFrame:
@@ -26,13 +26,15 @@ def _summed_per_window(rows: DataFrame) -> DataFrame:
     return rows.groupBy("window_start").agg(*sums)
 
 
-HOURLY_TOTALS = AggregateTable(
-    "stream_hourly_totals", ["hour_start", "payment_type"], by_day("hour_start")
+HOURLY_TOTALS = MergedTable(
+    "stream_hourly_totals", by_day("hour_start"), ["hour_start", "payment_type"]
 )
-BURSTS = AggregateTable(
-    "stream_recipient_bursts", ["name_recipient", "window_start"], by_day("window_start")
+BURSTS = MergedTable(
+    "stream_recipient_bursts", by_day("window_start"), ["name_recipient", "window_start"]
+)
+CLOSED_WINDOWS = MergedTable(
+    "stream_closed_windows", by_day("window_start"), combine=_summed_per_window
 )
-CLOSED_WINDOWS = MergedTable("stream_closed_windows", _summed_per_window, by_day("window_start"))
 LATE_TABLE = "stream_late_messages"
 
 

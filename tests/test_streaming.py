@@ -5,6 +5,7 @@ import time
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.definitions import definition
 from tallyhouse.learning.fraud_model import train_fraud_model
@@ -19,7 +20,7 @@ from tallyhouse.sources.topics import FolderTopic
 from tallyhouse.storage.layouts import by_id_range
 from tallyhouse.streaming import alerts, health, scoring, senders, tables, windows
 from tallyhouse.streaming.compaction import compact
-from tallyhouse.streaming.ingest import Ingest, relay
+from tallyhouse.streaming.ingest import STREAM_TABLE, Ingest, relay
 from tallyhouse.streaming.producer import (
     UNPUBLISHABLE_TABLE,
     Producer,
@@ -27,7 +28,7 @@ from tallyhouse.streaming.producer import (
     warehouse_topic,
 )
 from tallyhouse.streaming.runner import Pace
-from tallyhouse.streaming.sinks import MergedTable, merged_changes
+from tallyhouse.streaming.sinks import MergedTable
 from tests.support import (
     assert_matches_definition,
     assert_same_rows,
@@ -67,6 +68,12 @@ CONSUMERS = {
     "stream_sender_state": senders.keep_sender_state,
     "stream_fraud_alerts": alerts.keep_alerts,
 }
+TABLES = {
+    "stream_append": STREAM_TABLE,
+    "stream_dedupe": tables.MESSAGES_TABLE,
+    "stream_upsert": tables.LATEST.name,
+    "stream_fact_append": tables.FACT_TABLE,
+}
 
 
 def deliver(folder, *deliveries):
@@ -89,10 +96,13 @@ def interrupted(request, spark, awkward_dir, tmp_path_factory, despite_stops):
     def compute(name):
         folder = tmp_path_factory.mktemp(name)
         for part in range(2):
-            deliver(folder / "topic", *deliveries[part::2])
+            deliver(folder / "topic", *deliveries[part::3])
         topic, warehouse = FolderTopic(spark, str(folder / "topic")), new_warehouse(spark, folder)
         arguments = [topic, warehouse, *lookups.get(name, []), FILE_BY_FILE]
-        return despite_stops(warehouse, lambda: CONSUMERS[name](*arguments))
+        despite_stops(warehouse, lambda: CONSUMERS[name](*arguments))
+        deliver(folder / "topic", *deliveries[2::3])
+        returned = despite_stops(warehouse, lambda: CONSUMERS[name](*arguments))
+        return returned, spark.table(warehouse.qualified(TABLES.get(name, name)))
 
     yield from started_ahead(request, compute)
 
@@ -112,7 +122,9 @@ def exports(spark, tmp_path):
 
 @pytest.mark.parametrize("name", CONSUMERS)
 def test_shuffled_batches_and_stops_change_nothing(request, interrupted, awkward_dir, name):
-    assert_matches_definition(interrupted[request.node.name].result(), name, awkward_dir)
+    returned, in_catalog = interrupted[request.node.name].result()
+    assert_matches_definition(returned, name, awkward_dir)
+    assert_same_rows(in_catalog.select(returned.columns), returned)
 
 
 def test_published_payloads_hold_the_lines_values(spark, awkward_dir):
@@ -211,16 +223,36 @@ def test_late_rows_join_a_compacted_day(topic, warehouse, tmp_path, despite_stop
     assert len(compacted.inputFiles()) == 2 and len(before & set(compacted.inputFiles())) == 1
 
 
-@pytest.mark.parametrize("layout", [None, by_id_range("id", 2, 8)], ids=["whole", "by range"])
-def test_waiting_changes_are_read_and_later_merged(spark, warehouse, layout):
-    table = MergedTable("t", lambda rows: rows.distinct(), layout, merge_every=2)
-    n_merged = []
-    for batch_id in (0, 1, 1, 2, 2, 3):
-        table.write(warehouse, spark.range(batch_id, batch_id + 2), batch_id)
-        assert_same_rows(table.read(warehouse), spark.range(batch_id + 2))
-        n_merged.append(spark.table(warehouse.qualified("t")).count())
-    assert n_merged == [2, 2, 2, 4, 4, 4]
-    assert [folder[-1] for folder in merged_changes(warehouse, "t")] == ["1", "2"]
+def test_each_batch_is_merged_at_once_and_combines_only_its_own_keys(spark, warehouse):
+    combined = []
+
+    def summed(rows):
+        combined.append({row.id for row in rows.collect()})
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    table = MergedTable("t", by_id_range("id", 100, 8), ["id"], summed)
+    for batch_id in (0, 1, 1, 2):
+        changes = spark.range(batch_id, batch_id + 2).selectExpr("id", "1L AS n")
+        table.write(warehouse, changes, batch_id)
+        stored = spark.table(warehouse.qualified("t"))
+        assert tuple(stored.agg(F.count("*"), F.sum("n")).first()) == (batch_id + 2, 2 * batch_id + 2)
+    assert combined == [{1, 2}, {2, 3}]
+
+
+def test_consumer_stopped_while_writing_its_first_offsets_resumes(topic, warehouse, tmp_path):
+    leftover = tmp_path / "warehouse" / "checkpoints" / "ingest" / "offsets" / ".0.1234.tmp"
+    leftover.parent.mkdir(parents=True)
+    leftover.touch()
+    for n in (1, 2):
+        deliver(tmp_path / "topic", delivery(n, transactionID=n))
+        assert ids_in(keep_deliveries(topic, warehouse, Pace())) == [1, 2][:n]
+
+
+def test_message_ids_stay_distinct_after_a_trial(exports, topic, warehouse):
+    producer = Producer(exports, topic, warehouse)
+    producer.trial(rows_per_file=1)
+    producer.run(FILE_BY_FILE)
+    assert ids_in(tables.keep_messages(topic, warehouse)) == [1, 1, 2, 3, 4, 4, 4]
 
 
 def test_type_written_with_escapes_is_still_paired(topic, warehouse, tmp_path):
