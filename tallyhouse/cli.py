@@ -9,11 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import catalog
+from tallyhouse.incremental.files import ingest_files
 from tallyhouse.incremental.labels import LabelHistory
 from tallyhouse.incremental.loads import catch_up
+from tallyhouse.incremental.nightly import NightlyWarehouse
 from tallyhouse.incremental.star import CurrentFact, CurrentNestedMart
 from tallyhouse.incremental.transactions import CurrentTransactions
 from tallyhouse.learning.fraud_model import train_fraud_model
+from tallyhouse.patterns.cases import monitor
 from tallyhouse.plans.landing import RAW_TABLE
 from tallyhouse.plans.models import LAYERS
 from tallyhouse.plans.nested import BY_RECIPIENT, BY_SENDER
@@ -33,7 +36,6 @@ from tallyhouse.streaming.ingest import Ingest, relay
 from tallyhouse.streaming.producer import Producer, warehouse_topic
 from tallyhouse.streaming.recovery import replay_dead_letters
 from tallyhouse.streaming.runner import Pace
-from tallyhouse.streaming.sinks import merged_changes
 
 Options = argparse.Namespace
 
@@ -103,6 +105,24 @@ def _load(spark: SparkSession, options: Options) -> None:
     warehouse.register_all()
 
 
+def _nightly(spark: SparkSession, options: Options) -> None:
+    """Carry the new loads through all models, and publish each run as a whole."""
+    warehouse = _warehouse(spark, options)
+    changes = spark.read.schema(LOAD_SCHEMA).parquet(options.changes)
+    catch_up(NightlyWarehouse(warehouse), warehouse.read(RAW_TABLE), changes)
+
+
+def _ingest(spark: SparkSession, options: Options) -> None:
+    """Append the export files that the ledger does not list yet."""
+    ingest_files(Exports(spark, options.exports), _warehouse(spark, options))
+
+
+def _monitor(spark: SparkSession, options: Options) -> None:
+    """Raise alerts by the fraud rules and rank the cases for investigators."""
+    warehouse = _warehouse(spark, options)
+    monitor(warehouse.read(RAW_TABLE), warehouse)
+
+
 def _train(spark: SparkSession, options: Options) -> None:
     """Fit and store the fraud model with which messages are scored."""
     warehouse = _warehouse(spark, options)
@@ -143,8 +163,7 @@ def _superseded(spark: SparkSession, options: Options) -> None:
     warehouse = _warehouse(spark, options)
     for name in warehouse.table_names():
         table = warehouse.table(name)
-        folders = table.superseded_folders() + merged_changes(warehouse, name)
-        for path in folders + table.superseded_commits():
+        for path in table.superseded_folders() + table.superseded_commits():
             print(path)
 
 
@@ -232,6 +251,9 @@ def _parser() -> argparse.ArgumentParser:
     loading = add(_load, stored)
     loading.add_argument("--changes", required=True, help="Parquet table of the loads")
     loading.add_argument("--table", choices=FOLLOWERS, action="append", help="by default, all")
+    add(_nightly, stored).add_argument("--changes", required=True, help="Parquet table of loads")
+    add(_ingest, stored).add_argument("--exports", required=True, help="folder of CSV files")
+    add(_monitor, stored)
     add(_train, stored)
     publishing = add(_publish, stored, producing, topic, paced)
     publishing.add_argument("--first-rows", type=int, help="a trial: only so many rows per file")

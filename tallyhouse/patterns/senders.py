@@ -1,6 +1,6 @@
 """Senders that are emptied, or that keep a large sum below the flag's limit."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import DAY, TICK
@@ -12,12 +12,17 @@ from tallyhouse.sources import datasets
 from tallyhouse.storage.scratch import materialize
 
 
+def is_drain() -> Column:
+    """True for raw transfers and cash-outs that leave a funded account at zero."""
+    empties = is_positive("oldbalanceOrg") & (F.col("newbalanceOrig") == 0)
+    return (is_transfer() | is_cash_out()) & empties
+
+
 def find_drained(raw: DataFrame) -> DataFrame:
     """Each account that a transfer or cash-out left at zero, and its payments since the last."""
     sent = raw.dropna(subset=["nameOrig", "timestamp"]).withColumnRenamed("nameOrig", "name_sender")
-    empties = is_positive("oldbalanceOrg") & (F.col("newbalanceOrig") == 0)
     drained = materialize(
-        sent.where((is_transfer() | is_cash_out()) & empties)
+        sent.where(is_drain())
         .groupBy("name_sender")
         .agg(
             F.count("*").alias("n_drains"),

@@ -9,7 +9,7 @@ import random
 from datetime import datetime, timedelta
 
 from tallyhouse.schema import PAYMENT_TYPES
-from tests.support import HEADER, INF, NAN, at, change, csv_line, payload
+from tests.support import HEADER, INF, NAN, at, change, csv_line, payload, transfer
 
 # The last two sort differently by UTF-8 bytes than by UTF-16 units.
 ODD_NAMES = ["", " C1", "c1", "null", "m5", 'C1,"x"', "Zo\xeb", "Zoe\u0308", "\uff21", "\U0001f600"]
@@ -27,6 +27,11 @@ TIMES = [
     datetime(2023, 3, 12, 2, 30),
     datetime(1969, 12, 31, 23, 59, 59),
 ]
+ROBBED_AFTER_A_VISIT = [
+    transfer("C20", "M1", type="PAYMENT", transactionID=701),
+    transfer("C20", "M2", type="PAYMENT", transactionID=702, timestamp=at(seconds=-1)),
+    transfer("C20", "C2", isFraud=1, transactionID=703, timestamp=at(hours=168)),
+]
 
 BAD_LINES = [
     "",
@@ -79,7 +84,7 @@ def tables() -> dict[str, list[dict]]:
     raw = transactions(rng, 700)
     loads = [change(n, rng.randint(1, 3), **row) for n, row in enumerate(transactions(rng, 250))]
     return {
-        "raw_transactions": raw,
+        "raw_transactions": raw + ROBBED_AFTER_A_VISIT,
         "transaction_loads": loads,
         "csv_lines": _lines(rng),
         "topic_messages": _deliveries(rng, transactions(rng, 350) + raw[:50]),

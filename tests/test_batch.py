@@ -1,10 +1,18 @@
 """The batch job on real CSV files: landing, declared tests, layers and reruns."""
 
 import gzip
+import re
 
 import pytest
 
-from tallyhouse.plans.landing import RAW_TABLE, REFUSED_FILES_TABLE, REJECTS_TABLE, land_exports
+from tallyhouse.incremental.files import LEDGER_TABLE, ROWS_TABLE, ingest_files
+from tallyhouse.plans.landing import (
+    RAW_TABLE,
+    REFUSED_FILES_TABLE,
+    REJECTS_TABLE,
+    land_exports,
+    read_exports,
+)
 from tallyhouse.plans.refresh import CATALOGUE_TABLE, refresh
 from tallyhouse.plans.staging import STAGING_VIEW, stage, staging_transactions
 from tallyhouse.plans.star import SENDER, read_dimensions, store_star
@@ -99,18 +107,49 @@ def test_files_of_one_name_in_different_folders_stay_apart(spark, warehouse, tmp
     assert Exports(spark, str(folder / "a.csv")).lines().first().file_name == "a.csv"
 
 
-def test_only_line_one_is_skipped_and_without_a_shuffle(spark, tmp_path):
+def test_only_line_one_is_skipped_and_without_python_or_a_shuffle(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
     session.conf.set("spark.sql.files.openCostInBytes", "0")
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     files = {f"{size}.csv": [csv_line(step=n) for n in range(size)] for size in (1, 2, 7, 8, 200)}
     files["blank start.csv"] = ["", csv_line()]
     for name, lines in files.items():
         (tmp_path / name).write_bytes("\r\n".join(lines).encode())
-    texts = Exports(session, str(tmp_path)).data_texts()
-    assert "Exchange" not in physical_plan(texts)
-    assert_same_rows(texts, [(line,) for lines in files.values() for line in lines[1:]])
+    rows, rejects = read_exports(Exports(session, str(tmp_path)))
+    assert not re.search(r"\bExchange|Python", physical_plan(rows)) and rejects.isEmpty()
+    wanted = [(name, line.split(",")[1]) for name, lines in files.items() for line in lines[1:]]
+    assert_same_rows(rows.selectExpr("file_name", "string(step)"), wanted)
+
+
+def test_each_delivered_file_is_appended_once(spark, exports, warehouse, tmp_path, stop_at):
+    with stop_at(warehouse, LEDGER_TABLE):
+        ingest_files(exports, warehouse)
+    assert not warehouse.table(ROWS_TABLE).exists()
+    ingest_files(exports, warehouse, files_per_append=2)
+    write_export(tmp_path / "exports" / "f.csv", csv_line(transactionID=9))
+    ledger = ingest_files(exports, warehouse).select("file_name", "n_rows", "n_rejected")
+    assert_same_rows(
+        ledger, [("a+b c.csv", 2, 1), ("d.csv", 1, 1), ("e.csv.tmp", None, None), ("f.csv", 1, 0)]
+    )
+    landed = spark.table(warehouse.qualified(ROWS_TABLE)).select("transactionID")
+    assert_same_rows(landed, [(1,), (1,), (2,), (9,)])
+
+
+def test_stopped_refresh_leaves_every_key_leading_to_its_own_name(spark, warehouse, stop_at):
+    def store(*senders):
+        store_star(stage(frame(spark, [transfer(name, "C9") for name in senders])), warehouse)
+
+    def assert_keys(*wanted):
+        for name in ("fact", SENDER.table):
+            for rows in (warehouse.read(name), spark.table(warehouse.qualified(name))):
+                assert_same_rows(rows.select(SENDER.key, SENDER.text), wanted)
+
+    store("C5")
+    with stop_at(warehouse, "fact"):
+        store("C1", "C5")
+    assert_keys((1, "C5"))
+    store("C1", "C5")
+    assert_keys((1, "C1"), (2, "C5"))
 
 
 def test_staging_comes_in_order_of_time_and_is_exposed_by_name(spark, awkward_dir):

@@ -7,6 +7,7 @@ import pytest
 
 from tallyhouse.incremental.labels import LabelHistory, labels_known_on
 from tallyhouse.incremental.loads import catch_up, split_loads
+from tallyhouse.incremental.nightly import FIGURES_TABLE, NightlyWarehouse
 from tallyhouse.incremental.star import CurrentFact, CurrentNestedMart, GrowingDimension
 from tallyhouse.incremental.transactions import (
     CURRENT_TABLE,
@@ -56,7 +57,7 @@ def interrupted(request, spark, sources, tmp_path_factory, despite_stops):
         despite_stops(warehouse, lambda: catch_up(FOLLOWERS[name](warehouse), *sources))
         follower = FOLLOWERS[name](warehouse)
         follower.apply(split_loads(sources[1])[0])
-        return follower.read().drop("page")
+        return follower.read()
 
     yield from started_ahead(request, compute)
 
@@ -100,6 +101,32 @@ def test_load_rewrites_only_the_id_range_that_it_names(spark, warehouse):
     assert current.where("load_date IS NOT NULL").count() == 1
 
 
+def test_small_load_leaves_most_files_of_a_nested_mart_alone(spark, warehouse):
+    cases = [transaction(transactionID=n, nameDest=f"C{n}", isFraud=1) for n in range(200)]
+    raw, follower = frame(spark, cases), CurrentNestedMart(warehouse, BY_RECIPIENT)
+    before = set(catch_up(follower, raw, loads(spark)).inputFiles())
+    cleared = loads(spark, change(1, 1, transactionID=7))
+    after = set(catch_up(follower, raw, cleared).inputFiles())
+    assert len(before) >= 16 and len(before - after) == 1
+
+
+def test_stopped_nightly_run_publishes_nothing_until_it_is_resumed(spark, warehouse, stop_at):
+    def assert_sizes(n_rows):
+        for name in ("transactions", "dim_sender", "fact", "nested_sender", "clustered_fraud"):
+            assert spark.table(warehouse.qualified(f"{name}_current")).count() == n_rows
+
+    raw, nightly = frame(spark, [transaction(isFraud=1)]), NightlyWarehouse(warehouse)
+    changes = loads(spark, change(1, 1, transactionID=2, nameOrig="C0", isFraud=1))
+    nightly.start(raw)
+    with stop_at(warehouse, FIGURES_TABLE):
+        catch_up(nightly, raw, changes)
+    warehouse.register_all()
+    assert_sizes(1)
+    for _ in range(2):
+        assert catch_up(nightly, raw, changes).count() == 24
+    assert_sizes(2)
+
+
 def test_load_that_was_skipped_over_is_refused(spark, warehouse):
     raw, follower = frame(spark, []), CurrentTransactions(warehouse)
     catch_up(follower, raw, loads(spark, change(1, 2)))

@@ -221,3 +221,15 @@ def test_one_label_gives_no_model_and_no_scores(spark, tmp_path, awkward_dir):
 )
 def test_no_transactions_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+def test_reasons_explain_the_high_scores_of_the_supplied_table(spark, medium_dir):
+    reasons = defaultdict(set)
+    for row in classifier.fraud_score_reasons(spark, medium_dir).collect():
+        assert row.score >= 0.5 and row.log_odds_added > 0 and row.value != row.usual_value
+        reasons[row[:7]].add((row.place, row.log_odds_added))
+    for own in map(sorted, reasons.values()):
+        assert [place for place, _ in own] == [1, 2, 3][: len(own)]
+        assert own == sorted(own, key=lambda reason: -reason[1])
+    high = classifier.fraud_classifier(spark, medium_dir).where("score >= 0.501").collect()
+    assert high and {row.transactionID for row in high} <= {key[0] for key in reasons}
