@@ -33,6 +33,7 @@ _CODE_WORDS = """
     url user util value version view width window work write zone
 """.split()
 _MADE_UP_ROWS = 2000
+_EXCERPT_CHARS = 2000
 
 
 @dataclass(frozen=True)
@@ -66,10 +67,12 @@ def bootstrap_samples(docs: DataFrame, sample_rows: int = 2000) -> DataFrame:
     """Labelled samples for a corpus that has none: ``token`` and ``is_random``.
 
     Ordinary tokens are spelt, in the usual styles of identifiers, from programming words and from
-    words of at most ``sample_rows`` documents. Random ones are hashes in the usual key alphabets.
+    excerpts of at most ``sample_rows`` documents. Random ones are hashes in common key alphabets.
     """
     texts = docs.select(text_of().alias("text")).withColumn("seed", F.xxhash64("text"))
-    passages = texts.select("seed", F.substring("text", 1, 2000).alias("text"))
+    one_in = max(docs.count() // (2 * sample_rows), 1)
+    drawn = texts.where(F.col("seed") % one_in == 0)
+    passages = drawn.select("seed", F.substring("text", 1, _EXCERPT_CHARS).alias("text")).distinct()
     words = F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{3,}"), 0)
     own = passages.orderBy("seed").limit(sample_rows).select("seed", words.alias("words"))
     seeds = docs.sparkSession.range(_MADE_UP_ROWS, numPartitions=1).toDF("seed")
