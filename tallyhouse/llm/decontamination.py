@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import corpus
 from tallyhouse.llm.arrays import let
 from tallyhouse.llm.corpus import ascii_lower, text_of, word_count
-from tallyhouse.llm.rows import look_up, row_key
+from tallyhouse.llm.rows import look_up_documents, row_key
 from tallyhouse.llm.spans import reaches
 from tallyhouse.storage.scratch import materialize
 
@@ -137,8 +137,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_overlaps(
     docs: DataFrame, benchmark: DataFrame, window: int, broadcast_bytes: int
 ) -> tuple[DataFrame, str]:
-    overlaps = find_overlaps(docs, benchmark, window, broadcast_bytes)
-    return look_up(docs, row_key(), overlaps, ["doc_id"])
+    return look_up_documents(docs, find_overlaps(docs, benchmark, window, broadcast_bytes))
 
 
 def _contaminated(overlap: Column, min_percent: float) -> Column:

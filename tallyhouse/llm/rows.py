@@ -1,6 +1,7 @@
 """Adding results to rows whose other columns, whatever their names, must stay as they are."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,9 +35,22 @@ def look_up(
     Returns the rows and the name of the new column. ``table`` has one row per ``key``. It is
     broadcast only if measured to be small; otherwise hot keys are salted by ``spread_by``.
     """
+    return _with_entry(rows, key, table, partial(balanced_join, spread_by=spread_by))
+
+
+def look_up_documents(docs: DataFrame, table: DataFrame) -> tuple[DataFrame, str]:
+    """``look_up`` by ``row_key``. Such a table grows with the corpus, so it is never broadcast.
+
+    Each task hashes its share of the table, which spares the texts a sort.
+    """
+    return _with_entry(docs, row_key(), table.hint("shuffle_hash"), type(docs).join)
+
+
+def _with_entry(
+    rows: DataFrame, key: Column, table: DataFrame, join: Callable[..., DataFrame]
+) -> tuple[DataFrame, str]:
     key_name, entry_name = free_name("_key", rows), free_name("_entry", rows)
     entry = F.struct(*table.drop("key").columns)
     entries = table.select(F.col("key").alias(key_name), entry.alias(entry_name))
-    keyed = rows.withColumn(key_name, key)
-    joined = balanced_join(keyed, entries, [key_name], "left", spread_by=spread_by)
+    joined = join(rows.withColumn(key_name, key), entries, [key_name], "left")
     return joined.drop(key_name), entry_name

@@ -11,7 +11,7 @@ from tallyhouse.llm import corpus
 from tallyhouse.llm.batches import with_computed
 from tallyhouse.llm.corpus import text_of
 from tallyhouse.llm.pigeonring import Ring, link_fingerprints
-from tallyhouse.llm.rows import look_up, row_key
+from tallyhouse.llm.rows import look_up_documents, row_key
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.storage.scratch import materialize
@@ -66,7 +66,7 @@ def drop_near_duplicates(
     members = balanced_join(prints, _leaders(prints, ring, bucket_size), ["fingerprint"])
     leads = F.bool_or(F.col("key") == F.col("leader")).alias("leads")
     fates = materialize(members.groupBy("key").agg(leads, F.count("*").alias("n_rows")))
-    judged, fate = look_up(docs, row_key(), fates.withColumn("row", F.col("key")), ["doc_id"])
+    judged, fate = look_up_documents(docs, fates.withColumn("row", F.col("key")))
     leads, single = F.col(fate)["leads"], F.col(fate)["n_rows"] == 1
     kept = judged.where(F.col(fate).isNull() | (leads & single))
     if not fates.where("leads AND n_rows > 1").isEmpty():

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import corpus, superkmers
 from tallyhouse.llm.batches import bound_batches, with_computed
 from tallyhouse.llm.corpus import text_of
-from tallyhouse.llm.rows import look_up, row_key
+from tallyhouse.llm.rows import look_up_documents, row_key
 from tallyhouse.session import shuffle_width
 from tallyhouse.storage.scratch import materialize
 
@@ -132,7 +132,7 @@ def remove_repeated_passages(
         .agg(*[F.sort_array(F.collect_list(edge)).alias(f"{edge}s") for edge in ("start", "end")])
         .select(F.struct("doc_id", "checksum").alias("key"), "starts", "ends")
     )
-    marked, entry = look_up(docs, row_key(), cuts, ["doc_id"])
+    marked, entry = look_up_documents(docs, cuts)
     results = "n_words long, n_removed long, kept_text binary"
     inputs = text_of().cast("binary"), F.col(entry)["starts"], F.col(entry)["ends"]
     cleaned = with_computed(marked, _without_stretches, results, *inputs).drop(entry)
