@@ -7,6 +7,7 @@ buckets settles what it can, and sends on only its earliest copy of each window
 
 import math
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +29,7 @@ _MIN_SAMPLED = 20
 # Minimisers beyond the busiest ones are compared just as exactly, only in fuller buckets.
 _MAX_SALTED = 500_000
 _BUCKETS_PER_TASK = 4
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _STRETCH = {"doc_id": pa.int64(), "checksum": pa.int64(), "start": pa.int64(), "end": pa.int64()}
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
@@ -99,7 +101,8 @@ def repeated_stretches(texts: DataFrame, window: int, minimiser: int, routing: R
 
     parcels = texts.mapInArrow(send, "bucket long, places binary, words binary")
     columns = "doc_id long, checksum long, start long, end long, undecided binary"
-    judged = materialize(parcels.groupBy("bucket").applyInArrow(settle, columns))
+    with _shuffle_files_freed(texts.sparkSession):
+        judged = materialize(parcels.groupBy("bucket").applyInArrow(settle, columns))
     # A window's group holds the rows of one document per salt.
     earliest = F.min("doc_id").over(Window.partitionBy("undecided"))
     finalists = judged.where(F.col("undecided").isNotNull()).withColumn("earliest", earliest)
@@ -146,6 +149,17 @@ def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
 
 
+@contextmanager
+def _shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a job's shuffle files as soon as the job ends."""
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+
+
 def _without_stretches(
     text: bytes, starts: list[int] | None, ends: list[int] | None
 ) -> tuple[int, int, bytes]:
