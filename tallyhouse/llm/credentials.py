@@ -70,7 +70,9 @@ def redact_secrets(
     """The documents with ``label`` in place of every secret value. Other texts stay as they are."""
     name = free_name("_spans", docs)
     values = F.array_sort(
-        F.transform(name, lambda s: F.struct(s["value_start"].alias("start"), s["end"].alias("end")))
+        F.transform(
+            name, lambda s: F.struct(s["value_start"].alias("start"), s["end"].alias("end"))
+        )
     )
     cleaned = redacted(F.col("text"), values, lambda _: F.lit(label))
     return _with_spans(docs, name, model, min_bits).withColumn("text", cleaned).drop(name)

@@ -117,7 +117,8 @@ def cut_benchmark_spans(
 
     lead = F.regexp_extract("text", f"^[{_SEPARATORS}]*", 0)
     pieces = F.regexp_extract_all("text", F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)
-    text = F.when(spans.isNull(), F.col("text")).otherwise(F.concat(lead, let(pieces, between_spans)))
+    rest = F.concat(lead, let(pieces, between_spans))
+    text = F.when(spans.isNull(), F.col("text")).otherwise(rest)
     return marked.withColumn("text", text).drop(entry)
 
 
@@ -154,7 +155,8 @@ def _windows(texts: DataFrame) -> DataFrame:
     """One row for each ``start`` of ``length`` words, with their ``code``."""
     last = F.size("word_codes") - F.col("length")
     starts = texts.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-    return starts.withColumn("code", F.xxhash64(F.slice("word_codes", F.col("start") + 1, "length")))
+    code = F.xxhash64(F.slice("word_codes", F.col("start") + 1, "length"))
+    return starts.withColumn("code", code)
 
 
 def _phrase() -> Column:
@@ -170,7 +172,9 @@ def _merged(spans: Column) -> Column:
         return F.zip_with(
             F.concat(F.array(F.lit(0)), gaps),
             F.concat(gaps, F.array(F.size(spans))),
-            lambda first, end: F.struct(spans[first]["start"].alias("start"), reach[end].alias("end")),
+            lambda first, end: F.struct(
+                spans[first]["start"].alias("start"), reach[end].alias("end")
+            ),
         )
 
     return let(reaches(spans), merge)

@@ -63,7 +63,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.3, separator: str =
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every crawled page, as plain text."""
     extracted = extract_main_text(corpus.pages(spark, data_dir))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def _measures(paths: Sequence[TagPath], blocks: Sequence[Block]) -> tuple[np.ndarray, np.ndarray]:
@@ -80,11 +81,12 @@ def _measures(paths: Sequence[TagPath], blocks: Sequence[Block]) -> tuple[np.nda
     furniture = np.array([path.in_furniture for path in paths])
     eligible = ~furniture & (linked < _MAX_LINK_SHARE * characters)
     plain = characters - linked
-    return np.column_stack([plain, plain / n_nodes, marks, marks / n_nodes]) * eligible[:, None], eligible
+    measures = np.column_stack([plain, plain / n_nodes, marks, marks / n_nodes])
+    return measures * eligible[:, None], eligible
 
 
 def _smoothed(paths: Sequence[TagPath], measures: np.ndarray) -> np.ndarray:
-    """Spread each path's measures over its container, so headings and lists stay with their text."""
+    """Spread each path's measures over its container, which keeps headings with their text."""
     pooled, articles = measures.copy(), [0] * len(paths)
     for number, path in enumerate(paths):
         articles[number] = number if path.tag in ARTICLES else articles[path.parent]

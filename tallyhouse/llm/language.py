@@ -42,7 +42,8 @@ def fit_dictionaries(
     by their hash, so neither copies nor the order of rows matter. Rows without a label or a letter
     are ignored. More than ``max_languages`` labels are an error.
     """
-    texts = labelled.select(F.col("lang").cast("string"), F.make_valid_utf8(text_of()).alias("text"))
+    text = F.make_valid_utf8(text_of()).alias("text")
+    texts = labelled.select(F.col("lang").cast("string"), text)
     texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     drawn = texts.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     counts = drawn.groupBy("lang").agg(F.approx_count_distinct("draw")).take(max_languages + 1)
@@ -133,7 +134,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document, with the held-out ones marked."""
     docs = corpus.documents(spark, data_dir).select("doc_id", "text")
     identified = identify_languages(docs, corpus_dictionaries(spark, data_dir))
-    return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "accepted")
+    marked = identified.withColumn("held_out", held_out())
+    return marked.select("doc_id", "held_out", "lang_pred", "score", "accepted")
 
 
 def _normalise(text: str) -> bytes:

@@ -92,7 +92,8 @@ def bounded_buckets(fingerprints: DataFrame, ring: Ring, bucket_size: int) -> Da
     spark, limit = fingerprints.sparkSession, max(bucket_size, 2**ring.max_distance)
     shared = F.col("fingerprint").bitwiseAND(F.col("mask"))
     masks = [F.lit(ring.chain(n, ring.exact_length())).cast("long") for n in range(ring.n_segments)]
-    entries = fingerprints.select("fingerprint", F.posexplode(F.array(masks)).alias("start", "mask"))
+    chains = F.posexplode(F.array(masks)).alias("start", "mask")
+    entries = fingerprints.select("fingerprint", chains)
     settled = []
     while True:
         entries = entries.withColumn("shared", shared)
@@ -104,7 +105,8 @@ def bounded_buckets(fingerprints: DataFrame, ring: Ring, bucket_size: int) -> Da
         settled.append(balanced_join(entries, crowded, _BUCKET, "anti"))
         splits = [(mask, finer) for mask in crowded_masks for finer in ring.finer_masks(mask)]
         members = materialize(balanced_join(entries, crowded, _BUCKET, "semi"))
-        refined = balanced_join(members, small_frame(spark, splits, "mask long, finer long"), ["mask"])
+        finer = small_frame(spark, splits, "mask long, finer long")
+        refined = balanced_join(members, finer, ["mask"])
         entries = refined.select("fingerprint", "start", F.col("finer").alias("mask"))
     gathered = reduce(DataFrame.unionByName, settled, entries).groupBy(*_BUCKET)
     buckets = gathered.agg(F.collect_list("fingerprint").alias("members"))

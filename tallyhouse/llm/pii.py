@@ -30,7 +30,7 @@ def scan_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 
 
 def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
-    """The documents with a label such as ``[EMAIL]`` for each span. Other texts stay as they are."""
+    """The documents with a label such as ``[EMAIL]`` for each span. Other texts do not change."""
     name = free_name("_spans", docs)
 
     def label(span: Column) -> Column:
@@ -43,7 +43,8 @@ def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data, without showing it."""
     docs = corpus.documents(spark, data_dir)
-    return span_report(scan_personal_data(docs, fit_span_model(planted_examples(spark))), BASE_PATTERNS)
+    model = fit_span_model(planted_examples(spark))
+    return span_report(scan_personal_data(docs, model), BASE_PATTERNS)
 
 
 def _with_spans(docs: DataFrame, name: str, model: SpanModel) -> DataFrame:
@@ -68,10 +69,11 @@ def _ranked(span: Column) -> Column:
 
 def _without_contained(ranked: Column) -> Column:
     def needed(reach: Column) -> Column:
-        return F.filter(ranked, lambda s, n: (s["rank"] <= len(BASE_PATTERNS)) | (s["end"] > reach[n]))
+        n_certain = len(BASE_PATTERNS)
+        return F.filter(ranked, lambda s, n: (s["rank"] <= n_certain) | (s["end"] > reach[n]))
 
     def fields(spans: Column, *names: str) -> Column:
-        return F.transform(spans, lambda span: F.struct(*[span[name].alias(name) for name in names]))
+        return F.transform(spans, lambda s: F.struct(*[s[name].alias(name) for name in names]))
 
     in_order = F.sort_array(fields(let(reaches(ranked), needed), "start", "rank", "kind", "end"))
     return fields(in_order, "kind", "start", "end")

@@ -25,7 +25,7 @@ BASE_PATTERNS = {
 
 @dataclass(frozen=True)
 class Generator:
-    """A generous ``pattern``, the form that true values ``usually`` take, and the words before them."""
+    """A generous ``pattern``, the form true values ``usually`` take, and words before them."""
 
     pattern: str
     usually: str
@@ -41,7 +41,8 @@ GENERATORS = {
     ),
     "telephone": Generator(
         r"[(+]?(?<![0-9])[0-9][0-9 ()./-]{5,20}[0-9](?![0-9])",
-        r"^(?:\([0-9]{2,4}\) ?|(?:1-)?[0-9]{3}[.-])[0-9]{3,4}[ .-][0-9]{4}$|^0[1-9](?: [0-9]{2}){4}$",
+        r"^(?:\([0-9]{2,4}\) ?|(?:1-)?[0-9]{3}[.-])[0-9]{3,4}[ .-][0-9]{4}$"
+        r"|^0[1-9](?: [0-9]{2}){4}$",
         ("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono"),
     ),
     "account": Generator(
@@ -80,7 +81,7 @@ _COUNTED_CHARACTERS = ("[0-9]", "[A-Z]", " ", r"\.", "-", "[:/]", r"[(\[@+]")
 
 
 def find_matches(text: Column, patterns: Mapping[str, str]) -> Column:
-    """Each pattern's leftmost matches: ``kind``, ``start``, ``end``, ``value``, ``before``, ``after``.
+    """Each pattern's leftmost matches: kind, start, end, value, and the text before and after.
 
     Spark tells no places of matches, so they are summed from the matches and the gaps between.
     """
@@ -91,6 +92,7 @@ def find_matches(text: Column, patterns: Mapping[str, str]) -> Column:
                 parts = values.alias("values"), F.split(text, pattern).alias("gaps")
                 return F.when(F.size(values) > 0, F.struct(F.lit(kind).alias("kind"), *parts))
 
+            # Most texts have neither a digit nor an at sign, which spares them most patterns.
             possible = {"email": text.contains("@"), "mailbox": F.lit(True)}.get(kind, has_digit)
             return F.when(possible, let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps))
 

@@ -57,7 +57,7 @@ _TAILS = ("", ".", ", and so on", " is all")
 
 
 def planted_examples(spark: SparkSession, variants: int = 6) -> DataFrame:
-    """Rows of ``text`` and true ``spans``: each template in each setting, filled in several ways."""
+    """Rows of ``text`` and true ``spans``: each template in each setting, filled several ways."""
     cases = json.dumps([dict(zip(("lead", "template", "tail", "kind"), c)) for c in _cases()])
     schema = "array<struct<lead string, template string, tail string, kind string>>"
     settings = spark.range(variants, numPartitions=1).select(

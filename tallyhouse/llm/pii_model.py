@@ -48,7 +48,9 @@ def labelled_candidates(examples: DataFrame) -> DataFrame:
         return (span["kind"] == proposal["kind"]) & (common >= _MIN_OVERLAP * whole)
 
     proposed = examples.select(
-        F.xxhash64("text").alias("draw"), "spans", F.explode(candidates(text_of())).alias("proposal")
+        F.xxhash64("text").alias("draw"),
+        "spans",
+        F.explode(candidates(text_of())).alias("proposal"),
     )
     label = F.coalesce(F.exists("spans", agrees), F.lit(False)).cast("double")
     return proposed.select("draw", "proposal.*", label.alias("label"))
@@ -88,7 +90,8 @@ def calibrate(scored: DataFrame, precision: float) -> dict[str, float]:
     A threshold lies midway between two observed scores, and never below even odds.
     """
     descending = Window.partitionBy("kind").orderBy(F.desc("score"))
-    levels = scored.groupBy("kind", "score").agg(F.sum("label").alias("hits"), F.count("*").alias("n"))
+    counts = F.sum("label").alias("hits"), F.count("*").alias("n")
+    levels = scored.groupBy("kind", "score").agg(*counts)
     curve = levels.select(
         "kind",
         (F.sum("hits").over(descending) / F.sum("n").over(descending)).alias("precision"),

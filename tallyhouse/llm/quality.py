@@ -66,7 +66,8 @@ def fit_prior(hosts: DataFrame) -> BetaPrior:
     Every host counts alike, so a giant one does not set the expectation for all others.
     """
     rate = F.col("n_failed") / F.col("n_docs")
-    mean, spread, chance = hosts.agg(F.avg(rate), F.var_samp(rate), F.avg(1 / F.col("n_docs"))).first()
+    moments = F.avg(rate), F.var_samp(rate), F.avg(1 / F.col("n_docs"))
+    mean, spread, chance = hosts.agg(*moments).first()
     if not spread or chance == 1:
         return BetaPrior(mean or 0.0, _STRONGEST_PRIOR)
     correlation = (spread / (mean * (1 - mean)) - chance) / (1 - chance)

@@ -103,4 +103,5 @@ def _leaders(prints: DataFrame, ring: Ring, bucket_size: int) -> DataFrame:
         .select("fingerprint", "rank", F.coalesce("component", "fingerprint").alias("component"))
     )
     leaders = members.groupBy("component").agg(F.min("rank")["key"].alias("leader"))
-    return materialize(balanced_join(members, leaders, ["component"]).select("fingerprint", "leader"))
+    led = balanced_join(members, leaders, ["component"])
+    return materialize(led.select("fingerprint", "leader"))

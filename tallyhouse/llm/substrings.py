@@ -75,7 +75,9 @@ def plan_routing(texts: DataFrame, window: int, minimiser: int, bucket_size: int
     return Routing(n_buckets, hot["minimiser"].to_numpy(), n_salts)
 
 
-def repeated_stretches(texts: DataFrame, window: int, minimiser: int, routing: Routing) -> DataFrame:
+def repeated_stretches(
+    texts: DataFrame, window: int, minimiser: int, routing: Routing
+) -> DataFrame:
     """The words, ``start`` to ``end``, under windows that a smaller ``doc_id`` has too."""
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,12 +134,12 @@ def remove_repeated_passages(
     stretches = repeated_stretches(texts, window, minimiser, routing)
     cuts = materialize(
         stretches.groupBy("doc_id", "checksum")
-        .agg(*[F.sort_array(F.collect_list(edge)).alias(f"{edge}s") for edge in ("start", "end")])
-        .select(F.struct("doc_id", "checksum").alias("key"), "starts", "ends")
+        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
+        .select(F.struct("doc_id", "checksum").alias("key"), "cuts.start", "cuts.end")
     )
     marked, entry = look_up_documents(docs, cuts)
     results = "n_words long, n_removed long, kept_text binary"
-    inputs = text_of().cast("binary"), F.col(entry)["starts"], F.col(entry)["ends"]
+    inputs = text_of().cast("binary"), F.col(entry)["start"], F.col(entry)["end"]
     cleaned = with_computed(marked, _without_stretches, results, *inputs).drop(entry)
     return cleaned.withColumn("kept_text", F.col("kept_text").cast("string"))
 
@@ -146,7 +148,8 @@ def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat earlier ones, and a digest of those that stay."""
     cleaned = remove_repeated_passages(corpus.documents(spark, data_dir).select("doc_id", "text"))
     spaced = F.trim(F.regexp_replace("kept_text", r"[\x09-\x0D\x20]{2,}|[\x09-\x0D]", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+    digest = F.sha2(spaced, 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 @contextmanager

@@ -13,24 +13,28 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
+from numpy.lib.stride_tricks import sliding_window_view
 
 # The rows of a table of places, which has one column for each super-k-mer or window.
 DOC_ID, CHECKSUM, START, N_WORDS = range(4)
 
+_PLACE_BYTES = 4 * 8
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = ord(" ")
 
 
 @dataclass(frozen=True)
 class SuperKmers:
-    """Stretches of ``text``, in which one space ends each word, with their minimisers and places."""
+    """Stretches of ``text``, in which one space ends each word, with minimisers and places."""
 
     text: bytes
     byte_ranges: np.ndarray
     minimisers: np.ndarray
     places: np.ndarray
 
-    def packed(self, chosen: np.ndarray, compressor: zstandard.ZstdCompressor) -> tuple[bytes, bytes]:
+    def packed(
+        self, chosen: np.ndarray, compressor: zstandard.ZstdCompressor
+    ) -> tuple[bytes, bytes]:
         """The places and the words of some of the super-k-mers, each as one compressed string."""
         words = b"".join([self.text[low:high] for low, high in self.byte_ranges[chosen].tolist()])
         # Numbers compress best when their bytes of equal significance stand together.
@@ -65,7 +69,8 @@ class Bucket:
 
     def __init__(self, places: Iterable[bytes], words: Iterable[bytes], window: int):
         unpack = zstandard.ZstdDecompressor().decompress
-        planes = np.hstack([np.frombuffer(unpack(block), np.uint8).reshape(32, -1) for block in places])
+        blocks = [np.frombuffer(unpack(block), np.uint8) for block in places]
+        planes = np.hstack([block.reshape(_PLACE_BYTES, -1) for block in blocks])
         self._places = np.ascontiguousarray(planes.T).view("<i8").T
         self._text = b"".join(map(unpack, words))
         self._window = window
@@ -98,7 +103,7 @@ class Bucket:
         words = pa.Array.from_buffers(pa.large_binary(), len(self._bounds) - 1, buffers)
         codes = words.dictionary_encode().indices.to_numpy()
         suspects = _not_alone(_run_hashes(codes.astype(np.uint64), self._window)[self._starts])
-        spelt = np.lib.stride_tricks.sliding_window_view(codes, self._window)[self._starts[suspects]]
+        spelt = sliding_window_view(codes, self._window)[self._starts[suspects]]
         keys = spelt.view(f"V{codes.itemsize * self._window}").ravel()
         order = np.argsort(keys, kind="stable")
         suspects, keys = suspects[order], keys[order]

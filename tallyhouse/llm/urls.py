@@ -151,7 +151,8 @@ def judge_urls(
         known = known.union(seeds.select(ascii_lower(F.col("host")), "verdict"))
     links = materialize(host_links(ruled))
     reputation = materialize(host_reputation(links, known, damping, tolerance))
-    rated, entry = look_up(ruled, F.col("host"), reputation.withColumnRenamed("host", "key"), ["url"])
+    by_host = reputation.withColumnRenamed("host", "key")
+    rated, entry = look_up(ruled, F.col("host"), by_host, ["url"])
     trust, distrust = (F.zeroifnull(F.col(entry)[name]) for name in ("trust", "distrust"))
     by_links = F.when((distrust >= threshold) & (distrust > trust), BLOCK).otherwise(ALLOW)
     results = {"verdict": F.coalesce("verdict", by_links), "trust": trust, "distrust": distrust}

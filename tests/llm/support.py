@@ -42,7 +42,8 @@ _SYLLABLES = {
 def prose(seed: int, n_words: int, lang: str = "aa") -> str:
     """Words of an invented language; different seeds share no passage."""
     rng = random.Random(f"{seed} {lang}")
-    return " ".join("".join(rng.choices(_SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(n_words))
+    words = [rng.choices(_SYLLABLES[lang], k=rng.randint(1, 4)) for _ in range(n_words)]
+    return " ".join(map("".join, words))
 
 
 def document(doc_id: int | None, text: str | None, lang="aa", source="web") -> tuple:

@@ -49,7 +49,8 @@ def test_known_forms_equal_a_plain_search(setting):
 
 @pytest.mark.parametrize(
     "alphabet",
-    [string.ascii_letters + string.digits, string.ascii_lowercase + string.digits, "0123456789ABCDEF"],
+    [letters + string.digits for letters in (string.ascii_letters, string.ascii_lowercase)]
+    + ["0123456789ABCDEF"],
 )
 def test_unseen_random_keys_are_found(model, alphabet):
     rng = random.Random(1)

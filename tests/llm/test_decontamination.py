@@ -34,16 +34,19 @@ def test_a_benchmark_too_large_to_broadcast_gives_the_same(spark, odd_corpus):
 def test_documents_go_from_a_twentieth_of_their_words_on(spark, odd_corpus):
     texts = [f"{prose(8, 760)} {ITEM}", f"{prose(8, 761)} {ITEM}", prose(8, 50), None]
     docs = with_clashing_columns(docs_of(spark, texts))
-    kept = assert_clashing_columns_survive(drop_contaminated(docs, corpus.benchmark(spark, odd_corpus)))
+    benchmark = corpus.benchmark(spark, odd_corpus)
+    kept = assert_clashing_columns_survive(drop_contaminated(docs, benchmark))
     assert {row["doc_id"]: row["text"] for row in kept} == dict(enumerate(texts[1:], 1))
 
 
 def test_an_empty_benchmark_hits_nothing(spark, empty_corpus):
-    assert drop_contaminated(docs_of(spark, [ITEM]), corpus.benchmark(spark, empty_corpus)).count() == 1
+    benchmark = corpus.benchmark(spark, empty_corpus)
+    assert drop_contaminated(docs_of(spark, [ITEM]), benchmark).count() == 1
 
 
 def test_spans_are_cut_and_the_rest_stays_as_written(spark):
     benchmark = spark.createDataFrame(table("benchmark", [(1, "one two three four"), (2, "two")]))
-    cut = {"- Say: ONE, two; three four! Then\ntwo more.": "- Say: Then\nmore.", "x": "x", None: None}
+    cut = {"- Say: ONE, two; three four! Then\ntwo more.": "- Say: Then\nmore."}
+    cut |= {"x": "x", None: None}
     cleaned = cut_benchmark_spans(docs_of(spark, cut), benchmark, window=3)
     assert [row.text for row in sorted(cleaned.collect())] == [*cut.values()]

@@ -16,7 +16,8 @@ BODY = (
     f"<p>{SENTENCES[0]}<h2>Part two</h2><p>{SENTENCES[1]}</p><ul><li>first<li>second</ul>"
     f"<table><tr><td>1<td>2</table><p>Yes.</p><p>{SENTENCES[2]}</p>"
 )
-BLOCKS = ["Title", SENTENCES[0], "Part two", SENTENCES[1], *"first second 1 2 Yes.".split(), SENTENCES[2]]
+SHORT_BLOCKS = ["first", "second", "1", "2", "Yes."]
+BLOCKS = ["Title", SENTENCES[0], "Part two", SENTENCES[1], *SHORT_BLOCKS, SENTENCES[2]]
 MENU = "<ul>" + "<li><a href='/'>Home, and more</a></li>" * 8 + "</ul>"
 TEMPLATES = {
     "semantic": (
@@ -32,7 +33,8 @@ TEMPLATES = {
     ),
     "nameless divisions": (
         f"<div><div class=x>{MENU}</div><div class=y><h1>Title</h1>{BODY}</div>"
-        "<div class=z><p>We use cookies, as all do.<p>Buy now!</div><div>© 2024. All ours.</div></div>"
+        "<div class=z><p>We use cookies, as all do.<p>Buy now!</div>"
+        "<div>© 2024. All ours.</div></div>"
     ),
 }
 

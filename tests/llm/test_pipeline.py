@@ -29,7 +29,8 @@ def test_every_decision_takes_effect_and_clean_documents_stay(spark, tmp_path):
         document(55, f"{rest} password=opensesame"),
     ]
     docs = [*[document(n, *row) for n, row in clean.items()], *planted]
-    mixed = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=docs, benchmark=[(1, item)]))
+    data_dir = write_corpus(tmp_path, documents=docs, benchmark=[(1, item)])
+    mixed = corpus_pipeline.run(spark, data_dir)
     rows = mixed.collect()
     wanted = {n: text for n, (text, _) in clean.items()} | {55: f"{rest} password=[REDACTED]"}
     assert {row.doc_id: row.text for row in rows} == wanted

@@ -47,7 +47,7 @@ def plain_groups(data_dir):
     groups = components(prints, close_pairs(prints))
 
     def least(value):
-        return min((n for n, other in rows if other in groups[value] and n is not None), default=None)
+        return min({n for n, other in rows if other in groups[value]} - {None}, default=None)
 
     return [(doc_id, f"{value:016x}", least(value)) for doc_id, value in rows]
 
