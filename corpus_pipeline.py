@@ -17,12 +17,13 @@ from tallyhouse.llm.decontamination import drop_contaminated
 from tallyhouse.llm.language import corpus_dictionaries, keep_identified
 from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.simhash import drop_near_duplicates
+from tallyhouse.operators.joins import free_name
 from tallyhouse.session import build_session
 from tallyhouse.storage.scratch import ScratchFolder, scratch_scope
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that no learnt language fits clearly, null and letterless ones included."""
+    """Drop the texts that no learnt language fits clearly, null and letterless ones included."""
     return keep_identified(docs, corpus_dictionaries(spark, sf_dir))
 
 
@@ -40,9 +41,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact every secret and count ``n_chars`` anew. All rows stay, and a null text stays null."""
-    cleaned = redact_secrets(docs, corpus_randomness(docs))
-    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    """Redact every secret, and count ``n_chars`` anew there. All rows stay, null texts too."""
+    digest = free_name("_digest", docs)
+    cleaned = redact_secrets(docs.withColumn(digest, F.xxhash64("text")), corpus_randomness(docs))
+    recounted = F.when(F.xxhash64("text") != F.col(digest), F.length("text"))
+    return cleaned.withColumn("n_chars", F.coalesce(recounted, "n_chars")).drop(digest)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
