@@ -22,7 +22,9 @@ LEDGER_TABLE = "ingested_files"
 _BY_APPEND = Layout("p_append", "p_append", come_grouped=True)
 
 
-def ingest_files(exports: Exports, warehouse: Warehouse, files_per_append: int = 10_000) -> DataFrame:
+def ingest_files(
+    exports: Exports, warehouse: Warehouse, files_per_append: int = 10_000
+) -> DataFrame:
     """Append the files that the ledger lacks, so many at a time, and return the ledger."""
     ledger = warehouse.table(LEDGER_TABLE)
     while True:

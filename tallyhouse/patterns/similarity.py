@@ -51,7 +51,10 @@ def find_similar(
         pairs = balanced_join(senders, materialize(pairs), [side])
     names = F.col("small_sender"), F.col("large_sender")
     return pairs.where((F.col("small") != F.col("large")) | (names[0] < names[1])).select(
-        F.least(*names).alias("sender_a"), F.greatest(*names).alias("sender_b"), shared, "similarity"
+        F.least(*names).alias("sender_a"),
+        F.greatest(*names).alias("sender_b"),
+        shared,
+        "similarity",
     )
 
 

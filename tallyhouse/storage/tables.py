@@ -199,7 +199,7 @@ class AppendTable:
         return reader.parquet(*folders, recursiveFileLookup=True)
 
     def read_subfolders(self, names: Collection[str]) -> DataFrame:
-        """The rows that ``folder_by`` gave one of these values, of which at least one must occur."""
+        """The rows that ``folder_by`` gave one of these values, of which one must occur."""
         return self.read([f"[!_]*/part={{{','.join(names)}}}"] if names else [])
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:

@@ -121,9 +121,12 @@ class Warehouse:
         """The catalog name of a table."""
         return f"{self.namespace}.{name}"
 
-    def _declare(self, name: str, schema: StructType, path: str, clause: str = "") -> dict[str, str]:
+    def _declare(
+        self, name: str, schema: StructType, path: str, clause: str = ""
+    ) -> dict[str, str]:
         """Create the catalog table, or return its properties if it is there in this very form."""
-        table, form = self.qualified(name), f"({schema.toNullable().toDDL()}) USING PARQUET {clause}"
+        table = self.qualified(name)
+        form = f"({schema.toNullable().toDDL()}) USING PARQUET {clause}"
         form_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{self.root.path} {form}").hex
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION {_quoted(self.root.path)}"

@@ -94,7 +94,8 @@ def test_commits_alter_the_catalog_table_without_dropping_it(spark, warehouse):
         spark.sql(f"ALTER TABLE {warehouse.qualified(name)} SET TBLPROPERTIES (steward = 'ops')")
         stored = warehouse.store(name, on_days(spark, 2, 2, 3, None, None), layout)
         assert_same_rows(stored.select("step"), [(2,), (2,), (3,), (None,), (None,)])
-        assert "steward" in dict(spark.sql(f"SHOW TBLPROPERTIES {warehouse.qualified(name)}").collect())
+        properties = spark.sql(f"SHOW TBLPROPERTIES {warehouse.qualified(name)}")
+        assert "steward" in dict(properties.collect())
 
 
 def test_appends_show_under_the_catalog_name(spark, warehouse):

@@ -235,7 +235,8 @@ def test_each_batch_is_merged_at_once_and_combines_only_its_own_keys(spark, ware
         changes = spark.range(batch_id, batch_id + 2).selectExpr("id", "1L AS n")
         table.write(warehouse, changes, batch_id)
         stored = spark.table(warehouse.qualified("t"))
-        assert tuple(stored.agg(F.count("*"), F.sum("n")).first()) == (batch_id + 2, 2 * batch_id + 2)
+        totals = stored.agg(F.count("*"), F.sum("n"))
+        assert rows_of(totals) == [(batch_id + 2, 2 * batch_id + 2)]
     assert combined == [{1, 2}, {2, 3}]
 
 
