@@ -36,4 +36,6 @@ def word_count(text: Column, word: str = WORD) -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """The text with A to Z in lower case, and all other letters as they are."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    only_ascii = F.octet_length(text) == F.length(text)
+    return F.when(only_ascii, F.lower(text)).otherwise(letter_by_letter)

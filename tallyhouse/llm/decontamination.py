@@ -18,8 +18,9 @@ from tallyhouse.llm.spans import reaches
 from tallyhouse.storage.scratch import materialize
 
 # All of ASCII but letters and digits separates words, so case and punctuation hide nothing.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD = f"[^{_SEPARATORS}]+"
+# Java matches these named classes several times faster than a negated list of ranges.
+_WORD = r"[\p{Alnum}\P{ASCII}]+"
+_SEPARATORS = r"[\p{ASCII}&&\P{Alnum}]*"
 # What a row of the hash table takes beside its text.
 _ROW_BYTES = 96
 
@@ -115,8 +116,8 @@ def cut_benchmark_spans(
         kept = F.zip_with(starts, ends, lambda start, end: F.slice(pieces, start + 1, end - start))
         return F.array_join(F.flatten(kept), "")
 
-    lead = F.regexp_extract("text", f"^[{_SEPARATORS}]*", 0)
-    pieces = F.regexp_extract_all("text", F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)
+    lead = F.regexp_extract("text", f"^{_SEPARATORS}", 0)
+    pieces = F.regexp_extract_all("text", F.lit(_WORD + _SEPARATORS), 0)
     rest = F.concat(lead, let(pieces, between_spans))
     text = F.when(spans.isNull(), F.col("text")).otherwise(rest)
     return marked.withColumn("text", text).drop(entry)
@@ -146,7 +147,7 @@ def _contaminated(overlap: Column, min_percent: float) -> Column:
 
 
 def _tokenised(rows: DataFrame, identity: Column) -> DataFrame:
-    words = F.regexp_extract_all(ascii_lower(text_of()), F.lit(_WORD), 0)
+    words = F.transform(F.regexp_extract_all(text_of(), F.lit(_WORD), 0), ascii_lower)
     split = rows.select(identity, words.alias("words"))
     return split.withColumn("word_codes", F.transform("words", lambda word: F.xxhash64(word)))
 

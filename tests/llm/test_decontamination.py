@@ -39,6 +39,15 @@ def test_documents_go_from_a_twentieth_of_their_words_on(spark, odd_corpus):
     assert {row["doc_id"]: row["text"] for row in kept} == dict(enumerate(texts[1:], 1))
 
 
+def test_only_ascii_separates_words_and_loses_its_case(spark):
+    characters = [*map(chr, range(0x100)), "\N{KELVIN SIGN}", "\N{EM SPACE}", "\U0001f600"]
+    hits = {f"A{c}b": 2 * (c.isascii() and not c.isalnum()) for c in characters}
+    hits |= {"ÉTÉ": 1, "été": 0, "K": 1, "\N{KELVIN SIGN}": 0}
+    benchmark = spark.createDataFrame(table("benchmark", [(1, "a B"), (2, "ÉtÉ"), (3, "k")]))
+    marked = mark_contamination(docs_of(spark, hits), benchmark)
+    assert {row.text: row.n_hit for row in marked.collect()} == hits
+
+
 def test_an_empty_benchmark_hits_nothing(spark, empty_corpus):
     benchmark = corpus.benchmark(spark, empty_corpus)
     assert drop_contaminated(docs_of(spark, [ITEM]), benchmark).count() == 1
