@@ -22,6 +22,8 @@ _UNSEEN = frozenset(
     video""".split()
 )
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
+# The elements that sites wrap around a whole page.
+_FRAMES = frozenset(("div", "form"))
 # The words by which classes, ids and roles mark the furniture around an article.
 _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment
@@ -74,23 +76,36 @@ class _Element:
 
 
 def read_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
-    """A page's distinct paths, parents first, and its blocks in page order."""
-    reader = _BlockReader()
+    """A page's distinct paths, parents first, and its blocks in page order.
+
+    Some sites wrap the whole page, menus and all, in a form or a division such as "sidebar-left".
+    Such a frame is no furniture, so a page that has one is read a second time.
+    """
+    reader = _read(html, frozenset())
+    if frames := reader.page_frames():
+        reader = _read(html, frames)
+    return reader.paths, reader.blocks
+
+
+def _read(html: str, frames: frozenset[int]) -> "_BlockReader":
+    reader = _BlockReader(frames)
     # Browsers take an unknown marked section for a comment, where older parsers here raise.
     reader.feed(html.replace("<![", "<!?["))
     # What is left of a page that breaks off inside a tag or comment is no text.
     if not reader.rawdata.startswith("<"):
         reader.close()
     reader.end_block()
-    return reader.paths, reader.blocks
+    return reader
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, frames: frozenset[int]) -> None:
         super().__init__()
+        self._frames = frames
+        self._marked: set[int] = set()
         self.paths = [TagPath(0, "", "", False, False)]
         self.blocks: list[Block] = []
-        self._numbers: dict[TagPath, int] = {}
+        self._numbers: dict[tuple[int, str, str], int] = {}
         self._open = [_Element("", 0, 0, False, False, False)]
         self._n_open: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -146,6 +161,19 @@ class _BlockReader(HTMLParser):
             self.blocks.append(Block(self._open[-1].path, text, min(self._linked, len(text))))
         self._pieces, self._linked = [], 0
 
+    def page_frames(self) -> frozenset[int]:
+        """The paths marked as furniture that hold all blocks, a title or more furniture too."""
+        if not all(self.paths[block.path].in_furniture for block in self.blocks):
+            return frozenset()
+        held = Counter(block.path for block in self.blocks)
+        for number in range(len(self.paths) - 1, 0, -1):
+            held[self.paths[number].parent] += held[number]
+        titled = any(path.tag == "h1" for path in self.paths)
+        if not titled and not any(0 < held[number] < len(self.blocks) for number in self._marked):
+            return frozenset()
+        around_all = [number for number in self._marked if held[number] == len(self.blocks)]
+        return frozenset(number for number in around_all if self.paths[number].tag in _FRAMES)
+
     def _innermost_block(self) -> _Element:
         return self._open[self._open[-1].block_depth]
 
@@ -154,14 +182,15 @@ class _BlockReader(HTMLParser):
             self._n_open[self._open.pop().tag] -= 1
 
     def _path_below(self, parent: int, tag: str, names: str) -> int:
-        outer = self.paths[parent]
-        furniture = outer.in_furniture or _is_furniture(tag, names, outer.in_article)
-        in_article = outer.in_article or tag in ARTICLES
-        path = TagPath(parent, tag, names, furniture and tag != "main", in_article)
-        if path not in self._numbers:
-            self._numbers[path] = len(self.paths)
-            self.paths.append(path)
-        return self._numbers[path]
+        number = self._numbers.setdefault((parent, tag, names), len(self.paths))
+        if number == len(self.paths):
+            outer = self.paths[parent]
+            if number not in self._frames and _is_furniture(tag, names, outer.in_article):
+                self._marked.add(number)
+            furniture = (outer.in_furniture or number in self._marked) and tag != "main"
+            in_article = outer.in_article or tag in ARTICLES
+            self.paths.append(TagPath(parent, tag, names, furniture, in_article))
+        return number
 
 
 def _names(tag: str, attributes: dict[str, str | None]) -> str:

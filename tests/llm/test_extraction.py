@@ -44,6 +44,25 @@ def test_the_article_comes_back_out_of_its_template(style):
     assert content_blocks(TEMPLATES[style]) == BLOCKS
 
 
+@pytest.mark.parametrize("style", TEMPLATES)
+@pytest.mark.parametrize("frame", ["<form>", "<div class='sidebar-left'><form id=page>"])
+def test_a_frame_around_the_whole_page_is_no_furniture(style, frame):
+    assert content_blocks(frame + TEMPLATES[style]) == BLOCKS
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<form><p>Sign in, please.</form>",
+        f"<header><h1>Site</h1><nav>{MENU}</nav></header>",
+        f"<form><nav>{MENU}</nav><footer>{SENTENCES[3]}</footer></form>",
+    ],
+    ids=["form", "header", "framed"],
+)
+def test_a_page_of_furniture_alone_has_no_content(page):
+    assert content_blocks(page) == []
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> a&nbsp;&lt;b&gt;\n&#233;<b>x</b>y<br>z <svg><title>icon</title></svg><i>&amp;amp;"
     assert content_blocks(page) == ["a <b> éxy z &amp;"]
