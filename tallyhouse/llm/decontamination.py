@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import corpus
 from tallyhouse.llm.arrays import let
 from tallyhouse.llm.corpus import ascii_lower, text_of, word_count
-from tallyhouse.llm.rows import look_up_documents, row_key
+from tallyhouse.llm.rows import look_up_documents, row_key, without_documents
 from tallyhouse.llm.spans import reaches
 from tallyhouse.storage.scratch import materialize
 
@@ -98,9 +98,13 @@ def drop_contaminated(
     min_percent: float = 5,
     broadcast_bytes: int = 64 << 20,
 ) -> DataFrame:
-    """The documents that ``mark_contamination`` does not call contaminated, unchanged."""
-    marked, entry = _with_overlaps(docs, benchmark, window, broadcast_bytes)
-    return marked.where(~_contaminated(F.col(entry), min_percent)).drop(entry)
+    """The documents that ``mark_contamination`` does not call contaminated, unchanged.
+
+    No text is shuffled as long as the keys of the contaminated ones fit in ``broadcast_bytes``.
+    """
+    overlaps = find_overlaps(docs, benchmark, window, broadcast_bytes)
+    contaminated = overlaps.where(_contaminated(F.struct("n_hit", "n_words"), min_percent))
+    return without_documents(docs, contaminated.select("key"), broadcast_bytes)
 
 
 def cut_benchmark_spans(

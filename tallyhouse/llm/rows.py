@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.corpus import text_of
 from tallyhouse.operators.joins import balanced_join, free_name
 
+# What a row key takes in a broadcast hash table.
+_KEY_BYTES = 128
+
 
 def row_key() -> Column:
     """What identifies a document even if its id is null or repeated: id and checksum of the text.
@@ -46,6 +49,17 @@ def look_up_documents(docs: DataFrame, table: DataFrame) -> tuple[DataFrame, str
     return _with_entry(docs, row_key(), table.hint("shuffle_hash"), type(docs).join)
 
 
+def without_documents(docs: DataFrame, keys: DataFrame, broadcast_bytes: int) -> DataFrame:
+    """The documents whose ``row_key`` is not in the one column of ``keys``.
+
+    The keys are counted, and broadcast if they fit. Otherwise the texts are shuffled once.
+    """
+    name = free_name("_key", docs)
+    strategy = "broadcast" if keys.count() * _KEY_BYTES <= broadcast_bytes else "shuffle_hash"
+    unwanted = keys.toDF(name).hint(strategy)
+    return docs.withColumn(name, row_key()).join(unwanted, name, "anti").drop(name)
+
+
 def _with_entry(
     rows: DataFrame, key: Column, table: DataFrame, join: Callable[..., DataFrame]
 ) -> tuple[DataFrame, str]:

@@ -1,5 +1,7 @@
 """Benchmark overlap against SQL, and the removal of documents and spans."""
 
+import pytest
+
 from tallyhouse.llm import corpus
 from tallyhouse.llm.decontamination import (
     benchmark_overlap,
@@ -13,11 +15,12 @@ from tests.llm.support import (
     assert_matches_definition,
     assert_no_python,
     docs_of,
+    document,
     prose,
     table,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 
 def test_overlap_matches_its_definition(setting):
@@ -39,6 +42,17 @@ def test_documents_go_from_a_twentieth_of_their_words_on(spark, odd_corpus):
     assert {row["doc_id"]: row["text"] for row in kept} == dict(enumerate(texts[1:], 1))
 
 
+@pytest.mark.parametrize("broadcast_bytes, shuffles", [(1 << 20, False), (200, True)])
+def test_texts_are_shuffled_only_if_too_many_must_go(shuffling, broadcast_bytes, shuffles):
+    clean = [document(1, "x"), document(None, "x"), document(None, None), *[document(4, "")] * 2]
+    leaked = [document(1, "leak"), document(None, "leak"), *[document(3, "a leak")] * 2]
+    docs = shuffling.createDataFrame(table("documents", clean + leaked))
+    benchmark = shuffling.createDataFrame(table("benchmark", [(1, "leak")]))
+    kept = drop_contaminated(docs, benchmark, broadcast_bytes=broadcast_bytes)
+    assert ("hashpartitioning" in physical_plan(kept)) == shuffles
+    assert_same_rows(kept, clean)
+
+
 def test_only_ascii_separates_words_and_loses_its_case(spark):
     characters = [*map(chr, range(0x100)), "\N{KELVIN SIGN}", "\N{EM SPACE}", "\U0001f600"]
     hits = {f"A{c}b": 2 * (c.isascii() and not c.isalnum()) for c in characters}
