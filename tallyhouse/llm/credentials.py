@@ -13,12 +13,14 @@ from tallyhouse.llm.markov import RandomnessModel, bootstrap_samples, fit_random
 from tallyhouse.llm.spans import redacted, span_report
 from tallyhouse.operators.joins import free_name
 
+# The names that tell of a secret, in any case.
+_TELLING_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 # The known forms: a value assigned to a telling name, a cloud access key, and long hexadecimal.
 # Each has its pattern, and the fewest characters of the secret itself.
 BASE_FORMS = {
     "assign": (
         re.compile(
-            r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+            rf"""(?:{"|".join(_TELLING_NAMES)})["']?\x20*[:=]\x20*["']?"""
             r"(?P<value>[A-Za-z0-9+/_.=-]+)",
             re.ASCII | re.IGNORECASE,
         ),
@@ -37,16 +39,21 @@ _SPANS = "array<struct<kind string, start int, end int, value_start int>>"
 
 def find_secrets(text: str, model: RandomnessModel, min_bits: float) -> list[tuple]:
     """The spans in one text, by start and then by kind: kind, start, end and start of the value."""
+    tokens = list(_TOKEN.finditer(text))
+    # Access keys and hexadecimal secrets are so long that each lies within a token.
+    searched = dict.fromkeys(BASE_FORMS, [token.span() for token in tokens])
+    searched["assign"] = [(0, len(text))] if _has_telling_name(text) else []
     spans = [
         (kind, *match.span(), match.start("value"))
         for kind, (pattern, shortest) in BASE_FORMS.items()
-        for match in pattern.finditer(text)
+        for start, end in searched[kind]
+        for match in pattern.finditer(text, start, end)
         if len(match["value"]) >= shortest
     ]
     known = {(value_start, end) for _, _, end, value_start in spans}
     spans += [
         (RANDOM, *match.span(), match.start())
-        for match in _TOKEN.finditer(text)
+        for match in tokens
         if match.span() not in known
         and len(set(match[1])) >= _MIN_DISTINCT_CHARACTERS
         and model.bits_per_character(match[1]) >= min_bits
@@ -89,6 +96,11 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return span_report(scan_secrets(docs, corpus_randomness(docs)), BASE_FORMS)
 
 
+def _has_telling_name(text: str) -> bool:
+    lowered = text.encode().lower()
+    return any(name.encode() in lowered for name in _TELLING_NAMES)
+
+
 def _with_spans(docs: DataFrame, name: str, model: RandomnessModel, min_bits: float) -> DataFrame:
     find = partial(find_secrets, model=model, min_bits=min_bits)
     text = F.make_valid_utf8(text_of())

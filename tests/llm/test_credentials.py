@@ -7,6 +7,7 @@ import pytest
 
 from tallyhouse.llm import corpus
 from tallyhouse.llm.credentials import (
+    RANDOM,
     corpus_randomness,
     find_secrets,
     redact_secrets,
@@ -17,6 +18,7 @@ from tallyhouse.session import small_frame
 from tests.llm.support import (
     assert_clashing_columns_survive,
     assert_reports_base_spans,
+    base_report,
     docs_of,
     with_clashing_columns,
 )
@@ -47,6 +49,17 @@ def test_known_forms_equal_a_plain_search(setting):
     assert_reports_base_spans(report, read_table(setting[1], "documents"), FORMS)
 
 
+def test_known_forms_are_found_however_they_touch_and_overlap(model):
+    pieces = ["ToKen", "api_key", "APIKEY", "passwd", "ſecret", "AKIA", "Q7" * 8, "3fa9" * 3]
+    pieces += [*" =:'\"._-é\U0001f600"]
+    rng = random.Random(3)
+    for _ in range(20_000):
+        text = "".join(rng.choices(pieces, k=rng.randint(0, 14)))
+        found = [span for span in find_secrets(text, model, 0.9) if span[0] != RANDOM]
+        listed = {f"{kind}:{start}:{end}" for kind, start, end, _ in found}
+        assert listed == base_report(None, text, FORMS)[1]
+
+
 @pytest.mark.parametrize(
     "alphabet",
     [letters + string.digits for letters in (string.ascii_letters, string.ascii_lowercase)]
