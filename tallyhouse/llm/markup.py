@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -24,6 +25,10 @@ _UNSEEN = frozenset(
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 # The elements that sites wrap around a whole page.
 _FRAMES = frozenset(("div", "form"))
+# The signs of furniture that such a frame may bear, as in "sidebar-left" or "sticky-footer".
+_FRAME_SIGNS = frozenset("footer form header menu nav side sidebar".split())
+# How much text, as a share of a frame's own, may lie outside it and outside all furniture.
+_MAX_LOOSE_SHARE = 0.1
 # The words by which classes, ids and roles mark the furniture around an article.
 _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment
@@ -78,8 +83,8 @@ class _Element:
 def read_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
     """A page's distinct paths, parents first, and its blocks in page order.
 
-    Some sites wrap the whole page, menus and all, in a form or a division such as "sidebar-left".
-    Such a frame is no furniture, so a page that has one is read a second time.
+    Some sites wrap the page, menus and all, in a form or a division such as "sidebar-left". Such a
+    frame is no furniture, so a page that has one is read a second time.
     """
     reader = _read(html, frozenset())
     if frames := reader.page_frames():
@@ -102,7 +107,7 @@ class _BlockReader(HTMLParser):
     def __init__(self, frames: frozenset[int]) -> None:
         super().__init__()
         self._frames = frames
-        self._marked: set[int] = set()
+        self._signs: dict[int, set[str]] = {}
         self.paths = [TagPath(0, "", "", False, False)]
         self.blocks: list[Block] = []
         self._numbers: dict[tuple[int, str, str], int] = {}
@@ -132,7 +137,7 @@ class _BlockReader(HTMLParser):
             path, block_depth = outer.path, outer.block_depth
             # Highlighted source code has classes such as "comment" too.
             if names and not self._n_open["pre"] and not self._n_open["code"]:
-                unseen = unseen or _is_furniture(tag, names, self.paths[path].in_article)
+                unseen = unseen or bool(_furniture_signs(tag, names, self.paths[path].in_article))
         self._open.append(_Element(tag, path, block_depth, embedded, unseen, in_link))
         self._n_open[tag] += 1
 
@@ -162,17 +167,45 @@ class _BlockReader(HTMLParser):
         self._pieces, self._linked = [], 0
 
     def page_frames(self) -> frozenset[int]:
-        """The paths marked as furniture that hold all blocks, a title or more furniture too."""
-        if not all(self.paths[block.path].in_furniture for block in self.blocks):
+        """The paths marked as furniture that wrap the page instead of standing beside its article.
+
+        A frame around all text holds a title or more furniture. One that leaves out a footer or a
+        stray line holds most of the text, a title, and an article or more furniture.
+        """
+        paths = self.paths
+        loose = [block for block in self.blocks if not paths[block.path].in_furniture]
+        if any(paths[block.path].in_article or paths[block.path].tag == "h1" for block in loose):
             return frozenset()
-        held = Counter(block.path for block in self.blocks)
+        loose_size = sum(len(block.text) for block in loose)
+        size = self._held((block.path, len(block.text)) for block in self.blocks)
+        titles = self._held((number, path.tag == "h1") for number, path in enumerate(paths))
+        parts = self._held(
+            (path.parent, 0 < size[number] < size[0])
+            for number, path in enumerate(paths)
+            if number in self._signs
+        )
+        articles = self._held((number, path.tag in ARTICLES) for number, path in enumerate(paths))
+
+        def wraps_page(number: int) -> bool:
+            if size[number] == size[0]:
+                return titles[0] + parts[number] > 0
+            return (
+                self._signs[number] <= _FRAME_SIGNS
+                and size[number] > max(size[0] / 2, loose_size / _MAX_LOOSE_SHARE)
+                and titles[number] > 0
+                and articles[number] + parts[number] > 0
+            )
+
+        return frozenset(n for n in self._signs if paths[n].tag in _FRAMES and wraps_page(n))
+
+    def _held(self, amounts: Iterable[tuple[int, int]]) -> list[int]:
+        """For each path, the sum of the amounts given for it and for all paths below it."""
+        totals = [0] * len(self.paths)
+        for number, amount in amounts:
+            totals[number] += amount
         for number in range(len(self.paths) - 1, 0, -1):
-            held[self.paths[number].parent] += held[number]
-        titled = any(path.tag == "h1" for path in self.paths)
-        if not titled and not any(0 < held[number] < len(self.blocks) for number in self._marked):
-            return frozenset()
-        around_all = [number for number in self._marked if held[number] == len(self.blocks)]
-        return frozenset(number for number in around_all if self.paths[number].tag in _FRAMES)
+            totals[self.paths[number].parent] += totals[number]
+        return totals
 
     def _innermost_block(self) -> _Element:
         return self._open[self._open[-1].block_depth]
@@ -185,9 +218,10 @@ class _BlockReader(HTMLParser):
         number = self._numbers.setdefault((parent, tag, names), len(self.paths))
         if number == len(self.paths):
             outer = self.paths[parent]
-            if number not in self._frames and _is_furniture(tag, names, outer.in_article):
-                self._marked.add(number)
-            furniture = (outer.in_furniture or number in self._marked) and tag != "main"
+            signs = _furniture_signs(tag, names, outer.in_article)
+            if signs and number not in self._frames:
+                self._signs[number] = signs
+            furniture = (outer.in_furniture or number in self._signs) and tag != "main"
             in_article = outer.in_article or tag in ARTICLES
             self.paths.append(TagPath(parent, tag, names, furniture, in_article))
         return number
@@ -199,7 +233,7 @@ def _names(tag: str, attributes: dict[str, str | None]) -> str:
     return " ".join(filter(None, map(attributes.get, keys))).translate(_NO_DIGITS)
 
 
-def _is_furniture(tag: str, names: str, in_article: bool) -> bool:
+def _furniture_signs(tag: str, names: str, in_article: bool) -> set[str]:
     signs = {tag} & _FURNITURE
     for name in names.split():
         words = {word.lower() for word in _NAME_PART.findall(name)}
@@ -207,7 +241,7 @@ def _is_furniture(tag: str, names: str, in_article: bool) -> bool:
             signs |= words & _FURNITURE_WORDS
     if in_article:
         signs.discard("header")
-    return bool(signs) and tag not in ("html", "body")
+    return set() if tag in ("html", "body") else signs
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

@@ -50,14 +50,35 @@ def test_a_frame_around_the_whole_page_is_no_furniture(style, frame):
     assert content_blocks(frame + TEMPLATES[style]) == BLOCKS
 
 
+@pytest.mark.parametrize("style", ["semantic", "named divisions"])
+@pytest.mark.parametrize(
+    "around",
+    [
+        "<a href='#top'>Skip to content</a><form>{}</form>",
+        "<form>{}</form><footer>All rights reserved, always.</footer>",
+        "<div class='sidebar-left'><form id=page>{}</form></div><div>Made by us</div>",
+    ],
+    ids=["link", "footer", "line"],
+)
+def test_a_frame_may_leave_out_a_little_of_the_page(style, around):
+    assert content_blocks(around.format(TEMPLATES[style].replace("main>", "div>"))) == BLOCKS
+
+
+@pytest.mark.parametrize("name", ["comments", "cookie-modal"])
+def test_long_furniture_with_a_title_is_no_frame(name):
+    furniture = f"<div class={name}><h1>More</h1><article><p>{SENTENCES[3] * 30}</article></div>"
+    assert content_blocks(f"<div><p>{SENTENCES[0]}</div>{furniture}") == [SENTENCES[0]]
+
+
 @pytest.mark.parametrize(
     "page",
     [
         "<form><p>Sign in, please.</form>",
         f"<header><h1>Site</h1><nav>{MENU}</nav></header>",
         f"<form><nav>{MENU}</nav><footer>{SENTENCES[3]}</footer></form>",
+        "<nav>Home</nav><form><h1>Sign in</h1><p>Your name, please.</form>",
     ],
-    ids=["form", "header", "framed"],
+    ids=["form", "header", "framed", "titled form"],
 )
 def test_a_page_of_furniture_alone_has_no_content(page):
     assert content_blocks(page) == []
