@@ -1,6 +1,7 @@
 """Live tables do not depend on the order of arrival, on batching, or on stops and restarts."""
 
 import json
+import os
 import time
 from datetime import timedelta
 
@@ -77,7 +78,12 @@ TABLES = {
 
 
 def deliver(folder, *deliveries):
-    write_table(folder / f"{time.monotonic_ns()}.parquet", "topic_messages", deliveries)
+    """Add a file behind all earlier ones. Spark orders files by their times, in milliseconds."""
+    latest = max((file.stat().st_mtime_ns for file in folder.glob("*.parquet")), default=0)
+    arrival = max(time.time_ns(), latest + 1_000_000)
+    file = folder / f"{arrival}.parquet"
+    write_table(file, "topic_messages", deliveries)
+    os.utime(file, ns=(arrival, arrival))
 
 
 def ids_in(table):
