@@ -1,23 +1,30 @@
 """Nightly loads, and the rule by which a table takes each of them exactly once."""
 
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
+from threading import Lock
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.values import total
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.numbering import greatest_per_group
 from tallyhouse.schema import RAW_FIELDS
 from tallyhouse.session import shuffle_width
+from tallyhouse.sizes import fits_broadcast
 from tallyhouse.sources import datasets
-from tallyhouse.storage.layouts import Layout, fitted_id_ranges
+from tallyhouse.storage.layouts import Layout, combine, fitted_id_ranges, with_origin
 from tallyhouse.storage.scratch import materialize, scratch_scope
 from tallyhouse.storage.warehouse import Warehouse
 
+# Bare keys are worth broadcasting up to this size, as that spares a shuffle of whole partitions.
+_MOST_BROADCAST_KEY_BYTES = 32 << 20
+_BYTES_AROUND_A_KEY = 8
+
 
 @dataclass(frozen=True, eq=False)
 class Load:
@@ -25,6 +32,7 @@ class Load:
 
     dates: tuple[date, ...]
     rows: DataFrame
+    _lock: Lock = field(default_factory=Lock, init=False, repr=False)
 
     @classmethod
     def of(cls, changes: DataFrame, *dates: date) -> "Load":
@@ -36,9 +44,15 @@ class Load:
         """The date from which the changes hold."""
         return max(self.dates)
 
-    @cached_property
+    @property
     def winners(self) -> DataFrame:
         """The last version of each transaction id in the load, with its ``load_date``."""
+        # Tables that take the load side by side would otherwise each work these out.
+        with self._lock:
+            return self._winners
+
+    @cached_property
+    def _winners(self) -> DataFrame:
         identified = self.rows.where(F.col("transactionID").isNotNull())
         last = greatest_per_group(identified, ["transactionID"], ["load_date", "change_id"])
         return materialize(last.select(*RAW_FIELDS, "load_date"))
@@ -79,9 +93,13 @@ class LoadedTable:
         self._table.replace(rows, layout, progress=[])
         self._warehouse.register(self._name)
 
+    def load_dates(self) -> list[str]:
+        """The dates of the loads that have been applied."""
+        return self._table.current().progress
+
     def n_loads(self) -> int:
         """How many loads have been applied."""
-        return len(self._table.current().progress)
+        return len(self.load_dates())
 
     def lacks(self, load: Load) -> bool:
         """Whether the load is still to be applied. One that was skipped over is refused."""
@@ -110,11 +128,11 @@ class LoadedTable:
         """Apply the load by removing all rows with one of ``keys`` and adding ``rows``.
 
         Only ``partitions`` are read and rewritten. They may be left out if the key decides them.
+        Their other rows go from file to file, and are shuffled only if very many are removed.
         """
         if partitions is None:
             partitions = self.layout.partitions_of(keys)
-        kept = balanced_join(self.read(partitions), keys, keys.columns, "anti")
-        self.replace(load, rows.unionByName(kept), partitions)
+        self.replace(load, combine(rows, _without(self.read(partitions), keys)), partitions)
 
 
 class Follower(Protocol):
@@ -147,3 +165,15 @@ def replay_loads(
     raw = datasets.raw_transactions(spark, data_dir)
     changes = datasets.transaction_loads(spark, data_dir)
     return catch_up(follower(Warehouse.temporary(spark)), raw, changes)
+
+
+def _without(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows that have none of the keys, with their origin unless they are shuffled."""
+    names = keys.columns
+    if not fits_broadcast(keys):
+        # Keys that are new remove nothing, and the key columns alone tell which those are.
+        keys = materialize(balanced_join(stored.select(*names), keys, names, "semi").distinct())
+        size = F.octet_length(F.concat_ws("", *names)) + _BYTES_AROUND_A_KEY
+        if keys.agg(total(size)).first()[0] > _MOST_BROADCAST_KEY_BYTES:
+            return balanced_join(stored, keys, names, "anti")
+    return with_origin(stored).join(F.broadcast(keys), names, "anti")

@@ -63,15 +63,15 @@ class NightlyWarehouse:
         run_no = self._figures().n_loads() + 1 if load else 0
         with self.warehouse.release(f"nightly-{load.load_date if load else 'start'}") as draft:
             dimensions = {each.table: GrowingDimension(draft, each) for each in DIMENSIONS}
+            marts = {each.table: CurrentPartitionedMart(draft, each) for each in PARTITIONED_MARTS}
+            marts |= {each.table: CurrentNestedMart(draft, each) for each in NESTED_MARTS}
             others = {
                 RAW_TABLE: CurrentTransactions(draft),
-                FACT_TABLE: CurrentFact(draft),
-                **{mart.table: CurrentNestedMart(draft, mart) for mart in NESTED_MARTS},
-                **{mart.table: CurrentPartitionedMart(draft, mart) for mart in PARTITIONED_MARTS},
+                FACT_TABLE: CurrentFact(draft, marts.values()),
             }
             for followers in (dimensions, others):
                 side_by_side(draft.spark, step, followers.values())
-            rows = {name: follower.read() for name, follower in (dimensions | others).items()}
+            rows = {name: model.read() for name, model in (dimensions | others | marts).items()}
             rows[STAGING_VIEW] = stage(rows[RAW_TABLE])
             results = run_tests(rows[STAGING_VIEW], STAGING_TESTS)
             rows[RESULTS_TABLE] = _record(LoadedTable(draft, TESTS_TABLE), results, run_no, load)

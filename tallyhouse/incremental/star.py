@@ -1,8 +1,9 @@
 """The star schema and the marts, kept current with keys that never change."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 from functools import partial
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from tallyhouse.plans.star import (
     build_fact,
 )
 from tallyhouse.session import side_by_side
-from tallyhouse.storage.layouts import by_day, fitted_hash
+from tallyhouse.storage.layouts import by_day, fitted_hash, with_origin
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -60,24 +61,67 @@ class GrowingDimension:
         return self._table.read()
 
 
+class FactMart(Protocol):
+    """A mart that a ``CurrentFact`` supplies with its rows."""
+
+    def is_started(self) -> bool:
+        """Whether the mart has been built."""
+
+    def load_dates(self) -> list[str]:
+        """The dates of the loads that have been applied."""
+
+    def lacks(self, load: Load) -> bool:
+        """Whether the load is still to be applied."""
+
+    def build(self, fact: DataFrame) -> None:
+        """Build the mart from the fact rows from before any load."""
+
+    def follow(self, load: Load, gained: DataFrame, lost: DataFrame | None) -> None:
+        """Take in a load's fact rows. ``lost``, if known, has the id and time of those it ends."""
+
+
 class CurrentFact:
-    """The fact table, in which a loaded transaction replaces or removes all rows of its id."""
+    """The fact table, in which a loaded transaction replaces or removes all rows of its id.
+
+    It keeps its ``marts`` current too, so that their rows get their keys only once.
+    """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, marts: Collection[FactMart] = ()):
+        self._spark, self._marts = warehouse.spark, marts
         self._dimensions = _GrowingDimensions(warehouse, DIMENSIONS)
         self._table = LoadedTable(warehouse, FACT_TABLE)
 
     def start(self, raw: DataFrame) -> None:
-        """Build the dimensions and the fact from the landed table."""
+        """Build the dimensions and the fact from the landed table, and the marts from the fact."""
+        staging = stage(raw)
         if not self._table.is_started():
-            dimensions, staging = self._dimensions.start(raw), stage(raw)
-            self._table.start(build_fact(staging, dimensions), id_ranges(staging, _ID))
+            layout = replace(id_ranges(staging, _ID), come_grouped=True, packed=True)
+            self._table.start(build_fact(staging, self._dimensions.start(raw), layout), layout)
+        if unbuilt := [mart for mart in self._marts if not mart.is_started()]:
+            if self._table.n_loads():
+                landed = materialize(build_fact(staging, self._dimensions.start(raw)))
+            else:
+                landed = self.read()
+            side_by_side(self._spark, lambda mart: mart.build(landed), unbuilt)
 
     def apply(self, load: Load) -> None:
         """Grow the dimensions first, so that no fact row ever holds an unknown key."""
+        behind = [mart for mart in self._marts if mart.lacks(load)]
+        if not (self._table.lacks(load) or behind):
+            return
+        dimensions, loaded = self._dimensions.apply(load), stage(load.winners)
+        gained = materialize(build_fact(loaded, dimensions, self._table.layout))
+        partitions = self._table.layout.partitions_of(loaded)
+        lost = _named_by(loaded, self._table.read(partitions))
+
+        def supply(mart: FactMart) -> None:
+            in_step = mart.load_dates() == self._table.load_dates()
+            mart.follow(load, gained, lost if in_step else None)
+
+        # The fact is committed last: until then a rerun can still tell what its marts lose.
+        side_by_side(self._spark, supply, behind)
         if self._table.lacks(load):
-            dimensions, loaded = self._dimensions.apply(load), stage(load.winners)
-            self._table.merge(load, loaded.select(_ID), build_fact(loaded, dimensions))
+            self._table.merge(load, lost.select(_ID), with_origin(gained), partitions)
 
     def read(self) -> DataFrame:
         """The current fact rows."""
@@ -98,18 +142,39 @@ class CurrentNestedMart:
 
     def start(self, raw: DataFrame) -> None:
         """Build the mart from the landed table."""
+        if not self.is_started():
+            self.build(build_fact(fraud_cases(stage(raw)), self._dimensions.start(raw)))
+
+    def apply(self, load: Load) -> None:
+        """Take in a load without a fact table: only its fraud cases are given their keys."""
+        if self.lacks(load):
+            cases = fraud_cases(stage(load.winners))
+            self.follow(load, build_fact(cases, self._dimensions.apply(load)), None)
+
+    def is_started(self) -> bool:
+        """Whether the mart has been built."""
+        return self._table.is_started()
+
+    def load_dates(self) -> list[str]:
+        """The dates of the loads that have been applied."""
+        return self._cases.load_dates()
+
+    def lacks(self, load: Load) -> bool:
+        """Whether the load is still to be applied."""
+        return self._cases.lacks(load)
+
+    def build(self, fact: DataFrame) -> None:
+        """Build the mart from the fact rows from before any load."""
         if not self._cases.is_started():
-            cases = materialize(self._cases_among(raw, self._dimensions.start(raw)))
+            cases = materialize(self._cases_among(fact))
             self._cases.start(cases, fitted_hash(cases, self._owner))
         if not self._table.is_started():
             self._table.start(nest_cases(self._cases.read(), self._mart), self._cases.layout)
 
-    def apply(self, load: Load) -> None:
+    def follow(self, load: Load, gained: DataFrame, lost: DataFrame | None) -> None:
         """Update, insert and delete the accounts that gain or lose a case."""
-        if not self._cases.lacks(load):
-            return
-        gained = materialize(self._cases_among(load.winners, self._dimensions.apply(load)))
-        ids = stage(load.winners).select(_ID)
+        gained = materialize(self._cases_among(gained))
+        ids = (stage(load.winners) if lost is None else lost).select(_ID)
         lost = balanced_join(self._cases.read(), ids, [_ID], "semi")
         owners = materialize(lost.unionByName(gained).select(self._owner).distinct())
         partitions = self._table.layout.partitions_of(owners)
@@ -124,32 +189,42 @@ class CurrentNestedMart:
         """The current mart."""
         return self._table.read()
 
-    def _cases_among(self, raw: DataFrame, dimensions: DimensionRows) -> DataFrame:
-        cases = build_fact(fraud_cases(stage(raw)), dimensions)
-        return cases.select(_ID, self._owner, *self._mart.entry_columns)
+    def _cases_among(self, fact: DataFrame) -> DataFrame:
+        return fraud_cases(fact).select(_ID, self._owner, *self._mart.entry_columns)
 
 
 class CurrentPartitionedMart:
-    """A partitioned mart in which a load rewrites only the periods that gain or lose a row."""
+    """A partitioned mart in which a load rewrites only the periods that gain or lose a row.
+
+    It gets its rows from the ``CurrentFact`` that it is given to.
+    """
 
     def __init__(self, warehouse: Warehouse, mart: PartitionedMart):
-        self._layout = mart.layout
-        self._dimensions = _GrowingDimensions(warehouse, DIMENSIONS)
+        self._layout = replace(mart.layout, packed=True)
         self._table = LoadedTable(warehouse, f"{mart.table}_current")
 
-    def start(self, raw: DataFrame) -> None:
-        """Build the mart from the landed table."""
-        if not self._table.is_started():
-            self._table.start(build_fact(stage(raw), self._dimensions.start(raw)), self._layout)
+    def is_started(self) -> bool:
+        """Whether the mart has been built."""
+        return self._table.is_started()
 
-    def apply(self, load: Load) -> None:
+    def load_dates(self) -> list[str]:
+        """The dates of the loads that have been applied."""
+        return self._table.load_dates()
+
+    def lacks(self, load: Load) -> bool:
+        """Whether the load is still to be applied."""
+        return self._table.lacks(load)
+
+    def build(self, fact: DataFrame) -> None:
+        """Build the mart from the stored fact rows from before any load."""
+        self._table.start(with_origin(fact), self._layout)
+
+    def follow(self, load: Load, gained: DataFrame, lost: DataFrame | None) -> None:
         """Replace the rows of the load's ids, in whichever period they were."""
-        if self._table.lacks(load):
-            loaded = stage(load.winners)
-            ids, gained = loaded.select(_ID), build_fact(loaded, self._dimensions.apply(load))
-            lost = balanced_join(self.read().select(_ID, _TIME), ids, [_ID], "semi")
-            periods = self._layout.partitions_of(lost.union(loaded.select(_ID, _TIME)))
-            self._table.merge(load, ids, gained, periods)
+        if lost is None:
+            lost = _named_by(stage(load.winners), self.read())
+        periods = self._layout.partitions_of(lost.union(gained.select(*lost.columns)))
+        self._table.merge(load, lost.select(_ID), with_origin(gained), periods)
 
     def read(self) -> DataFrame:
         """The current mart."""
@@ -171,6 +246,12 @@ def nested_recipient_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_loads(spark, data_dir, partial(CurrentNestedMart, mart=BY_RECIPIENT))
 
 
+def _named_by(loaded: DataFrame, fact: DataFrame) -> DataFrame:
+    """The id and time of the fact rows that the loaded rows replace or remove."""
+    named = balanced_join(fact.select(_ID, _TIME), loaded.select(_ID), [_ID], "semi")
+    return materialize(named.distinct())
+
+
 class _GrowingDimensions:
     """Several dimensions that take each step together."""
 

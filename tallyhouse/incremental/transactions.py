@@ -1,5 +1,7 @@
 """The landed table, with one version per transaction and with later corrections merged in."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tallyhouse.incremental.loads import Load, LoadedTable, id_ranges, replay_lo
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.numbering import greatest_per_group
 from tallyhouse.sources import datasets
-from tallyhouse.storage.layouts import by_day
+from tallyhouse.storage.layouts import by_day, with_origin
 from tallyhouse.storage.warehouse import Warehouse
 
 DEDUPED_TABLE = "transactions_deduped"
@@ -42,7 +44,8 @@ class CurrentTransactions:
     def start(self, raw: DataFrame) -> None:
         """Store the landed rows as they are."""
         if not self._table.is_started():
-            self._table.start(_before_any_load(raw), id_ranges(raw, _ID))
+            layout = replace(id_ranges(raw, _ID), packed=True)
+            self._table.start(with_origin(_before_any_load(raw)), layout)
 
     def apply(self, load: Load) -> None:
         """Merge the load's last versions and quarantine its rows without an id."""

@@ -1,9 +1,9 @@
 """Joins whose large side may be dominated by a few keys."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, FractionalType
 
@@ -100,6 +100,30 @@ def balanced_join(
     return hot.join(rows, other, how, spread_by)
 
 
+def look_up_in_tasks(
+    rows: DataFrame, task: str, n_tasks: int, tables: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Left join ``rows`` to several tables, each by its own unique key, with one shuffle of them.
+
+    Each row goes to the task whose number it holds in ``task``, which must be the same in every
+    reading of ``rows``. The entries that a task's rows ask for go there too, once each, so a hot
+    key weighs on no task.
+    """
+    is_row = free_name("_is_row", rows, *tables.values())
+    mixed = rows.withColumn(is_row, F.lit(True))
+    for key, table in tables.items():
+        askers = rows.groupBy(key).agg(F.collect_set(task).alias(task))
+        entries = askers.join(table.hint("merge"), key).withColumn(task, F.explode(task))
+        mixed = mixed.unionByName(entries, allowMissingColumns=True)
+    mixed = mixed.repartitionById(n_tasks, task)
+    for key, table in tables.items():
+        entry_first = Window.partitionBy(key, task).orderBy(F.asc_nulls_first(is_row))
+        so_far = entry_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        values = {name: F.first(name).over(so_far) for name in table.columns if name != key}
+        mixed = mixed.withColumns(values).where(F.col(is_row) | F.isnull(key))
+    return mixed.drop(is_row, task)
+
+
 def distinct_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The inner join of the distinct rows of two sides, either of which may have hot keys."""
     if fits_broadcast(right):

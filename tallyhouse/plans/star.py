@@ -5,12 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.joins import balanced_join
+from tallyhouse.operators.joins import balanced_join, look_up_in_tasks
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.plans.staging import stage
 from tallyhouse.schema import STAGING_COLUMNS
 from tallyhouse.session import side_by_side
 from tallyhouse.sources import datasets
+from tallyhouse.storage.layouts import Layout
 from tallyhouse.storage.warehouse import Warehouse
 
 
@@ -32,6 +33,7 @@ FACT_TABLE = "fact"
 
 # These tell the rows of one busy account apart.
 _TELLING_COLUMNS = ("id_transaction", "date_transaction")
+_TASK = "_task"
 
 DimensionRows = Mapping[Dimension, DataFrame]
 
@@ -72,22 +74,37 @@ def joinable(staging: DataFrame) -> DataFrame:
     return staging.dropna(subset=[dimension.text for dimension in DIMENSIONS])
 
 
-def with_dimension_keys(rows: DataFrame, dimensions: DimensionRows) -> DataFrame:
-    """Add each dimension's key to the rows; it is null where the dimension lacks the text."""
-    keyed = rows
+def with_dimension_keys(
+    rows: DataFrame, dimensions: DimensionRows, layout: Layout | None = None
+) -> DataFrame:
+    """Add each dimension's key to the rows; it is null where the dimension lacks the text.
+
+    With a ``layout``, one shuffle both groups the rows for it and brings them the keys of their
+    accounts, which joins would shuffle them twice more for.
+    """
+    keyed, n_tasks = layout.deal(rows, _TASK) if layout else (rows, None)
+    accounts = {}
     for dimension, entries in dimensions.items():
         keys = entries.select(dimension.text, dimension.key)
-        keyed = balanced_join(keyed, keys, [dimension.text], "left", rows, _TELLING_COLUMNS)
+        if layout and dimension != PAYMENT_TYPE:
+            accounts[dimension.text] = keys
+        else:
+            keyed = balanced_join(keyed, keys, [dimension.text], "left", rows, _TELLING_COLUMNS)
+    if layout:
+        keyed = look_up_in_tasks(keyed, _TASK, n_tasks, accounts)
     return keyed.select(*rows.columns, *[dimension.key for dimension in dimensions])
 
 
-def build_fact(staging: DataFrame, dimensions: DimensionRows | None = None) -> DataFrame:
+def build_fact(
+    staging: DataFrame, dimensions: DimensionRows | None = None, layout: Layout | None = None
+) -> DataFrame:
     """The fact rows, repeats included. The payment type is kept only as its key.
 
     ``dimensions`` must list every value of ``staging``; by default they are built from it.
+    With a ``layout``, the rows come out grouped by its partitions.
     """
     rows = joinable(staging).select(*STAGING_COLUMNS)
-    keyed = with_dimension_keys(rows, dimensions or build_dimensions(staging))
+    keyed = with_dimension_keys(rows, dimensions or build_dimensions(staging), layout)
     return keyed.drop(PAYMENT_TYPE.text)
 
 

@@ -1,15 +1,18 @@
 """How a table's rows are divided into partition folders and ordered inside the files."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from itertools import pairwise
 from statistics import median_low
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.session import shuffle_width
+from tallyhouse.session import shuffle_width, small_frame
 from tallyhouse.sizes import tasks_filled
+from tallyhouse.storage.scratch import materialize
 
 # What Spark writes in a folder name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -20,6 +23,11 @@ _QUANTILES = 20
 _LONGEST_RUN = 1 << 62
 _ROWS_PER_HASH_PARTITION = 100_000
 _FEWEST_HASH_PARTITIONS, _MOST_HASH_PARTITIONS = 16, 1 << 16
+# Rows are worth a file of their own if they are this many, or this share of their partition.
+_ROWS_WORTH_A_FILE, _SHARE_WORTH_A_FILE = 100_000, 1 / 16
+_ROWS_PER_TASK = 500_000
+_NEIGHBOURS_DEALT_TOGETHER = 1 << 17
+_FILE, _SPLIT = "_origin_file", "_origin_split"
 
 
 @dataclass(frozen=True)
@@ -27,12 +35,16 @@ class Layout:
     """A partition column, the SQL expression that fills it, and the order within a partition.
 
     If rows ``come_grouped``, in large runs of one partition each, they are written unshuffled.
+    Where they bring their origin along (``with_origin``), such runs are found by counting instead.
+    ``packed`` files are encoded tightly. That is for wide rows only: Spark goes by file sizes, and
+    would broadcast far too many narrow ones.
     """
 
     column: str
     expression: str
     cluster_by: Sequence[str] = ()
     come_grouped: bool = False
+    packed: bool = False
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Add the partition column and group the rows for writing.
@@ -41,11 +53,14 @@ class Layout:
         would leave one task to open all the files of a small table, so those are dealt out instead.
         """
         placed = rows.withColumn(self.column, F.expr(self.expression))
-        if self.come_grouped:
+        has_origin = _FILE in rows.columns
+        if self.come_grouped and not has_origin:
             grouped = placed
         elif tasks_filled(rows) <= 1:
             n_tasks = min(shuffle_width(rows.sparkSession), _TASKS_FOR_A_SMALL_TABLE)
-            grouped = placed.repartition(n_tasks, self.column)
+            grouped = placed.drop(_FILE, _SPLIT).repartition(n_tasks, self.column)
+        elif has_origin:
+            grouped = self._gather_strays(placed)
         else:
             grouped = placed.hint("rebalance", self.column)
         return grouped.sortWithinPartitions(self.column, *self.cluster_by)
@@ -58,6 +73,58 @@ class Layout:
         """The names of the partitions that the rows belong to."""
         return {name for (name,) in rows.select(self.partition_name()).distinct().collect()}
 
+    def deal(self, rows: DataFrame, task: str) -> tuple[DataFrame, int]:
+        """Add the number of the ``task`` that is to write each row, and tell how many there are.
+
+        Quiet partitions share a task and a busy one gets several. A row's number follows from its
+        place in its file, or else from its values, so every reading of the rows gives the same.
+        """
+        spark, name = rows.sparkSession, self.partition_name()
+        sizes = sorted(rows.groupBy(name).count().collect())
+        even_share = sum(size for _, size in sizes) // spark.sparkContext.defaultParallelism + 1
+        per_task, n_before, shares = min(even_share, _ROWS_PER_TASK), 0, []
+        for partition, size in sizes:
+            shares.append((partition, n_before // per_task, size // _ROWS_PER_TASK + 1))
+            n_before += size
+        block = f"hash(_metadata.file_path) + _metadata.row_index div {_NEIGHBOURS_DEALT_TOGETHER}"
+        drawn = _with_file_facts(rows, {"_draw": block}, otherwise=F.hash(*rows.columns))
+        tasks = small_frame(spark, shares, "_partition string, _first int, _n_tasks int")
+        number = (F.col("_first") + F.pmod("_draw", "_n_tasks")).cast("int").alias(task)
+        dealt = drawn.join(F.broadcast(tasks), name == F.col("_partition"))
+        return dealt.select(*rows.columns, number), n_before // per_task + 1
+
+    def _gather_strays(self, placed: DataFrame) -> DataFrame:
+        """Shuffle only the rows whose file holds too few others of their partition."""
+        rows = placed.withColumn("_run", F.xxhash64(_FILE, self.column))
+        counts = rows.where(F.isnotnull(_FILE)).groupBy(self.column, "_run", _SPLIT).count()
+        share = F.sum("count").over(Window.partitionBy(self.column)) * _SHARE_WORTH_A_FILE
+        length = F.avg("count").over(Window.partitionBy(self.column, "_run"))
+        is_long = length >= F.least(share, F.lit(_ROWS_WORTH_A_FILE))
+        long_runs = counts.select("_run", is_long.alias("is_long")).where("is_long").select("_run")
+        runs = F.broadcast(materialize(long_runs))
+        columns = placed.drop(_FILE, _SPLIT).columns
+        staying = rows.join(runs, "_run", "semi").select(*columns)
+        strays = rows.join(runs, "_run", "anti").select(*columns)
+        return staying.union(strays.hint("rebalance", self.column))
+
+
+def with_origin(rows: DataFrame) -> DataFrame:
+    """Note each row's file, for rows that go from there to a table without a shuffle.
+
+    A layout leaves the rows where they are as far as the files already group them.
+    """
+    origin = {_FILE: "xxhash64(_metadata.file_path)", _SPLIT: "_metadata.file_block_start"}
+    return _with_file_facts(rows, origin, otherwise=F.lit(None).cast("long"))
+
+
+def combine(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The rows of both, with their origin if they have one. A layout shuffles those without."""
+    unknown = dict.fromkeys((_FILE, _SPLIT), F.lit(None).cast("long"))
+    first, second = (
+        rows if _FILE in rows.columns else rows.withColumns(unknown) for rows in (first, second)
+    )
+    return first.unionByName(second)
+
 
 def by_day(time: str, *cluster_by: str) -> Layout:
     """One partition, ``p_day``, per calendar date."""
@@ -99,3 +166,11 @@ def fitted_id_ranges(rows: DataFrame, key: str, partitions: int) -> Layout:
     spans = [high - low for low, high in pairwise(quantiles) if high > low]
     ids_per_run = min(median_low(spans or [0]) * _QUANTILES // partitions + 1, _LONGEST_RUN)
     return by_id_range(key, ids_per_run, partitions * _ROOM_TO_GROW)
+
+
+def _with_file_facts(rows: DataFrame, facts: Mapping[str, str], otherwise: Column) -> DataFrame:
+    """Add columns made from ``_metadata``, which only rows read straight from files have."""
+    if rows.inputFiles():
+        with suppress(AnalysisException):
+            return rows.withColumns({name: F.expr(fact) for name, fact in facts.items()})
+    return rows.withColumns(dict.fromkeys(facts, otherwise))

@@ -21,6 +21,13 @@ from tallyhouse.storage.layouts import Layout
 UNPARTITIONED = ""
 
 _COMMIT_FILE, _COMMIT_FILES = "_commit-{:010d}.json", "_commit-*.json"
+# Ids and times are stored as differences. Amounts and names repeat too seldom for a dictionary.
+_PACKED = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "7",
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -136,7 +143,8 @@ class Table:
         folder = self.location / version
         if layout:
             rows = layout.arrange(rows)
-            rows.write.partitionBy(layout.column).parquet(folder.path)
+            writer = rows.write.options(**_PACKED) if layout.packed else rows.write
+            writer.partitionBy(layout.column).parquet(folder.path)
             names = folder.names("*=*")
             written = {unquote(name.partition("=")[2]): f"{version}/{name}" for name in names}
         else:
