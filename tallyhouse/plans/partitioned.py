@@ -1,6 +1,6 @@
 """Partitioned marts: the whole fact, laid out so that common questions read few bytes."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.clock import HOUR, time_literal
 from tallyhouse.functions.values import finite_total
 from tallyhouse.plans.staging import stage
-from tallyhouse.plans.star import PAYMENT_TYPE, build_dimensions, build_fact
+from tallyhouse.plans.star import PAYMENT_TYPE, DimensionRows, build_dimensions, build_fact
 from tallyhouse.schema import FRAUD
+from tallyhouse.sizes import fits_broadcast
 from tallyhouse.sources import datasets
 from tallyhouse.storage.layouts import Layout, by_day, by_hour
 from tallyhouse.storage.warehouse import Warehouse
@@ -33,6 +34,15 @@ class PartitionedMart:
         """Replace the mart whole, stale periods included, and return it."""
         return warehouse.store(self.table, fact, self.layout)
 
+    def build(
+        self, staging: DataFrame, dimensions: DimensionRows, warehouse: Warehouse
+    ) -> DataFrame:
+        """Like ``store``, from staging rows. However many accounts, the rows are shuffled once."""
+        if all(map(fits_broadcast, dimensions.values())):
+            return self.store(build_fact(staging, dimensions), warehouse)
+        grouped = replace(self, layout=replace(self.layout, come_grouped=True))
+        return grouped.store(build_fact(staging, dimensions, self.layout), warehouse)
+
 
 BY_DAY = PartitionedMart("partitioned_dates", by_day(_TIME))
 BY_HOUR_AND_LABEL = PartitionedMart("clustered_fraud", by_hour(_TIME, "is_fraud"))
@@ -92,7 +102,7 @@ def day_range_totals(
     """One week's totals per day and payment type, taken from the day-partitioned mart."""
     staging = stage(datasets.raw_transactions(spark, data_dir))
     dimensions = build_dimensions(staging)
-    mart = BY_DAY.store(build_fact(staging, dimensions), Warehouse.temporary(spark))
+    mart = BY_DAY.build(staging, dimensions, Warehouse.temporary(spark))
     return totals_for_days(mart, dimensions[PAYMENT_TYPE], first_day, last_day)
 
 
@@ -107,5 +117,5 @@ def fraud_hours_lookup(
 
 
 def _stored_mart(spark: SparkSession, data_dir: str, mart: PartitionedMart) -> DataFrame:
-    fact = build_fact(stage(datasets.raw_transactions(spark, data_dir)))
-    return mart.store(fact, Warehouse.temporary(spark))
+    staging = stage(datasets.raw_transactions(spark, data_dir))
+    return mart.build(staging, build_dimensions(staging), Warehouse.temporary(spark))

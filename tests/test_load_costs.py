@@ -9,7 +9,7 @@ from tallyhouse.incremental.loads import catch_up
 from tallyhouse.incremental.nightly import nightly_refresh
 from tallyhouse.incremental.star import CurrentFact, CurrentPartitionedMart
 from tallyhouse.incremental.transactions import transactions_upsert
-from tallyhouse.plans.partitioned import BY_DAY
+from tallyhouse.plans.partitioned import BY_DAY, partitioned_dates
 from tallyhouse.storage import layouts
 from tests.support import (
     assert_matches_definition,
@@ -83,6 +83,12 @@ def test_nightly_models_share_one_keying_and_shuffle(strained, data_dir, shuffle
     assert (keying.call_count, last.call_count) == (2, 1)
 
 
+@pytest.mark.parametrize("query", [star.fact_upsert, partitioned_dates])
+def test_fact_is_shuffled_once_with_large_dimensions(strained, data_dir, shuffles, query):
+    assert_matches_definition(query(strained, data_dir), query.__name__, data_dir)
+    assert len([size for size in shuffles if size > N_ROWS / 10]) == 1
+
+
 def test_load_may_remove_more_ids_than_can_be_broadcast(shuffling, data_dir, monkeypatch):
     monkeypatch.setattr(loads, "_MOST_BROADCAST_KEY_BYTES", 0)
     merged = transactions_upsert(shuffling, data_dir)
