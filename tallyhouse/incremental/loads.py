@@ -17,7 +17,7 @@ from tallyhouse.schema import RAW_FIELDS
 from tallyhouse.session import shuffle_width
 from tallyhouse.sizes import fits_broadcast
 from tallyhouse.sources import datasets
-from tallyhouse.storage.layouts import Layout, combine, fitted_id_ranges, with_origin
+from tallyhouse.storage.layouts import Layout, combine, fitted_id_ranges, in_place
 from tallyhouse.storage.scratch import materialize, scratch_scope
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -132,7 +132,9 @@ class LoadedTable:
         """
         if partitions is None:
             partitions = self.layout.partitions_of(keys)
-        self.replace(load, combine(rows, _without(self.read(partitions), keys)), partitions)
+        held = sorted(self._table.current().folders.keys() & partitions)
+        kept = _without(self.read(held), keys, len(held))
+        self.replace(load, combine(self.layout.joining(rows, held), kept), partitions)
 
 
 class Follower(Protocol):
@@ -167,8 +169,8 @@ def replay_loads(
     return catch_up(follower(Warehouse.temporary(spark)), raw, changes)
 
 
-def _without(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The stored rows that have none of the keys, with their origin unless they are shuffled."""
+def _without(stored: DataFrame, keys: DataFrame, n_partitions: int) -> DataFrame:
+    """The stored rows that have none of the keys, left in place unless they are shuffled."""
     names = keys.columns
     if not fits_broadcast(keys):
         # Keys that are new remove nothing, and the key columns alone tell which those are.
@@ -176,4 +178,4 @@ def _without(stored: DataFrame, keys: DataFrame) -> DataFrame:
         size = F.octet_length(F.concat_ws("", *names)) + _BYTES_AROUND_A_KEY
         if keys.agg(total(size)).first()[0] > _MOST_BROADCAST_KEY_BYTES:
             return balanced_join(stored, keys, names, "anti")
-    return with_origin(stored).join(F.broadcast(keys), names, "anti")
+    return in_place(stored, n_partitions).join(F.broadcast(keys), names, "anti")

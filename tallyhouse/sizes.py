@@ -12,12 +12,16 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return _size_of(_plan_of(frame)) <= limit
 
 
+def bytes_read(frame: DataFrame) -> int:
+    """The size of all that the frame reads."""
+    sources = _plan_of(frame).collectLeaves()
+    return sum(_size_of(sources.apply(n)) for n in range(sources.size()))
+
+
 def tasks_filled(frame: DataFrame) -> float:
     """About how many tasks of a shuffle could be filled with all that the frame reads."""
-    sources = _plan_of(frame).collectLeaves()
-    size = sum(_size_of(sources.apply(n)) for n in range(sources.size()))
     task_size = _bytes_setting(frame, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    return size * _SHUFFLE_GROWTH / task_size
+    return bytes_read(frame) * _SHUFFLE_GROWTH / task_size
 
 
 def _plan_of(frame: DataFrame):

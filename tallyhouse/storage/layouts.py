@@ -1,6 +1,6 @@
 """How a table's rows are divided into partition folders and ordered inside the files."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from itertools import pairwise
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.session import shuffle_width, small_frame
-from tallyhouse.sizes import tasks_filled
+from tallyhouse.sizes import bytes_read, tasks_filled
 from tallyhouse.storage.scratch import materialize
 
 # What Spark writes in a folder name for a null partition value.
@@ -25,9 +25,11 @@ _ROWS_PER_HASH_PARTITION = 100_000
 _FEWEST_HASH_PARTITIONS, _MOST_HASH_PARTITIONS = 16, 1 << 16
 # Rows are worth a file of their own if they are this many, or this share of their partition.
 _ROWS_WORTH_A_FILE, _SHARE_WORTH_A_FILE = 100_000, 1 / 16
+# A stored file is judged by its size instead. Spark by default counts opening a file as this much.
+_BYTES_WORTH_A_FILE = 4 << 20
 _ROWS_PER_TASK = 500_000
 _NEIGHBOURS_DEALT_TOGETHER = 1 << 17
-_FILE, _SPLIT = "_origin_file", "_origin_split"
+_FILE, _SPLIT, _SETTLED = "_origin_file", "_origin_split", "_is_settled"
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,7 @@ class Layout:
     """A partition column, the SQL expression that fills it, and the order within a partition.
 
     If rows ``come_grouped``, in large runs of one partition each, they are written unshuffled.
-    Where they bring their origin along (``with_origin``), such runs are found by counting instead.
+    Otherwise, where they bring their origin along (``with_origin``), counting finds such runs.
     ``packed`` files are encoded tightly. That is for wide rows only: Spark goes by file sizes, and
     would broadcast far too many narrow ones.
     """
@@ -58,9 +60,9 @@ class Layout:
             grouped = placed
         elif tasks_filled(rows) <= 1:
             n_tasks = min(shuffle_width(rows.sparkSession), _TASKS_FOR_A_SMALL_TABLE)
-            grouped = placed.drop(_FILE, _SPLIT).repartition(n_tasks, self.column)
+            grouped = placed.drop(_FILE, _SPLIT, _SETTLED).repartition(n_tasks, self.column)
         elif has_origin:
-            grouped = self._gather_strays(placed)
+            grouped = self._gather_strays(_with_all_marks(placed))
         else:
             grouped = placed.hint("rebalance", self.column)
         return grouped.sortWithinPartitions(self.column, *self.cluster_by)
@@ -73,6 +75,12 @@ class Layout:
         """The names of the partitions that the rows belong to."""
         return {name for (name,) in rows.select(self.partition_name()).distinct().collect()}
 
+    def joining(self, rows: DataFrame, held: Collection[str]) -> DataFrame:
+        """Forget the origin of rows that top up ``held`` partitions, so that they share a file."""
+        if self.come_grouped or _FILE not in rows.columns:
+            return rows
+        return rows.withColumn(_FILE, F.when(~self.partition_name().isin(*held), F.col(_FILE)))
+
     def deal(self, rows: DataFrame, task: str) -> tuple[DataFrame, int]:
         """Add the number of the ``task`` that is to write each row, and tell how many there are.
 
@@ -95,17 +103,25 @@ class Layout:
 
     def _gather_strays(self, placed: DataFrame) -> DataFrame:
         """Shuffle only the rows whose file holds too few others of their partition."""
+        long_runs, short_runs = self._split_runs(placed.where(F.isnotnull(_FILE)))
+        staying = placed.where(_SETTLED).unionByName(long_runs)
+        strays = placed.where(~F.col(_SETTLED) & F.isnull(_FILE)).unionByName(short_runs)
+        columns = placed.drop(_FILE, _SPLIT, _SETTLED).columns
+        return staying.select(columns).union(strays.select(columns).hint("rebalance", self.column))
+
+    def _split_runs(self, placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that can be written as their files group them, and the others."""
+        if self.come_grouped or not placed.inputFiles():
+            return placed, placed.limit(0)
         rows = placed.withColumn("_run", F.xxhash64(_FILE, self.column))
-        counts = rows.where(F.isnotnull(_FILE)).groupBy(self.column, "_run", _SPLIT).count()
+        counts = rows.groupBy(self.column, "_run", _SPLIT).count()
         share = F.sum("count").over(Window.partitionBy(self.column)) * _SHARE_WORTH_A_FILE
         length = F.avg("count").over(Window.partitionBy(self.column, "_run"))
         is_long = length >= F.least(share, F.lit(_ROWS_WORTH_A_FILE))
         long_runs = counts.select("_run", is_long.alias("is_long")).where("is_long").select("_run")
         runs = F.broadcast(materialize(long_runs))
-        columns = placed.drop(_FILE, _SPLIT).columns
-        staying = rows.join(runs, "_run", "semi").select(*columns)
-        strays = rows.join(runs, "_run", "anti").select(*columns)
-        return staying.union(strays.hint("rebalance", self.column))
+        staying, strays = (rows.join(runs, "_run", how).drop("_run") for how in ("semi", "anti"))
+        return staying, strays
 
 
 def with_origin(rows: DataFrame) -> DataFrame:
@@ -117,13 +133,20 @@ def with_origin(rows: DataFrame) -> DataFrame:
     return _with_file_facts(rows, origin, otherwise=F.lit(None).cast("long"))
 
 
+def in_place(stored: DataFrame, n_partitions: int) -> DataFrame:
+    """Mark as settled the rows that go back to the partitions that they are read from.
+
+    Their files group them, so they are neither counted nor shuffled. Only small files are left to
+    be gathered, lest they pile up. Spark picks files by size unread, so each is read once.
+    """
+    share = int(bytes_read(stored) / max(n_partitions, 1) * _SHARE_WORTH_A_FILE)
+    is_large = f"_metadata.file_size >= {min(share, _BYTES_WORTH_A_FILE)}"
+    return _with_file_facts(stored, {_SETTLED: is_large}, otherwise=F.lit(False))
+
+
 def combine(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The rows of both, with their origin if they have one. A layout shuffles those without."""
-    unknown = dict.fromkeys((_FILE, _SPLIT), F.lit(None).cast("long"))
-    first, second = (
-        rows if _FILE in rows.columns else rows.withColumns(unknown) for rows in (first, second)
-    )
-    return first.unionByName(second)
+    """The rows of both. A layout shuffles those that are neither settled nor of known origin."""
+    return _with_all_marks(first).unionByName(_with_all_marks(second))
 
 
 def by_day(time: str, *cluster_by: str) -> Layout:
@@ -168,6 +191,12 @@ def fitted_id_ranges(rows: DataFrame, key: str, partitions: int) -> Layout:
     return by_id_range(key, ids_per_run, partitions * _ROOM_TO_GROW)
 
 
+def _with_all_marks(rows: DataFrame) -> DataFrame:
+    """Rows are unsettled and of unknown origin unless they say otherwise."""
+    marks = dict.fromkeys((_FILE, _SPLIT), F.lit(None).cast("long")) | {_SETTLED: F.lit(False)}
+    return rows.withColumns({name: marks[name] for name in marks if name not in rows.columns})
+
+
 def _with_file_facts(rows: DataFrame, facts: Mapping[str, str], otherwise: Column) -> DataFrame:
     """Add columns made from ``_metadata``, which only rows read straight from files have."""
     if rows.inputFiles():
