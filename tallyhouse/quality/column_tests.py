@@ -4,11 +4,13 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.values import total
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.plans.staging import stage
 from tallyhouse.schema import FRAUD, LABEL_COLUMNS, NOT_FRAUD, PAYMENT_TYPES, STAGING_COLUMNS
@@ -67,17 +69,16 @@ STAGING_TESTS = (
 def run_tests(rows: DataFrame, tests: Sequence[ColumnTest]) -> DataFrame:
     """One row per test, with its ``failures`` and a ``status`` of PASS, WARN or ERROR.
 
-    Failures are rows for ``not_null``, and distinct offending values for the other kinds. All
-    ``not_null`` tests share one scan; each other test reads only its own column.
+    Failures are rows for ``not_null``, and distinct offending values for the other kinds. Each
+    ``unique`` test reads only its own column; all other tests share one scan.
     """
     outcomes = [
         _offending_values(rows, test).agg(F.array(_outcome(test, F.count("*"))).alias("outcomes"))
         for test in tests
-        if test.kind != "not_null"
+        if test.kind == "unique"
     ]
-    if null_tests := [test for test in tests if test.kind == "not_null"]:
-        counted = [_outcome(test, F.count_if(test.fails())) for test in null_tests]
-        outcomes.append(rows.agg(F.array(*counted).alias("outcomes")))
+    if row_tests := [test for test in tests if test.kind != "unique"]:
+        outcomes.append(_row_outcomes(rows, row_tests))
     return reduce(DataFrame.union, outcomes).select(F.inline("outcomes"))
 
 
@@ -144,11 +145,31 @@ def _repeat_mark(column: str) -> str:
 
 
 def _offending_values(rows: DataFrame, test: ColumnTest) -> DataFrame:
+    """The values that fail a ``unique`` test."""
     values = rows.select(test.column).where(F.col(test.column).isNotNull())
-    if test.kind == "unique":
-        counted = values.groupBy(test.column).agg(F.count("*").alias("_n_rows"))
-        return counted.where(F.col("_n_rows") > 1).select(test.column)
-    return values.where(test.fails()).distinct()
+    counted = values.groupBy(test.column).agg(F.count("*").alias("_n_rows"))
+    return counted.where(F.col("_n_rows") > 1).select(test.column)
+
+
+def _row_outcomes(rows: DataFrame, tests: Sequence[ColumnTest]) -> DataFrame:
+    """The ``outcomes`` of tests that judge each row alone.
+
+    The failing rows are grouped by each column's unaccepted value, and once by their null columns.
+    """
+    offences, outcomes, null_marks, value_sets = [], [], [], []
+    for n, test in enumerate(tests):
+        name = f"offence_{n}"
+        if test.kind == "not_null":
+            offence, failures = test.fails(), total(F.when(F.col(name), F.col("count")))
+            null_marks.append(name)
+        else:
+            offence, failures = F.when(test.fails(), F.col(test.column)), F.count(name)
+            value_sets.append([name])
+        offences.append(offence.alias(name))
+        outcomes.append(_outcome(test, failures))
+    failing = rows.where(reduce(or_, [test.fails() for test in tests])).select(offences)
+    counts = failing.groupingSets([*value_sets, null_marks], *failing.columns).count()
+    return counts.agg(F.array(*outcomes).alias("outcomes"))
 
 
 def _outcome(test: ColumnTest, failures: Column) -> Column:

@@ -4,8 +4,10 @@ from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tallyhouse.incremental.loads import Load, LoadedTable
+from tallyhouse.quality.column_tests import ColumnTest, run_tests
 from tallyhouse.session import small_frame
 from tallyhouse.storage.layouts import by_id_range, with_origin
 from tallyhouse.storage.scratch import materialize
@@ -97,3 +99,19 @@ def test_small_files_do_not_pile_up_over_many_loads(session, table):
         table.merge(load_of(day), new.select("id"), with_origin(new))
     assert len(table.read().inputFiles()) <= n_files + 1
     assert table.read().count() == N_ROWS // 2
+
+
+def test_null_and_value_tests_share_one_scan(session, rows_read):
+    values = [("a", 0), ("x", 0), ("x", 7), ("x", 7), ("", None), (None, 8), (None, None)]
+    rows = materialize(small_frame(session, values, "kind string, count int").coalesce(1))
+    tests = [
+        ColumnTest("kind", "accepted_values", ("a",)),
+        ColumnTest("count", "accepted_values", (0, 8)),
+        ColumnTest("kind", "not_null"),
+        ColumnTest("count", "not_null"),
+    ]
+    failures = run_tests(rows, tests).select("failures")
+    assert rows_read(lambda: materialize(failures)) == len(values)
+    assert failures.collect() == [(2,), (1,), (2,), (2,)]
+    on_no_rows = run_tests(rows.where(F.col("count") < 0), tests)
+    assert_same_rows(on_no_rows.select("failures", "status"), [(0, "PASS")] * 4)
