@@ -124,16 +124,18 @@ class LoadedTable:
         keys: DataFrame,
         rows: DataFrame,
         partitions: Collection[str] | None = None,
+        keys_are_stored: bool = False,
     ) -> None:
         """Apply the load by removing all rows with one of ``keys`` and adding ``rows``.
 
         Only ``partitions`` are read and rewritten. They may be left out if the key decides them.
         Their other rows go from file to file, and are shuffled only if very many are removed.
+        ``keys_are_stored`` spares the search for those of the keys that the table holds.
         """
         if partitions is None:
             partitions = self.layout.partitions_of(keys)
         held = sorted(self._table.current().folders.keys() & partitions)
-        kept = _without(self.read(held), keys, len(held))
+        kept = _without(self.read(held), keys, len(held), keys_are_stored)
         self.replace(load, combine(self.layout.joining(rows, held), kept), partitions)
 
 
@@ -169,12 +171,17 @@ def replay_loads(
     return catch_up(follower(Warehouse.temporary(spark)), raw, changes)
 
 
-def _without(stored: DataFrame, keys: DataFrame, n_partitions: int) -> DataFrame:
+def _without(
+    stored: DataFrame, keys: DataFrame, n_partitions: int, keys_are_stored: bool
+) -> DataFrame:
     """The stored rows that have none of the keys, left in place unless they are shuffled."""
     names = keys.columns
     if not fits_broadcast(keys):
-        # Keys that are new remove nothing, and the key columns alone tell which those are.
-        keys = materialize(balanced_join(stored.select(*names), keys, names, "semi").distinct())
+        if not keys_are_stored:
+            # Keys that are new remove nothing, and the key columns alone tell which those are.
+            keys = balanced_join(stored.select(*names), keys, names, "semi")
+        keys = materialize(keys.distinct())
+    if not fits_broadcast(keys):
         size = F.octet_length(F.concat_ws("", *names)) + _BYTES_AROUND_A_KEY
         if keys.agg(total(size)).first()[0] > _MOST_BROADCAST_KEY_BYTES:
             return balanced_join(stored, keys, names, "anti")

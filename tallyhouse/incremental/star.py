@@ -112,7 +112,7 @@ class CurrentFact:
         dimensions, loaded = self._dimensions.apply(load), stage(load.winners)
         gained = materialize(build_fact(loaded, dimensions, self._table.layout))
         partitions = self._table.layout.partitions_of(loaded)
-        lost = _named_by(loaded, self._table.read(partitions))
+        lost = _named_by(loaded, self._table.read(partitions), with_time=bool(behind))
 
         def supply(mart: FactMart) -> None:
             in_step = mart.load_dates() == self._table.load_dates()
@@ -121,7 +121,8 @@ class CurrentFact:
         # The fact is committed last: until then a rerun can still tell what its marts lose.
         side_by_side(self._spark, supply, behind)
         if self._table.lacks(load):
-            self._table.merge(load, lost.select(_ID), with_origin(gained), partitions)
+            ids = lost.select(_ID)
+            self._table.merge(load, ids, with_origin(gained), partitions, keys_are_stored=True)
 
     def read(self) -> DataFrame:
         """The current fact rows."""
@@ -224,7 +225,8 @@ class CurrentPartitionedMart:
         if lost is None:
             lost = _named_by(stage(load.winners), self.read())
         periods = self._layout.partitions_of(lost.union(gained.select(*lost.columns)))
-        self._table.merge(load, lost.select(_ID), with_origin(gained), periods)
+        ids = lost.select(_ID)
+        self._table.merge(load, ids, with_origin(gained), periods, keys_are_stored=True)
 
     def read(self) -> DataFrame:
         """The current mart."""
@@ -246,9 +248,10 @@ def nested_recipient_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_loads(spark, data_dir, partial(CurrentNestedMart, mart=BY_RECIPIENT))
 
 
-def _named_by(loaded: DataFrame, fact: DataFrame) -> DataFrame:
-    """The id and time of the fact rows that the loaded rows replace or remove."""
-    named = balanced_join(fact.select(_ID, _TIME), loaded.select(_ID), [_ID], "semi")
+def _named_by(loaded: DataFrame, fact: DataFrame, with_time: bool = True) -> DataFrame:
+    """The id, and for marts the time, of the fact rows that the loaded rows replace or remove."""
+    stored = fact.select(_ID, _TIME) if with_time else fact.select(_ID)
+    named = balanced_join(stored, loaded.select(_ID), [_ID], "semi")
     return materialize(named.distinct())
 
 

@@ -1,17 +1,21 @@
 """Loads read their input and the stored tables as seldom as possible."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tallyhouse.incremental.loads import Load, LoadedTable
+from tallyhouse.incremental import loads, star
+from tallyhouse.incremental.loads import Load, LoadedTable, catch_up
+from tallyhouse.incremental.star import CurrentFact, CurrentPartitionedMart
+from tallyhouse.plans.partitioned import BY_DAY
 from tallyhouse.quality.column_tests import ColumnTest, run_tests
 from tallyhouse.session import small_frame
 from tallyhouse.storage.layouts import by_id_range, with_origin
 from tallyhouse.storage.scratch import materialize
-from tests.support import assert_same_rows, new_warehouse
+from tests.support import assert_same_rows, at, change, frame, new_warehouse, transaction
 
 N_ROWS = 40_000
 HALVES = by_id_range("id", N_ROWS // 2, 8)
@@ -115,3 +119,20 @@ def test_null_and_value_tests_share_one_scan(session, rows_read):
     assert failures.collect() == [(2,), (1,), (2,), (2,)]
     on_no_rows = run_tests(rows.where(F.col("count") < 0), tests)
     assert_same_rows(on_no_rows.select("failures", "status"), [(0, "PASS")] * 4)
+
+
+def test_fact_and_mart_search_once_for_the_ids_that_they_lose(shuffling, tmp_path, monkeypatch):
+    monkeypatch.setattr(star, "balanced_join", search := Mock(wraps=star.balanced_join))
+    monkeypatch.setattr(loads, "balanced_join", search)
+    ids = (1, 1, 2, 3, 3, None)
+    raw = [transaction(transactionID=n, timestamp=at(days=day)) for day, n in enumerate(ids)]
+    changes = [change(n or 0, 1, transactionID=n, amount=1.0) for n in (1, 4, None)]
+    changes += [change(2, 1, transactionID=2, nameOrig=None)]
+    warehouse = new_warehouse(shuffling, tmp_path)
+    mart = CurrentPartitionedMart(warehouse, BY_DAY)
+    sources = frame(shuffling, raw), frame(shuffling, changes, "transaction_loads")
+    fact = catch_up(CurrentFact(warehouse, [mart]), *sources)
+    assert search.call_count == 1
+    expected = [(1, 1.0), (3, 10.0), (3, 10.0), (4, 1.0), (None, 10.0)]
+    assert_same_rows(fact.select("id_transaction", "amount"), expected)
+    assert_same_rows(mart.read(), fact)
