@@ -108,6 +108,10 @@ class LoadedTable:
             raise ValueError(f"the load of {day} comes after the newer load of {max(applied)}")
         return day not in applied
 
+    def partitions(self) -> set[str]:
+        """The names of the partitions that hold rows."""
+        return set(self._table.current().folders)
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, without the partition column."""
         return self._table.read(partitions).drop(self.layout.column)
@@ -134,7 +138,7 @@ class LoadedTable:
         """
         if partitions is None:
             partitions = self.layout.partitions_of(keys)
-        held = sorted(self._table.current().folders.keys() & partitions)
+        held = sorted(self.partitions().intersection(partitions))
         kept = _without(self.read(held), keys, len(held), keys_are_stored)
         self.replace(load, combine(self.layout.joining(rows, held), kept), partitions)
 

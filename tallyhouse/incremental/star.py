@@ -52,7 +52,7 @@ class GrowingDimension:
             return
         text, known = self.dimension.text, self.read()
         unknown = stage(load.rows).select(text).distinct().subtract(known.select(text))
-        added = number_rows(unknown, [text], self.dimension.key, first=known.count() + 1)
+        added = number_rows(unknown, [text], self.dimension.key, first=self._highest_key() + 1)
         dated = added.withColumn("added_on", F.lit(load.load_date))
         self._table.replace(load, dated, [load.load_date.isoformat()])
 
@@ -60,6 +60,12 @@ class GrowingDimension:
         """Every value with its key and the date of the load that added it."""
         return self._table.read()
 
+    def _highest_key(self) -> int:
+        """Keys ascend without gaps, so the last load that added any value holds the highest."""
+        if days := self._table.partitions().intersection(self._table.load_dates()):
+            return self._table.read([max(days)]).agg(F.max(self.dimension.key)).first()[0]
+        return self.read().count()
+
 
 class FactMart(Protocol):
     """A mart that a ``CurrentFact`` supplies with its rows."""

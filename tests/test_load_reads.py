@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.incremental import loads, star
 from tallyhouse.incremental.loads import Load, LoadedTable, catch_up
-from tallyhouse.incremental.star import CurrentFact, CurrentPartitionedMart
+from tallyhouse.incremental.star import CurrentFact, CurrentPartitionedMart, GrowingDimension
 from tallyhouse.plans.partitioned import BY_DAY
+from tallyhouse.plans.star import SENDER
 from tallyhouse.quality.column_tests import ColumnTest, run_tests
 from tallyhouse.session import small_frame
 from tallyhouse.storage.layouts import by_id_range, with_origin
@@ -136,3 +137,16 @@ def test_fact_and_mart_search_once_for_the_ids_that_they_lose(shuffling, tmp_pat
     expected = [(1, 1.0), (3, 10.0), (3, 10.0), (4, 1.0), (None, 10.0)]
     assert_same_rows(fact.select("id_transaction", "amount"), expected)
     assert_same_rows(mart.read(), fact)
+
+
+def test_next_keys_follow_from_the_last_values_added(session, tmp_path, rows_read):
+    n_known = 1000
+    raw = frame(session, [transaction(nameOrig=f"C{n}") for n in range(n_known)])
+    names = [(1, "B"), (1, None), (1, "B"), (2, None), (2, "C7"), (3, "A")]
+    rows = [change(n, day, nameOrig=name) for n, (day, name) in enumerate(names)]
+    changes, last_day = frame(session, rows, "transaction_loads"), date(2023, 8, 3)
+    senders = GrowingDimension(new_warehouse(session, tmp_path), SENDER)
+    catch_up(senders, raw, changes.where(F.col("load_date") < last_day))
+    assert rows_read(lambda: senders.apply(Load.of(changes, last_day))) < 1.1 * n_known
+    added = senders.read().where(F.isnotnull("added_on")).select(SENDER.key, SENDER.text)
+    assert_same_rows(added, enumerate([None, "B", "A"], start=n_known + 1))
