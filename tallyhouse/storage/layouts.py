Store the landed table with one full scan in transactions_upsert

Symptom: The first write decoded every column of the landed table twice, the second time only to pick out a few stray rows.
Evidence: It read 2,943,480 rows to write 1,471,726.
Fix: Rows are written in one scan if strays at most double the number of files, and shuffled in one scan if no file groups them. Only inputs in between are still parted by two scans.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 792 -> 835 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 3.68 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 3622 -> 3324 s, shuffle 3.89 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 35.27 -> 20.54 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 722 -> 722 MB; with hot keys, at 1 GB of input CPU 965 -> 738 s, shuffle 0.35 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 3.64 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 453 -> 386 MB.

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.session import shuffle_width, small_frame
 from tallyhouse.sizes import bytes_read, tasks_filled
-from tallyhouse.storage.scratch import materialize
 
 # What Spark writes in a folder name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -110,16 +109,29 @@ class Layout:
         return staying.select(columns).union(strays.select(columns).hint("rebalance", self.column))
 
     def _split_runs(self, placed: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows that can be written as their files group them, and the others."""
+        """The rows that can be written as their files group them, and the others.
+
+        Parting the two takes a second reading of all rows. That is done only where the short runs
+        would more than double the number of files.
+        """
         if self.come_grouped or not placed.inputFiles():
             return placed, placed.limit(0)
         rows = placed.withColumn("_run", F.xxhash64(_FILE, self.column))
         counts = rows.groupBy(self.column, "_run", _SPLIT).count()
-        share = F.sum("count").over(Window.partitionBy(self.column)) * _SHARE_WORTH_A_FILE
+        # Ordering by run lets both windows share one sort.
+        by_run = Window.partitionBy(self.column).orderBy("_run")
+        partition = by_run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        share = F.sum("count").over(partition) * _SHARE_WORTH_A_FILE
         length = F.avg("count").over(Window.partitionBy(self.column, "_run"))
         is_long = length >= F.least(share, F.lit(_ROWS_WORTH_A_FILE))
-        long_runs = counts.select("_run", is_long.alias("is_long")).where("is_long").select("_run")
-        runs = F.broadcast(materialize(long_runs))
+        judged = counts.select(F.when(is_long, F.col("_run")).alias("long_run"))
+        long_runs = dict(judged.groupBy("long_run").count().collect())
+        n_short = long_runs.pop(None, 0)
+        if n_short <= sum(long_runs.values()):
+            return placed, placed.limit(0)
+        if not long_runs:
+            return placed.limit(0), placed
+        runs = F.broadcast(small_frame(rows.sparkSession, zip(long_runs), "_run long"))
         staying, strays = (rows.join(runs, "_run", how).drop("_run") for how in ("semi", "anti"))
         return staying, strays
 

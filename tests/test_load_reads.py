@@ -150,3 +150,19 @@ def test_next_keys_follow_from_the_last_values_added(session, tmp_path, rows_rea
     assert rows_read(lambda: senders.apply(Load.of(changes, last_day))) < 1.1 * n_known
     added = senders.read().where(F.isnotnull("added_on")).select(SENDER.key, SENDER.text)
     assert_same_rows(added, enumerate([None, "B", "A"], start=n_known + 1))
+
+
+@pytest.mark.parametrize(
+    ("ids", "n_readings"),
+    [
+        pytest.param("id", 2, id="in order"),
+        pytest.param("CASE id WHEN 7 THEN 30000 WHEN 8 THEN NULL ELSE id END", 2, id="few strays"),
+        pytest.param("id % 2 * 20000 + id div 2", 2, id="in no order"),
+        pytest.param("IF(id % 500 = 0, id div 500 % 4 * 20000, id)", 3, id="strays in every file"),
+    ],
+)
+def test_first_rows_are_counted_and_mostly_read_once(session, table, rows_read, ids, n_readings):
+    landed = materialize(session.range(N_ROWS, numPartitions=20).selectExpr(f"{ids} AS id"))
+    assert rows_read(lambda: table.start(with_origin(landed), HALVES)) == n_readings * N_ROWS
+    assert_same_rows(table.read(), landed)
+    assert len(table.read().inputFiles()) < 30
